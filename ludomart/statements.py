@@ -1,0 +1,15 @@
+"""Plain SQL statements of what the exact queries return with their default parameters.
+
+They lie in the ``sql`` folder of the query's package, are written for DuckDB over an export's
+tables, and favor clarity over speed. The tests hold every query to its statement.
+"""
+
+from collections.abc import Callable
+from importlib import import_module, resources
+
+
+def statement_of(query: Callable) -> str | None:
+    """The statement of a query function, or None if SQL cannot state its result."""
+    package = import_module(query.__module__).__package__
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
