@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ludomart.defaults import LOOKBACK
 from ludomart.functions.measures import or_zero, row_of
-from ludomart.functions.times import DAY, time_slot, utc_date
+from ludomart.functions.times import DAY, shifted, time_slot, utc_date
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.versions import latest_as_of, load_stamps, value_periods
 from ludomart.plans.marts import with_country, with_game
 from ludomart.schemas import FACTS, LOADED_AT, REVIEWS, USERS, USERS_AND_FACTS, Table
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 
 
@@ -44,7 +44,7 @@ def load_coverage_gaps(spark: SparkSession, data: Data, lookback: timedelta = LO
     """The stretches between runs that no look-back covered, with the facts in them and those lost."""
     shop = open_shop(spark, data)
     runs = load_stamps(union_all(shop.history(table).select(LOADED_AT) for table in FACTS))
-    covered_from = F.timestamp_micros(F.unix_micros("next_stamp") - lookback // timedelta(microseconds=1))
+    covered_from = shifted("next_stamp", -lookback // timedelta(microseconds=1))
     gaps = materialize(
         runs.select(F.col(LOADED_AT).alias("gap_start"), covered_from.alias("gap_end")).where(
             F.col("gap_end") > F.col("gap_start")

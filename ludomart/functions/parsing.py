@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludomart.functions.times import HOUR, MINUTE
+from ludomart.functions.times import HOUR, MINUTE, shifted
 
 _INTEGER = r"\A-?[0-9]+\z"
 # Rounding to cents looks no further than the third decimal, so later ones are not captured.
@@ -38,7 +38,7 @@ def parse_time(text: Column) -> Column:
     offset = text.substr(21, 2).try_cast("long") * HOUR + text.substr(24, 2).try_cast("long") * MINUTE
     sign = text.substr(20, 1)
     east = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return F.when(text.rlike(_TIME), F.timestamp_micros(F.unix_micros(clock) - east))
+    return F.when(text.rlike(_TIME), shifted(clock, -east))
 
 
 def parse_code(text: Column, length: int) -> Column:

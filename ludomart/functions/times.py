@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever the time zone of the session."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ def parse_day(value: str | date) -> date:
     return value if isinstance(value, date) else date.fromisoformat(value)
 
 
+def month_label(day: date) -> str:
+    """The month of a day, like '2025-03'."""
+    return f"{day.year:04d}-{day.month:02d}"
+
+
+def month_after(month: str) -> str:
+    return month_label(date.fromisoformat(f"{month}-01") + timedelta(days=31))
+
+
 def instant(value: str | datetime) -> Column:
     """A timestamp literal."""
     return F.lit(parse_instant(value))
@@ -64,6 +73,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def shifted(timestamp: Column | str, micros: Column | int) -> Column:
+    """The instant ``micros`` later. Unlike adding days, this ignores daylight saving time."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + micros)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

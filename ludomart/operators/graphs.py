@@ -1,76 +1,88 @@
-"""Iterative graph operators. Their state is written to the shared folder between Spark jobs."""
+"""Iterative graph operators. Their state is written to the shared folder after every pass."""
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import lookup, union_all
-from ludomart.session import materialize
+from ludomart.functions.measures import or_zero
+from ludomart.operators.joins import lookup
+from ludomart.scratch import materialize
 
-# The steps of the walk that one Spark job takes before convergence is checked.
-STEPS_PER_CHECK = 12
+# About the most nodes, and the most edges between them, that one task holds.
+BLOCK_ROWS = 2_000_000
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``, given edges ``source``, ``target``, ``weight``.
 
     The scores sum to 1, and their errors sum to about ``tolerance`` at most. Both inputs are read
-    several times. Random jumps pass through an added hub that links to all nodes, so that a step of
-    the walk is one join and one sum, and needs no total over all nodes.
+    several times.
+
+    This is block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass a join
+    carries the scores along the edges between blocks, and each block then settles the flow along its
+    own edges in memory, which saves the shuffles that these steps of the walk would take.
     """
     size = nodes.count()
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves_with_hub(nodes, edges, damping, size))
-    jump = 1 - damping
-    # The hub starts with about the mass it will end with.
-    mass = moves.where(F.col("source.hub")).select(
-        F.col("target").alias("source"), F.when(F.col("target.hub"), jump / damping).otherwise(1 / size).alias("mass")
-    )
-    # Each step shrinks the error by the damping factor at least, which bounds the number of checks.
-    for _ in range(math.ceil(math.log(tolerance / 4, damping) / STEPS_PER_CHECK) + 1):
-        for _ in range(STEPS_PER_CHECK - 1):
-            mass = _step(moves, mass)
-        before = materialize(mass)
-        mass = _step(moves, before)
-        signed = mass.union(before.withColumn("mass", -F.col("mass")))
-        change = signed.groupBy("source").agg(F.sum("mass").alias("mass")).agg(F.sum(F.abs("mass"))).first()[0]
-        if change * damping / jump < tolerance:
-            break
-    scores = before.where(~F.col("source.hub"))
-    return scores.select("source.node", (F.col("mass") / scores.agg(F.sum("mass")).scalar()).alias("score"))
-
-
-def _moves_with_hub(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
-    """The ``chance`` of every move of the walk between places, which are the nodes and the hub."""
-
-    def place(name: str):
-        return F.struct(F.col(name).alias("node"), F.lit(False).alias("hub"))
-
-    def moves(rows: DataFrame, source, target, chance) -> DataFrame:
-        return rows.select(source.alias("source"), target.alias("target"), chance.alias("chance"))
-
-    hub = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"), F.lit(True).alias("hub"))
+    blocks = math.ceil(max(size / block_rows, math.sqrt(edges.count() / block_rows)))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    leaving = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    return union_all(
-        [
-            moves(lookup(edges, outgoing, "source"), place("source"), place("target"), damping * F.col("weight") / F.col("outgoing")),
-            moves(leaving, place("node"), hub, F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)),
-            moves(nodes, hub, place("node"), F.lit(damping / size)),
-            # Lingering at the hub keeps the walk from oscillating, and changes no score.
-            moves(nodes.limit(1), hub, hub, F.lit(1 - damping)),
-        ]
+    moves = lookup(edges, outgoing, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    )
+    inner = moves.withColumn("block", block_of("source")).where(F.col("block") == block_of("target"))
+    crossing = materialize(moves.where(block_of("source") != block_of("target")))
+    ranks = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").select(
+        "node",
+        block_of("node").alias("block"),
+        F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping).alias("jump_chance"),
+        F.lit(1 / size).alias("score"),
     )
+    # Each step of the walk shrinks the error by the damping factor at least.
+    steps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
+    score, jumping, independent = F.col("score"), 1 - damping, crossing.isEmpty()
+    for _ in range(steps):
+        settled = materialize(_settle(_with_inflow(ranks, crossing, jumping / size), inner, steps))
+        scaled = F.col("mass") / settled.agg(F.sum("mass")).first()[0]
+        ranks = settled.select("node", "block", "jump_chance", scaled.alias("score"))
+        change, jumping = settled.agg(F.sum(F.abs(scaled - score)), F.sum(scaled * F.col("jump_chance"))).first()
+        if independent or change * damping / (1 - damping) < tolerance:
+            return ranks.select("node", "score")
+    raise RuntimeError(f"PageRank did not converge in {steps} passes")
+
+
+def _with_inflow(ranks: DataFrame, crossing: DataFrame, from_jumps: float) -> DataFrame:
+    """Add the ``mass`` that reaches each node by random jumps and from other blocks."""
+    carried = (
+        lookup(crossing, ranks.select(F.col("node").alias("source"), "score"), "source", how="inner")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("score") * F.col("chance")).alias("mass"))
+    )
+    return ranks.join(carried, "node", "left").withColumn("mass", or_zero("mass") + from_jumps)
 
 
-def _step(moves: DataFrame, mass: DataFrame) -> DataFrame:
-    return (
-        moves.join(mass, "source")
-        .groupBy(F.col("target").alias("source"))
-        .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-    )
+def _settle(ranks: DataFrame, inner: DataFrame, steps: int) -> DataFrame:
+    """Add to each node's ``mass`` what reaches it in up to ``steps`` moves within its block."""
+
+    def spread(members: pa.Table, moves: pa.Table) -> pa.Table:
+        source, target = (pc.index_in(moves[end], members["node"]).to_numpy() for end in ("source", "target"))
+        chance = moves["chance"].to_numpy()
+        mass = inflow = members["mass"].to_numpy()
+        for _ in range(steps):
+            mass = inflow + np.bincount(target, mass[source] * chance, len(inflow))
+        return members.drop_columns("mass").append_column("mass", pa.array(mass))
+
+    return ranks.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(spread, ranks.schema)
 
 
 def nearest_neighbor_trees(links: DataFrame) -> DataFrame:
@@ -83,7 +95,9 @@ def nearest_neighbor_trees(links: DataFrame) -> DataFrame:
     node, nearest = F.col("node"), F.col("nearest")
     second = links.select(node.alias("nearest"), nearest.alias("second"))
     is_root = nearest.isNull() | ((F.col("second") == node) & (node < nearest))
-    trees = lookup(links, second, "nearest").select("node", "nearest", F.when(is_root, node).otherwise(nearest).alias("root"))
+    trees = lookup(links, second, "nearest").select(
+        "node", "nearest", F.when(is_root, node).otherwise(nearest).alias("root")
+    )
     while True:
         onward = trees.select(node.alias("root"), F.col("root").alias("onward"))
         jumped = materialize(lookup(trees, onward, "root"))

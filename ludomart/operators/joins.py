@@ -2,10 +2,27 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.sources.files import file_size
+
+BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast if all the files behind ``rows`` fit ``limit``; otherwise leave the join to Spark.
+
+    This is for many-to-one joins of small tables. They are no larger than their inputs, but Spark
+    takes them to be as large as their product, and would shuffle the other side before it knew better.
+    """
+    files = rows.inputFiles()
+    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
+    return F.broadcast(rows) if files and all(size <= limit for size in sizes) else rows
+
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, among which one key may be very frequent, to ``other``, which has few per key.

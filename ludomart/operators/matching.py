@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators.joins import lookup, union_all
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 
 Key = Sequence[str]
 

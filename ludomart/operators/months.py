@@ -1,9 +1,10 @@
 """Changing a month-partitioned table without rewriting the months that stay as they are."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from ludomart.operators.joins import lookup, union_all
 from ludomart.schemas import MONTH
 from ludomart.sources.stored import StoredTable
 
@@ -13,18 +14,9 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
-def upsert(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], months: Collection[str] | None = None
-) -> Collection[str]:
-    """Add ``rows``, which are unique by ``keys``, in place of stored rows with the same keys.
+def upsert(table: StoredTable, rows: DataFrame, keys: DataFrame, months: Collection[str]) -> None:
+    """Add ``rows`` in place of the stored rows that have one of ``keys``. Repeating it changes nothing.
 
-    A replaced row may lie in another month than its successor. A caller that knows the months of
-    both passes them; otherwise they are found by scanning the stored keys. Returns those months.
+    ``months`` must hold both the new and the replaced rows, which may lie in different ones.
     """
-    rows = rows.select(*table.schema.names)
-    new_keys = rows.select(*keys)
-    if months is None:
-        replaced = table.read().join(new_keys, list(keys), "left_semi")
-        months = months_of(rows.select(MONTH).union(replaced.select(MONTH)))
-    table.rewrite(lambda stored: stored.join(new_keys, list(keys), "left_anti").unionByName(rows), months)
-    return months
+    table.rewrite(lambda stored: union_all([lookup(stored, keys, *keys.columns, how="left_anti"), rows]), months)

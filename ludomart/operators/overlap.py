@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ludomart.functions.measures import or_zero
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.ranks import top_rows
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 
 # Partners must share at least this many owners.
 MIN_SHARED = 2

@@ -1,16 +1,16 @@
 """Exact ranks within groups that are too large for one task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.times import floor_div
 from ludomart.operators.joins import lookup
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 
 
-def top_rows(rows: DataFrame, groups: list[str], order: list[Column], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``position``, from 1.
 
     Spark applies the limit before the shuffle too, so the size of a group does not matter.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludomart.functions.measures import or_zero
 from ludomart.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, time_slot
 from ludomart.operators.joins import lookup
+from ludomart.operators.skew import hot_keys
 
 
 def peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -80,22 +81,22 @@ def daily_coverage(spans: DataFrame, key: str, start: str, end: str) -> DataFram
 def consecutive_pairs(events: DataFrame, key: str, time: str, tie: str, value: str) -> DataFrame:
     """Each event's ``value`` as ``later``, with that of the key's event before it as ``earlier``.
 
-    ``earlier`` is null for a key's first event. Events at the same time are ordered by ``tie``.
+    ``earlier`` is null for a key's first event, and values must not be. Events at the same time are
+    ordered by ``tie``. Only hot keys are cut into slots.
     """
-    in_slot = Window.partitionBy(key, "slot").orderBy(time, tie)
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = events.withColumn("slot", time_slot(time, HOUR)).select(
-        key,
-        "slot",
-        F.lag(value).over(in_slot).alias("earlier"),
-        F.col(value).alias("later"),
-        F.last(value).over(whole_slot).alias("last"),
-        (F.row_number().over(in_slot) == 1).alias("opens_slot"),
+    is_hot = hot_keys(events, [key])
+    slotted = events.withColumn("slot", F.when(is_hot, time_slot(time, HOUR)).otherwise(0))
+    slots = (
+        slotted.where(is_hot)
+        .groupBy(key, "slot")
+        .agg(F.max_by(value, F.struct(time, tie)).alias("last"))
+        .select(key, "slot", F.lag("last").over(Window.partitionBy(key).orderBy("slot")).alias("before_slot"))
     )
-    across = within.where("opens_slot").select(
-        F.lag("last").over(Window.partitionBy(key).orderBy("slot")).alias("earlier"), "later"
+    return (
+        slotted.withColumn("earlier", F.lag(value).over(Window.partitionBy(key, "slot").orderBy(time, tie)))
+        .join(slots, [key, "slot"], "left")
+        .select(F.coalesce("earlier", "before_slot").alias("earlier"), F.col(value).alias("later"))
     )
-    return within.where(~F.col("opens_slot")).select("earlier", "later").union(across)
 
 
 def with_islands(spans: DataFrame, key: str, start: str, end: str, gap: int) -> DataFrame:

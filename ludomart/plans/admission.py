@@ -23,7 +23,8 @@ from ludomart.operators.joins import lookup
 from ludomart.operators.matching import first_come, without_taken
 from ludomart.rules import RULES
 from ludomart.schemas import BALANCE, PRICE, PURCHASES, REQUESTS, REVIEWS, SESSIONS, TEXT, USERS, Table, schema_of
-from ludomart.session import materialize, run_each
+from ludomart.scratch import materialize
+from ludomart.session import run_each
 from ludomart.shop import Shop
 from ludomart.sources.stored import StoredTable
 from ludomart.sources.warehouse import Warehouse

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.times import instant
 from ludomart.operators.joins import lookup
 from ludomart.operators.months import months_of, upsert
 from ludomart.operators.versions import latest
-from ludomart.plans.marts import stamped_rows, with_country
-from ludomart.schemas import MONTH, USERS, Mart, Table
-from ludomart.session import materialize
+from ludomart.plans.marts import stamped_rows, users_of, with_country
+from ludomart.schemas import UPDATED_AT, USERS, Mart, Table
+from ludomart.scratch import materialize
 from ludomart.shop import Shop
 
 
@@ -25,11 +26,15 @@ def refresh_mart(shop: Shop, mart: Mart, built_at: datetime) -> Collection[str]:
     changed since.
     """
     staged = shop.warehouse.staging(mart.fact).read()
-    rows = materialize(stamped_rows(shop, mart, staged, built_at))
-    return upsert(shop.warehouse.mart(mart), rows, ["id"])
+    rows = materialize(stamped_rows(shop, mart, staged, built_at, users_of(shop, staged)))
+    table, ids = shop.warehouse.mart(mart), rows.select("id")
+    # A corrected event time can move a fact out of a month that gets no new row.
+    months = months_of(rows.select(MONTH).union(table.read().join(ids, "id", "left_semi").select(MONTH)))
+    upsert(table, rows, ids, months)
+    return months
 
 
-def restate_countries(shop: Shop, mart: Mart) -> DataFrame:
+def restate_countries(shop: Shop, mart: Mart, built_at: datetime) -> DataFrame:
     """Give a mart's rows their users' current countries, rewriting only the months affected.
 
     Returns the rows that changed, as they were, with ``new_country`` added.
@@ -37,8 +42,8 @@ def restate_countries(shop: Shop, mart: Mart) -> DataFrame:
     table = shop.warehouse.mart(mart)
     compared = with_country(table.read(), shop.current(USERS), "new_country")
     changed = materialize(compared.where(F.col("user_country") != F.col("new_country")))
-    restated = changed.withColumn("user_country", F.col("new_country"))
-    upsert(table, restated, ["id"], months_of(changed.select(MONTH)))
+    restated = changed.withColumns({"user_country": F.col("new_country"), UPDATED_AT: instant(built_at)})
+    upsert(table, restated, changed.select("id"), months_of(changed))
     return changed
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_blank
-from ludomart.functions.times import instant, utc_date, year_month
-from ludomart.operators.joins import lookup
+from ludomart.functions.times import instant, month_label, utc_date, year_month
+from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.operators.versions import latest
 from ludomart.plans.load import Progress, log_progress
 from ludomart.schemas import DEVELOPERS, GAMES, GENRES, MARTS, MONTH, TEXT_LIST, UPDATED_AT, USERS, Mart
+from ludomart.scratch import materialize, scratch_scope
 from ludomart.session import run_each
 from ludomart.shop import Shop
 
@@ -24,18 +26,21 @@ GAME_ATTRIBUTES = ("game_title", "genre_name", "developer_name", "platform")
 _PARENTS = {"genre_name": (GENRES, "genre_id"), "developer_name": (DEVELOPERS, "developer_id")}
 
 
+def game_catalog(shop: Shop, *attributes: str) -> DataFrame:
+    """Every ``game_id`` with these attributes. Only the tables they need are joined."""
+    games = shop.current(GAMES).withColumnsRenamed({"id": "game_id", "title": "game_title"})
+    for name, (parent, key) in _PARENTS.items():
+        if name in attributes:
+            names = shop.current(parent).select(F.col("id").alias(key), F.col("name").alias(name))
+            games = lookup(games, names, key).withColumn(name, or_blank(name))
+    return games.select("game_id", *attributes)
+
+
 def with_game(rows: DataFrame, shop: Shop, *attributes: str) -> DataFrame:
-    """Add these attributes of each row's ``game_id``. Only the tables they need are joined."""
+    """Add these attributes of each row's ``game_id``, in one join however many tables they come from."""
     if not attributes:
         return rows
-    games = shop.current(GAMES).withColumnsRenamed({"id": "game_id", "title": "game_title"})
-    wanted = [_PARENTS[name][1] if name in _PARENTS else name for name in attributes]
-    joined = lookup(rows, games.select("game_id", *wanted), "game_id")
-    for name in attributes:
-        if name in _PARENTS:
-            parent, key = _PARENTS[name]
-            names = shop.current(parent).select(F.col("id").alias(key), F.col("name").alias(name))
-            joined = lookup(joined, names, key)
+    joined = lookup(rows, broadcast_if_small(game_catalog(shop, *attributes)), "game_id")
     blanks = {name: F.array().cast(TEXT_LIST) if name == "platform" else F.lit("") for name in attributes}
     return joined.select(*rows.columns, *(F.coalesce(name, blanks[name]).alias(name) for name in attributes))
 
@@ -46,32 +51,44 @@ def with_country(rows: DataFrame, users: DataFrame, name: str = "user_country")
     return lookup(rows, countries, "user_id").withColumn(name, or_blank(name))
 
 
-def mart_rows(shop: Shop, mart: Mart, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of a mart for ``facts``, which hold one row per id."""
+def users_of(shop: Shop, facts: DataFrame) -> DataFrame:
+    """The current rows of only those users that a small batch of ``facts`` refers to."""
+    wanted = facts.select(F.col("user_id").alias("id")).distinct()
+    return latest(lookup(shop.history(USERS), wanted, "id", how="left_semi"))
+
+
+def mart_rows(
+    shop: Shop, mart: Mart, facts: DataFrame, columns: Sequence[str], users: DataFrame | None = None
+) -> DataFrame:
+    """The given columns of a mart for ``facts``, which hold one row per id. ``users`` defaults to all."""
     rows = facts.withColumn(mart.date, utc_date(mart.fact.event_time))
     if "user_country" in columns:
-        rows = with_country(rows, shop.current(USERS))
+        rows = with_country(rows, shop.current(USERS) if users is None else users)
     rows = with_game(rows, shop, *(name for name in columns if name in GAME_ATTRIBUTES))
     return rows.withColumn(MONTH, year_month(mart.date)).select(*columns)
 
 
-def stamped_rows(shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime) -> DataFrame:
+def stamped_rows(
+    shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, users: DataFrame | None = None
+) -> DataFrame:
     """Whole mart rows for ``facts``, stamped with the build time."""
-    return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names)
+    return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names, users)
 
 
-def build_mart(shop: Shop, mart: Mart, built_at: datetime, progress: Progress = log_progress) -> int:
+def build_mart(
+    shop: Shop, mart: Mart, built_at: datetime, progress: Progress = log_progress, users: DataFrame | None = None
+) -> int:
     """Replace a mart by one built from the whole raw history, and return its number of rows."""
-    count = shop.warehouse.mart(mart).replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at))
+    count = shop.warehouse.mart(mart).replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, users))
     progress("mart", mart.name, count)
     return count
 
 
-def build_marts(
-    shop: Shop, built_at: datetime, progress: Progress = log_progress, workers: int = 4
-) -> dict[str, int]:
-    """Rebuild all three marts. Returns the number of rows per mart."""
-    counts = run_each(shop.spark, lambda mart: build_mart(shop, mart, built_at, progress), MARTS, workers)
+def build_marts(shop: Shop, built_at: datetime, progress: Progress = log_progress, workers: int = 4) -> dict[str, int]:
+    """Rebuild all three marts from one pass over the user snapshots. Returns the number of rows per mart."""
+    with scratch_scope(shop.spark):
+        users = materialize(shop.current(USERS).select("id", "country"))
+        counts = run_each(shop.spark, lambda mart: build_mart(shop, mart, built_at, progress, users), MARTS, workers)
     return {mart.name: count for mart, count in zip(MARTS, counts)}
 
 
@@ -84,5 +101,6 @@ def read_mart(shop: Shop, mart: Mart, *columns: str) -> DataFrame:
 
 def read_days(shop: Shop, mart: Mart, first_day: date, last_day: date) -> DataFrame:
     """A stored mart's rows from ``first_day`` through ``last_day``, read from those months alone."""
-    months = shop.warehouse.mart(mart).read_months(f"{first_day:%Y-%m}", f"{last_day:%Y-%m}")
-    return months.where(F.col(mart.date).between(first_day, last_day))
+    table = shop.warehouse.mart(mart)
+    months = [month for month in table.months() if month_label(first_day) <= month <= month_label(last_day)]
+    return table.read(months).where(F.col(mart.date).between(first_day, last_day))

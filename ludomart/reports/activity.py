@@ -7,7 +7,7 @@ from ludomart.functions.measures import or_zero, share
 from ludomart.operators.timelines import daily_coverage, peak_overlap
 from ludomart.plans.marts import read_mart, with_game
 from ludomart.schemas import SESSION_MART, SESSIONS
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 
 # The lengths in days of the periods over which players count as active.

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import as_total, or_zero, total
 from ludomart.functions.times import HOUR, micros_between, month_number, utc_date, utc_month
-from ludomart.operators.joins import lookup
+from ludomart.operators.asof import Summary, with_earlier, with_later
+from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.ranks import with_quantile_scores
 from ludomart.plans.marts import with_game
-from ludomart.schemas import MONTH, PURCHASES, REVIEWS, SESSIONS, USERS
-from ludomart.session import materialize
+from ludomart.schemas import MONTH, PAIR, PURCHASES, REVIEWS, SESSIONS, USERS
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 
-PAIR = ["user_id", "game_id"]
-
 
 def _cohort_members(shop: Shop) -> DataFrame:
     return shop.live(USERS).select(
@@ -89,23 +88,18 @@ def buyer_value_scores(spark: SparkSession, data: Data) -> DataFrame:
 def purchase_play_review_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """By genre and month of purchase: how many purchases were then played, and then reviewed."""
     shop = open_shop(spark, data)
-    purchases = shop.live(PURCHASES).select("id", *PAIR, "purchased_at")
-    first_plays = (
-        lookup(shop.live(SESSIONS).select(*PAIR, "started_at"), purchases, *PAIR, how="inner")
-        .where(F.col("started_at") >= F.col("purchased_at"))
-        .groupBy("id")
-        .agg(F.min("started_at").alias("first_play"))
-    )
+    purchases = shop.live(PURCHASES).select(*PAIR, F.col("purchased_at").alias("at"))
+    plays = shop.live(SESSIONS).withColumnRenamed("started_at", "at")
     last_reviews = shop.live(REVIEWS).groupBy(*PAIR).agg(F.max("created_at").alias("reviewed_at"))
-    journeys = purchases.join(first_plays, "id", "left").join(last_reviews, PAIR, "left")
+    played = with_later(purchases, plays, PAIR, first_play=Summary(F.min, F.col("at")))
     return (
-        with_game(journeys, shop, "genre_name")
-        .groupBy("genre_name", utc_month("purchased_at").alias(MONTH))
+        with_game(lookup(played, last_reviews, *PAIR), shop, "genre_name")
+        .groupBy("genre_name", utc_month("at").alias(MONTH))
         .agg(
             F.count("*").alias("purchased"),
             F.count("first_play").alias("played"),
             F.count_if(F.col("reviewed_at") >= F.col("first_play")).alias("reviewed"),
-            (F.avg(micros_between("purchased_at", "first_play")) / HOUR).alias("avg_hours_to_play"),
+            (F.avg(micros_between("at", "first_play")) / HOUR).alias("avg_hours_to_play"),
         )
     )
 
@@ -113,24 +107,27 @@ def purchase_play_review_funnel(spark: SparkSession, data: Data) -> DataFrame:
 def playtime_before_review(spark: SparkSession, data: Data) -> DataFrame:
     """Each review with whether its author had bought the game and how much they had played it."""
     shop = open_shop(spark, data)
-    reviews = shop.live(REVIEWS).select("id", *PAIR, "rating", "created_at")
-    played = (
-        lookup(shop.live(SESSIONS).select(*PAIR, "ended_at", "duration_min"), reviews, *PAIR, how="inner")
-        .where(F.col("ended_at") <= F.col("created_at"))
-        .groupBy("id")
-        .agg(F.count("*").alias("sessions"), F.sum("duration_min").alias("minutes"), F.max("ended_at").alias("last_played_at"))
+    reviews = shop.live(REVIEWS).select("id", *PAIR, "rating", F.col("created_at").alias("at"))
+    events = union_all(
+        [
+            shop.live(PURCHASES).withColumn("at", F.col("purchased_at")),
+            shop.live(SESSIONS).withColumn("at", F.col("ended_at")),
+        ]
     )
-    bought = shop.live(PURCHASES).groupBy(*PAIR).agg(F.min("purchased_at").alias("bought_at"))
-    return (
-        reviews.join(bought, PAIR, "left")
-        .join(played, "id", "left")
-        .select(
-            "id",
-            *PAIR,
-            "rating",
-            (F.col("bought_at") <= F.col("created_at")).eqNullSafe(True).alias("bought_before"),
-            or_zero("sessions").alias("sessions_before"),
-            or_zero("minutes").alias("minutes_before"),
-            "last_played_at",
-        )
+    return with_earlier(
+        reviews,
+        events,
+        PAIR,
+        bought_at=Summary(F.min, F.col("purchased_at")),
+        sessions=Summary(F.sum, F.isnotnull("ended_at").cast("int")),
+        minutes=Summary(F.sum, F.col("duration_min")),
+        last_played_at=Summary(F.max, F.col("ended_at")),
+    ).select(
+        "id",
+        *PAIR,
+        "rating",
+        F.isnotnull("bought_at").alias("bought_before"),
+        or_zero("sessions").alias("sessions_before"),
+        or_zero("minutes").alias("minutes_before"),
+        "last_played_at",
     )

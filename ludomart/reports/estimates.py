@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from ludomart.functions.times import utc_date, utc_month, year_month
 from ludomart.plans.marts import with_game
 from ludomart.schemas import DATE, GAMES, GENRES, MONTH, SESSIONS, TEXT, schema_of
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 from ludomart.sources.stored import StoredTable
 from ludomart.sources.warehouse import Warehouse

@@ -8,9 +8,9 @@ from ludomart.operators.graphs import nearest_neighbor_trees, page_rank
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.overlap import MOST_SHARED, MOST_SIMILAR, best_partners
 from ludomart.operators.timelines import consecutive_pairs
-from ludomart.plans.marts import read_mart, with_game
-from ludomart.schemas import GAMES, PURCHASES, REVIEW_MART, SALES_MART, SESSION_MART, SESSIONS
-from ludomart.session import materialize
+from ludomart.plans.marts import game_catalog, read_mart
+from ludomart.schemas import PURCHASES, REVIEW_MART, SALES_MART, SESSION_MART, SESSIONS
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 
 
@@ -46,8 +46,7 @@ def game_scorecard(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     attributes = "game_title", "genre_name", "developer_name"
-    catalog = with_game(shop.current(GAMES).select(F.col("id").alias("game_id")), shop, *attributes)
-    return catalog.join(totals, "game_id", "left").select(
+    return game_catalog(shop, *attributes).join(totals, "game_id", "left").select(
         "game_id",
         *attributes,
         or_zero("purchases").alias("purchase_count"),

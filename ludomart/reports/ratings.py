@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomart.plans.marts import read_mart, with_game
+from ludomart.rules import HIGHEST_RATING, LOWEST_RATING
 from ludomart.schemas import MONTH, REVIEW_MART
 from ludomart.shop import Data, open_shop
 
-RATINGS = range(1, 11)
+RATINGS = range(LOWEST_RATING, HIGHEST_RATING + 1)
 
 
 def _rating_summary() -> list:

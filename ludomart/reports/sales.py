@@ -10,7 +10,7 @@ from ludomart.operators.ranks import top_rows
 from ludomart.operators.versions import value_periods
 from ludomart.plans.marts import read_mart, with_game
 from ludomart.schemas import MONTH, PURCHASES, SALES_MART, USERS
-from ludomart.session import materialize
+from ludomart.scratch import materialize
 from ludomart.shop import Data, open_shop
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ludomart.schemas import DEVELOPERS, GAMES, GENRES, PURCHASES, REVIEWS, SESSIONS, USERS, Table
 
+LOWEST_RATING = 1
+HIGHEST_RATING = 10
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -54,7 +57,7 @@ RULES = {
     ),
     REVIEWS.name: Rules(
         required=("user_id", "game_id", "rating", "is_positive", "created_at"),
-        checks={"rating_range": lambda: F.col("rating").between(1, 10)},
+        checks={"rating_range": lambda: F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)},
         unique=_ONCE_PER_USER_AND_GAME,
         parents=_USER_AND_GAME,
     ),

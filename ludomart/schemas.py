@@ -8,6 +8,7 @@ TEXT = T.StringType()
 INSTANT = T.TimestampType()
 DATE = T.DateType()
 FLAG = T.ByteType()
+COUNT = T.LongType()
 PRICE = T.DecimalType(8, 2)
 BALANCE = T.DecimalType(10, 2)
 TEXT_LIST = T.ArrayType(TEXT)
@@ -15,6 +16,8 @@ TEXT_LIST = T.ArrayType(TEXT)
 LOADED_AT = "_loaded_at"
 UPDATED_AT = "_updated_at"
 MONTH = "year_month"
+# The columns through which purchases, reviews and sessions belong together.
+PAIR = ("user_id", "game_id")
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:

@@ -1,13 +1,11 @@
-"""The Spark session, its shared scratch space, and running independent writes side by side."""
+"""The Spark session, and running independent writes side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # No result depends on these settings, only speed and the layout of files.
 SETTINGS = {
@@ -28,41 +26,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="ludomart-", ignore_cleanup_errors=True)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
-
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder().name
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
-
-    This cuts lineage in a way that survives lost executors, and it gives the optimizer the true
-    size of the rows, so they are broadcast only if they really are small.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def run_each(spark: SparkSession, action: Callable, items: Iterable, workers: int = 4) -> list:
     """Apply ``action`` to every item, with the Spark jobs of up to ``workers`` running at once.
 
@@ -71,5 +34,5 @@ def run_each(spark: SparkSession, action: Callable, items: Iterable, workers: in
     if workers == 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [task.result() for task in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludomart.functions.cleaning import to_staging
 from ludomart.operators.versions import latest
 from ludomart.schemas import CATALOG, Table
-from ludomart.session import scratch_folder
+from ludomart.scratch import scratch_folder
 from ludomart.sources.exports import Export
 from ludomart.sources.stored import read_parquet
 from ludomart.sources.warehouse import Warehouse

@@ -5,14 +5,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its terms."""
+    located = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    files, located = _locate(spark, path)
+    return files.getFileStatus(located).getLen()
+
+
 class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files, self._root = _locate(spark, path)
 
     @property
     def uri(self) -> str:
@@ -26,7 +34,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._hadoop_path(self._root, name))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -34,12 +42,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self._root, f".draft-{uuid.uuid4().hex}")
+        draft, final = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._hadoop_path(self._root, name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was added by another writer")
+
+    def remove(self) -> None:
+        """Only for scratch folders that this run made."""
+        self._files.delete(self._root, True)
+
+    def _entry(self, name: str):
+        return self._root.suffix(f"/{name}")

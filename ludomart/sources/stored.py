@@ -55,6 +55,11 @@ def _month_of(folder: str) -> str | None:
     return month if name == MONTH else None
 
 
+def _may_hold(folder: str, months: Collection[str]) -> bool:
+    """Files that a table was created from are not partitioned, and may hold any month."""
+    return _month_of(folder) in (*months, None)
+
+
 class StoredTable:
     """It is partitioned if the schema has ``year_month`` or ``month`` says how to derive it.
 
@@ -86,16 +91,19 @@ class StoredTable:
     def holds(self, batch: Batch) -> bool:
         return self._head().rows_of(batch) is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if it was never written."""
-        return self._read(self.folders())
+    def months(self) -> list[str]:
+        """The months that have a partition, in order. No data is read to tell."""
+        return sorted(set(filter(None, map(_month_of, self.folders()))))
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, empty if it was never written.
 
-    def read_months(self, first: str, last: str) -> DataFrame:
-        """The months from ``first`` through ``last``. The files of other months are not even listed."""
-        folders = self.folders()
-        return self._read([path for path in folders if first <= (_month_of(path) or first) <= last]).where(
-            self._month.between(first, last)
-        )
+        If ``months`` are given, the files of other months are not even listed.
+        """
+        if months is None:
+            return self._read(self.folders())
+        folders = [path for path in self.folders() if _may_hold(path, months)]
+        return self._read(folders).where(self._month.isin(list(months)))
 
     def create(self, existing: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or from Parquet files that stay where they are."""
@@ -129,7 +137,7 @@ class StoredTable:
             return self._change(change, lambda path: True, batch)
         if not months:
             return 0
-        return self._change(change, lambda path: _month_of(path) in (*months, None), batch)
+        return self._change(change, lambda path: _may_hold(path, months), batch)
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that it no longer uses, for a retention job to expire."""

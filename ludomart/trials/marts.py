@@ -103,7 +103,7 @@ def restate_mart_countries(spark: SparkSession, data: Data, run_time: datetime =
     """The rows of the session mart whose country changes when a new user snapshot is carried in."""
     shop = _with_mart(spark, data, SESSION_MART, run_time)
     load_table(shop, USERS, Run.at(run_time))
-    return restate_countries(shop, SESSION_MART).select(
+    return restate_countries(shop, SESSION_MART, run_time).select(
         "id", MONTH, "user_id", "duration_min", F.col("user_country").alias("old_country"), "new_country"
     )
 
