@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ def k_means(rows: DataFrame, point: Sequence[Column], count: int) -> Column:
         points = materialize(rows.groupBy(F.array(*point).alias("features")).count())
         if points.isEmpty():
             return F.lit(0)
-        model = KMeans(k=count, weightCol="count", seed=0, tol=0.01).fit(points)
+        learner = KMeans(k=count, weightCol="count", seed=0, tol=0.01)
+        model = learner.fit(points.withColumn("features", array_to_vector("features")))
         centers = with_every_center_used(points, [center.tolist() for center in model.clusterCenters()], count)
     return _nearest(F.array(*point), sorted(centers, key=sum)).cluster
 

@@ -25,6 +25,8 @@ USER_PRIOR_REVIEWS = 4
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 # Terms are hashed, so the model has this size whatever the vocabulary.
 TERM_SLOTS = 2**18
+# Added to the count of every slot. Most slots are empty, so a whole 1 would drown the real counts.
+SMOOTHING = 0.01
 
 
 def _split(reviews: DataFrame, cutoff: str | datetime) -> tuple[DataFrame, DataFrame]:
@@ -73,4 +75,3 @@ def classify_review_text(spark: SparkSession, data: Data, cutoff: str | datetime
     model = NaiveBayes(smoothing=SMOOTHING).fit(_with_terms(earlier).withColumn("label", F.col("is_positive").cast("double")))
     chance = vector_to_array("probability")[1]
     return model.transform(_with_terms(later)).select("id", chance.alias("positive_probability"))
-SMOOTHING = 0.01

@@ -14,7 +14,7 @@ from ludomart.operators.joins import lookup
 from ludomart.operators.months import months_of, upsert
 from ludomart.operators.versions import latest
 from ludomart.plans.marts import stamped_rows, users_of, with_country
-from ludomart.schemas import UPDATED_AT, USERS, Mart, Table
+from ludomart.schemas import MONTH, UPDATED_AT, USERS, Mart, Table
 from ludomart.scratch import materialize
 from ludomart.shop import Shop
 

@@ -21,9 +21,9 @@ from ludomart.sources.stored import StoredTable
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first delivers it."""
     # In a stream this is the time of the batch, which is the same again when a batch is repeated.
-    batch_time = F.current_timestamp()
-    seen = rows.groupBy(*rows.columns).agg(F.min(batch_time).alias("first_seen"))
-    return seen.where(F.col("first_seen") == batch_time).drop("first_seen")
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*rows.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from ludomart.streaming.runner import Feed, Landing, Stream
 DELIVERIES = 2
 
 
-def replay(
+def _replay(
     spark: SparkSession, data: Data, define, *feeds: Feed, static: tuple[Table, ...] = (), **parameters
 ) -> Stream:
     """Deliver all rows of ``feeds`` to the stream that ``define`` makes on a sandbox with ``static`` tables.
@@ -41,36 +41,36 @@ def replay(
 
 def stream_load_purchases(spark: SparkSession, data: Data, since: str | datetime = NEXT_SINCE) -> DataFrame:
     """An empty raw table after purchases have been streamed into it, and a last start has found nothing new."""
-    stream = replay(spark, data, loads.raw_load, Feed(PURCHASES), table=PURCHASES, since=since)
+    stream = _replay(spark, data, loads.raw_load, Feed(PURCHASES), table=PURCHASES, since=since)
     stream.catch_up()
     return stream.result()
 
 
 def stream_sessions_mart(spark: SparkSession, data: Data) -> DataFrame:
     """The live session mart after all session versions have arrived."""
-    return replay(spark, data, loads.sessions_mart, Feed(SESSIONS, raw=True), static=DIMENSIONS).result()
+    return _replay(spark, data, loads.sessions_mart, Feed(SESSIONS, raw=True), static=DIMENSIONS).result()
 
 
 def stream_daily_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue per day, genre and currency after all purchase versions have arrived."""
-    return replay(spark, data, totals.daily_revenue, Feed(PURCHASES, raw=True), static=CATALOG).result()
+    return _replay(spark, data, totals.daily_revenue, Feed(PURCHASES, raw=True), static=CATALOG).result()
 
 
 def stream_game_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Each game's rating, at one vote per user, after all review versions have arrived."""
-    return replay(spark, data, totals.game_ratings, Feed(REVIEWS, raw=True)).result()
+    return _replay(spark, data, totals.game_ratings, Feed(REVIEWS, raw=True)).result()
 
 
 def stream_request_monitor(spark: SparkSession, data: Data) -> DataFrame:
     """Requests and incomplete requests per sliding hour and target after all have arrived."""
-    return replay(spark, data, totals.request_monitor, Feed(REQUESTS)).result()
+    return _replay(spark, data, totals.request_monitor, Feed(REQUESTS)).result()
 
 
 def stream_play_visits(spark: SparkSession, data: Data) -> DataFrame:
     """Each player's visits after all sessions have arrived."""
-    return replay(spark, data, play.play_visits, Feed(SESSIONS)).result()
+    return _replay(spark, data, play.play_visits, Feed(SESSIONS)).result()
 
 
 def stream_purchase_first_play(spark: SparkSession, data: Data) -> DataFrame:
     """Each purchase with its buyer's sessions of the game within a day, after all of both have arrived."""
-    return replay(spark, data, play.first_plays, Feed(PURCHASES), Feed(SESSIONS)).result()
+    return _replay(spark, data, play.first_plays, Feed(PURCHASES), Feed(SESSIONS)).result()
