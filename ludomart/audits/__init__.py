@@ -1 +1 @@
-"""Read-only checks of the warehouse against its rules, its source and its own past."""
+"""Checks of the warehouse against its rules, its source and its own past. They change no loaded table."""

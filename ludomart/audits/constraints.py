@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.functions.measures import or_zero
+from ludomart.functions.measures import any_of
 from ludomart.operators.joins import lookup, union_all
 from ludomart.rules import RULES, Rules
 from ludomart.schemas import (
@@ -21,6 +21,7 @@ from ludomart.schemas import (
     Table,
     schema_of,
 )
+from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 from ludomart.sources.stored import StoredTable
 from ludomart.sources.warehouse import Warehouse
@@ -49,6 +50,15 @@ def _breaches(rows: DataFrame, rules: Rules, parent_ids: Reader) -> tuple[DataFr
     return judged, broken
 
 
+def _findings(judged: DataFrame, broken: dict[str, Column]) -> DataFrame:
+    """Each offending ``id`` with the ``rules`` it breaks. The sound rows are only counted, in the same pass."""
+    is_offender = any_of(broken.values())
+    rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
+    return judged.groupBy(
+        F.when(is_offender, F.col("id").cast(TEXT)).alias("id"), F.when(is_offender, rules).alias("rules")
+    ).count()
+
+
 def offenders_table(warehouse: Warehouse, name: str) -> StoredTable:
     """One row for each id and rule that it breaks."""
     return warehouse.table("audit", name, schema_of(table_name=TEXT, rule=TEXT, id=TEXT))
@@ -58,23 +68,21 @@ def audit(
     tables: Sequence[tuple[Table, Rules]], read: Reader, parent_ids: Reader, offenders: StoredTable
 ) -> DataFrame:
     """Store the offenders, and return per table and rule the rows checked and the violations."""
-    found, checked = [], []
+    findings, names = [], []
     for table, rules in tables:
         judged, broken = _breaches(read(table), rules, parent_ids)
-        name = F.lit(table.name).alias("table_name")
-        breaches = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
-        found.append(judged.select(name, F.explode(breaches).alias("rule"), F.col("id").cast(TEXT)))
-        checked.append(
-            read(table)
-            .agg(F.count("*").alias("rows_checked"))
-            .select(name, F.explode(F.lit(list(broken))).alias("rule"), "rows_checked")
-        )
-    offenders.replace(union_all(found))
-    violations = offenders.read().groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
+        findings.append(_findings(judged, broken).withColumn("table_name", F.lit(table.name)))
+        names += [F.struct(F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule")) for rule in broken]
+    found = materialize(union_all(findings))
+    breaches = found.withColumn("rule", F.explode("rules"))
+    offenders.replace(breaches)
+    checked = found.groupBy("table_name").agg(F.sum("count").alias("rows_checked"))
+    violations = breaches.groupBy("table_name", "rule").agg(F.sum("count").alias("violations"))
     return (
-        union_all(checked)
+        offenders.spark.tvf.inline(F.array(*names))
+        .join(checked, "table_name", "left")
         .join(violations, ["table_name", "rule"], "left")
-        .withColumn("violations", or_zero("violations"))
+        .fillna(0)
     )
 
 
@@ -148,7 +156,8 @@ def raw_orphan_rows(spark: SparkSession, data: Data) -> DataFrame:
     games = _known_ids(shop, GAMES).select(F.col("id").alias("game_id"), F.lit(True).alias("game_loaded"))
 
     def orphan(parent: str, heals: Column) -> Column:
-        row = F.struct(F.lit(parent).alias("parent"), F.col(f"{parent}_id").alias("parent_id"), heals.alias("heals_next_run"))
+        parent_id = F.col(f"{parent}_id").alias("parent_id")
+        row = F.struct(F.lit(parent).alias("parent"), parent_id, heals.alias("heals_next_run"))
         return F.when(~F.col(f"{parent}_loaded").eqNullSafe(True), row)
 
     missing = F.array(orphan("user", F.isnotnull("user_loaded")), orphan("game", F.lit(False)))

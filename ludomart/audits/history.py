@@ -1,17 +1,17 @@
 """What the versions in raw tell about past load runs and about how users changed."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomart.defaults import LOOKBACK
 from ludomart.functions.measures import or_zero, row_of
-from ludomart.functions.times import DAY, shifted, time_slot, utc_date
+from ludomart.functions.times import DAY, HOUR, micros_between, shifted, time_slot, utc_date, utc_month
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.versions import latest_as_of, load_stamps, value_periods
 from ludomart.plans.marts import with_country, with_game
-from ludomart.schemas import FACTS, LOADED_AT, REVIEWS, USERS, USERS_AND_FACTS, Table
+from ludomart.schemas import FACTS, LOADED_AT, MONTH, REVIEWS, USERS, USERS_AND_FACTS, Table
 from ludomart.scratch import materialize
 from ludomart.shop import Data, Shop, open_shop
 
@@ -40,11 +40,11 @@ def load_run_history(spark: SparkSession, data: Data) -> DataFrame:
     return union_all(_runs_of(shop, table) for table in USERS_AND_FACTS)
 
 
-def load_coverage_gaps(spark: SparkSession, data: Data, lookback: timedelta = LOOKBACK) -> DataFrame:
+def load_coverage_gaps(spark: SparkSession, data: Data, lookback_days: int = LOOKBACK.days) -> DataFrame:
     """The stretches between runs that no look-back covered, with the facts in them and those lost."""
     shop = open_shop(spark, data)
     runs = load_stamps(union_all(shop.history(table).select(LOADED_AT) for table in FACTS))
-    covered_from = shifted("next_stamp", -lookback // timedelta(microseconds=1))
+    covered_from = shifted("next_stamp", -lookback_days * DAY)
     gaps = materialize(
         runs.select(F.col(LOADED_AT).alias("gap_start"), covered_from.alias("gap_end")).where(
             F.col("gap_end") > F.col("gap_start")
@@ -74,6 +74,23 @@ def load_coverage_gaps(spark: SparkSession, data: Data, lookback: timedelta = LO
     )
 
 
+def load_latency(spark: SparkSession, data: Data) -> DataFrame:
+    """Per fact table and month, how many hours passed from an event to the load that first brought it.
+
+    This is how far reports lag behind the shop. A fact counts with the event time it was first loaded with.
+    """
+    shop = open_shop(spark, data)
+    hours = micros_between("event_at", "first_loaded_at") / HOUR
+    return union_all(
+        shop.history(table)
+        .groupBy("id")
+        .agg(F.min_by(table.event_time, LOADED_AT).alias("event_at"), F.min(LOADED_AT).alias("first_loaded_at"))
+        .groupBy(F.lit(table.name).alias("table_name"), utc_month("event_at").alias(MONTH))
+        .agg(F.count("*").alias("id_count"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
+        for table in FACTS
+    )
+
+
 def user_snapshot_changes(spark: SparkSession, data: Data) -> DataFrame:
     """A change feed from the full user snapshots: accounts added, removed, renamed or moved.
 
@@ -81,19 +98,20 @@ def user_snapshot_changes(spark: SparkSession, data: Data) -> DataFrame:
     pairs the two sides and merges copies as well.
     """
     versions = open_shop(spark, data).history(USERS)
+    unless_first = F.when(F.isnotnull("previous_stamp"), F.col(LOADED_AT))
     sides = F.array(
-        F.struct(F.when(F.isnotnull("previous_stamp"), F.col(LOADED_AT)).alias("loaded_at"), F.lit(True).alias("is_new")),
+        F.struct(unless_first.alias("loaded_at"), F.lit(True).alias("is_new")),
         F.struct(F.col("next_stamp").alias("loaded_at"), F.lit(False).alias("is_new")),
     )
     account = row_of(["username", "country"])
-    old, new = F.col("old"), F.col("new")
+    old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
     return (
         lookup(versions, load_stamps(versions), LOADED_AT)
         .select("id", "username", "country", F.inline(sides))
         .where(F.isnotnull("loaded_at"))
         .groupBy("loaded_at", "id")
-        .agg(F.max(F.when(~F.col("is_new"), account)).alias("old"), F.max(F.when(F.col("is_new"), account)).alias("new"))
+        .agg(F.max(F.when(~is_new, account)).alias("old"), F.max(F.when(is_new, account)).alias("new"))
         .select(
             "loaded_at",
             "id",
@@ -109,9 +127,7 @@ def user_snapshot_changes(spark: SparkSession, data: Data) -> DataFrame:
 
 def user_country_history(spark: SparkSession, data: Data) -> DataFrame:
     """For each user, one period of validity per stretch of snapshots with the same country."""
-    return value_periods(open_shop(spark, data).history(USERS), "country").withColumn(
-        "snapshots", F.col("snapshots").cast("long")
-    )
+    return value_periods(open_shop(spark, data).history(USERS), "country")
 
 
 def reviews_mart_as_of(

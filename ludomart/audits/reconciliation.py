@@ -10,12 +10,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.defaults import NEXT_RUN, NEXT_SINCE
+from ludomart.defaults import LOOKBACK, NEXT_RUN
 from ludomart.functions.cleaning import to_staging
 from ludomart.functions.measures import or_zero, row_of, total
 from ludomart.functions.times import instant, utc_month
 from ludomart.operators.joins import union_all
-from ludomart.schemas import FACTS, LOADED_AT, MONTH, PURCHASES, USERS_AND_FACTS, Table
+from ludomart.operators.versions import version_summary
+from ludomart.schemas import FACTS, MONTH, PURCHASES, USERS_AND_FACTS, Table
 from ludomart.shop import Data, Shop, open_shop
 
 
@@ -42,10 +43,10 @@ def _compared(shop: Shop, table: Table, how: str) -> DataFrame:
     return compare_rows(table, to_staging(shop.live(table), table), shop.current(table), how)
 
 
-def reconcile_fact_rows(spark: SparkSession, data: Data, since: str | datetime = NEXT_SINCE) -> DataFrame:
-    """Every fact that is missing, stale or deleted, and whether a load from ``since`` repairs it."""
+def reconcile_fact_rows(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
+    """Every fact that is missing, stale or deleted, and whether the look-back of a run repairs it."""
     shop = open_shop(spark, data)
-    fixable = (F.col("problem") != "deleted") & (F.col("event_at") >= instant(since))
+    fixable = (F.col("problem") != "deleted") & (F.col("event_at") >= instant(run_time - LOOKBACK))
     return (
         union_all(_compared(shop, table, "full") for table in FACTS)
         .where(F.isnotnull("problem"))
@@ -59,10 +60,8 @@ def _month_counts(shop: Shop, table: Table) -> DataFrame:
     source = shop.live(table).groupBy(month).agg(F.count("*").alias("source_rows"))
     versions = shop.history(table).groupBy(month).agg(F.count("*").alias("raw_rows"))
     ids = (
-        shop.history(table)
-        .groupBy("id")
-        .agg(F.max_by(table.event_time, LOADED_AT).alias(table.event_time))
-        .groupBy(month)
+        version_summary(shop.history(table), table.event_time)
+        .groupBy(utc_month("event_at").alias(MONTH))
         .agg(F.count("*").alias("raw_ids"))
     )
     return union_all([source, versions, ids]).withColumn("table_name", F.lit(table.name))

@@ -13,7 +13,6 @@ from ludomart.functions.times import parse_day, parse_instant
 from ludomart.plans import maintenance
 from ludomart.plans.admission import admit
 from ludomart.plans.job import STEPS, run_job
-from ludomart.plans.load import log_progress
 from ludomart.plans.publish import publish
 from ludomart.schemas import MARTS, REQUESTS, TABLES, USERS_AND_FACTS
 from ludomart.scratch import scratch_scope
@@ -49,24 +48,23 @@ def _publish(shop: Shop, arguments: argparse.Namespace) -> None:
 
 
 def _refresh(shop: Shop, arguments: argparse.Namespace) -> None:
-    """Merge the last load into a mart, rewriting only the months that it touches."""
-    log.info("rewrote %s", maintenance.refresh_mart(shop, arguments.table, arguments.run_time))
+    """Merge recent loads into a mart, rewriting only the months that they touch."""
+    log.info("rewrote %s", maintenance.refresh_mart(shop, arguments.table, arguments.loaded_since, arguments.run_time))
 
 
 def _restate(shop: Shop, arguments: argparse.Namespace) -> None:
-    """Give a mart's rows their users' current countries."""
-    changed = maintenance.restate_countries(shop, arguments.table, arguments.run_time)
-    log_progress("mart", arguments.table.name, changed.count())
+    """Give a mart's rows the current attributes of their users and games."""
+    log.info("restated %d rows", maintenance.restate_mart(shop, arguments.table, arguments.run_time).count())
 
 
 def _compact(shop: Shop, arguments: argparse.Namespace) -> None:
     """Keep only the latest version of every row of a raw table."""
-    log_progress("raw", arguments.table.name, maintenance.compact(shop, arguments.table))
+    log.info("kept %d rows", maintenance.compact(shop, arguments.table))
 
 
 def _remove_deleted(shop: Shop, arguments: argparse.Namespace) -> None:
     """Take the ids that the source has deleted out of a raw table."""
-    log_progress("raw", arguments.table.name, maintenance.remove_deleted(shop, arguments.table))
+    log.info("removed %d ids", maintenance.remove_deleted(shop, arguments.table).count())
 
 
 def _admit(shop: Shop, arguments: argparse.Namespace) -> None:
@@ -84,6 +82,12 @@ def _tables(shop: Shop, arguments: argparse.Namespace) -> None:
     shop.warehouse.row_counts().show(truncate=False)
 
 
+def _superseded(shop: Shop, arguments: argparse.Namespace) -> None:
+    """List the folders that the tables no longer use, for a retention job to expire."""
+    for folder in shop.warehouse.superseded_folders():
+        print(folder)
+
+
 def _sql(shop: Shop, arguments: argparse.Namespace) -> None:
     """Run SQL over views such as raw_users and mart_fact_purchases."""
     _deliver(shop.warehouse.sql(arguments.statement, **dict(arguments.set)), arguments.output)
@@ -96,7 +100,8 @@ def _query(shop: Shop, arguments: argparse.Namespace) -> None:
 
 
 def _parameters(query: Query, given: dict[str, str], run_time: datetime) -> dict:
-    defaults = {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
+    _spark, _data, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
     if unknown := given.keys() - defaults.keys():
         raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
     parameters = {name: _READERS.get(type(defaults[name]), str)(text) for name, text in given.items()}
@@ -143,16 +148,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", choices=STEPS, default="all")
     run.add_argument("--since", help="ISO date or time; seven days before the run time by default")
     command("publish", _publish)
-    _add_table_argument(command("refresh", _refresh), MARTS)
+    refresh = command("refresh", _refresh)
+    _add_table_argument(refresh, MARTS)
+    refresh.add_argument("--loaded-since", type=parse_instant, required=True, help="the first load that the mart lacks")
     _add_table_argument(command("restate", _restate), MARTS)
     _add_table_argument(command("compact", _compact), TABLES)
-    _add_table_argument(command("remove-deleted", _remove_deleted), TABLES)
+    _add_table_argument(command("remove-deleted", _remove_deleted), USERS_AND_FACTS)
     _add_table_argument(command("admit", _admit), USERS_AND_FACTS)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder into which files arrive")
     stream.add_argument("--every", help="an interval like '5 minutes'; by default it stops once all files are read")
     command("tables", _tables)
+    command("superseded", _superseded)
     sql, query = command("sql", _sql), command("query", _query)
     sql.add_argument("statement", help="with :name for each parameter")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.schemas import Table
+from ludomart.schemas import FLAG, Table
 
 # What the warehouse stores where the source has a null.
 NULL_DEFAULTS = {"country": "", "founded_at": date(1970, 1, 1), "duration_min": 0}
@@ -13,10 +13,6 @@ NULL_DEFAULTS = {"country": "", "founded_at": date(1970, 1, 1), "duration_min":
 
 def to_staging(rows: DataFrame, table: Table) -> DataFrame:
     """Keep the loaded columns of source rows, fill their defaults and give them warehouse types."""
-    columns = []
-    for field in table.staging_schema:
-        value = F.col(field.name)
-        if field.name in NULL_DEFAULTS:
-            value = F.coalesce(value, F.lit(NULL_DEFAULTS[field.name]))
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in NULL_DEFAULTS.items() if name in table.values}
+    flags = {field.name: F.col(field.name).cast(FLAG) for field in table.staging_schema if field.dataType == FLAG}
+    return rows.withColumns(filled | flags).to(table.staging_schema)

@@ -1,6 +1,8 @@
 """Aggregates and comparisons with the types and null rules that the reports share."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,10 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def row_of(columns: Sequence[str]) -> Column:
     """The columns as one value. Two such values are equal if their nulls match too."""
     return F.struct(*columns)

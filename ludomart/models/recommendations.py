@@ -22,20 +22,20 @@ ALL_GAMES = "all"
 
 
 def _shelves(games: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The games on sale by ``rank`` of sales, each on the ``shelf`` of its genre and on that of all games.
+    """Each game on the ``shelf`` of its genre and on that of all games, by ``rank`` of sales if it is on sale.
 
     ``genre_share`` and ``shop_share`` are its parts of the sales. These windows hold catalog rows only.
     """
     sales = or_zero("count") + PRIOR_SALES
     on_shelf = Window.partitionBy("shelf")
+    rank = F.row_number().over(on_shelf.orderBy(F.desc("is_active"), sales.desc(), "game_id"))
     return (
         games.join(purchases.groupBy("game_id").count(), "game_id", "left")
-        .withColumn("shelf", F.explode(F.array("genre", F.lit(ALL_GAMES))))
+        .withColumn("shelf", F.explode(F.array(F.col("genre_id").cast("string"), F.lit(ALL_GAMES))))
         .withColumn("share", sales / F.sum(sales).over(on_shelf))
-        .where("is_active")
         .select(
             "shelf",
-            F.row_number().over(on_shelf.orderBy(sales.desc(), "game_id")).alias("rank"),
+            F.when(F.col("is_active"), rank).alias("rank"),
             "game_id",
             F.when(F.col("shelf") != ALL_GAMES, F.col("share")).otherwise(0).alias("genre_share"),
             F.min("share").over(Window.partitionBy("game_id")).alias("shop_share"),
@@ -43,16 +43,20 @@ def _shelves(games: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def _libraries(games: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The catalog games that each buyer has ``owned`` per shelf; at most the catalog, however often they buy."""
-    in_catalog = F.when(F.isnotnull("genre"), F.col("game_id"))
+def _shortlists(shelves: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Per buyer and shelf, how many of its games they have ``owned``, and the first ``count`` ranks they lack.
+
+    However often a user buys, their ranks are at most those of the catalog.
+    """
+    owned = F.col("owned")
+    lacking = F.array_except(F.sequence(F.lit(1), (owned + count).cast("int")), "ranks")
     return (
-        lookup(purchases.distinct(), games, "game_id")
+        lookup(purchases.distinct(), shelves, "game_id")
         # All later steps group by user, so the far more numerous candidates are never shuffled.
         .repartition("user_id")
-        .withColumn("shelf", F.explode(F.array_compact(F.array("genre", F.lit(ALL_GAMES)))))
-        .groupBy("user_id", "shelf")
-        .agg(F.collect_list(in_catalog).alias("owned"))
+        .groupBy("user_id", F.coalesce("shelf", F.lit(ALL_GAMES)).alias("shelf"))
+        .agg(F.count("shop_share").alias("owned"), F.collect_list("rank").alias("ranks"))
+        .select("user_id", "shelf", owned, F.explode(F.slice(lacking, 1, count)).alias("rank"))
     )
 
 
@@ -63,19 +67,15 @@ def recommend_games(
 
     A buyer is taken to pick a genre by their own taste, smoothed with the shop's, and then a game
     by its sales. Only the best sellers of the buyer's genres and of the whole shop can then come
-    out on top, so scoring ``count`` more of each than the buyer owns gives the exact top list.
+    out on top, so scoring the first ``count`` of each that the buyer lacks gives the exact top list.
     """
     shop = open_shop(spark, data)
     purchases = shop.live(PURCHASES).where(F.col("purchased_at") < instant(cutoff)).select(*PAIR)
-    games = shop.live(GAMES).select(
-        F.col("id").alias("game_id"), F.col("genre_id").cast("string").alias("genre"), "is_active"
-    )
-    score = F.size("owned") * F.col("genre_share") + PRIOR_PURCHASES * F.col("shop_share")
+    shelves = materialize(_shelves(shop.live(GAMES).withColumnRenamed("id", "game_id"), purchases))
+    score = F.col("owned") * F.col("genre_share") + PRIOR_PURCHASES * F.col("shop_share")
     candidates = (
-        _libraries(games, purchases)
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("owned") + count)))
-        .join(materialize(_shelves(games, purchases)), ["shelf", "rank"])
-        .where(~F.array_contains("owned", F.col("game_id")))
+        _shortlists(shelves, purchases, count)
+        .join(shelves, ["shelf", "rank"])
         .groupBy(*PAIR)
         .agg(F.max(score).alias("score"))
     )

@@ -13,15 +13,20 @@ from ludomart.sources.files import file_size
 BROADCAST_BYTES = 32 * 2**20
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether all the files behind ``rows`` together fit ``limit``. No data is read to tell."""
+    files = rows.inputFiles()
+    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
+    return bool(files) and all(size <= limit for size in sizes)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast if all the files behind ``rows`` fit ``limit``; otherwise leave the join to Spark.
+    """Hint a broadcast if ``rows``, which must be no larger than their files, fit ``limit``.
 
-    This is for many-to-one joins of small tables. They are no larger than their inputs, but Spark
-    takes them to be as large as their product, and would shuffle the other side before it knew better.
+    Otherwise the join is left to Spark. It takes a many-to-one join of small tables to be as large
+    as their product, and would shuffle the other side before it knew better.
     """
-    files = rows.inputFiles()
-    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
-    return F.broadcast(rows) if files and all(size <= limit for size in sizes) else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") -> DataFrame:

@@ -10,7 +10,7 @@ from ludomart.scratch import materialize
 
 Key = Sequence[str]
 
-# The most claims that one task decides in sequence.
+# About the most claims that one task decides in sequence.
 BLOCK = 200_000
 
 
@@ -23,20 +23,24 @@ def first_come(claims: DataFrame, order: str, keys: Sequence[Key], block: int =
 
     * in parallel, every claim that is the earliest open one on all of its keys is granted, which
       settles any number of claims on one key at once;
-    * in sequence, the earliest ``block`` open claims are decided. They depend on no later claim,
+    * in sequence, about the earliest ``block`` open claims are decided. They depend on no later claim,
       and this settles long chains, of which the parallel pass shortens each by only one link.
     """
     if len(keys) == 1:
         return _earliest(claims, order, keys[0])
     columns = list(dict.fromkeys(column for key in keys for column in key))
-    waiting = materialize(claims.select(order, *columns))
-    granted = [waiting.limit(0)]
-    while not waiting.isEmpty():
-        in_parallel = len(granted) % 2 == 1
-        winners = _unopposed(waiting, order, keys) if in_parallel else _in_sequence(waiting, order, keys, block)
+    waiting, granted = materialize(claims.select(order, *columns)), []
+
+    def grant(winners: DataFrame) -> DataFrame:
         granted.append(materialize(winners))
-        waiting = materialize(without_taken(waiting, granted[-1], keys))
-    return union_all(granted).select(order)
+        return materialize(without_taken(waiting, granted[-1], keys))
+
+    while True:
+        waiting = grant(_unopposed(waiting, order, keys))
+        if (count := waiting.count()) <= block:
+            return union_all([*granted, _in_sequence(waiting, order, keys)]).select(order)
+        last = waiting.agg(F.percentile_approx(order, block / count, 100 * count // block)).scalar()
+        waiting = grant(_in_sequence(waiting.where(F.col(order) <= last), order, keys))
 
 
 def without_taken(claims: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:
@@ -57,7 +61,7 @@ def _unopposed(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
     return winners
 
 
-def _in_sequence(claims: DataFrame, order: str, keys: Sequence[Key], block: int) -> DataFrame:
+def _in_sequence(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
     def decide(batches):
         taken = [set() for _ in keys]
         for batch in batches:
@@ -69,4 +73,4 @@ def _in_sequence(claims: DataFrame, order: str, keys: Sequence[Key], block: int)
                         held.add(value)
             yield batch.filter(grants)
 
-    return claims.orderBy(order).limit(block).mapInArrow(decide, claims.schema)
+    return claims.repartition(1).sortWithinPartitions(order).mapInArrow(decide, claims.schema)

@@ -1,17 +1,35 @@
 """Changing a month-partitioned table without rewriting the months that stay as they are."""
 
 from collections.abc import Collection
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from ludomart.functions.times import utc_month
 from ludomart.operators.joins import lookup, union_all
 from ludomart.schemas import MONTH
-from ludomart.sources.stored import StoredTable
+from ludomart.sources.stored import Batch, StoredTable
 
+# The number of appends after which a month's small files are merged.
+APPENDS_PER_MERGE = 100
 
-def months_of(rows: DataFrame) -> list[str]:
+
+def months_of(rows: DataFrame, month: Column | str = MONTH) -> list[str]:
     """The distinct months of ``rows``, in order."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+    return sorted(row[0] for row in rows.select(month).distinct().collect())
+
+
+def months_spanned(rows: DataFrame, table: StoredTable) -> list[str]:
+    """The months of each row's ``first_at`` and ``last_at``, and those that the table has between them."""
+    spans = rows.select(utc_month("first_at"), utc_month("last_at")).distinct().collect()
+    between = [month for month in table.months() if any(first < month < last for first, last in spans)]
+    return sorted({*chain(*spans), *between})
+
+
+def append_and_merge(table: StoredTable, rows: DataFrame, batch: Batch, appends: int = APPENDS_PER_MERGE) -> None:
+    """Append one of very many batches, and merge the files of each month that has collected ``appends``."""
+    table.append(rows, batch)
+    table.rewrite(lambda stored: stored, table.months(min_folders=appends))
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: DataFrame, months: Collection[str]) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.times import instant
@@ -28,18 +28,29 @@ def latest_as_of(versions: DataFrame, as_of: str | datetime) -> DataFrame:
     return latest(versions.where(F.col(LOADED_AT) <= instant(as_of)))
 
 
+def version_summary(versions: DataFrame, event_time: str) -> DataFrame:
+    """Per id: its number of ``versions``, copies included, and the ``event_at`` of the latest.
+
+    ``first_at`` and ``last_at`` span the event times of all of them.
+    """
+    return versions.groupBy("id").agg(
+        F.count("*").alias("versions"),
+        F.max_by(event_time, LOADED_AT).alias("event_at"),
+        F.min(event_time).alias("first_at"),
+        F.max(event_time).alias("last_at"),
+    )
+
+
 def load_stamps(versions: DataFrame) -> DataFrame:
     """Every distinct load stamp with ``previous_stamp`` and ``next_stamp``: one row per run."""
-    in_order = Window.orderBy(LOADED_AT)
-    return (
-        versions.select(LOADED_AT)
-        .distinct()
-        .select(
-            LOADED_AT,
-            F.lag(LOADED_AT).over(in_order).alias("previous_stamp"),
-            F.lead(LOADED_AT).over(in_order).alias("next_stamp"),
-        )
-    )
+    stamps = F.col("stamps")
+
+    def with_neighbors(stamp: Column, index: Column) -> Column:
+        previous, following = F.get(stamps, index - 1), F.get(stamps, index + 1)
+        return F.struct(stamp.alias(LOADED_AT), previous.alias("previous_stamp"), following.alias("next_stamp"))
+
+    runs = versions.agg(F.sort_array(F.collect_set(LOADED_AT)).alias("stamps"))
+    return runs.select(F.inline(F.transform(stamps, with_neighbors)))
 
 
 def value_periods(versions: DataFrame, column: str) -> DataFrame:

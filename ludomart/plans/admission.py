@@ -9,14 +9,13 @@ A request gets the first status that applies:
 * ``accepted``.
 """
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.measures import any_of
 from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_smallint, parse_time
 from ludomart.functions.times import duration_minutes
 from ludomart.operators.joins import lookup
@@ -78,14 +77,10 @@ FIELDS = {
 GENERATED = {SESSIONS.name: {"duration_min": lambda: duration_minutes("started_at", "ended_at")}}
 
 
-def _any(conditions: list[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def is_incomplete(target: str) -> Column:
     """Whether a request for the table ``target`` leaves out a field that it must send."""
     fields = [FIELDS[target][column] for column in RULES[target].required]
-    return _any([F.col(field.sent).isNull() for field in fields if field.default is None])
+    return any_of(F.isnull(field.sent) for field in fields if field.default is None)
 
 
 def _typed(requests: DataFrame, table: Table) -> DataFrame:
@@ -99,7 +94,7 @@ def _typed(requests: DataFrame, table: Table) -> DataFrame:
     ).withColumns({name: value() for name, value in GENERATED.get(table.name, {}).items()})
     unreadable = [F.col("sent")[field.sent].isNotNull() & F.col(name).isNull() for name, field in fields.items()]
     out_of_range = [~check() for check in RULES[table.name].checks.values()]
-    status = F.when(F.col("incomplete"), "missing").when(_any(unreadable + out_of_range), "invalid")
+    status = F.when(F.col("incomplete"), "missing").when(any_of(unreadable + out_of_range), "invalid")
     return typed.withColumn("status", status).drop("incomplete")
 
 
@@ -112,7 +107,7 @@ def _refuse_unless_found(rows: DataFrame, known: DataFrame, column: str, status:
 def decide(requests: DataFrame, table: Table, existing: Callable[[Table], DataFrame]) -> DataFrame:
     """One row per distinct request for ``table``: its status, its typed columns and itself as ``sent``."""
     rules = RULES[table.name]
-    rows = _typed(requests.where(F.col("target") == table.name).dropDuplicates(["request_id"]), table)
+    rows = _typed(requests.where(F.col("target") == table.name).distinct(), table)
     for column, parent in rules.parents.values():
         rows = _refuse_unless_found(rows, existing(parent).select(F.col("id").alias(column)), column, "orphan")
     if keys := list(rules.unique.values()):

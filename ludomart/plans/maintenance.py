@@ -3,47 +3,48 @@
 Each job publishes its result in one commit, so a stop midway leaves the table as it was.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.times import instant
-from ludomart.operators.joins import lookup
-from ludomart.operators.months import months_of, upsert
-from ludomart.operators.versions import latest
-from ludomart.plans.marts import stamped_rows, users_of, with_country
-from ludomart.schemas import MONTH, UPDATED_AT, USERS, Mart, Table
+from ludomart.functions.measures import row_of
+from ludomart.functions.times import instant, utc_month
+from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.months import months_of, months_spanned, upsert
+from ludomart.operators.versions import latest, version_summary
+from ludomart.plans.marts import ATTRIBUTES, prepared_for, stamped_rows, with_attributes
+from ludomart.schemas import LOADED_AT, MONTH, UPDATED_AT, Mart, Table
 from ludomart.scratch import materialize
 from ludomart.shop import Shop
 
 
-def refresh_mart(shop: Shop, mart: Mart, built_at: datetime) -> Collection[str]:
-    """Merge the facts of the last load into a mart, and return the months that were rewritten.
+def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datetime) -> list[str]:
+    """Merge the facts loaded from ``loaded_since`` on into a mart, and return the months rewritten.
 
-    This equals a rebuild as long as the mart was current before that load and no dimension has
-    changed since.
+    If the mart had all earlier loads, then this and ``restate_mart`` together equal a rebuild.
     """
-    staged = shop.warehouse.staging(mart.fact).read()
-    rows = materialize(stamped_rows(shop, mart, staged, built_at, users_of(shop, staged)))
-    table, ids = shop.warehouse.mart(mart), rows.select("id")
+    table = shop.warehouse.mart(mart)
+    facts = materialize(latest(shop.history(mart.fact).where(F.col(LOADED_AT) >= instant(loaded_since))))
+    ids = broadcast_if_small(facts.select("id"))
     # A corrected event time can move a fact out of a month that gets no new row.
-    months = months_of(rows.select(MONTH).union(table.read().join(ids, "id", "left_semi").select(MONTH)))
-    upsert(table, rows, ids, months)
+    old_months = table.read().join(ids, "id", "left_semi").select(MONTH)
+    months = months_of(old_months.union(facts.select(utc_month(mart.fact.event_time))))
+    upsert(table, stamped_rows(shop, mart, facts, built_at, prepared_for(shop, facts)), ids, months)
     return months
 
 
-def restate_countries(shop: Shop, mart: Mart, built_at: datetime) -> DataFrame:
-    """Give a mart's rows their users' current countries, rewriting only the months affected.
+def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Give a mart's rows the current attributes of their users and games, rewriting only the months affected.
 
-    Returns the rows that changed, as they were, with ``new_country`` added.
+    Returns the rows that changed, with their earlier attributes in the struct ``old``.
     """
     table = shop.warehouse.mart(mart)
-    compared = with_country(table.read(), shop.current(USERS), "new_country")
-    changed = materialize(compared.where(F.col("user_country") != F.col("new_country")))
-    restated = changed.withColumns({"user_country": F.col("new_country"), UPDATED_AT: instant(built_at)})
-    upsert(table, restated, changed.select("id"), months_of(changed))
+    names = [name for name in attributes if name in mart.schema.names]
+    compared = with_attributes(table.read().withColumn("old", row_of(names)).drop(*names), shop, names)
+    changed = materialize(compared.where(row_of(names) != F.col("old")).withColumn(UPDATED_AT, instant(built_at)))
+    upsert(table, changed, broadcast_if_small(changed.select("id")), months_of(changed))
     return changed
 
 
@@ -55,7 +56,14 @@ def compact(shop: Shop, table: Table) -> int:
     return shop.warehouse.raw(table).rewrite(latest)
 
 
-def remove_deleted(shop: Shop, table: Table) -> int:
-    """Remove all raw rows of ids that the source no longer has, and return the number left."""
-    live_ids = shop.live(table).select("id")
-    return shop.warehouse.raw(table).rewrite(lambda stored: lookup(stored, live_ids, "id", how="left_semi"))
+def remove_deleted(shop: Shop, table: Table) -> DataFrame:
+    """Remove all raw rows of ids that the source no longer has, rewriting only the months that hold any.
+
+    Returns the version summary of each id removed.
+    """
+    raw = shop.warehouse.raw(table)
+    summaries = version_summary(raw.read(), table.event_time)
+    deleted = materialize(summaries.join(shop.live(table), "id", "left_anti"))
+    ids = broadcast_if_small(deleted.select("id"))
+    raw.rewrite(lambda stored: stored.join(ids, "id", "left_anti"), months_spanned(deleted, raw))
+    return deleted

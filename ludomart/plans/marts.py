@@ -6,13 +6,14 @@ Attributes are always the current ones, also on old facts.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_blank
 from ludomart.functions.times import instant, month_label, utc_date, year_month
-from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.operators.joins import broadcast_if_small, is_small, lookup
 from ludomart.operators.versions import latest
 from ludomart.plans.load import Progress, log_progress
 from ludomart.schemas import DEVELOPERS, GAMES, GENRES, MARTS, MONTH, TEXT_LIST, UPDATED_AT, USERS, Mart
@@ -21,75 +22,92 @@ from ludomart.session import run_each
 from ludomart.shop import Shop
 
 GAME_ATTRIBUTES = ("game_title", "genre_name", "developer_name", "platform")
+ATTRIBUTES = ("user_country", *GAME_ATTRIBUTES)
 
 # The attributes that are one step further from a fact than its game, and the way to them.
 _PARENTS = {"genre_name": (GENRES, "genre_id"), "developer_name": (DEVELOPERS, "developer_id")}
 
 
+class Prepared(NamedTuple):
+    """Current users and a game catalog that are already at hand. What is left out is read from raw."""
+
+    users: DataFrame | None = None
+    games: DataFrame | None = None
+
+
 def game_catalog(shop: Shop, *attributes: str) -> DataFrame:
     """Every ``game_id`` with these attributes. Only the tables they need are joined."""
     games = shop.current(GAMES).withColumnsRenamed({"id": "game_id", "title": "game_title"})
     for name, (parent, key) in _PARENTS.items():
         if name in attributes:
-            names = shop.current(parent).select(F.col("id").alias(key), F.col("name").alias(name))
+            names = shop.current(parent).select("id", "name").toDF(key, name)
             games = lookup(games, names, key).withColumn(name, or_blank(name))
     return games.select("game_id", *attributes)
 
 
-def with_game(rows: DataFrame, shop: Shop, *attributes: str) -> DataFrame:
+def with_game(rows: DataFrame, shop: Shop, *attributes: str, games: DataFrame | None = None) -> DataFrame:
     """Add these attributes of each row's ``game_id``, in one join however many tables they come from."""
-    if not attributes:
-        return rows
-    joined = lookup(rows, broadcast_if_small(game_catalog(shop, *attributes)), "game_id")
+    catalog = game_catalog(shop, *attributes) if games is None else games.select("game_id", *attributes)
     blanks = {name: F.array().cast(TEXT_LIST) if name == "platform" else F.lit("") for name in attributes}
-    return joined.select(*rows.columns, *(F.coalesce(name, blanks[name]).alias(name) for name in attributes))
+    return lookup(rows, broadcast_if_small(catalog), "game_id").select(
+        *rows.columns, *(F.coalesce(name, blank).alias(name) for name, blank in blanks.items())
+    )
+
+
+def with_country(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the ``user_country`` of each row's ``user_id`` from ``users``, which has one row per id."""
+    countries = users.select("id", "country").toDF("user_id", "user_country")
+    return lookup(rows, countries, "user_id").withColumn("user_country", or_blank("user_country"))
 
 
-def with_country(rows: DataFrame, users: DataFrame, name: str = "user_country") -> DataFrame:
-    """Add the country of each row's ``user_id`` from ``users``, which has one row per id."""
-    countries = users.select(F.col("id").alias("user_id"), F.col("country").alias(name))
-    return lookup(rows, countries, "user_id").withColumn(name, or_blank(name))
+def with_attributes(rows: DataFrame, shop: Shop, columns: Sequence[str], prepared: Prepared = Prepared()) -> DataFrame:
+    """Add those of ``columns`` that come from a dimension. A dimension that none needs is not read."""
+    if "user_country" in columns:
+        rows = with_country(rows, shop.current(USERS) if prepared.users is None else prepared.users)
+    # The wide attributes come last, so that a shuffle for the users does not carry them.
+    if of_game := [name for name in columns if name in GAME_ATTRIBUTES]:
+        rows = with_game(rows, shop, *of_game, games=prepared.games)
+    return rows
 
 
-def users_of(shop: Shop, facts: DataFrame) -> DataFrame:
-    """The current rows of only those users that a small batch of ``facts`` refers to."""
-    wanted = facts.select(F.col("user_id").alias("id")).distinct()
-    return latest(lookup(shop.history(USERS), wanted, "id", how="left_semi"))
+def prepared_for(shop: Shop, batch: DataFrame) -> Prepared:
+    """If a batch of facts is small, only its users, so that the others' snapshots are not shuffled."""
+    if not is_small(batch):
+        return Prepared()
+    wanted = F.broadcast(batch.select(F.col("user_id").alias("id")))
+    return Prepared(users=latest(shop.history(USERS).join(wanted, "id", "left_semi")))
 
 
 def mart_rows(
-    shop: Shop, mart: Mart, facts: DataFrame, columns: Sequence[str], users: DataFrame | None = None
+    shop: Shop, mart: Mart, facts: DataFrame, columns: Sequence[str], prepared: Prepared = Prepared()
 ) -> DataFrame:
-    """The given columns of a mart for ``facts``, which hold one row per id. ``users`` defaults to all."""
-    rows = facts.withColumn(mart.date, utc_date(mart.fact.event_time))
-    if "user_country" in columns:
-        rows = with_country(rows, shop.current(USERS) if users is None else users)
-    rows = with_game(rows, shop, *(name for name in columns if name in GAME_ATTRIBUTES))
-    return rows.withColumn(MONTH, year_month(mart.date)).select(*columns)
+    """The given columns of a mart for ``facts``, which hold one row per id."""
+    dated = facts.withColumn(mart.date, utc_date(mart.fact.event_time))
+    return with_attributes(dated, shop, columns, prepared).withColumn(MONTH, year_month(mart.date)).select(*columns)
 
 
-def stamped_rows(
-    shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, users: DataFrame | None = None
-) -> DataFrame:
+def stamped_rows(shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, prepared: Prepared) -> DataFrame:
     """Whole mart rows for ``facts``, stamped with the build time."""
-    return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names, users)
+    return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names, prepared)
 
 
-def build_mart(
-    shop: Shop, mart: Mart, built_at: datetime, progress: Progress = log_progress, users: DataFrame | None = None
-) -> int:
+def build_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared = Prepared()) -> int:
     """Replace a mart by one built from the whole raw history, and return its number of rows."""
-    count = shop.warehouse.mart(mart).replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, users))
-    progress("mart", mart.name, count)
-    return count
+    return shop.warehouse.mart(mart).replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
 
 
 def build_marts(shop: Shop, built_at: datetime, progress: Progress = log_progress, workers: int = 4) -> dict[str, int]:
-    """Rebuild all three marts from one pass over the user snapshots. Returns the number of rows per mart."""
+    """Rebuild all three marts from one pass over the dimensions. Returns the number of rows per mart."""
     with scratch_scope(shop.spark):
-        users = materialize(shop.current(USERS).select("id", "country"))
-        counts = run_each(shop.spark, lambda mart: build_mart(shop, mart, built_at, progress, users), MARTS, workers)
-    return {mart.name: count for mart, count in zip(MARTS, counts)}
+        dimensions = shop.current(USERS).select("id", "country"), game_catalog(shop, *GAME_ATTRIBUTES)
+        prepared = Prepared(*run_each(shop.spark, materialize, dimensions, workers))
+
+        def build(mart: Mart) -> tuple[str, int]:
+            count = build_mart(shop, mart, built_at, prepared)
+            progress("mart", mart.name, count)
+            return mart.name, count
+
+        return dict(run_each(shop.spark, build, MARTS, workers))
 
 
 def read_mart(shop: Shop, mart: Mart, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from sketches of bounded size, which merge before the shuffle whatever the skew."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,17 +65,17 @@ def approx_genre_overlap(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("genre_id")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("players"))
     )
-    later_genres = Window.orderBy("genre_id").rowsBetween(1, Window.unboundedFollowing)
-    pairs = sketches.select(
-        F.col("genre_id").alias("genre_id_a"), F.collect_list("genre_id").over(later_genres).alias("later")
-    ).select("genre_id_a", F.explode("later").alias("genre_id_b"))
-    either = F.theta_sketch_estimate(F.theta_union("players_a", "players_b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("players_a", "players_b"))
-    return (
-        pairs.join(sketches.toDF("genre_id_a", "players_a"), "genre_id_a")
+    pairs = (
+        sketches.agg(F.collect_list("genre_id").alias("genres"))
+        .withColumn("genre_id_a", F.explode("genres"))
+        .select("genre_id_a", F.explode("genres").alias("genre_id_b"))
+        .where(F.col("genre_id_a") < F.col("genre_id_b"))
+        .join(sketches.toDF("genre_id_a", "players_a"), "genre_id_a")
         .join(sketches.toDF("genre_id_b", "players_b"), "genre_id_b")
-        .select("genre_id_a", "genre_id_b", either.alias("either_players"), F.least(both, either).alias("shared_players"))
     )
+    either = F.theta_sketch_estimate(F.theta_union("players_a", "players_b", SKETCH_BITS))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("players_a", "players_b")), either)
+    return pairs.select("genre_id_a", "genre_id_b", either.alias("either_players"), both.alias("shared_players"))
 
 
 def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
@@ -84,10 +84,10 @@ def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
     Every key with 0.2% of the sessions is listed, and none with less than 0.1%.
     """
     kinds = {"game": "game_id", "user": "user_id"}
-    # Even if all are overestimated, no more keys than this can reach the share.
-    most = F.lit(round(2 / HEAVY_SHARE))
+    # Even if all are overestimated, no more keys than the first limit can reach the share.
+    limits = F.lit(round(2 / HEAVY_SHARE)), F.lit(TRACKED_KEYS)
     frequent = [
-        F.struct(F.lit(kind).alias("kind"), F.call_function("approx_top_k", F.col(key), most, F.lit(TRACKED_KEYS)).alias("keys"))
+        F.struct(F.lit(kind).alias("kind"), F.call_function("approx_top_k", F.col(key), *limits).alias("keys"))
         for kind, key in kinds.items()
     ]
     return (
@@ -106,9 +106,10 @@ def approx_session_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     shop = open_shop(spark, data)
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     closed = shop.live(SESSIONS).dropna(subset=["ended_at", "duration_min"])
-    estimates = F.percentile_approx("duration_min", list(quantiles.values()), QUANTILE_ACCURACY)
+    sketch = F.percentile_approx("duration_min", list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = [sketch[index].alias(name) for index, name in enumerate(quantiles)]
     return (
         with_game(closed, shop, "genre_name")
         .groupBy("genre_name", utc_month("started_at").alias(MONTH))
-        .agg(F.count("*").alias("session_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("session_count"), *estimates)
     )

@@ -50,11 +50,16 @@ class Shop:
         """
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "sandbox"))
         for table in tables:
-            warehouse.raw(table).create(self._history_paths(table))
+            if paths := self._history_paths(table):
+                warehouse.raw(table).create(paths)
         return Shop(self.spark, self.source, warehouse)
 
     def _history_paths(self, table: Table) -> list[str]:
-        return self.warehouse.raw(table).folders() if self.warehouse else self.source.history_paths(table)
+        if self.warehouse:
+            return self.warehouse.raw(table).folders()
+        if isinstance(self.source, Export):
+            return self.source.history_paths(table)
+        raise ValueError(f"reading the history of {table.name} needs a warehouse or an export")
 
 
 # What reports, audits and trial runs take: the folder of an export, or a shop already opened.

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._files, self._root = _locate(spark, path)
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute location, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._root):
@@ -42,7 +46,7 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft, final = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
+        draft, final = self._entry(f"{name}.draft-{uuid.uuid4().hex}"), self._entry(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

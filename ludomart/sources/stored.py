@@ -1,8 +1,8 @@
 """A Parquet table whose changes become visible all at once.
 
 Spark's overwrite mode deletes before it writes, so a stop midway loses rows and a table cannot be
-rewritten from itself. Here every write goes to a new folder, and a small commit file then names
-the folders that make up the table::
+rewritten from itself. Here Spark writes every change to a new folder, and a small commit file then
+names the folders that make up the table::
 
     <table>/write=<id>/year_month=2025-03/part-....parquet
     <table>/_commits/00000007.json
@@ -13,6 +13,8 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -21,15 +23,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludomart.functions.times import utc_month
 from ludomart.schemas import MONTH
 from ludomart.sources.files import Folder
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a write, so that repeating a writer's last one after a restart changes nothing."""
 
     writer: str
-    label: str
+    label: str | int
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,11 @@ class Commit:
 
 def read_parquet(spark: SparkSession, schema: T.StructType, paths: Sequence[str], **options) -> DataFrame:
     """The rows under ``paths``, of which there may be none, in the declared schema."""
-    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+    return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"
 
 
 def _month_of(folder: str) -> str | None:
@@ -55,15 +64,16 @@ def _month_of(folder: str) -> str | None:
     return month if name == MONTH else None
 
 
-def _may_hold(folder: str, months: Collection[str]) -> bool:
+def _may_hold(folder: str, months: Collection[str] | None) -> bool:
     """Files that a table was created from are not partitioned, and may hold any month."""
-    return _month_of(folder) in (*months, None)
+    return months is None or _month_of(folder) in (*months, None)
 
 
 class StoredTable:
-    """It is partitioned if the schema has ``year_month`` or ``month`` says how to derive it.
+    """It is partitioned by the schema's ``year_month``, or else by the month of ``event_time``, if any.
 
-    Rows are sorted by ``sort_by`` within files, which lets filters on it skip row groups.
+    Within a month's files, rows are sorted by ``sort_by`` or the event time, which lets filters on
+    these columns skip row groups.
     """
 
     def __init__(
@@ -71,18 +81,27 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: T.StructType,
-        month: Column | None = None,
+        event_time: str | None = None,
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = Folder(spark, path).uri
         self.schema = schema
-        self._month = F.col(MONTH) if MONTH in schema.names else month
-        self._sort_by = sort_by
-        self._commits = Folder(spark, f"{path}/_commits")
+        self.partitioned = MONTH in schema.names or event_time is not None
+        self._folder = Folder(spark, path)
+        self._event_time = event_time
+        self._sort_by = sort_by or ([event_time] if event_time else [])
+
+    @property
+    def path(self) -> str:
+        return self._folder.uri
+
+    @property
+    def month(self) -> Column:
+        """The partition to which a row belongs."""
+        return F.col(MONTH) if MONTH in self.schema.names else utc_month(self._event_time)
 
     def exists(self) -> bool:
-        return self._head().number > 0
+        return self._folder.has(_commit_file(1))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now."""
@@ -91,63 +110,51 @@ class StoredTable:
     def holds(self, batch: Batch) -> bool:
         return self._head().rows_of(batch) is not None
 
-    def months(self) -> list[str]:
-        """The months that have a partition, in order. No data is read to tell."""
-        return sorted(set(filter(None, map(_month_of, self.folders()))))
+    def months(self, min_folders: int = 1) -> list[str]:
+        """The months that have a partition, or at least that many, in order. No data is read to tell."""
+        counts = Counter(filter(None, map(_month_of, self.folders())))
+        return sorted(month for month, count in counts.items() if count >= min_folders)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, empty if it was never written.
 
         If ``months`` are given, the files of other months are not even listed.
         """
-        if months is None:
-            return self._read(self.folders())
-        folders = [path for path in self.folders() if _may_hold(path, months)]
-        return self._read(folders).where(self._month.isin(list(months)))
+        rows = self._read([path for path in self.folders() if _may_hold(path, months)])
+        return rows if months is None else rows.where(self.month.isin(list(months)))
 
     def create(self, existing: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or from Parquet files that stay where they are."""
-        head = self._head()
-        if head.number == 0:
-            self._commit(head, [Folder(self.spark, path).uri for path in existing], {})
+        if not self.exists():
+            self._commit(Commit(), [Folder(self.spark, path).uri for path in existing], {})
 
     def truncate(self) -> None:
         self._commit(self._head(), [], {})
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows and return their number."""
+        """Add rows, matching columns by name, and return their number."""
         return self._change(lambda stored: rows, lambda path: False, batch)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self.rewrite(lambda stored: rows)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        months: Collection[str] | None = None,
-        batch: Batch | None = None,
-    ) -> int:
+    def rewrite(self, change: Change, months: Collection[str] | None = None, batch: Batch | None = None) -> int:
         """Replace the rows of ``months``, or all rows, by what ``change`` makes of them.
 
         Other months keep their files, and a month left without rows disappears. Returns the number
         of rows written.
         """
-        if months is None:
-            return self._change(change, lambda path: True, batch)
-        if not months:
+        if months is not None and not months:
             return 0
         return self._change(change, lambda path: _may_hold(path, months), batch)
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that it no longer uses, for a retention job to expire."""
-        writes = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if "=" in name]
-        written = [path for write in writes for path in self._folders_of(write) or [write]]
-        return sorted(set(written) - set(self.folders()))
+        writes = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=")]
+        return sorted({path for write in writes for path in self._folders_of(write)} - set(self.folders()))
 
-    def _change(
-        self, change: Callable[[DataFrame], DataFrame], replaces: Callable[[str], bool], batch: Batch | None
-    ) -> int:
+    def _change(self, change: Change, replaces: Callable[[str], bool], batch: Batch | None) -> int:
         head = self._head()
         if (count := head.rows_of(batch)) is not None:
             return count
@@ -158,32 +165,33 @@ class StoredTable:
         return count
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        options = {"basePath": self.path} if folders and MONTH in self.schema.names else {}
-        return read_parquet(self.spark, self.schema, folders, **options)
+        if folders and MONTH in self.schema.names:
+            return read_parquet(self.spark, self.schema, folders, basePath=self.path).to(self.schema)
+        return read_parquet(self.spark, self.schema, folders)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        partitions = []
-        if self._month is not None:
+        rows = rows.to(self.schema)
+        if self.partitioned:
             # Rebalancing splits large months over many tasks and merges small ones into few files.
-            partitions = [MONTH]
-            rows = rows.withColumn(MONTH, self._month).hint("rebalance", MONTH)
+            rows = rows.withColumn(MONTH, self.month).hint("rebalance", MONTH)
             rows = rows.sortWithinPartitions(MONTH, *self._sort_by)
-        folder = f"{self.path}/write={uuid.uuid4().hex}"
-        observed = Observation()
-        rows.observe(observed, F.count("*").alias("rows")).write.partitionBy(partitions).parquet(folder)
+        folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
+        writer = rows.observe(observed, F.count("*").alias("rows")).write
+        writer.parquet(folder, partitionBy=MONTH if self.partitioned else None)
         count = observed.get.get("rows", 0)
         return (self._folders_of(folder) if count else []), count
 
     def _folders_of(self, write: str) -> list[str]:
-        if self._month is None:
-            return [write]
-        return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)]
+        return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)] or [write]
 
     def _head(self) -> Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        """The last commit. A stream makes very many, so it is searched for rather than listed."""
+        absent = 1
+        while self._folder.has(_commit_file(absent)):
+            absent *= 2
+        last = bisect_left(range(1, absent), True, absent // 2, key=lambda n: not self._folder.has(_commit_file(n)))
+        return Commit(**json.loads(self._folder.read_text(_commit_file(last)))) if last else Commit()
 
     def _commit(self, head: Commit, folders: list[str], batches: dict) -> None:
         commit = Commit(head.number + 1, folders, batches)
-        self._commits.add_text(f"{commit.number:08d}.json", json.dumps(asdict(commit), indent=1))
+        self._folder.add_text(_commit_file(commit.number), json.dumps(asdict(commit), indent=1))

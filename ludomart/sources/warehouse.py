@@ -1,12 +1,9 @@
 """The warehouse: staging (``tmp``), versioned copies (``raw``) and marts (``mart``) under one root."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludomart.functions.times import utc_month
 from ludomart.operators.joins import union_all
 from ludomart.schemas import FACTS, MARTS, TABLES, Mart, Table
 from ludomart.sources.files import Folder
@@ -26,10 +23,7 @@ class Warehouse:
 
     def raw(self, table: Table) -> StoredTable:
         """Facts are partitioned by the month of their event; dimensions are whole snapshots."""
-        if table not in FACTS:
-            return self.table("raw", table.name, table.raw_schema)
-        month = utc_month(table.event_time)
-        return self.table("raw", table.name, table.raw_schema, month=month, sort_by=[table.event_time])
+        return self.table("raw", table.name, table.raw_schema, event_time=table.event_time if table in FACTS else None)
 
     def mart(self, mart: Mart) -> StoredTable:
         return self.table("mart", mart.name, mart.schema, sort_by=[mart.date, "game_id"])
@@ -43,9 +37,18 @@ class Warehouse:
         """The tables of the three layers that exist in storage, by layer and name."""
         return {key: table for key, table in self._declared().items() if table.exists()}
 
-    def layers(self) -> Sequence[str]:
-        """The layers that exist in storage."""
-        return Folder(self.spark, self.root).names()
+    def layers(self) -> list[str]:
+        """The layers that exist in storage, including those that admission, audits and streams add."""
+        return [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more. List them only while no job is writing."""
+        return [
+            folder
+            for layer in self.layers()
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+            for folder in self.table(layer, name, T.StructType()).superseded_folders()
+        ]
 
     def row_counts(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of every table that exists."""

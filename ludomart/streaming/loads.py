@@ -1,6 +1,7 @@
 """The load and the session mart as streams."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import types as T
 
 from ludomart.functions.cleaning import to_staging
 from ludomart.functions.times import instant
-from ludomart.operators.months import upsert
-from ludomart.plans.marts import mart_rows, users_of
+from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.months import append_and_merge, months_spanned, upsert
+from ludomart.plans.marts import mart_rows, prepared_for
 from ludomart.schemas import LOADED_AT, SESSION_MART, SESSIONS, UPDATED_AT, Table
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch
 from ludomart.streaming.runner import Feed, Landing, Stream
-from ludomart.streaming.state import Versions, months_touched
+from ludomart.streaming.state import Versions
 
 
 def raw_load(shop: Shop, landing: Landing, table: Table, since: str | datetime | None = None) -> Stream:
@@ -26,7 +28,7 @@ def raw_load(shop: Shop, landing: Landing, table: Table, since: str | datetime |
     rows = to_staging(landing.read(Feed(table)), table).withColumn(LOADED_AT, F.current_timestamp())
     if since:
         rows = rows.where(F.col(table.event_time) >= instant(since))
-    return Stream(f"load_{table.name}", shop.warehouse, rows, raw.append, raw.read, staged=False)
+    return Stream(f"load_{table.name}", shop.warehouse, rows, partial(append_and_merge, raw), raw.read, staged=False)
 
 
 def sessions_mart(shop: Shop, landing: Landing) -> Stream:
@@ -40,8 +42,8 @@ def sessions_mart(shop: Shop, landing: Landing) -> Stream:
 
     def merge(winners: DataFrame, batch: Batch) -> None:
         sessions = winners.withColumn("is_open", F.isnull("ended_at"))
-        rows = mart_rows(shop, SESSION_MART, sessions, schema.names, users_of(shop, sessions))
-        upsert(mart, rows, winners.select("id"), months_touched(winners))
+        rows = mart_rows(shop, SESSION_MART, sessions, schema.names, prepared_for(shop, sessions))
+        upsert(mart, rows, broadcast_if_small(winners.select("id")), months_spanned(winners, mart))
 
     latest = Versions.by_load(SESSIONS).winners(landing.read(Feed(SESSIONS, raw=True)))
     return Stream("sessions_mart", shop.warehouse, latest, merge, mart.read)

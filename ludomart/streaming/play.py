@@ -12,9 +12,9 @@ from ludomart.functions.measures import or_zero
 from ludomart.functions.times import DAY, MINUTE, month_after, shifted, utc_month
 from ludomart.operators.asof import Summary, with_following
 from ludomart.operators.joins import lookup, union_all
-from ludomart.operators.months import months_of, upsert
+from ludomart.operators.months import append_and_merge, months_of, upsert
 from ludomart.operators.timelines import with_islands
-from ludomart.schemas import COUNT, INSTANT, MONTH, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
+from ludomart.schemas import COUNT, INSTANT, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch
 from ludomart.streaming.runner import Feed, Landing, Stream
@@ -46,8 +46,7 @@ def play_visits(shop: Shop, landing: Landing) -> Stream:
     A late session can merge visits that were stored apart. Visits are partitioned by their end, so
     a batch reads no month before that of its earliest session.
     """
-    month = utc_month("visit_end")
-    table = shop.warehouse.table("live", "visit_games", VISIT_GAMES, month=month, sort_by=["visit_end"])
+    table = shop.warehouse.table("live", "visit_games", VISIT_GAMES, event_time="visit_end")
     spans = landing.read(Feed(SESSIONS)).select(
         "user_id",
         F.col("started_at").alias("visit_start"),
@@ -71,7 +70,7 @@ def play_visits(shop: Shop, landing: Landing) -> Stream:
             return union_all([_joined_up(open_spans(stored)), settled])
 
         recent = table.read([stored for stored in table.months() if stored >= first_month])
-        table.rewrite(revised, months_of(open_spans(recent).withColumn(MONTH, month)), batch)
+        table.rewrite(revised, months_of(open_spans(recent), table.month), batch)
 
     def visits() -> DataFrame:
         return (
@@ -89,8 +88,8 @@ def first_plays(shop: Shop, landing: Landing) -> Stream:
     Either side may arrive first. A batch matches again the users and games that it mentions, in the
     months whose purchases it can affect.
     """
-    events = shop.warehouse.table("live", "play_events", PLAY_EVENTS, month=utc_month("at"), sort_by=["at"])
-    matches = shop.warehouse.table("live", "first_plays", FIRST_PLAYS, month=utc_month("purchased_at"))
+    events = shop.warehouse.table("live", "play_events", PLAY_EVENTS, event_time="at")
+    matches = shop.warehouse.table("live", "first_plays", FIRST_PLAYS, event_time="purchased_at")
     arrivals = union_all(
         [
             landing.read(Feed(PURCHASES)).select("id", *PAIR, F.col("purchased_at").alias("at")),
@@ -99,9 +98,9 @@ def first_plays(shop: Shop, landing: Landing) -> Stream:
     )
 
     def match(new: DataFrame, batch: Batch) -> None:
-        events.append(new, batch)
+        append_and_merge(events, new, batch)
         affected = F.array(utc_month(shifted("at", -FIRST_PLAY_HORIZON)), utc_month("at"))
-        months = months_of(new.select(F.explode(affected).alias(MONTH)))
+        months = months_of(new, F.explode(affected))
         pairs = new.select(*PAIR).distinct()
         known = lookup(events.read({*months, *map(month_after, months)}), pairs, *PAIR, how="left_semi")
         matched = with_following(

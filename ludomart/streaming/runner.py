@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,7 +88,7 @@ class Stream:
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         spark = self.warehouse.spark
         with scratch_scope(spark):
-            self.apply(materialize(rows, spark) if self.staged else rows, Batch(self.name, str(number)))
+            self.apply(materialize(rows, spark) if self.staged else rows, Batch(self.name, number))
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Stateful steps for streams whose rows are repeated, replaced and out of order.
 
 They are plain aggregates. Spark computes those in part before the shuffle, so a key with any number
-of rows in a batch reaches the state store once per task, and its state stays small.
+of rows in a batch reaches the state store once per task, and its state stays one row.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.times import utc_month
-from ludomart.operators.joins import lookup, union_all
-from ludomart.operators.months import months_of
-from ludomart.operators.ranks import top_rows
-from ludomart.schemas import LOADED_AT, MONTH, Table
-from ludomart.sources.stored import StoredTable
+from ludomart.schemas import LOADED_AT, Table
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -42,29 +37,16 @@ class Versions:
     def winners(self, rows: DataFrame) -> DataFrame:
         """For each key in a batch of a stream, the version that counts among all that have arrived.
 
-        ``months`` lists the months that its versions have had, which are the only partitions in
-        which a stored table can hold the key.
+        ``first_at`` and ``last_at`` span the event times that its versions have had, and so the only
+        months in which a stored table can hold the key.
         """
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         return (
             rows.groupBy(*self.keys)
             .agg(
                 F.min_by(values, F.struct(*self.rank)).alias("winner"),
-                F.collect_set(utc_month(self.event_time)).alias("months"),
+                F.min(self.event_time).alias("first_at"),
+                F.max(self.event_time).alias("last_at"),
             )
-            .select(*self.keys, "winner.*", "months")
+            .select(*self.keys, "winner.*", "first_at", "last_at")
         )
-
-    def changes(self, winners: DataFrame, ledger: StoredTable) -> DataFrame:
-        """A batch of winners with ``sign`` 1, and the winners that they replace with ``sign`` -1.
-
-        ``ledger`` holds the winners of all earlier batches.
-        """
-        earlier = lookup(ledger.read(months_touched(winners)), winners.select(*self.keys), *self.keys, how="left_semi")
-        replaced = top_rows(earlier, self.keys, self.rank, 1)
-        signed = [winners.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))]
-        return union_all(signed).select(*ledger.schema.names, "sign")
-
-
-def months_touched(winners: DataFrame) -> list[str]:
-    return months_of(winners.select(F.explode("months").alias(MONTH)))

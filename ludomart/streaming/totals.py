@@ -1,17 +1,32 @@
-"""Running totals. Each batch adds its own changes to the stored totals, and no history is summed again.
+"""Running totals. Each batch adds its own changes to the stored totals, and no history is summed again."""
 
-Where a row can replace an earlier one, a ledger remembers what that one added. The totals are
-written before the ledger, so a batch that is repeated still finds the ledger as it was.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludomart.functions.measures import TOTAL
-from ludomart.functions.times import utc_date, utc_month
+from ludomart.functions.times import utc_date
+from ludomart.operators.joins import lookup, union_all
+from ludomart.operators.months import append_and_merge, months_spanned
+from ludomart.operators.ranks import top_rows
 from ludomart.plans.admission import FIELDS, is_incomplete
 from ludomart.plans.marts import with_game
-from ludomart.schemas import COUNT, DATE, INSTANT, LOADED_AT, PAIR, PURCHASES, REQUESTS, REVIEWS, TEXT, schema_of
+from ludomart.schemas import (
+    COUNT,
+    DATE,
+    FLAG,
+    INSTANT,
+    LOADED_AT,
+    PAIR,
+    PRICE,
+    PURCHASES,
+    REQUESTS,
+    REVIEWS,
+    TEXT,
+    schema_of,
+)
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch, StoredTable
 from ludomart.streaming.runner import Feed, Landing, Stream
@@ -21,6 +36,21 @@ DAILY_REVENUE = schema_of(purchase_date=DATE, genre_name=TEXT, currency=TEXT, pu
 GAME_RATINGS = schema_of(game_id=TEXT, voters=COUNT, points=COUNT, positive_votes=COUNT, last_review_at=INSTANT)
 REQUEST_COUNTS = schema_of(window_start=INSTANT, target=TEXT, request_count=COUNT, incomplete_count=COUNT)
 
+# Ledgers: what each batch added for a key, so that a later version can take exactly that back.
+COUNTED_SALES = schema_of(id=TEXT, batch=COUNT, purchased_at=INSTANT, genre_name=TEXT, currency=TEXT, price_paid=PRICE)
+COUNTED_VOTES = schema_of(
+    user_id=TEXT, game_id=TEXT, batch=COUNT, created_at=INSTANT, rating=T.ShortType(), is_positive=FLAG
+)
+
+
+def _enter(ledger: StoredTable, winners: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
+    """Record a batch's winners. Returns them with ``sign`` 1, and the entries they replace with ``sign`` -1."""
+    earlier = ledger.read(months_spanned(winners, ledger) if ledger.exists() else None)
+    earlier = lookup(earlier.where(F.col("batch") < batch.label), winners.select(*keys), *keys, how="left_semi")
+    replaced = top_rows(earlier, keys, [F.desc("batch")], 1)
+    append_and_merge(ledger, winners.withColumn("batch", F.lit(batch.label)), batch)
+    return union_all([winners.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+
 
 def _add(totals: StoredTable, changes: DataFrame, batch: Batch, count: str, **others) -> None:
     """Sum ``count`` and merge the ``others`` by their aggregates. A group whose count falls to 0 goes."""
@@ -39,13 +69,10 @@ def daily_revenue(shop: Shop, landing: Landing) -> Stream:
     versions = Versions.by_load(PURCHASES)
     sales = landing.read(Feed(PURCHASES, raw=True)).drop("user_id", "discount_pct")
     totals = shop.warehouse.table("live", "daily_revenue", DAILY_REVENUE)
-    # The genre is kept, since a purchase must be taken back from the genre it was added to.
-    counted = sales.withColumnRenamed("game_id", "genre_name").schema
-    ledger = shop.warehouse.table("live", "daily_revenue_ledger", counted, month=utc_month("purchased_at"))
+    ledger = shop.warehouse.table("live", "counted_sales", COUNTED_SALES, event_time="purchased_at")
 
     def update(winners: DataFrame, batch: Batch) -> None:
-        winners = with_game(winners, shop, "genre_name")
-        changes = versions.changes(winners, ledger).select(
+        changes = _enter(ledger, with_game(winners, shop, "genre_name"), versions.keys, batch).select(
             utc_date("purchased_at").alias("purchase_date"),
             "genre_name",
             "currency",
@@ -53,7 +80,6 @@ def daily_revenue(shop: Shop, landing: Landing) -> Stream:
             (F.col("sign") * F.col("price_paid")).alias("revenue"),
         )
         _add(totals, changes, batch, "purchase_count", revenue=F.sum)
-        ledger.append(winners, batch)
 
     return Stream("daily_revenue", shop.warehouse, versions.winners(sales), update, totals.read)
 
@@ -61,12 +87,13 @@ def daily_revenue(shop: Shop, landing: Landing) -> Stream:
 def game_ratings(shop: Shop, landing: Landing) -> Stream:
     """Keep each game's rating at one vote per user: their newest review, as it was last loaded."""
     votes = Versions(PAIR, "created_at", [-F.unix_micros("created_at"), -F.unix_micros(LOADED_AT), F.col("id")])
+    reviews = landing.read(Feed(REVIEWS, raw=True))
     totals = shop.warehouse.table("live", "game_ratings", GAME_RATINGS)
-    ledger = shop.warehouse.table("live", "game_ratings_ledger", REVIEWS.raw_schema, month=utc_month("created_at"))
+    ledger = shop.warehouse.table("live", "counted_votes", COUNTED_VOTES, event_time="created_at")
 
     def update(winners: DataFrame, batch: Batch) -> None:
         sign = F.col("sign")
-        changes = votes.changes(winners, ledger).select(
+        changes = _enter(ledger, winners, votes.keys, batch).select(
             "game_id",
             sign.alias("voters"),
             (sign * F.col("rating")).alias("points"),
@@ -75,13 +102,11 @@ def game_ratings(shop: Shop, landing: Landing) -> Stream:
             F.col("created_at").alias("last_review_at"),
         )
         _add(totals, changes, batch, "voters", points=F.sum, positive_votes=F.sum, last_review_at=F.max)
-        ledger.append(winners, batch)
 
     def ratings() -> DataFrame:
         mean = (F.col("points") / F.col("voters")).alias("avg_rating")
         return totals.read().select("game_id", "voters", mean, "positive_votes", "last_review_at")
 
-    reviews = landing.read(Feed(REVIEWS, raw=True))
     return Stream("game_ratings", shop.warehouse, votes.winners(reviews), update, ratings)
 
 

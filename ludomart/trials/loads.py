@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.audits.reconciliation import compare_rows
 from ludomart.defaults import NEXT_RUN
-from ludomart.functions.measures import total
+from ludomart.functions.measures import or_zero, total
 from ludomart.functions.times import instant, utc_month
 from ludomart.operators.joins import union_all
 from ludomart.plans.job import run_job
@@ -16,6 +16,7 @@ from ludomart.schemas import (
     DEVELOPERS,
     FACTS,
     GAMES,
+    GENRES,
     LOADED_AT,
     MARTS,
     MONTH,
@@ -47,6 +48,11 @@ def load_users(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -
     return _after_load(spark, data, USERS, run_time)
 
 
+def load_genres(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
+    """Raw's genres after a full snapshot."""
+    return _after_load(spark, data, GENRES, run_time)
+
+
 def load_developers(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
     """Raw's developers after a full snapshot, with unknown countries and founding dates filled."""
     return _after_load(spark, data, DEVELOPERS, run_time)
@@ -82,7 +88,7 @@ def run_raw_step(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN)
         .agg(F.count_if(_loaded_by(run_time)).alias("loaded"), F.bool_and(_loaded_by(run_time)).alias("new"))
         .agg(
             F.lit(table.name).alias("table_name"),
-            F.coalesce(F.sum("loaded"), F.lit(0)).alias("rows_loaded"),
+            or_zero(F.sum("loaded")).alias("rows_loaded"),
             F.count_if("new").alias("new_ids"),
             F.count("*").alias("ids_after"),
         )

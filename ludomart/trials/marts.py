@@ -11,7 +11,7 @@ from ludomart.functions.times import month_key, parse_day
 from ludomart.operators.joins import union_all
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_table
-from ludomart.plans.maintenance import refresh_mart, restate_countries
+from ludomart.plans.maintenance import refresh_mart, restate_mart
 from ludomart.plans.marts import build_mart, read_days
 from ludomart.schemas import (
     DIMENSIONS,
@@ -89,7 +89,7 @@ def refresh_mart_months(spark: SparkSession, data: Data, run_time: datetime = NE
     """The sales mart by month and currency after a load is merged in, and which months were rewritten."""
     shop = _with_mart(spark, data, SALES_MART, run_time)
     load_table(shop, PURCHASES, Run.at(run_time))
-    rewritten = refresh_mart(shop, SALES_MART, run_time)
+    rewritten = refresh_mart(shop, SALES_MART, loaded_since=run_time, built_at=run_time)
     return (
         shop.warehouse.mart(SALES_MART)
         .read()
@@ -103,8 +103,13 @@ def restate_mart_countries(spark: SparkSession, data: Data, run_time: datetime =
     """The rows of the session mart whose country changes when a new user snapshot is carried in."""
     shop = _with_mart(spark, data, SESSION_MART, run_time)
     load_table(shop, USERS, Run.at(run_time))
-    return restate_countries(shop, SESSION_MART, run_time).select(
-        "id", MONTH, "user_id", "duration_min", F.col("user_country").alias("old_country"), "new_country"
+    return restate_mart(shop, SESSION_MART, run_time, ["user_country"]).select(
+        "id",
+        MONTH,
+        "user_id",
+        "duration_min",
+        F.col("old.user_country").alias("old_country"),
+        F.col("user_country").alias("new_country"),
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ludomart.functions.measures import or_zero
 from ludomart.functions.times import utc_month
 from ludomart.operators.joins import union_all
+from ludomart.operators.versions import version_summary
 from ludomart.plans.maintenance import compact, remove_deleted
-from ludomart.schemas import LOADED_AT, MONTH, SESSIONS, USERS_AND_FACTS, Table
+from ludomart.schemas import MONTH, SESSIONS, USERS_AND_FACTS, Table
 from ludomart.session import run_each
 from ludomart.shop import Data, open_shop
 
@@ -20,26 +21,22 @@ def compact_raw_sessions(spark: SparkSession, data: Data) -> DataFrame:
     return shop.history(SESSIONS).join(dropped, "id")
 
 
-def _removals(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    held = before.groupBy("id").agg(
-        F.count("*").alias("rows_before"), F.max_by(table.event_time, LOADED_AT).alias("event_at")
-    )
-    left = after.groupBy("id").agg(F.count("*").alias("rows_after"))
+def propagate_deletes(spark: SparkSession, data: Data) -> DataFrame:
+    """Per table and month, the ids and rows removed from raw because the source deleted them, and those left."""
+    shop = open_shop(spark, data).sandbox(*USERS_AND_FACTS)
+
+    def outcome(table: Table) -> DataFrame:
+        removed = remove_deleted(shop, table).withColumnRenamed("versions", "removed")
+        left = version_summary(shop.history(table), table.event_time).withColumnRenamed("versions", "left")
+        return union_all([removed, left]).withColumn("table_name", F.lit(table.name))
+
     return (
-        held.join(left, "id", "left")
-        .groupBy(F.lit(table.name).alias("table_name"), utc_month("event_at").alias(MONTH))
+        union_all(run_each(spark, outcome, USERS_AND_FACTS))
+        .groupBy("table_name", utc_month("event_at").alias(MONTH))
         .agg(
-            F.count_if(F.isnull("rows_after")).alias("ids_removed"),
-            F.sum(F.col("rows_before") - or_zero("rows_after")).alias("rows_removed"),
-            F.count("rows_after").alias("ids_left"),
-            F.sum(or_zero("rows_after")).alias("rows_left"),
+            F.count("removed").alias("ids_removed"),
+            or_zero(F.sum("removed")).alias("rows_removed"),
+            F.count("left").alias("ids_left"),
+            or_zero(F.sum("left")).alias("rows_left"),
         )
     )
-
-
-def propagate_deletes(spark: SparkSession, data: Data) -> DataFrame:
-    """Per table and month, the ids and rows removed from raw because the source deleted them."""
-    shop = open_shop(spark, data).sandbox(*USERS_AND_FACTS)
-    before = {table.name: shop.history(table) for table in USERS_AND_FACTS}
-    run_each(spark, lambda table: remove_deleted(shop, table), USERS_AND_FACTS)
-    return union_all(_removals(table, before[table.name], shop.history(table)) for table in USERS_AND_FACTS)
