@@ -10,6 +10,7 @@ from ludomart.defaults import NEXT_RUN
 from ludomart.functions.measures import or_zero, total
 from ludomart.functions.times import instant, utc_month
 from ludomart.operators.joins import union_all
+from ludomart.operators.versions import latest
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_raw, load_table, log_progress
 from ludomart.schemas import (
@@ -36,7 +37,7 @@ def _after_load(spark: SparkSession, data: Data, table: Table, *run_times: datet
     shop = open_shop(spark, data).sandbox(table)
     for run_time in run_times:
         load_table(shop, table, Run.at(run_time))
-    return shop.current(table)
+    return latest(shop.history(table))
 
 
 def _loaded_by(run_time: datetime) -> Column:
