@@ -1,6 +1,9 @@
 """A layered warehouse for a shop that sells digital games, built on PySpark."""
 
+from ludomart.plans.job import run_job
 from ludomart.session import build_session
 from ludomart.shop import Shop, open_shop
+from ludomart.sources.exports import Export
+from ludomart.sources.warehouse import Warehouse
 
-__all__ = ["Shop", "build_session", "open_shop"]
+__all__ = ["Export", "Shop", "Warehouse", "build_session", "open_shop", "run_job"]

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludomart.functions.measures import or_zero
 from ludomart.operators.joins import union_all
 from ludomart.schemas import INSTANT, USERS_AND_FACTS
 from ludomart.shop import Data, open_shop
@@ -21,24 +20,21 @@ def profile_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
     All columns are counted in one pass, and a frequent value is summed up before the shuffle.
     """
     value, count = F.col("value"), F.col("count")
-    frequencies = rows.select(F.posexplode(F.array(*map(_as_text, schema))).alias("position", "value")).groupBy(
-        "position", "value"
-    ).count()
-    # A row without a count keeps each column in the result when there are no rows.
-    positions = rows.sparkSession.range(0, len(schema), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    return (
-        union_all([frequencies, positions])
+    profiles = (
+        rows.select(F.posexplode(F.array(*map(_as_text, schema))).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
         .groupBy("position")
         .agg(
-            or_zero(F.sum(count)).alias("row_count"),
-            or_zero(F.sum(F.when(value.isNull(), count))).alias("null_count"),
-            or_zero(F.sum(F.when(value == "", count))).alias("blank_count"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(value.isNull(), count)).alias("null_count"),
+            F.sum(F.when(value == "", count)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
-            or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
         )
-        .select(F.lit(schema.names)[F.col("position")].alias("column_name"), "*")
-        .drop("position")
     )
+    columns = rows.sparkSession.tvf.posexplode(F.lit(schema.names)).toDF("position", "column_name")
+    return columns.join(profiles, "position", "left").drop("position").fillna(0)
 
 
 def profile_raw_columns(spark: SparkSession, data: Data) -> DataFrame:

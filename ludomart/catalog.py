@@ -6,8 +6,9 @@ over an export's tables and favor clarity over speed; the tests hold every query
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +26,15 @@ _MODULES = (
     *(loads, marts, upkeep, inserts, streams),
 )
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
-}
+
+def _queries_of(module: ModuleType) -> Iterator[Query]:
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]:
+            yield function
+
+
+QUERIES = {query.__name__: query for module in _MODULES for query in _queries_of(module)}
 
 
 def statement_of(query: Query) -> str | None:

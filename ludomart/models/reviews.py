@@ -49,8 +49,9 @@ def predict_review_ratings(spark: SparkSession, data: Data, cutoff: str | dateti
     mean = F.lit(earlier.agg(F.coalesce(F.avg("rating"), middle)).first()[0])
     games = _biases(earlier, "game_id", mean, GAME_PRIOR_REVIEWS, "quality")
     users = _biases(lookup(earlier, games, "game_id"), "user_id", mean + F.col("quality"), USER_PRIOR_REVIEWS, "mood")
-    rating = F.least(F.greatest(mean + or_zero("quality") + or_zero("mood"), F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return lookup(lookup(later, games, "game_id"), users, "user_id").select("id", *PAIR, rating.alias("predicted_rating"))
+    rating = mean + or_zero("quality") + or_zero("mood")
+    on_scale = F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("predicted_rating")
+    return lookup(lookup(later, games, "game_id"), users, "user_id").select("id", *PAIR, on_scale)
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def classify_review_text(spark: SparkSession, data: Data, cutoff: str | datetime
     positive, count = earlier.agg(F.count_if("is_positive"), F.count("*")).first()
     if positive in (0, count):
         return later.select("id", F.lit((positive + 1) / (count + 2)).alias("positive_probability"))
-    model = NaiveBayes(smoothing=SMOOTHING).fit(_with_terms(earlier).withColumn("label", F.col("is_positive").cast("double")))
+    examples = _with_terms(earlier).withColumn("label", F.col("is_positive").cast("double"))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
     chance = vector_to_array("probability")[1]
     return model.transform(_with_terms(later)).select("id", chance.alias("positive_probability"))

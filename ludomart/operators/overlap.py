@@ -101,7 +101,8 @@ def _mask_candidates(items: DataFrame, ranking: Ranking, count: int, bits: int)
     tie-break can, and one more in case the item itself is among them.
     """
     masked = items.where(F.bit_count("mask") >= MIN_SHARED)
-    leaders = top_rows(masked.toDF("other", "other_owners", "other_mask"), ["other_mask"], ranking.tie_break(), count + 1)
+    others = masked.toDF("other", "other_owners", "other_mask")
+    leaders = top_rows(others, ["other_mask"], ranking.tie_break(), count + 1)
     by_mask = (
         leaders.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << bits) - 1))))
         .withColumn("bits_shared", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))

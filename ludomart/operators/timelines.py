@@ -116,6 +116,7 @@ def with_islands(spans: DataFrame, key: str, start: str, end: str, gap: int) ->
         .agg(F.min(start).alias("begins"), F.max(end).alias("ends"))
         .withColumn("opens", or_zero(opens.cast("int")))
         .withColumn("island", F.sum("opens").over(in_order))
-        .select(key, "slot", F.min("begins").over(island).alias("island_start"), F.max("ends").over(island).alias("island_end"))
+        .withColumns({"island_start": F.min("begins").over(island), "island_end": F.max("ends").over(island)})
+        .select(key, "slot", "island_start", "island_end")
     )
     return lookup(slotted, islands, key, "slot", how="inner").drop("slot")

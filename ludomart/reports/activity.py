@@ -32,9 +32,9 @@ def activity_by_genre_game(spark: SparkSession, data: Data) -> DataFrame:
             F.avg(F.when(~is_open, F.col("duration_min"))).alias("avg_closed_minutes"),
         )
     )
-    genre_minutes = F.sum("minutes").over(Window.partitionBy("genre_name"))
+    genre_share = share(F.col("minutes"), F.sum("minutes").over(Window.partitionBy("genre_name")))
     return with_game(played, shop, "genre_name", "game_title").select(
-        "game_id", "genre_name", "game_title", *played.columns[1:], share(F.col("minutes"), genre_minutes).alias("genre_share")
+        "game_id", "genre_name", "game_title", *played.columns[1:], genre_share.alias("genre_share")
     )
 
 

@@ -85,7 +85,7 @@ def game_families(spark: SparkSession, data: Data) -> DataFrame:
     A family is a connected set of links and is named after its smallest game id.
     """
     ownership = _ownership(open_shop(spark, data))
-    nearest = best_partners(ownership, MOST_SIMILAR, 1).select(F.col("item").alias("node"), F.col("other").alias("nearest"))
+    nearest = best_partners(ownership, MOST_SIMILAR, 1).select("item", "other").toDF("node", "nearest")
     games = ownership.select(F.col("item").alias("node")).distinct()
     trees = nearest_neighbor_trees(materialize(games.join(nearest, "node", "left")))
     families = trees.groupBy("root").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))

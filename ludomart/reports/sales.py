@@ -124,7 +124,8 @@ def daily_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
 def top_games_by_month(spark: SparkSession, data: Data, count: int = 10) -> DataFrame:
     """The best-selling games of each month and genre, by purchases in all currencies."""
     shop = open_shop(spark, data)
-    sold = read_mart(shop, SALES_MART, MONTH, "game_id").groupBy(MONTH, "game_id").agg(F.count("*").alias("purchase_count"))
+    sales = read_mart(shop, SALES_MART, MONTH, "game_id")
+    sold = sales.groupBy(MONTH, "game_id").agg(F.count("*").alias("purchase_count"))
     described = with_game(sold, shop, "genre_name", "game_title")
     return top_rows(described, [MONTH, "genre_name"], [F.desc("purchase_count"), F.asc("game_id")], count).select(
         MONTH, "genre_name", "position", "game_id", "game_title", "purchase_count"
@@ -153,9 +154,9 @@ def revenue_by_country_at_purchase(spark: SparkSession, data: Data) -> DataFrame
     counts the purchases that the mart credits to another country.
     """
     shop = open_shop(spark, data)
-    moves = F.sort_array(F.collect_list(F.struct("valid_from", "country")))
+    moves = F.sort_array(F.collect_list(F.struct("valid_from", "country"))).alias("periods")
     # A user has at most one period per snapshot, and usually just one.
-    users = value_periods(shop.history(USERS), "country").groupBy(F.col("id").alias("user_id")).agg(moves.alias("periods"))
+    users = value_periods(shop.history(USERS), "country").groupBy(F.col("id").alias("user_id")).agg(moves)
     periods = F.col("periods")
     begun = F.size(F.filter(periods, lambda period: period.valid_from <= F.col("purchased_at")))
     country_then = F.get(periods, F.greatest(begun - 1, F.lit(0))).country
