@@ -40,12 +40,13 @@ compared AS (
                 OR s.started_at IS DISTINCT FROM r.started_at
                 OR s.ended_at IS DISTINCT FROM r.ended_at
                 OR s.duration_min IS DISTINCT FROM r.duration_min THEN 'stale' END AS problem
-    FROM (SELECT id, user_id, game_id, started_at, ended_at, coalesce(duration_min, 0) AS duration_min FROM game_sessions) s
+    FROM (SELECT * REPLACE (coalesce(duration_min, 0) AS duration_min) FROM game_sessions) s
     LEFT JOIN latest_sessions r ON r.id = s.id
 ),
 windows AS (
     SELECT table_name, lookback_days, TIMESTAMPTZ '2026-01-05 03:00:00+00' - to_hours(24 * lookback_days) AS since
-    FROM unnest(['purchases', 'reviews', 'game_sessions']) t(table_name), unnest([1, 7, 14, 30, 90, 365]) d(lookback_days)
+    FROM unnest(['purchases', 'reviews', 'game_sessions']) t(table_name),
+        unnest([1, 7, 14, 30, 90, 365]) d(lookback_days)
 )
 SELECT table_name, lookback_days, count(*) FILTER (event_at >= since) AS rows_read,
     count(*) FILTER (event_at >= since AND problem = 'missing') AS missing_fixed,

@@ -27,7 +27,9 @@ def _shop_volume(sold: DataFrame) -> Column:
     age = F.col("age")
     daily = sold.groupBy("age").agg(F.sum("purchases").alias("purchases"), F.sum("discounts").alias("discounts"))
     discount = F.col("discounts") / F.col("purchases")
-    history, usual, level = daily.agg(F.max(age), F.median(discount), F.sum("purchases") / F.max(age)).first()
+    history, usual, level, record = daily.agg(
+        F.max(age), F.median(discount), F.sum("purchases") / F.max(age), F.max("purchases")
+    ).first()
     if (history or 0) < MIN_HISTORY_DAYS:
         return F.lit(level or 0.0)
     days = (
@@ -37,9 +39,11 @@ def _shop_volume(sold: DataFrame) -> Column:
         .withColumn("on_sale", or_zero((discount > usual + SALE_MARGIN).cast("int")))
     )
     weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(6)]
-    features = [age / 365, F.col("on_sale"), *weekdays]
+    features = [F.least(age / 365, F.lit(1.0)), F.col("on_sale"), *weekdays]
     weight = F.pow(F.lit(0.5), age / VOLUME_HALF_LIFE)
-    return linear.fit(days, features, or_zero("purchases"), "poisson", level, weight)
+    expected = linear.fit(days, features, or_zero("purchases"), "poisson", level, weight)
+    # A shop that has only just taken off shows a trend that cannot last.
+    return F.least(expected, F.lit(2.0 * record))
 
 
 def forecast_genre_purchases(

@@ -1,32 +1,38 @@
 """Joins and unions."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.sources.files import file_size
 
-BROADCAST_BYTES = 32 * 2**20
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for broadcasts in bytes, which is negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
-def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether all the files behind ``rows`` together fit ``limit``. No data is read to tell."""
-    files = rows.inputFiles()
-    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
-    return bool(files) and all(size <= limit for size in sizes)
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are small enough to broadcast. No data is read to tell."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    limit = broadcast_limit(spark)
+    return bool(files) and all(size <= limit for size in accumulate(file_size(spark, unquote(file)) for file in files))
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast if ``rows``, which must be no larger than their files, fit ``limit``.
 
-    Otherwise the join is left to Spark. It takes a many-to-one join of small tables to be as large
-    as their product, and would shuffle the other side before it knew better.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast if the files behind ``rows`` are small; otherwise leave the join to Spark.
+
+    This is for many-to-one joins of small tables. They are no larger than their inputs, but Spark
+    takes them to be as large as their product, and would shuffle the other side before it knew better.
     """
-    return F.broadcast(rows) if is_small(rows, limit) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") -> DataFrame:

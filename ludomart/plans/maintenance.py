@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import row_of
 from ludomart.functions.times import instant, utc_month
-from ludomart.operators.joins import broadcast_if_small
 from ludomart.operators.months import months_of, months_spanned, upsert
 from ludomart.operators.versions import latest, version_summary
 from ludomart.plans.marts import ATTRIBUTES, prepared_for, stamped_rows, with_attributes
@@ -27,7 +26,7 @@ def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datet
     """
     table = shop.warehouse.mart(mart)
     facts = materialize(latest(shop.history(mart.fact).where(F.col(LOADED_AT) >= instant(loaded_since))))
-    ids = broadcast_if_small(facts.select("id"))
+    ids = facts.select("id")
     # A corrected event time can move a fact out of a month that gets no new row.
     old_months = table.read().join(ids, "id", "left_semi").select(MONTH)
     months = months_of(old_months.union(facts.select(utc_month(mart.fact.event_time))))
@@ -44,7 +43,7 @@ def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequenc
     names = [name for name in attributes if name in mart.schema.names]
     compared = with_attributes(table.read().withColumn("old", row_of(names)).drop(*names), shop, names)
     changed = materialize(compared.where(row_of(names) != F.col("old")).withColumn(UPDATED_AT, instant(built_at)))
-    upsert(table, changed, broadcast_if_small(changed.select("id")), months_of(changed))
+    upsert(table, changed, changed.select("id"), months_of(changed))
     return changed
 
 
@@ -64,6 +63,5 @@ def remove_deleted(shop: Shop, table: Table) -> DataFrame:
     raw = shop.warehouse.raw(table)
     summaries = version_summary(raw.read(), table.event_time)
     deleted = materialize(summaries.join(shop.live(table), "id", "left_anti"))
-    ids = broadcast_if_small(deleted.select("id"))
-    raw.rewrite(lambda stored: stored.join(ids, "id", "left_anti"), months_spanned(deleted, raw))
+    raw.rewrite(lambda stored: stored.join(deleted, "id", "left_anti"), months_spanned(deleted, raw))
     return deleted

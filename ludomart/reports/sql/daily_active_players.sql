@@ -4,7 +4,8 @@ WITH latest_sessions AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1
 ),
 active AS (
-    SELECT DISTINCT user_id, (started_at AT TIME ZONE 'UTC')::DATE AS day, min(day) OVER (PARTITION BY user_id) AS first_day
+    SELECT DISTINCT user_id, (started_at AT TIME ZONE 'UTC')::DATE AS day,
+        min(day) OVER (PARTITION BY user_id) AS first_day
     FROM latest_sessions
 ),
 calendar AS (

@@ -28,7 +28,8 @@ unplayed AS (
 SELECT g.id AS game_id, g.title AS game_title, coalesce(ge.name, '') AS genre_name,
     coalesce(d.name, '') AS developer_name, coalesce(sold.n, 0) AS purchase_count,
     coalesce(usd, 0)::DECIMAL(18, 2) AS usd_revenue, coalesce(rated.n, 0) AS review_count, mean AS avg_rating,
-    coalesce(played.n, 0) AS players, coalesce(minutes, 0)::BIGINT AS minutes, coalesce(unplayed.n, 0) AS unplayed_buyers
+    coalesce(played.n, 0) AS players, coalesce(minutes, 0)::BIGINT AS minutes,
+    coalesce(unplayed.n, 0) AS unplayed_buyers
 FROM games g
 LEFT JOIN genres ge ON ge.id = g.genre_id
 LEFT JOIN developers d ON d.id = g.developer_id

@@ -1,7 +1,9 @@
 -- Each user's time in play per day, net and gross of overlaps.
 WITH days AS (
     SELECT user_id, epoch_us(started_at) AS first_micro, epoch_us(ended_at) AS last_micro,
-        unnest(generate_series((started_at AT TIME ZONE 'UTC')::DATE, (ended_at AT TIME ZONE 'UTC')::DATE, INTERVAL 1 DAY)) AS midnight
+        unnest(generate_series(
+            (started_at AT TIME ZONE 'UTC')::DATE, (ended_at AT TIME ZONE 'UTC')::DATE, INTERVAL 1 DAY
+        )) AS midnight
     FROM game_sessions WHERE ended_at > started_at
 ),
 edges AS (

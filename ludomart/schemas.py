@@ -26,7 +26,7 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the shop's database. Its primary key is always ``id``."""
+    """A table of the shop's database. Those that are loaded have the primary key ``id``."""
 
     name: str
     schema: T.StructType
@@ -34,6 +34,10 @@ class Table:
     # Private or unused columns, which never leave the source.
     not_loaded: tuple[str, ...] = ()
 
+    @property
+    def has_uuid(self) -> bool:
+        return T.StructField("id", TEXT) in self.schema.fields
+
     @property
     def staging_schema(self) -> T.StructType:
         """The loaded columns, with booleans as 0/1 flags that can be summed."""

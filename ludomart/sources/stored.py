@@ -13,10 +13,9 @@ writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,6 +51,9 @@ class Commit:
 
 def read_parquet(spark: SparkSession, schema: T.StructType, paths: Sequence[str], **options) -> DataFrame:
     """The rows under ``paths``, of which there may be none, in the declared schema."""
+    if not paths:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
@@ -133,11 +135,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, matching columns by name, and return their number."""
-        return self._change(lambda stored: rows, lambda path: False, batch)
+        head = self._head()
+        return self._store(rows, head, head.folders, batch)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self.rewrite(lambda stored: rows)
+        return self._store(rows, self._head(), [], None)
 
     def rewrite(self, change: Change, months: Collection[str] | None = None, batch: Batch | None = None) -> int:
         """Replace the rows of ``months``, or all rows, by what ``change`` makes of them.
@@ -147,19 +150,21 @@ class StoredTable:
         """
         if months is not None and not months:
             return 0
-        return self._change(change, lambda path: _may_hold(path, months), batch)
+        head = self._head()
+        stored = self._read([path for path in head.folders if _may_hold(path, months)])
+        return self._store(change(stored), head, [path for path in head.folders if not _may_hold(path, months)], batch)
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that it no longer uses, for a retention job to expire."""
         writes = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=")]
-        return sorted({path for write in writes for path in self._folders_of(write)} - set(self.folders()))
+        written = {path for write in writes for path in self._month_folders(write) or [write]}
+        return sorted(written - set(self.folders()))
 
-    def _change(self, change: Change, replaces: Callable[[str], bool], batch: Batch | None) -> int:
-        head = self._head()
+    def _store(self, rows: DataFrame, head: Commit, kept: list[str], batch: Batch | None) -> int:
+        """Write ``rows`` and commit them with the ``kept`` folders, unless the batch is there already."""
         if (count := head.rows_of(batch)) is not None:
             return count
-        kept = [path for path in head.folders if not replaces(path)]
-        written, count = self._write(change(self._read(list(filter(replaces, head.folders)))))
+        written, count = self._write(rows)
         noted = {batch.writer: {"label": batch.label, "rows": count}} if batch else {}
         self._commit(head, kept + written, head.batches | noted)
         return count
@@ -178,20 +183,29 @@ class StoredTable:
         folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
         writer = rows.observe(observed, F.count("*").alias("rows")).write
         writer.parquet(folder, partitionBy=MONTH if self.partitioned else None)
-        count = observed.get.get("rows", 0)
-        return (self._folders_of(folder) if count else []), count
+        return (self._month_folders(folder) if self.partitioned else [folder]), observed.get.get("rows", 0)
 
-    def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)] or [write]
+    def _month_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)]
 
     def _head(self) -> Commit:
         """The last commit. A stream makes very many, so it is searched for rather than listed."""
-        absent = 1
+        last, absent = 0, 1
         while self._folder.has(_commit_file(absent)):
-            absent *= 2
-        last = bisect_left(range(1, absent), True, absent // 2, key=lambda n: not self._folder.has(_commit_file(n)))
-        return Commit(**json.loads(self._folder.read_text(_commit_file(last)))) if last else Commit()
+            last, absent = absent, 2 * absent
+        while (middle := (last + absent) // 2) > last:
+            last, absent = (middle, absent) if self._folder.has(_commit_file(middle)) else (last, middle)
+        if last == 0:
+            return Commit()
+        saved = json.loads(self._folder.read_text(_commit_file(last)))
+        folders = [f"{self.path}/{name}" if name.startswith("write=") else name for name in saved["folders"]]
+        return Commit(last, folders, saved["batches"])
 
     def _commit(self, head: Commit, folders: list[str], batches: dict) -> None:
-        commit = Commit(head.number + 1, folders, batches)
-        self._folder.add_text(_commit_file(commit.number), json.dumps(asdict(commit), indent=1))
+        """The table's own folders are named relative to it, so that a copy of a warehouse works too."""
+        saved = {
+            "columns": {column.name: column.dataType.simpleString() for column in self.schema},
+            "folders": [path.removeprefix(f"{self.path}/") for path in folders],
+            "batches": batches,
+        }
+        self._folder.add_text(_commit_file(head.number + 1), json.dumps(saved, indent=1))

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from ludomart.functions.cleaning import to_staging
 from ludomart.functions.times import instant
-from ludomart.operators.joins import broadcast_if_small
 from ludomart.operators.months import append_and_merge, months_spanned, upsert
 from ludomart.plans.marts import mart_rows, prepared_for
 from ludomart.schemas import LOADED_AT, SESSION_MART, SESSIONS, UPDATED_AT, Table
@@ -43,7 +42,7 @@ def sessions_mart(shop: Shop, landing: Landing) -> Stream:
     def merge(winners: DataFrame, batch: Batch) -> None:
         sessions = winners.withColumn("is_open", F.isnull("ended_at"))
         rows = mart_rows(shop, SESSION_MART, sessions, schema.names, prepared_for(shop, sessions))
-        upsert(mart, rows, broadcast_if_small(winners.select("id")), months_spanned(winners, mart))
+        upsert(mart, rows, winners.select("id"), months_spanned(winners, mart))
 
     latest = Versions.by_load(SESSIONS).winners(landing.read(Feed(SESSIONS, raw=True)))
     return Stream("sessions_mart", shop.warehouse, latest, merge, mart.read)

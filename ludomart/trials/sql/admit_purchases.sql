@@ -8,10 +8,11 @@ typed AS (
         CASE WHEN regexp_full_match(price_paid, '-?[0-9]+(\.[0-9]+)?')
             THEN try_cast(round(try_cast(price_paid AS DECIMAL(38, 20)), 2) AS DECIMAL(8, 2)) END AS price_paid,
         if(discount_pct IS NULL, 0::SMALLINT,
-            CASE WHEN regexp_full_match(discount_pct, '-?[0-9]+') THEN try_cast(discount_pct AS SMALLINT) END) AS discount_pct,
+            CASE WHEN regexp_full_match(discount_pct, '-?[0-9]+') THEN try_cast(discount_pct AS SMALLINT) END
+        ) AS discount_pct,
         coalesce(currency, 'USD') AS currency,
         if(event_at IS NULL, received_at, CASE WHEN event_at NOT LIKE '0000%' AND regexp_full_match(
-            event_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([+-]([01][0-9]|2[0-3]):[0-5][0-9])?'
+            event_at, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]([01]\d|2[0-3]):[0-5]\d)?'
         ) THEN try_cast(event_at || if(length(event_at) = 19, '+00:00', '') AS TIMESTAMPTZ) END) AS purchased_at
     FROM requests
 ),

@@ -9,7 +9,7 @@ typed AS (
         CASE WHEN is_positive IS NULL OR lower(is_positive) IN ('true', 't') THEN true
             WHEN lower(is_positive) IN ('false', 'f') THEN false END AS is_positive,
         if(event_at IS NULL, received_at, CASE WHEN event_at NOT LIKE '0000%' AND regexp_full_match(
-            event_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([+-]([01][0-9]|2[0-3]):[0-5][0-9])?'
+            event_at, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]([01]\d|2[0-3]):[0-5]\d)?'
         ) THEN try_cast(event_at || if(length(event_at) = 19, '+00:00', '') AS TIMESTAMPTZ) END) AS created_at
     FROM requests
 ),

@@ -5,10 +5,10 @@ WITH requests AS (
 typed AS (
     SELECT request_id, lower(user_id) AS user_id, lower(game_id) AS game_id, ended_at IS NOT NULL AS closed,
         if(event_at IS NULL, received_at, CASE WHEN event_at NOT LIKE '0000%' AND regexp_full_match(
-            event_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([+-]([01][0-9]|2[0-3]):[0-5][0-9])?'
+            event_at, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]([01]\d|2[0-3]):[0-5]\d)?'
         ) THEN try_cast(event_at || if(length(event_at) = 19, '+00:00', '') AS TIMESTAMPTZ) END) AS started_at,
         CASE WHEN ended_at NOT LIKE '0000%' AND regexp_full_match(
-            ended_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([+-]([01][0-9]|2[0-3]):[0-5][0-9])?'
+            ended_at, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]([01]\d|2[0-3]):[0-5]\d)?'
         ) THEN try_cast(ended_at || if(length(ended_at) = 19, '+00:00', '') AS TIMESTAMPTZ) END AS ended_at
     FROM requests
 ),

@@ -7,7 +7,8 @@ latest_users AS (
     SELECT * FROM raw_users
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1
 )
-SELECT (started_at AT TIME ZONE 'UTC')::DATE AS session_date, strftime(started_at AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
+SELECT (started_at AT TIME ZONE 'UTC')::DATE AS session_date,
+    strftime(started_at AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
     user_id, coalesce(u.country, '') AS user_country, game_id, coalesce(g.title, '') AS game_title,
     coalesce(ge.name, '') AS genre_name, duration_min, TIMESTAMPTZ '2026-01-05 03:00:00+00' AS _updated_at, f.id
 FROM latest_sessions f

@@ -9,7 +9,8 @@ incoming AS (
 touched AS (
     SELECT strftime(purchased_at AT TIME ZONE 'UTC', '%Y-%m') AS year_month FROM incoming
     UNION
-    SELECT strftime(purchased_at AT TIME ZONE 'UTC', '%Y-%m') FROM latest_purchases WHERE id IN (SELECT id FROM incoming)
+    SELECT strftime(purchased_at AT TIME ZONE 'UTC', '%Y-%m') FROM latest_purchases
+    WHERE id IN (SELECT id FROM incoming)
 ),
 merged AS (
     SELECT strftime(purchased_at AT TIME ZONE 'UTC', '%Y-%m') AS year_month, currency, price_paid FROM incoming

@@ -154,6 +154,13 @@ def test_the_forecast_learns_weekends_and_discounts_a_past_sale(spark, shop_with
         assert expected == pytest.approx(usual(day), rel=0.05)
 
 
+def test_a_stray_old_purchase_and_a_sudden_start_keep_the_forecast_sane(spark, shop_with):
+    days = ["1900-01-01", "2025-11-15", *["2025-11-16"] * 100]
+    purchases = [(str(number), "u1", "g1", "1.00", 0, "USD", day) for number, day in enumerate(days)]
+    forecast = tuples(forecast_genre_purchases(spark, shop_with(purchases=purchases)))
+    assert len(forecast) == 14 and all(0 <= expected <= 200 for _, _, expected in forecast)
+
+
 class AnotherFuture(Export):
     """From ``cutoff`` on, reviews have other verdicts and all other facts are gone."""
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ludomart import Shop, open_shop
 from ludomart.catalog import QUERIES
 from ludomart.defaults import NEXT_RUN, NEXT_SINCE
-from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.operators.joins import lookup
 from ludomart.operators.versions import latest
 from ludomart.plans.job import run_job
 from ludomart.plans.load import extract
-from ludomart.plans.marts import build_mart, read_days, read_mart
-from ludomart.schemas import GAMES, PURCHASES, REVIEWS, SALES_MART, SESSION_MART, SESSIONS, TABLES
+from ludomart.plans.marts import GAME_ATTRIBUTES, build_mart, read_days, read_mart, with_game
+from ludomart.schemas import PURCHASES, REVIEWS, SALES_MART, SESSION_MART, SESSIONS, TABLES
 from ludomart.sources.exports import Export
 from tests.shops import RUN, SMALL_SHOP
 from tests.support import data_folder, final_plan, settings
@@ -49,12 +49,11 @@ def test_a_range_of_days_reads_only_its_months(shop):
     assert {re.search("year_month=(.*)/", file)[1] for file in files} == {"2025-06", "2025-07", "2025-08"}
 
 
-def test_a_side_is_broadcast_only_within_its_limit(spark, shop):
-    games = shop.live(GAMES).withColumnRenamed("id", "game_id")
-    with settings(spark, NO_BROADCAST):
-        for limit, is_broadcast in ((2**20, True), (2**10, False)):
-            joined = shop.live(PURCHASES).join(broadcast_if_small(games, limit), "game_id")
-            assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("1MB", True), ("100k", False), ("-1", False)])
+def test_the_catalog_is_broadcast_only_within_the_sessions_limit(spark, shop, limit, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        plan = final_plan(with_game(shop.live(PURCHASES), shop, *GAME_ATTRIBUTES))
+    assert ("hashpartitioning" not in plan) == is_broadcast
 
 
 def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -12,7 +13,7 @@ from ludomart.operators.months import append_and_merge, months_spanned, upsert
 from ludomart.schemas import INSTANT, TEXT, schema_of
 from ludomart.scratch import materialize, scratch_scope, shared_folder
 from ludomart.session import run_each
-from ludomart.sources.stored import Batch
+from ludomart.sources.stored import Batch, StoredTable
 from tests.support import at, tuples, write_rows
 
 EVENTS = schema_of(id=TEXT, at=INSTANT)
@@ -92,6 +93,13 @@ def test_adopted_files_are_never_changed_or_listed_as_superseded(warehouse, tabl
     assert superseded.startswith(table.path) and superseded.endswith("year_month=2024-02")
 
 
+def test_a_copy_of_a_table_reads_its_own_files(spark, warehouse, table, events, tmp_path):
+    table.append(events(a="2024-01-01"))
+    shutil.copytree(f"{warehouse.root}/raw/events", tmp_path / "twin")
+    rows = StoredTable(spark, str(tmp_path / "twin"), EVENTS, event_time="at").read()
+    assert ids(rows) == "a" and all("/twin/" in file for file in rows.inputFiles())
+
+
 def test_many_appends_are_merged(table, events):
     for number in (0, 1, 2, 2):
         append_and_merge(table, events(a="2024-01-01"), Batch("stream", number), appends=3)
