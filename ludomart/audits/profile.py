@@ -20,10 +20,11 @@ def profile_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
     All columns are counted in one pass, and a frequent value is summed up before the shuffle.
     """
     value, count = F.col("value"), F.col("count")
-    profiles = (
-        rows.select(F.posexplode(F.array(*map(_as_text, schema))).alias("position", "value"))
-        .groupBy("position", "value")
-        .count()
+    values = rows.select(F.posexplode(F.array(*map(_as_text, schema))).alias("position", "value"))
+    # These rows have no count. They keep every column in the result, also of an empty table.
+    positions = rows.sparkSession.tvf.explode(F.lit(list(range(len(schema))))).toDF("position")
+    return (
+        union_all([values.groupBy("position", "value").count(), positions])
         .groupBy("position")
         .agg(
             F.sum(count).alias("row_count"),
@@ -32,9 +33,10 @@ def profile_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
             F.count(value).alias("distinct_count"),
             F.max(F.when(value.isNotNull(), count)).alias("top_count"),
         )
+        .select(F.lit(schema.names)[F.col("position")].alias("column_name"), "*")
+        .drop("position")
+        .fillna(0)
     )
-    columns = rows.sparkSession.tvf.posexplode(F.lit(schema.names)).toDF("position", "column_name")
-    return columns.join(profiles, "position", "left").drop("position").fillna(0)
 
 
 def profile_raw_columns(spark: SparkSession, data: Data) -> DataFrame:

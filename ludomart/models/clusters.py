@@ -24,33 +24,31 @@ def k_means(rows: DataFrame, point: Sequence[Column], count: int) -> Column:
             return F.lit(0)
         learner = KMeans(k=count, weightCol="count", seed=0, tol=0.01)
         model = learner.fit(points.withColumn("features", array_to_vector("features")))
-        centers = with_every_center_used(points, [center.tolist() for center in model.clusterCenters()], count)
-    return _nearest(F.array(*point), sorted(centers, key=sum)).cluster
+        centers = _with_every_center_used(points, [center.tolist() for center in model.clusterCenters()], count)
+    return _nearest(point, sorted(centers, key=sum))[0]
 
 
-def with_every_center_used(points: DataFrame, centers: list[Center], count: int) -> list[Center]:
+def _with_every_center_used(points: DataFrame, centers: list[Center], count: int) -> list[Center]:
     """Replace centers that are nearest to no point, and add missing ones, by the points farthest from theirs."""
+    point = [F.col("features")[axis] for axis in range(len(centers[0]))]
     while True:
         centers = sorted(centers, key=sum)
-        farthest = (
-            points.select("features", _nearest(F.col("features"), centers).alias("nearest"))
-            .groupBy("nearest.cluster")
-            .agg(F.max("nearest.distance").alias("distance"), F.max_by("features", "nearest.distance").alias("point"))
+        number, distance = _nearest(point, centers)
+        clusters = (
+            points.select("features", number.alias("number"), distance.alias("distance"))
+            .groupBy("number")
+            .agg(F.max("distance").alias("radius"), F.max_by("features", "distance").alias("farthest"))
             .collect()
         )
-        outlier = max(farthest, key=lambda cluster: cluster.distance)
-        used = [centers[index] for index in sorted(cluster.cluster for cluster in farthest)]
-        if len(used) == count or outlier.distance == 0:
+        widest = max(clusters, key=lambda cluster: cluster.radius)
+        used = [centers[number] for number in sorted(cluster.number for cluster in clusters)]
+        if len(used) == count or widest.radius == 0:
             return used
-        centers = [*used, outlier.point]
+        centers = [*used, widest.farthest]
 
 
-def _nearest(point: Column, centers: Sequence[Center]) -> Column:
-    """The squared ``distance`` to the nearest center, and its number as ``cluster``."""
-
-    def option(center: Column, cluster: Column) -> Column:
-        squares = F.zip_with(point, center, lambda one, other: (one - other) * (one - other))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
-
-    return F.array_min(F.transform(F.lit(centers), option))
+def _nearest(point: Sequence[Column], centers: Sequence[Center]) -> tuple[Column, Column]:
+    """The number of the nearest center, and the squared distance to it."""
+    distances = F.array(*(sum((value - middle) ** 2 for value, middle in zip(point, center)) for center in centers))
+    shortest = F.array_min(distances)
+    return (F.array_position(distances, shortest) - 1).cast("int"), shortest

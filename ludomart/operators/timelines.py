@@ -8,7 +8,6 @@ of which a key has at most one per slot of the calendar.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.functions.measures import or_zero
 from ludomart.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, time_slot
 from ludomart.operators.joins import lookup
 from ludomart.operators.skew import hot_keys
@@ -100,23 +99,26 @@ def consecutive_pairs(events: DataFrame, key: str, time: str, tie: str, value: s
 
 
 def with_islands(spans: DataFrame, key: str, start: str, end: str, gap: int) -> DataFrame:
-    """Add ``island_start`` and ``island_end`` to spans. ``spans`` is read twice.
+    """Add ``island_start`` and ``island_end`` to spans.
 
     An island is a longest chain of a key's spans in which each starts at most ``gap`` microseconds
-    after all earlier ones have ended. With slots as wide as the gap, the spans that start in one
-    slot are always on the same island.
+    after all earlier ones have ended. Hot keys are cut into slots as wide as the gap, since the
+    spans that start in one such slot are always on the same island.
     """
-    slotted = spans.withColumn("slot", time_slot(start, gap))
-    in_order = Window.partitionBy(key).orderBy("slot")
-    reach = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("begins") > F.unix_micros(reach) + gap
+    is_hot = hot_keys(spans, [key])
+    slotted = spans.where(is_hot).withColumn("slot", time_slot(start, gap))
+    slots = slotted.groupBy(key, "slot").agg(F.min(start).alias(start), F.max(end).alias(end))
+    hot = lookup(slotted, _islands(slots, key, start, end, gap).drop(start, end), key, "slot").drop("slot")
+    return _islands(spans.where(~is_hot), key, start, end, gap).unionByName(hot)
+
+
+def _islands(spans: DataFrame, key: str, start: str, end: str, gap: int) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     island = Window.partitionBy(key, "island")
-    islands = (
-        slotted.groupBy(key, "slot")
-        .agg(F.min(start).alias("begins"), F.max(end).alias("ends"))
-        .withColumn("opens", or_zero(opens.cast("int")))
-        .withColumn("island", F.sum("opens").over(in_order))
-        .withColumns({"island_start": F.min("begins").over(island), "island_end": F.max("ends").over(island)})
-        .select(key, "slot", "island_start", "island_end")
+    return (
+        spans.withColumn("opens", F.unix_micros(start) > F.unix_micros(reach) + gap)
+        .withColumn("island", F.count_if("opens").over(in_order))
+        .withColumns({"island_start": F.min(start).over(island), "island_end": F.max(end).over(island)})
+        .drop("opens", "island")
     )
-    return lookup(slotted, islands, key, "slot", how="inner").drop("slot")

@@ -72,26 +72,16 @@ def _may_hold(folder: str, months: Collection[str] | None) -> bool:
 
 
 class StoredTable:
-    """It is partitioned by the schema's ``year_month``, or else by the month of ``event_time``, if any.
+    """With an ``event_time`` column it is partitioned by that column's month and sorted by it within files.
 
-    Within a month's files, rows are sorted by ``sort_by`` or the event time, which lets filters on
-    these columns skip row groups.
+    So filters on the time skip files and row groups. ``year_month`` need not be in the schema.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        event_time: str | None = None,
-        sort_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, event_time: str | None = None):
         self.spark = spark
         self.schema = schema
-        self.partitioned = MONTH in schema.names or event_time is not None
         self._folder = Folder(spark, path)
         self._event_time = event_time
-        self._sort_by = sort_by or ([event_time] if event_time else [])
 
     @property
     def path(self) -> str:
@@ -175,15 +165,20 @@ class StoredTable:
         return read_parquet(self.spark, self.schema, folders)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        rows = rows.to(self.schema)
-        if self.partitioned:
-            # Rebalancing splits large months over many tasks and merges small ones into few files.
-            rows = rows.withColumn(MONTH, self.month).hint("rebalance", MONTH)
-            rows = rows.sortWithinPartitions(MONTH, *self._sort_by)
         folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
-        writer = rows.observe(observed, F.count("*").alias("rows")).write
-        writer.parquet(folder, partitionBy=MONTH if self.partitioned else None)
-        return (self._month_folders(folder) if self.partitioned else [folder]), observed.get.get("rows", 0)
+        arranged = self._by_month(rows.to(self.schema)) if self._event_time else rows.to(self.schema)
+        writer = arranged.observe(observed, F.count("*").alias("rows")).write
+        writer.parquet(folder, partitionBy=MONTH if self._event_time else None)
+        return (self._month_folders(folder) if self._event_time else [folder]), observed.get.get("rows", 0)
+
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Each month is spread over four stretches of days. Spark splits large ones further and merges small ones."""
+        return (
+            rows.withColumns({MONTH: self.month, "_stretch": F.ceil(F.dayofmonth(self._event_time) / 8)})
+            .hint("rebalance", MONTH, "_stretch")
+            .drop("_stretch")
+            .sortWithinPartitions(MONTH, self._event_time)
+        )
 
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)]

@@ -26,7 +26,7 @@ class Warehouse:
         return self.table("raw", table.name, table.raw_schema, event_time=table.event_time if table in FACTS else None)
 
     def mart(self, mart: Mart) -> StoredTable:
-        return self.table("mart", mart.name, mart.schema, sort_by=[mart.date, "game_id"])
+        return self.table("mart", mart.name, mart.schema, event_time=mart.date)
 
     def create(self) -> None:
         """Create those of the thirteen tables that do not exist yet, empty."""

@@ -37,7 +37,7 @@ def sessions_mart(shop: Shop, landing: Landing) -> Stream:
     """
     columns = [field for field in SESSION_MART.schema if field.name not in ("id", UPDATED_AT)]
     schema = T.StructType([SESSION_MART.schema["id"], *columns]).add("is_open", T.BooleanType())
-    mart = shop.warehouse.table("live", SESSION_MART.name, schema, sort_by=[SESSION_MART.date, "game_id"])
+    mart = shop.warehouse.table("live", SESSION_MART.name, schema, event_time=SESSION_MART.date)
 
     def merge(winners: DataFrame, batch: Batch) -> None:
         sessions = winners.withColumn("is_open", F.isnull("ended_at"))

@@ -16,7 +16,7 @@ from ludomart.operators.months import append_and_merge, months_of, upsert
 from ludomart.operators.timelines import with_islands
 from ludomart.schemas import COUNT, INSTANT, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
 from ludomart.shop import Shop
-from ludomart.sources.stored import Batch
+from ludomart.sources.stored import Batch, StoredTable
 from ludomart.streaming.runner import Feed, Landing, Stream
 
 VISIT_GAP = 30 * MINUTE
@@ -40,6 +40,16 @@ def _joined_up(spans: DataFrame) -> DataFrame:
     )
 
 
+def _months_in_reach(visits: StoredTable, new: DataFrame) -> list[str]:
+    """The months in which the new spans end, or a stored visit that they could join."""
+    earliest, latest = shifted(F.min("visit_start"), -VISIT_GAP), shifted(F.max("visit_end"), VISIT_GAP)
+    first_month = new.agg(utc_month(earliest)).first()[0]
+    recent = visits.read([month for month in visits.months() if first_month and month >= first_month])
+    reach = new.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    in_reach = (F.col("visit_end") >= F.col("earliest")) & (F.col("visit_start") <= F.col("latest"))
+    return months_of(union_all([new, lookup(recent, reach, "user_id").where(in_reach)]), visits.month)
+
+
 def play_visits(shop: Shop, landing: Landing) -> Stream:
     """Join each player's sessions into visits, which end after half an hour without play.
 
@@ -56,21 +66,7 @@ def play_visits(shop: Shop, landing: Landing) -> Stream:
     )
 
     def merge(new: DataFrame, batch: Batch) -> None:
-        earliest, latest = shifted(F.min("visit_start"), -VISIT_GAP), shifted(F.max("visit_end"), VISIT_GAP)
-        if (first_month := new.agg(utc_month(earliest)).first()[0]) is None:
-            return
-        reach = new.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
-        in_reach = (F.col("visit_end") >= F.col("earliest")) & (F.col("visit_start") <= F.col("latest"))
-
-        def open_spans(stored: DataFrame) -> DataFrame:
-            return union_all([new, lookup(stored, reach, "user_id").where(in_reach).select(*new.columns)])
-
-        def revised(stored: DataFrame) -> DataFrame:
-            settled = lookup(stored, reach, "user_id").where(~in_reach.eqNullSafe(True))
-            return union_all([_joined_up(open_spans(stored)), settled])
-
-        recent = table.read([stored for stored in table.months() if stored >= first_month])
-        table.rewrite(revised, months_of(open_spans(recent), table.month), batch)
+        table.rewrite(lambda stored: _joined_up(stored.unionByName(new)), _months_in_reach(table, new), batch)
 
     def visits() -> DataFrame:
         return (

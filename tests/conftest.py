@@ -1,9 +1,8 @@
 import pytest
 
-from ludomart import Shop, build_session
+from ludomart import Export, Shop, Warehouse, build_session
+from ludomart.operators import skew
 from ludomart.scratch import scratch_scope
-from ludomart.sources.exports import Export
-from ludomart.sources.warehouse import Warehouse
 from tests.shops import SMALL_SHOP, awkward_tables
 from tests.support import write_export
 
@@ -35,6 +34,12 @@ def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def few_rows_are_hot(monkeypatch):
+    """Sends the most frequent keys of small tables down the paths for hot keys."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

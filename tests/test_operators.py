@@ -22,11 +22,6 @@ from ludomart.schemas import SESSIONS
 from tests.support import data_folder, tuples
 
 
-@pytest.fixture
-def few_rows_are_hot(monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 50)
-
-
 def timeline(seed: int, count: int) -> list[tuple]:
     """Rows of id, key, microseconds and value, around the epoch, half of them with one key."""
     chance = random.Random(seed)
