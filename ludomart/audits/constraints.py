@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import any_of
-from ludomart.operators.joins import lookup, union_all
+from ludomart.operators.joins import broadcast_if_small, lookup, union_all
 from ludomart.rules import RULES, Rules
 from ludomart.schemas import (
     CATALOG,
@@ -29,9 +29,13 @@ from ludomart.sources.warehouse import Warehouse
 Reader = Callable[[Table], DataFrame]
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select("id").distinct())
+
+
 def _known_ids(shop: Shop, table: Table) -> DataFrame:
     """The ids that raw has ever held. No version needs picking for that."""
-    return shop.current(table).select("id") if table in CATALOG else shop.history(table).select("id").distinct()
+    return _ids(shop.current(table) if table in CATALOG else shop.history(table))
 
 
 def _breaches(rows: DataFrame, rules: Rules, parent_ids: Reader) -> tuple[DataFrame, dict[str, Column]]:
@@ -118,7 +122,7 @@ def audit_source_constraints(spark: SparkSession, data: Data) -> DataFrame:
     shop = open_shop(spark, data)
     offenders = offenders_table(shop.warehouse or shop.sandbox().warehouse, "source")
     tables = [(table, _source_rules(table)) for table in TABLES]
-    return audit(tables, shop.live, lambda parent: shop.live(parent).select("id").distinct(), offenders)
+    return audit(tables, shop.live, lambda parent: _ids(shop.live(parent)), offenders)
 
 
 def raw_duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:

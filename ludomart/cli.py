@@ -14,7 +14,7 @@ from ludomart.plans import maintenance
 from ludomart.plans.admission import admit
 from ludomart.plans.job import STEPS, run_job
 from ludomart.plans.publish import publish
-from ludomart.schemas import MARTS, REQUESTS, TABLES, USERS_AND_FACTS
+from ludomart.schemas import REQUESTS, TABLES, USERS_AND_FACTS
 from ludomart.scratch import scratch_scope
 from ludomart.session import build_session
 from ludomart.shop import Shop
@@ -47,14 +47,9 @@ def _publish(shop: Shop, arguments: argparse.Namespace) -> None:
     publish(shop.warehouse, sink_database(shop.spark))
 
 
-def _refresh(shop: Shop, arguments: argparse.Namespace) -> None:
-    """Merge recent loads into a mart, rewriting only the months that they touch."""
-    log.info("rewrote %s", maintenance.refresh_mart(shop, arguments.table, arguments.loaded_since, arguments.run_time))
-
-
-def _restate(shop: Shop, arguments: argparse.Namespace) -> None:
-    """Give a mart's rows the current attributes of their users and games."""
-    log.info("restated %d rows", maintenance.restate_mart(shop, arguments.table, arguments.run_time).count())
+def _update(shop: Shop, arguments: argparse.Namespace) -> None:
+    """Carry new facts and changed dimensions into the marts, rewriting only the months affected."""
+    maintenance.update_marts(shop, arguments.run_time, arguments.loaded_since)
 
 
 def _compact(shop: Shop, arguments: argparse.Namespace) -> None:
@@ -148,10 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", choices=STEPS, default="all")
     run.add_argument("--since", help="ISO date or time; seven days before the run time by default")
     command("publish", _publish)
-    refresh = command("refresh", _refresh)
-    _add_table_argument(refresh, MARTS)
-    refresh.add_argument("--loaded-since", type=parse_instant, required=True, help="the first load that the mart lacks")
-    _add_table_argument(command("restate", _restate), MARTS)
+    update = command("update", _update)
+    update.add_argument("--loaded-since", type=parse_instant, help="by default, when each mart was last written")
     _add_table_argument(command("compact", _compact), TABLES)
     _add_table_argument(command("remove-deleted", _remove_deleted), USERS_AND_FACTS)
     _add_table_argument(command("admit", _admit), USERS_AND_FACTS)

@@ -21,6 +21,11 @@ def parse_instant(value: str | datetime) -> datetime:
     return parsed.replace(tzinfo=UTC) if parsed.tzinfo is None else parsed.astimezone(UTC)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant this long after the epoch. Collected timestamps lose their zone, so these are collected instead."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def parse_day(value: str | date) -> date:
     return value if isinstance(value, date) else date.fromisoformat(value)
 

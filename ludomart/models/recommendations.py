@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_zero
 from ludomart.functions.times import instant
-from ludomart.operators.joins import lookup
+from ludomart.operators.joins import broadcast_if_small, lookup
 from ludomart.operators.ranks import top_rows
 from ludomart.schemas import GAMES, PAIR, PURCHASES
 from ludomart.scratch import materialize
@@ -71,7 +71,8 @@ def recommend_games(
     """
     shop = open_shop(spark, data)
     purchases = shop.live(PURCHASES).where(F.col("purchased_at") < instant(cutoff)).select(*PAIR)
-    shelves = materialize(_shelves(shop.live(GAMES).withColumnRenamed("id", "game_id"), purchases))
+    games = shop.live(GAMES).withColumnRenamed("id", "game_id")
+    shelves = broadcast_if_small(materialize(_shelves(games, purchases)))
     score = F.col("owned") * F.col("genre_share") + PRIOR_PURCHASES * F.col("shop_share")
     candidates = (
         _shortlists(shelves, purchases, count)

@@ -1,36 +1,33 @@
 """Joins and unions."""
 
-import re
 from collections.abc import Iterable
 from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.sources.files import file_size
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for broadcasts in bytes, which is negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+# The most bytes of Parquet that are ever hinted for a broadcast.
+BROADCAST_BYTES = 16 * 2**20
+# The number of tasks over which a salted key is spread.
+SALTS = 32
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are small enough to broadcast. No data is read to tell."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    limit = broadcast_limit(spark)
-    return bool(files) and all(size <= limit for size in accumulate(file_size(spark, unquote(file)) for file in files))
+    files = rows.inputFiles()
+    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
+    return bool(files) and all(size <= BROADCAST_BYTES for size in sizes)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Hint a broadcast if the files behind ``rows`` are small; otherwise leave the join to Spark.
 
-    This is for many-to-one joins of small tables. They are no larger than their inputs, but Spark
-    takes them to be as large as their product, and would shuffle the other side before it knew better.
+    ``rows`` must be no larger than what they are read from. That holds for a many-to-one join of
+    small tables, which Spark takes to be as large as their product, and would therefore shuffle.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 
@@ -46,6 +43,19 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(other.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored ``rows`` that have none of the far fewer ``keys``, even if one row has countless copies.
+
+    Copies compress so well that Spark, which judges skew by bytes, would leave them in one task. So
+    if the keys cannot be broadcast, rows are salted by the file split that they are read from.
+    """
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    with_every_salt = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(with_every_salt, with_every_salt.columns, "left_anti").drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -1,7 +1,8 @@
 """Deciding competing claims on unique keys as if they were made one at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +15,48 @@ Key = Sequence[str]
 BLOCK = 200_000
 
 
-def first_come(claims: DataFrame, order: str, keys: Sequence[Key], block: int = BLOCK) -> DataFrame:
+def first_come(claims: DataFrame, holders: DataFrame, order: str, keys: Sequence[Key], block: int = BLOCK) -> DataFrame:
     """The ``order`` values of the claims that are granted.
 
-    A claim is granted unless an earlier granted claim shares one of its keys. With several keys
-    that is a chain of decisions, since a refused claim blocks nobody. Two exact passes alternate
-    until no claim is open:
+    A claim is granted unless one of ``holders``, or an earlier granted claim, shares one of its keys.
+    With several keys that is a chain of decisions, since a refused claim blocks nobody. Two exact
+    passes then alternate until no claim is open:
 
     * in parallel, every claim that is the earliest open one on all of its keys is granted, which
       settles any number of claims on one key at once;
-    * in sequence, about the earliest ``block`` open claims are decided. They depend on no later claim,
-      and this settles long chains, of which the parallel pass shortens each by only one link.
+    * in sequence, about the earliest ``block`` open claims are decided. They depend on no later
+      claim, and this settles long chains, of which the parallel pass takes only one link each.
     """
     if len(keys) == 1:
-        return _earliest(claims, order, keys[0])
-    columns = list(dict.fromkeys(column for key in keys for column in key))
-    waiting, granted = materialize(claims.select(order, *columns)), []
+        return _earliest(union_all([claims.select(order, *keys[0]), holders.select(*keys[0])]), order, keys[0])
+    claims = claims.select(order, *dict.fromkeys(column for key in keys for column in key))
+    for key in keys:
+        claims = _without(claims, holders.select(*key).distinct(), [key])
+    waiting, granted = materialize(claims), []
 
     def grant(winners: DataFrame) -> DataFrame:
         granted.append(materialize(winners))
-        return materialize(without_taken(waiting, granted[-1], keys))
+        return materialize(_without(waiting, granted[-1], keys))
 
     while True:
         waiting = grant(_unopposed(waiting, order, keys))
         if (count := waiting.count()) <= block:
             return union_all([*granted, _in_sequence(waiting, order, keys)]).select(order)
-        last = waiting.agg(F.percentile_approx(order, block / count, 100 * count // block)).scalar()
+        last = waiting.agg(F.percentile_approx(order, block / count, accuracy=100 * count // block)).scalar()
         waiting = grant(_in_sequence(waiting.where(F.col(order) <= last), order, keys))
 
 
-def without_taken(claims: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:
+def _without(claims: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """The claims that share no key with any of ``holders``."""
     for key in keys:
         claims = lookup(claims, holders.select(*key), *key, how="left_anti")
     return claims
 
 
-def _earliest(claims: DataFrame, order: str, key: Key) -> DataFrame:
-    return claims.groupBy(*key).agg(F.min(order).alias(order)).select(order)
+def _earliest(rivals: DataFrame, order: str, key: Key) -> DataFrame:
+    """The first claim on each key. A rival without an ``order`` holds its key already."""
+    first = rivals.groupBy(*key).agg(F.min(order).alias(order), F.bool_or(F.isnull(order)).alias("is_held"))
+    return first.where(~F.col("is_held")).select(order)
 
 
 def _unopposed(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
@@ -61,16 +66,18 @@ def _unopposed(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
     return winners
 
 
-def _in_sequence(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
-    def decide(batches):
-        taken = [set() for _ in keys]
+def _in_sequence(block: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
+    """The granted ones among one block of claims."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
         for batch in batches:
             grants = []
-            for values in zip(*(zip(*(batch[column].to_pylist() for column in key)) for key in keys)):
-                grants.append(not any(value in held for value, held in zip(values, taken)))
+            for claim in batch.to_pylist():
+                wanted = {tuple((column, claim[column]) for column in key) for key in keys}
+                grants.append(taken.isdisjoint(wanted))
                 if grants[-1]:
-                    for value, held in zip(values, taken):
-                        held.add(value)
+                    taken |= wanted
             yield batch.filter(grants)
 
-    return claims.repartition(1).sortWithinPartitions(order).mapInArrow(decide, claims.schema)
+    return block.repartition(1).sortWithinPartitions(order).mapInArrow(decide, block.schema)

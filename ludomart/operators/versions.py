@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.functions.times import instant
+from ludomart.functions.times import from_micros, instant
 from ludomart.schemas import LOADED_AT
 
 
@@ -28,6 +28,12 @@ def latest_as_of(versions: DataFrame, as_of: str | datetime) -> DataFrame:
     return latest(versions.where(F.col(LOADED_AT) <= instant(as_of)))
 
 
+def last_instant(rows: DataFrame, stamp: str) -> datetime | None:
+    """The greatest value of a timestamp column, or None if there are no rows."""
+    micros = rows.agg(F.unix_micros(F.max(stamp))).first()[0]
+    return None if micros is None else from_micros(micros)
+
+
 def version_summary(versions: DataFrame, event_time: str) -> DataFrame:
     """Per id: its number of ``versions``, copies included, and the ``event_at`` of the latest.
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ludomart.functions.measures import any_of
 from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_smallint, parse_time
 from ludomart.functions.times import duration_minutes
-from ludomart.operators.joins import lookup
-from ludomart.operators.matching import first_come, without_taken
+from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.operators.matching import first_come
 from ludomart.rules import RULES
 from ludomart.schemas import BALANCE, PRICE, PURCHASES, REQUESTS, REVIEWS, SESSIONS, TEXT, USERS, Table, schema_of
 from ludomart.scratch import materialize
@@ -109,10 +109,11 @@ def decide(requests: DataFrame, table: Table, existing: Callable[[Table], DataFr
     rules = RULES[table.name]
     rows = _typed(requests.where(F.col("target") == table.name).distinct(), table)
     for column, parent in rules.parents.values():
-        rows = _refuse_unless_found(rows, existing(parent).select(F.col("id").alias(column)), column, "orphan")
+        ids = broadcast_if_small(existing(parent).select(F.col("id").alias(column)))
+        rows = _refuse_unless_found(rows, ids, column, "orphan")
     if keys := list(rules.unique.values()):
-        claims = without_taken(rows.where(F.col("status").isNull()), existing(table), keys)
-        rows = _refuse_unless_found(rows, first_come(claims, "request_id", keys), "request_id", "duplicate")
+        granted = first_come(rows.where(F.isnull("status")), existing(table), "request_id", keys)
+        rows = _refuse_unless_found(rows, granted, "request_id", "duplicate")
     return rows.withColumn("status", F.coalesce("status", F.lit(ACCEPTED)))
 
 

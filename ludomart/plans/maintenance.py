@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import row_of
 from ludomart.functions.times import instant, utc_month
+from ludomart.operators.joins import without_keys
 from ludomart.operators.months import months_of, months_spanned, upsert
-from ludomart.operators.versions import latest, version_summary
-from ludomart.plans.marts import ATTRIBUTES, prepared_for, stamped_rows, with_attributes
-from ludomart.schemas import LOADED_AT, MONTH, UPDATED_AT, Mart, Table
-from ludomart.scratch import materialize
+from ludomart.operators.versions import last_instant, latest, version_summary
+from ludomart.plans.marts import ATTRIBUTES, build_mart, prepared_for, stamped_rows, with_attributes
+from ludomart.schemas import LOADED_AT, MARTS, MONTH, UPDATED_AT, Mart, Table
+from ludomart.scratch import materialize, scratch_scope
+from ludomart.session import run_each
 from ludomart.shop import Shop
 
 
@@ -47,6 +49,25 @@ def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequenc
     return changed
 
 
+def update_marts(shop: Shop, built_at: datetime, loaded_since: datetime | None = None) -> None:
+    """Bring the marts up to date with raw without picking the latest versions of its whole history again.
+
+    ``loaded_since`` defaults to when a mart was last written. Ids that were removed from raw leave
+    the marts only in a rebuild.
+    """
+
+    def update(mart: Mart) -> None:
+        written_at = last_instant(shop.warehouse.mart(mart).read(), UPDATED_AT)
+        if written_at is None:
+            build_mart(shop, mart, built_at)
+        else:
+            refresh_mart(shop, mart, loaded_since or written_at, built_at)
+            restate_mart(shop, mart, built_at)
+
+    with scratch_scope(shop.spark):
+        run_each(shop.spark, update, MARTS)
+
+
 def compact(shop: Shop, table: Table) -> int:
     """Keep only the latest version of every id in raw, and return the number of rows left.
 
@@ -63,5 +84,6 @@ def remove_deleted(shop: Shop, table: Table) -> DataFrame:
     raw = shop.warehouse.raw(table)
     summaries = version_summary(raw.read(), table.event_time)
     deleted = materialize(summaries.join(shop.live(table), "id", "left_anti"))
-    raw.rewrite(lambda stored: stored.join(deleted, "id", "left_anti"), months_spanned(deleted, raw))
+    months = months_spanned(deleted, raw)
+    raw.rewrite(lambda stored: without_keys(stored, deleted.select("id")), months, regroup=False)
     return deleted

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludomart.functions.times import utc_date, utc_month, year_month
+from ludomart.operators.joins import broadcast_if_small
 from ludomart.plans.marts import with_game
 from ludomart.schemas import DATE, GAMES, GENRES, MONTH, SESSIONS, TEXT, schema_of
 from ludomart.scratch import materialize
@@ -57,11 +58,10 @@ def approx_genre_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """
     shop = open_shop(spark, data)
     genres = shop.live(GENRES).select(F.col("id").alias("genre_id"))
-    games = shop.live(GAMES).select(F.col("id").alias("game_id"), "genre_id")
+    games = shop.live(GAMES).select(F.col("id").alias("game_id"), "genre_id").join(genres, "genre_id", "left_semi")
     sketches = materialize(
         shop.live(SESSIONS)
-        .join(games, "game_id")
-        .join(genres, "genre_id", "left_semi")
+        .join(broadcast_if_small(games), "game_id")
         .groupBy("genre_id")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("players"))
     )

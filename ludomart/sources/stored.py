@@ -126,23 +126,26 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, matching columns by name, and return their number."""
         head = self._head()
-        return self._store(rows, head, head.folders, batch)
+        return self._store(self._regrouped(rows), head, head.folders, batch)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._store(rows, self._head(), [], None)
+        return self._store(self._regrouped(rows), self._head(), [], None)
 
-    def rewrite(self, change: Change, months: Collection[str] | None = None, batch: Batch | None = None) -> int:
-        """Replace the rows of ``months``, or all rows, by what ``change`` makes of them.
+    def rewrite(
+        self, change: Change, months: Collection[str] | None = None, batch: Batch | None = None, regroup: bool = True
+    ) -> int:
+        """Replace the rows of ``months``, or all rows, by what ``change`` makes of them, and return their number.
 
-        Other months keep their files, and a month left without rows disappears. Returns the number
-        of rows written.
+        Other months keep their files, and a month left without rows disappears. A change that only
+        filters need not ``regroup`` the rows by month, which saves a shuffle.
         """
         if months is not None and not months:
             return 0
         head = self._head()
-        stored = self._read([path for path in head.folders if _may_hold(path, months)])
-        return self._store(change(stored), head, [path for path in head.folders if not _may_hold(path, months)], batch)
+        rows = change(self._read([path for path in head.folders if _may_hold(path, months)]))
+        kept = [path for path in head.folders if not _may_hold(path, months)]
+        return self._store(self._regrouped(rows) if regroup else rows, head, kept, batch)
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that it no longer uses, for a retention job to expire."""
@@ -164,21 +167,24 @@ class StoredTable:
             return read_parquet(self.spark, self.schema, folders, basePath=self.path).to(self.schema)
         return read_parquet(self.spark, self.schema, folders)
 
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Rows grouped into four stretches of days per month. Spark splits large groups and merges small ones."""
+        if not self._event_time:
+            return rows
+        stretches = rows.withColumns({MONTH: self.month, "_stretch": F.ceil(F.dayofmonth(self._event_time) / 8)})
+        return stretches.hint("rebalance", MONTH, "_stretch")
+
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
-        arranged = self._by_month(rows.to(self.schema)) if self._event_time else rows.to(self.schema)
-        writer = arranged.observe(observed, F.count("*").alias("rows")).write
-        writer.parquet(folder, partitionBy=MONTH if self._event_time else None)
-        return (self._month_folders(folder) if self._event_time else [folder]), observed.get.get("rows", 0)
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        """Each month is spread over four stretches of days. Spark splits large ones further and merges small ones."""
-        return (
-            rows.withColumns({MONTH: self.month, "_stretch": F.ceil(F.dayofmonth(self._event_time) / 8)})
-            .hint("rebalance", MONTH, "_stretch")
-            .drop("_stretch")
-            .sortWithinPartitions(MONTH, self._event_time)
-        )
+        rows = rows.to(self.schema).observe(observed, F.count("*").alias("rows"))
+        if self._event_time:
+            in_order = rows.withColumn(MONTH, self.month).sortWithinPartitions(MONTH, self._event_time)
+            in_order.write.partitionBy(MONTH).parquet(folder)
+            written = self._month_folders(folder)
+        else:
+            rows.write.parquet(folder)
+            written = [folder]
+        return written, observed.get.get("rows", 0)
 
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, write).names() if _month_of(name)]

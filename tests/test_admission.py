@@ -122,8 +122,10 @@ def test_a_long_chain_of_conflicts_and_a_hot_key(spark, block):
     rivals = [(3 * link + 1, "hot", f"m{chance.randrange(100)}") for link in range(200)]
     strays = [(3 * link + 2, f"n{chance.randrange(150)}", f"m{chance.randrange(150)}") for link in range(0, 200, 10)]
     claims = chain + rivals + strays
-    granted = first_come(spark.createDataFrame(claims, ["n", "name", "mail"]), "n", [["name"], ["mail"]], block)
-    assert sorted(row.n for row in granted.collect()) == one_at_a_time(claims)
+    holders = spark.createDataFrame([("n7", "m40")] * 2, ["name", "mail"])
+    rows = spark.createDataFrame(claims, ["n", "name", "mail"])
+    granted = first_come(rows, holders, "n", [["name"], ["mail"]], block)
+    assert sorted(row.n for row in granted.collect()) == one_at_a_time(claims, ["n7"], ["m40"])
 
 
 def test_accepted_rows_get_new_ids_and_refused_ones_are_kept_as_sent(shop_with, warehouse):

@@ -20,8 +20,7 @@ def test_loading_upkeep_and_sql(spark, command, shop_with, warehouse, tmp_path,
     command(source, "run", "--run-time", "2024-03-12T03:00")
     command(source, "run", "--step", "raw", "--since", "2024-01-01", "--run-time", "2024-03-13")
     assert warehouse.mart(SALES_MART).read().count() == 2
-    command(source, "refresh", "fact_purchases", "--loaded-since", "2024-03-13")
-    command(source, "restate", "fact_purchases")
+    command(source, "update")
     command(source, "compact", "purchases")
     command(shop_with(purchases=SMALL_SHOP["purchases"][1:]).source.folder, "remove-deleted", "purchases")
     assert warehouse.raw(PURCHASES).read().count() == 3

@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+from ludomart import open_shop
+from ludomart.defaults import NEXT_RUN
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_table
-from ludomart.plans.maintenance import compact, refresh_mart, remove_deleted, restate_mart
+from ludomart.plans.maintenance import compact, refresh_mart, remove_deleted, restate_mart, update_marts
 from ludomart.plans.marts import build_mart
-from ludomart.schemas import PURCHASES, SALES_MART, SESSIONS, UPDATED_AT
+from ludomart.schemas import MARTS, PURCHASES, SALES_MART, SESSION_MART, SESSIONS, TABLES, UPDATED_AT
 from tests.shops import RUN, SMALL_SHOP
 from tests.support import at, tuples
 
@@ -36,6 +38,19 @@ def test_refreshing_and_restating_equal_a_rebuild(shop_with, warehouse):
     assert updated == tuples(mart.read().drop(UPDATED_AT))
 
 
+def test_updating_the_marts_after_a_load_equals_rebuilding_them(spark, awkward_export):
+    shop = open_shop(spark, awkward_export).sandbox(*TABLES)
+    for mart in (SALES_MART, SESSION_MART):
+        build_mart(shop, mart, at("2025-11-01"))
+    run_job(shop, "raw", "2025-07-01", NEXT_RUN)
+    update_marts(shop, NEXT_RUN)
+    updated = [shop.warehouse.mart(mart).read() for mart in MARTS]
+
+    run_job(shop, "mart")
+    for mart, rows in zip(MARTS, updated):
+        assert tuples(rows.drop(UPDATED_AT)) == tuples(shop.warehouse.mart(mart).read().drop(UPDATED_AT))
+
+
 def test_compaction_keeps_the_last_version_as_a_whole(shop_with, warehouse):
     load_table(shop_with(), SESSIONS, Run.at(RUN, ALL_TIME))
     shop = shop_with(game_sessions=[("s1", "u1", "g1", "2024-01-01", None, None)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludomart import open_shop
 from ludomart.functions.times import HOUR, MINUTE
-from ludomart.operators import skew
+from ludomart.operators import joins, skew
 from ludomart.operators.asof import Summary, with_earlier, with_following, with_later
 from ludomart.operators.graphs import nearest_neighbor_trees, page_rank
 from ludomart.operators.overlap import MOST_SHARED, MOST_SIMILAR, best_partners
@@ -19,6 +19,7 @@ from ludomart.operators.ranks import with_quantile_scores
 from ludomart.operators.timelines import consecutive_pairs
 from ludomart.reports.games import game_flow_rank
 from ludomart.schemas import SESSIONS
+from ludomart.scratch import materialize
 from tests.support import data_folder, tuples
 
 
@@ -37,6 +38,14 @@ def frame_of(spark, rows: list[tuple]):
     return frame.withColumn("at", F.timestamp_micros("at"))
 
 
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_keys_are_removed_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows = spark.range(0, 900, numPartitions=40).select((F.col("id") % 3).alias("id"))
+    left = joins.without_keys(rows, materialize(spark.range(1, 2)))
+    assert tuples(left.groupBy("id").count()) == [(0, 300), (2, 300)]
+
+
 def test_only_frequent_keys_are_hot(spark, few_rows_are_hot):
     rows = frame_of(spark, timeline(1, 300))
     assert tuples(rows.where(skew.hot_keys(rows, ["key"])).select("key").distinct()) == [("hot",)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludomart import Shop, open_shop
 from ludomart.catalog import QUERIES
 from ludomart.defaults import NEXT_RUN, NEXT_SINCE
-from ludomart.operators.joins import lookup
+from ludomart.operators import joins
 from ludomart.operators.versions import latest
 from ludomart.plans.job import run_job
 from ludomart.plans.load import extract
@@ -49,11 +49,12 @@ def test_a_range_of_days_reads_only_its_months(shop):
     assert {re.search("year_month=(.*)/", file)[1] for file in files} == {"2025-06", "2025-07", "2025-08"}
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [("1MB", True), ("100k", False), ("-1", False)])
-def test_the_catalog_is_broadcast_only_within_the_sessions_limit(spark, shop, limit, is_broadcast):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (2**10, False)])
+def test_the_catalog_is_broadcast_only_within_the_limit(spark, shop, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    with settings(spark, NO_BROADCAST):
         plan = final_plan(with_game(shop.live(PURCHASES), shop, *GAME_ATTRIBUTES))
-    assert ("hashpartitioning" not in plan) == is_broadcast
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
 def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):
@@ -63,7 +64,7 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, NO_BROADCAST | small_is_skewed):
-        assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key").groupBy().sum())
+        assert "skew=true" in final_plan(joins.lookup(rows, rows.groupBy("key").count(), "key").groupBy().sum())
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES.values() if ".reports." in query.__module__])

@@ -38,6 +38,11 @@ def test_columns_are_matched_by_name(table, events):
     assert tuples(table.read()) == [("a", at("2024-01-31"))]
 
 
+def test_files_are_sorted_by_time(table, events):
+    table.append(events(a="2024-01-03", b="2024-02-01", c="2024-01-01", d="2024-01-02"))
+    assert [row.id for row in table.read(["2024-01"]).collect()] == ["c", "d", "a"]
+
+
 def test_a_repeated_batch_adds_nothing(table, events):
     for label in (0, 0, 1, 1):
         assert table.append(events(a="2024-01-01"), Batch("writer", label)) == 1
