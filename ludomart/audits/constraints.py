@@ -126,7 +126,11 @@ def audit_source_constraints(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def raw_duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
-    """Natural keys that several raw ids hold, such as a game bought again, with the newest holder."""
+    """Natural keys that several raw ids hold, such as a game bought again, with the newest holder.
+
+    Raw keeps the rows that the source deleted, so all holders but ``newest_id`` are likely to be gone
+    there. ``key_value`` is a username, or a user id and a game id with '|' between them.
+    """
     shop = open_shop(spark, data)
 
     def holders(table: Table) -> DataFrame:
@@ -146,7 +150,11 @@ def raw_duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def raw_orphan_rows(spark: SparkSession, data: Data) -> DataFrame:
-    """Raw facts without their user or game, and whether the next user snapshot heals them."""
+    """Raw facts without their user or game, and whether the next user snapshot heals them.
+
+    These are the facts with blank attributes in the marts. There is one row per missing parent. A user
+    who is in the source by now arrives with the next load.
+    """
     shop = open_shop(spark, data)
     facts = union_all(
         shop.current(table).select(F.lit(table.name).alias("table_name"), "id", "user_id", "game_id")

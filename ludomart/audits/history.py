@@ -35,13 +35,21 @@ def _runs_of(shop: Shop, table: Table) -> DataFrame:
 
 
 def load_run_history(spark: SparkSession, data: Data) -> DataFrame:
-    """Per table and past run, its rows split into copies and new, changed and unchanged ids."""
+    """Per table and past run, its rows split into copies and new, changed and unchanged ids.
+
+    Copies betray a run that was appended twice, and unchanged ids are the price of overlapping windows.
+    An id is compared with its version from the last earlier run that loaded it.
+    """
     shop = open_shop(spark, data)
     return union_all(_runs_of(shop, table) for table in USERS_AND_FACTS)
 
 
 def load_coverage_gaps(spark: SparkSession, data: Data, lookback_days: int = LOOKBACK.days) -> DataFrame:
-    """The stretches between runs that no look-back covered, with the facts in them and those lost."""
+    """The stretches between runs that no look-back covered, with the facts in them and those lost.
+
+    A gap opens when runs are skipped for longer than the look-back. A load since the first
+    ``gap_start`` brings in the ``lost_rows``.
+    """
     shop = open_shop(spark, data)
     runs = load_stamps(union_all(shop.history(table).select(LOADED_AT) for table in FACTS))
     covered_from = shifted("next_stamp", -lookback_days * DAY)
@@ -126,7 +134,11 @@ def user_snapshot_changes(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def user_country_history(spark: SparkSession, data: Data) -> DataFrame:
-    """For each user, one period of validity per stretch of snapshots with the same country."""
+    """For each user, one period of validity per stretch of snapshots with the same country.
+
+    Periods start and end at load stamps, which is as closely as snapshots can date a move. The current
+    one has no ``valid_to``, and moving back starts a new period.
+    """
     return value_periods(open_shop(spark, data).history(USERS), "country")
 
 

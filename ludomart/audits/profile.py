@@ -40,7 +40,10 @@ def profile_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def profile_raw_columns(spark: SparkSession, data: Data) -> DataFrame:
-    """The profile of every loaded column of raw's current users and facts."""
+    """The profile of every loaded column of raw's current users and facts.
+
+    All counts are exact. A ``top_count`` that is a large part of ``row_count`` marks a hot key.
+    """
     shop = open_shop(spark, data)
     return union_all(
         profile_columns(shop.current(table), table.staging_schema).select(

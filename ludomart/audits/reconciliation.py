@@ -44,7 +44,11 @@ def _compared(shop: Shop, table: Table, how: str) -> DataFrame:
 
 
 def reconcile_fact_rows(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
-    """Every fact that is missing, stale or deleted, and whether the look-back of a run repairs it."""
+    """Every fact that is missing, stale or deleted, and whether the look-back of a run repairs it.
+
+    Missing and stale rows that it leaves need a load with an earlier ``since``. No load repairs deleted
+    ones; ``remove_deleted`` does.
+    """
     shop = open_shop(spark, data)
     fixable = (F.col("problem") != "deleted") & (F.col("event_at") >= instant(run_time - LOOKBACK))
     return (
@@ -68,7 +72,11 @@ def _month_counts(shop: Shop, table: Table) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Per table and month: the source's rows, raw's rows and ids, and how many ids raw is short."""
+    """Per table and month: the source's rows, raw's rows and ids, and how many ids raw is short.
+
+    This is the quick check after a load. ``raw_rows`` includes versions and copies, whereas ``raw_ids``
+    counts an id once, in the month of its latest version. Deletes make ``difference`` negative.
+    """
     shop = open_shop(spark, data)
     return (
         union_all(_month_counts(shop, table) for table in USERS_AND_FACTS)
@@ -115,7 +123,11 @@ def lookback_tradeoff(
     lookback_days: Sequence[int] = (1, 7, 14, 30, 90, 365),
     run_time: datetime = NEXT_RUN,
 ) -> DataFrame:
-    """For each fact and look-back length, the rows a run would read, repair and leave wrong."""
+    """For each fact and look-back length, the rows a run would read, repair and leave wrong.
+
+    It shows what a longer look-back would cost and gain before ``since`` is changed. Deleted rows are
+    not counted, since no length repairs them.
+    """
     shop = open_shop(spark, data)
     problem = F.col("problem")
     outcomes = []

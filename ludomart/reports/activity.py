@@ -79,12 +79,20 @@ def _closed_sessions(shop: Shop) -> DataFrame:
 
 
 def peak_concurrent_sessions(spark: SparkSession, data: Data) -> DataFrame:
-    """Per game, the most closed sessions that ever ran at once, and when that first happened."""
+    """Per game, the most closed sessions that ever ran at once, and when that first happened.
+
+    This is the load that a game's servers must be sized for. A session that starts just as another ends
+    does not overlap it.
+    """
     peaks = peak_overlap(_closed_sessions(open_shop(spark, data)), "game_id", "started_at", "ended_at")
     return peaks.withColumnsRenamed({"peak": "peak_sessions", "spans": "session_count"})
 
 
 def net_playtime_by_day(spark: SparkSession, data: Data) -> DataFrame:
-    """Per user and day, the time in play with overlapping sessions counted once, and counted each."""
+    """Per user and day, the time in play with overlapping sessions counted once, and counted each.
+
+    Sessions are cut at midnight, and open ones are left out. Where ``gross_micros`` is well above
+    ``net_micros``, an account is probably shared.
+    """
     days = daily_coverage(_closed_sessions(open_shop(spark, data)), "user_id", "started_at", "ended_at")
     return days.withColumnRenamed("day", "play_date")

@@ -23,7 +23,11 @@ def _cohort_members(shop: Shop) -> DataFrame:
 
 
 def cohort_revenue(spark: SparkSession, data: Data) -> DataFrame:
-    """What each month's new users spend, by currency and months since they registered."""
+    """What each month's new users spend, by currency and months since they registered.
+
+    Dividing ``cumulative_revenue`` by ``cohort_size``, which includes those who never buy, gives what a
+    new user has been worth so far. Purchases of unknown users are left out.
+    """
     shop = open_shop(spark, data)
     members = _cohort_members(shop)
     spending = (
@@ -43,7 +47,11 @@ def cohort_revenue(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
-    """The share of each month's new users who play in each month up to the last one with sessions."""
+    """The share of each month's new users who play in each month up to the last one with sessions.
+
+    ``month_offset`` 0 is the month of registration. A session counts for the month in which it starts,
+    and a month in which none of a cohort played has a row with 0.
+    """
     shop = open_shop(spark, data)
     members = _cohort_members(shop)
     played = shop.live(SESSIONS).select("user_id", month_number(utc_date("started_at")).alias("month"))
@@ -66,7 +74,11 @@ def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def buyer_value_scores(spark: SparkSession, data: Data) -> DataFrame:
-    """Each buyer's quintile, from 1 to 5, for recency, frequency and spend within a currency."""
+    """Each buyer's quintile, from 1 to 5, for recency, frequency and spend within a currency.
+
+    These scores pick the audience of a campaign, such as big spenders who have gone quiet. 5 is best,
+    and buyers with equal values get the same, lower, score.
+    """
     buyers = materialize(
         open_shop(spark, data)
         .live(PURCHASES)
@@ -86,7 +98,11 @@ def buyer_value_scores(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def purchase_play_review_funnel(spark: SparkSession, data: Data) -> DataFrame:
-    """By genre and month of purchase: how many purchases were then played, and then reviewed."""
+    """By genre and month of purchase: how many purchases were then played, and then reviewed.
+
+    The steps must come in this order, though with any time between them: play before the purchase does
+    not count, nor does a review before the first play that does.
+    """
     shop = open_shop(spark, data)
     purchases = shop.live(PURCHASES).select(*PAIR, F.col("purchased_at").alias("at"))
     plays = shop.live(SESSIONS).withColumnRenamed("started_at", "at")
@@ -105,7 +121,11 @@ def purchase_play_review_funnel(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def playtime_before_review(spark: SparkSession, data: Data) -> DataFrame:
-    """Each review with whether its author had bought the game and how much they had played it."""
+    """Each review with whether its author had bought the game and how much they had played it.
+
+    This tells informed reviews from drive-by ones. Only sessions that had ended when the review was
+    written count.
+    """
     shop = open_shop(spark, data)
     reviews = shop.live(REVIEWS).select("id", *PAIR, "rating", F.col("created_at").alias("at"))
     events = union_all(

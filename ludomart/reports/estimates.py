@@ -39,7 +39,11 @@ def store_player_sketches(shop: Shop, table: StoredTable) -> None:
 
 
 def approx_active_players(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimated players per genre, for each month and for 'all', from stored daily sketches alone."""
+    """Estimated players per genre, for each month and for 'all', from stored daily sketches alone.
+
+    Exact daily counts cannot be added up to a month's, since players return. Sketches can be merged
+    over any period, with an error of about 1%.
+    """
     shop = open_shop(spark, data)
     sketches = player_sketches_table(shop.warehouse or shop.sandbox().warehouse)
     store_player_sketches(shop, sketches)
@@ -82,6 +86,7 @@ def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's games and accounts with an outsized share of its sessions.
 
     Every key with 0.2% of the sessions is listed, and none with less than 0.1%.
+    These are the keys that skew joins, and the accounts that are likely to be shared or automated.
     """
     kinds = {"game": "game_id", "user": "user_id"}
     # Even if all are overestimated, no more keys than the first limit can reach the share.
@@ -102,7 +107,11 @@ def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_session_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of closed sessions' minutes, by genre and month."""
+    """Estimated median, 90th and 99th percentile of closed sessions' minutes, by genre and month.
+
+    A few sessions left running for weeks make the mean useless. Each estimate is a length that occurs,
+    within 0.01% of the group's sessions of the true rank.
+    """
     shop = open_shop(spark, data)
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     closed = shop.live(SESSIONS).dropna(subset=["ended_at", "duration_min"])

@@ -95,7 +95,11 @@ def game_families(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def game_flow_rank(spark: SparkSession, data: Data) -> DataFrame:
-    """Games ranked by where players go next: PageRank over switches between consecutive sessions."""
+    """Games ranked by where players go next: PageRank over switches between consecutive sessions.
+
+    A game scores high if players switch to it, above all from games that score high themselves. The
+    scores sum to 1, and ``switches_in`` and ``switches_out`` are the plain counts behind them.
+    """
     sessions = open_shop(spark, data).live(SESSIONS)
     # Every session is the later one of a pair, so the pairs also name games that nobody switches to.
     pairs = materialize(

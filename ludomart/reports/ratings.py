@@ -20,7 +20,11 @@ def _rating_summary() -> list:
 
 
 def rating_by_game(spark: SparkSession, data: Data) -> DataFrame:
-    """Per reviewed game: mean rating, share of positive reviews, and the number of each rating."""
+    """Per reviewed game: mean rating, share of positive reviews, and the number of each rating.
+
+    The share follows the reviews' flags, which can disagree with their ratings. ``rating_counts`` has
+    one element for each rating from 1 to 10, and shows whether a game divides opinion.
+    """
     shop = open_shop(spark, data)
     histogram = F.array(*(F.count_if(F.col("rating") == rating) for rating in RATINGS))
     rated = (
@@ -34,7 +38,11 @@ def rating_by_game(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rating_trend_by_genre(spark: SparkSession, data: Data) -> DataFrame:
-    """Each genre's mean rating by the authors' country, per month and over all months so far."""
+    """Each genre's mean rating by the authors' country, per month and over all months so far.
+
+    An edited review stays in the month in which it was written. The running mean weighs reviews, not
+    months.
+    """
     groups = "genre_name", "user_country"
     so_far = Window.partitionBy(*groups).orderBy(MONTH)
     return (

@@ -19,7 +19,11 @@ def _count_and_revenue() -> list:
 
 
 def revenue_by_month_genre(spark: SparkSession, data: Data) -> DataFrame:
-    """Purchases, buyers, revenue and mean discount by month, genre and currency."""
+    """Purchases, buyers, revenue and mean discount by month, genre and currency.
+
+    This is the first look at how the shop is doing. Free games count as purchases, and sales whose
+    genre is unknown show under ''.
+    """
     columns = MONTH, "genre_name", "currency"
     return (
         read_mart(open_shop(spark, data), SALES_MART, *columns, "user_id", "price_paid", "discount_pct")
@@ -34,7 +38,11 @@ def revenue_by_month_genre(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def revenue_by_developer(spark: SparkSession, data: Data) -> DataFrame:
-    """Monthly revenue per developer name and currency, with its share and that of the month before."""
+    """Monthly revenue per developer name and currency, with its share and that of the month before.
+
+    ``month_share`` is of that month's revenue in the currency, and null if there was none. A month
+    without sales has no row, and gives the month after it a ``previous_revenue`` of 0.
+    """
     sales = read_mart(open_shop(spark, data), SALES_MART, "developer_name", "currency", "purchase_date", "price_paid")
     monthly = sales.groupBy("developer_name", "currency", F.trunc("purchase_date", "month").alias("month")).agg(
         *_count_and_revenue()
@@ -76,6 +84,7 @@ def revenue_by_platform(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly revenue of the games on each platform, and the part of it from exclusives.
 
     A purchase counts in full under each of its game's platforms, and under '' if there is none.
+    So the platforms add up to more than was sold. A game is an exclusive if it lists just one.
     """
     sales = read_mart(open_shop(spark, data), SALES_MART, "platform", MONTH, "currency", "price_paid")
     return (
@@ -93,14 +102,21 @@ def revenue_by_platform(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def platform_purchases(spark: SparkSession, data: Data, platform: str = "windows") -> DataFrame:
-    """The purchases of games that list exactly this platform."""
+    """The purchases of games that list exactly this platform.
+
+    Case matters, and a purchase appears once however often its game repeats the platform.
+    """
     columns = "id", "purchase_date", "game_id", "game_title", "price_paid", "currency"
     sales = read_mart(open_shop(spark, data), SALES_MART, *columns, "platform")
     return sales.where(F.array_contains("platform", platform)).select(*columns)
 
 
 def daily_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
-    """Revenue per currency for every day from the first sale to the last, with running sums."""
+    """Revenue per currency for every day from the first sale to the last, with running sums.
+
+    Days without sales get zeros, so the result can be charted as it is. ``revenue_7d`` covers the week
+    that ends on the day, and ``revenue_month_to_date`` starts again on the first of each month.
+    """
     day = "purchase_date"
     sales = read_mart(open_shop(spark, data), SALES_MART, "currency", day, "price_paid")
     daily = materialize(sales.groupBy("currency", day).agg(*_count_and_revenue()))
@@ -122,7 +138,10 @@ def daily_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def top_games_by_month(spark: SparkSession, data: Data, count: int = 10) -> DataFrame:
-    """The best-selling games of each month and genre, by purchases in all currencies."""
+    """The best-selling games of each month and genre, by purchases in all currencies.
+
+    Games that sold equally often are ordered by id, so positions never tie.
+    """
     shop = open_shop(spark, data)
     sales = read_mart(shop, SALES_MART, MONTH, "game_id")
     sold = sales.groupBy(MONTH, "game_id").agg(F.count("*").alias("purchase_count"))

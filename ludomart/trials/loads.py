@@ -98,7 +98,11 @@ def run_raw_step(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN)
 
 
 def run_all_steps(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
-    """Rows and measure per mart, month, genre and country after the job has run with its defaults."""
+    """Rows and measure per mart, month, genre and country after the job has run with its defaults.
+
+    The job loads the dimensions and the last seven days of facts, and rebuilds the marts. The measure
+    is the sum of prices paid, ratings or minutes: a checksum, which mixes currencies.
+    """
     shop = open_shop(spark, data).sandbox(*TABLES)
     run_job(shop, run_time=run_time)
     return (
@@ -165,7 +169,11 @@ def resume_stopped_run(spark: SparkSession, data: Data, run_time: datetime = NEX
 def backfill_history(
     spark: SparkSession, data: Data, since: str | datetime = "2025-08-01", run_time: datetime = NEXT_RUN
 ) -> DataFrame:
-    """Reload facts from an early ``since``; per table and month, the rows added, corrected and unchanged."""
+    """Reload facts from an early ``since``; per table and month, the rows added, corrected and unchanged.
+
+    This repairs what skipped runs and late edits have left wrong. Each reloaded row is compared with
+    what raw held for its id before.
+    """
     run = Run.at(run_time, since)
     shop = open_shop(spark, data).sandbox(*FACTS)
     before = {table.name: shop.current(table) for table in FACTS}

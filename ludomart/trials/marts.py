@@ -86,7 +86,10 @@ def run_mart_step(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN
 
 
 def refresh_mart_months(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
-    """The sales mart by month and currency after a load is merged in, and which months were rewritten."""
+    """The sales mart by month and currency after a load is merged in, and which months were rewritten.
+
+    The totals are those of a rebuild, but only months that gain or lose a row get new files.
+    """
     shop = _with_mart(spark, data, SALES_MART, run_time)
     load_table(shop, PURCHASES, Run.at(run_time))
     rewritten = refresh_mart(shop, SALES_MART, loaded_since=run_time, built_at=run_time)
@@ -100,7 +103,10 @@ def refresh_mart_months(spark: SparkSession, data: Data, run_time: datetime = NE
 
 
 def restate_mart_countries(spark: SparkSession, data: Data, run_time: datetime = NEXT_RUN) -> DataFrame:
-    """The rows of the session mart whose country changes when a new user snapshot is carried in."""
+    """The rows of the session mart whose country changes when a new user snapshot is carried in.
+
+    Marts show where a player lives now, so a move changes all of that player's sessions, however old.
+    """
     shop = _with_mart(spark, data, SESSION_MART, run_time)
     load_table(shop, USERS, Run.at(run_time))
     return restate_mart(shop, SESSION_MART, run_time, ["user_country"]).select(
