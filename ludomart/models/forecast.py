@@ -13,15 +13,28 @@ from ludomart.schemas import PURCHASES
 from ludomart.scratch import materialize
 from ludomart.shop import Data, open_shop
 
-# The ages in days at which a day weighs half: for the shop's volume, and for the steadier genre shares.
-VOLUME_HALF_LIFE = 28
-SHARE_HALF_LIFE = 120
+# The age in days at which a day weighs half.
+HALF_LIFE = 28
+# Besides its recent purchases, the shop is taken to have this many with the genres' all-time shares.
+PRIOR_PURCHASES = 3000
 # A day is a sale day if its mean discount is this many points above the usual day's.
 SALE_MARGIN = 12
 # A shorter history shows neither weekday habits nor a trend, so only its level is used.
 MIN_HISTORY_DAYS = 28
 
 
+def _weight() -> Column:
+    return F.pow(F.lit(0.5), F.col("age") / HALF_LIFE)
+
+
+def _genre_shares(sold: DataFrame) -> DataFrame:
+    """Each genre's ``share`` of purchases. The more the shop sells, the more closely it follows recent days."""
+    totals = F.sum(F.col("purchases") * _weight()).alias("recent"), F.sum("purchases").alias("ever")
+    shop = sold.agg(*totals).first()
+    share = (F.col("recent") + PRIOR_PURCHASES * F.col("ever") / shop.ever) / (F.lit(shop.recent) + PRIOR_PURCHASES)
+    return sold.groupBy("genre_name").agg(*totals).withColumn("share", share)
+
+
 def _shop_volume(sold: DataFrame) -> Column:
     """The whole shop's expected purchases as an expression of a day's ``age`` and ``on_sale``."""
     age = F.col("age")
@@ -40,8 +53,7 @@ def _shop_volume(sold: DataFrame) -> Column:
     )
     weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(6)]
     features = [F.least(age / 365, F.lit(1.0)), F.col("on_sale"), *weekdays]
-    weight = F.pow(F.lit(0.5), age / VOLUME_HALF_LIFE)
-    expected = linear.fit(days, features, or_zero("purchases"), "poisson", level, weight)
+    expected = linear.fit(days, features, or_zero("purchases"), "poisson", level, _weight())
     # A shop that has only just taken off shows a trend that cannot last.
     return F.least(expected, F.lit(2.0 * record))
 
@@ -61,15 +73,12 @@ def forecast_genre_purchases(
         .groupBy("genre_name", F.datediff(F.lit(start), utc_date("purchased_at")).alias("age"))
         .agg(F.count("*").alias("purchases"), F.sum("discount_pct").alias("discounts"))
     )
-    recent = F.sum(F.col("purchases") * F.pow(F.lit(0.5), F.col("age") / SHARE_HALF_LIFE))
-    share = or_zero(F.try_divide("recent", sold.agg(recent).scalar()))
     return (
-        sold.groupBy("genre_name")
-        .agg(recent.alias("recent"))
+        _genre_shares(sold)
         .withColumns({"age": F.explode(F.sequence(F.lit(0), F.lit(1 - days))), "on_sale": F.lit(0)})
         .select(
             "genre_name",
             F.date_sub(F.lit(start), "age").alias("forecast_date"),
-            (share * _shop_volume(sold)).alias("expected_purchases"),
+            (F.col("share") * _shop_volume(sold)).alias("expected_purchases"),
         )
     )

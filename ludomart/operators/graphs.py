@@ -14,6 +14,7 @@ from ludomart.scratch import materialize
 
 # About the most nodes, and the most edges between them, that one task holds.
 BLOCK_ROWS = 2_000_000
+MOST_PASSES = 500
 
 
 def page_rank(
@@ -37,28 +38,26 @@ def page_rank(
         return F.pmod(F.xxhash64(node), F.lit(blocks))
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = lookup(edges, outgoing, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    )
-    inner = moves.withColumn("block", block_of("source")).where(F.col("block") == block_of("target"))
-    crossing = materialize(moves.where(block_of("source") != block_of("target")))
+    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    moves = materialize(lookup(edges, outgoing, "source").select("source", "target", chance))
+    is_inner = block_of("source") == block_of("target")
+    inner, crossing = moves.where(is_inner).withColumn("block", block_of("source")), moves.where(~is_inner)
     ranks = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").select(
         "node",
         block_of("node").alias("block"),
         F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping).alias("jump_chance"),
         F.lit(1 / size).alias("score"),
     )
-    # Each step of the walk shrinks the error by the damping factor at least.
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
-    score, jumping, independent = F.col("score"), 1 - damping, crossing.isEmpty()
-    for _ in range(steps):
-        settled = materialize(_settle(_with_inflow(ranks, crossing, jumping / size), inner, steps))
-        scaled = F.col("mass") / settled.agg(F.sum("mass")).first()[0]
-        ranks = settled.select("node", "block", "jump_chance", scaled.alias("score"))
-        change, jumping = settled.agg(F.sum(F.abs(scaled - score)), F.sum(scaled * F.col("jump_chance"))).first()
-        if independent or change * damping / (1 - damping) < tolerance:
+    mass, jumping = F.col("mass"), 1 - damping
+    for _ in range(MOST_PASSES):
+        settled = materialize(_settle(_with_inflow(ranks, crossing, jumping / size), inner, tolerance / 1000))
+        total, jumped, change = settled.agg(
+            F.sum(mass), F.sum(mass * F.col("jump_chance")), F.sum(F.abs(mass - F.col("score")))
+        ).first()
+        ranks, jumping = settled.withColumn("score", mass / total).drop("mass"), jumped / total
+        if blocks == 1 or change * damping / (1 - damping) < tolerance:
             return ranks.select("node", "score")
-    raise RuntimeError(f"PageRank did not converge in {steps} passes")
+    raise RuntimeError(f"PageRank did not converge in {MOST_PASSES} passes")
 
 
 def _with_inflow(ranks: DataFrame, crossing: DataFrame, from_jumps: float) -> DataFrame:
@@ -71,15 +70,16 @@ def _with_inflow(ranks: DataFrame, crossing: DataFrame, from_jumps: float) -> Da
     return ranks.join(carried, "node", "left").withColumn("mass", or_zero("mass") + from_jumps)
 
 
-def _settle(ranks: DataFrame, inner: DataFrame, steps: int) -> DataFrame:
-    """Add to each node's ``mass`` what reaches it in up to ``steps`` moves within its block."""
+def _settle(ranks: DataFrame, inner: DataFrame, negligible: float) -> DataFrame:
+    """Add to each node's ``mass`` what reaches it within its block, until a ``negligible`` share is still moving."""
 
     def spread(members: pa.Table, moves: pa.Table) -> pa.Table:
         source, target = (pc.index_in(moves[end], members["node"]).to_numpy() for end in ("source", "target"))
         chance = moves["chance"].to_numpy()
-        mass = inflow = members["mass"].to_numpy()
-        for _ in range(steps):
-            mass = inflow + np.bincount(target, mass[source] * chance, len(inflow))
+        mass = moving = members["mass"].to_numpy()
+        while moving.sum() > negligible * mass.sum():
+            moving = np.bincount(target, moving[source] * chance, len(mass))
+            mass = mass + moving
         return members.drop_columns("mass").append_column("mass", pa.array(mass))
 
     return ranks.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(spread, ranks.schema)

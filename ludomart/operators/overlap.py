@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_zero
-from ludomart.operators.joins import lookup, union_all
+from ludomart.operators.joins import broadcast_if_small, lookup
 from ludomart.operators.ranks import top_rows
 from ludomart.scratch import materialize
+from ludomart.session import shuffle_partitions
 
 # Partners must share at least this many owners.
 MIN_SHARED = 2
@@ -50,63 +51,68 @@ def best_partners(ownership: DataFrame, ranking: Ranking, count: int, tile: int
     Gives ``item``, ``position``, ``other``, ``shared``, ``owners`` and ``other_owners``.
     """
     owned = materialize(ownership.select("owner", "item").distinct())
-    large = owned.groupBy("owner").count().where(F.col("count") > tile)
+    large = materialize(owned.groupBy("owner").count().where(F.col("count") > tile))
     giants = [row.owner for row in large.orderBy(F.desc("count"), "owner").limit(MASK_BITS).collect()]
     bit = F.coalesce(*(F.when(F.col("owner") == giant, 1 << index) for index, giant in enumerate(giants)), F.lit(0))
+    # Pairs are counted by a number for each item, which is several times faster than by its id.
     items = materialize(
         owned.groupBy("item")
         .agg(F.count("*").alias("owners"), F.bit_or(bit).alias("mask"))
         .where(F.col("owners") >= MIN_SHARED)
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    ordinary = lookup(owned.where(bit == 0), items.select("item"), "item", how="left_semi")
-    pairs = _tiled_pairs(ordinary, large, tile)
+    others = items.toDF("other", "other_owners", "other_mask", "other_number")
+    pairs = _tiled_pairs(lookup(owned.where(bit == 0), broadcast_if_small(items), "item", how="inner"), large, tile)
     if len(giants) >= MIN_SHARED:
-        pairs = union_all([pairs, _mask_candidates(items, ranking, count, len(giants))])
-    counted = pairs.groupBy("item", "other").agg(F.count("counts").alias("shared"))
+        pairs = pairs.unionByName(_mask_candidates(items, others, ranking, count, len(giants)))
+    counted = pairs.groupBy("number", "other_number").agg(F.sum("shared").alias("shared"))
     scored = (
-        lookup(lookup(counted, items, "item"), items.toDF("other", "other_owners", "other_mask"), "other")
-        .withColumn("shared", F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
-        .where((F.col("shared") >= MIN_SHARED) & (F.col("item") != F.col("other")))
+        lookup(lookup(counted, items, "number"), others, "other_number")
+        .withColumn("shared", F.col("shared") + _bits_shared())
+        .where((F.col("shared") >= MIN_SHARED) & (F.col("number") != F.col("other_number")))
     )
     return top_rows(scored, ["item"], ranking.order(), count).select(
         "item", "position", "other", "shared", "owners", "other_owners"
     )
 
 
+def _bits_shared() -> Column:
+    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+
+
 def _tiled_pairs(owned: DataFrame, large: DataFrame, tile: int) -> DataFrame:
-    """``item`` and ``other`` once per owner of both. Only ``large`` collections need several tiles."""
-    parts = F.greatest(F.ceil(or_zero("count") / tile), F.lit(1))
+    """Two items' numbers with ``shared`` 1, once per owner of both. Only ``large`` collections need several tiles."""
     chunks = (
-        lookup(owned, large, "owner")
-        .withColumn("parts", parts)
-        .groupBy("owner", "parts", F.pmod(F.xxhash64("item"), F.col("parts")).alias("part"))
-        .agg(F.collect_list("item").alias("items"))
+        lookup(owned, broadcast_if_small(large), "owner")
+        .withColumn("parts", F.greatest(F.ceil(or_zero("count") / tile), F.lit(1)))
+        .groupBy("owner", "parts", F.pmod(F.xxhash64("number"), F.col("parts")).alias("part"))
+        .agg(F.collect_list("number").alias("numbers"))
     )
-    single = chunks.where(F.col("parts") == 1).select("items", F.col("items").alias("others"))
+    single = chunks.where(F.col("parts") == 1).select("numbers", F.col("numbers").alias("others"))
     split = chunks.where(F.col("parts") > 1)
-    tiles = split.select("owner", "items", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
-        split.select("owner", "part", F.col("items").alias("others")), ["owner", "part"]
+    tiles = split.select("owner", "numbers", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
+        split.select("owner", "part", F.col("numbers").alias("others")), ["owner", "part"]
     )
+    # Tiles are small but stand for much work, so Spark must not merge their partitions by size.
+    spread = tiles.select("numbers", "others").repartition(shuffle_partitions(owned.sparkSession), "numbers", "others")
     return (
-        single.union(tiles.select("items", "others").hint("rebalance"))
-        .select(F.explode("items").alias("item"), "others")
-        .select("item", F.explode("others").alias("other"), F.lit(True).alias("counts"))
+        single.union(spread)
+        .select(F.explode("numbers").alias("number"), "others")
+        .select("number", F.explode("others").alias("other_number"), F.lit(1).alias("shared"))
     )
 
 
-def _mask_candidates(items: DataFrame, ranking: Ranking, count: int, bits: int) -> DataFrame:
-    """The partners that could rank although they share only owners in the mask.
+def _mask_candidates(items: DataFrame, others: DataFrame, ranking: Ranking, count: int, bits: int) -> DataFrame:
+    """With ``shared`` 0, the partners that could rank although they share only owners in the mask.
 
     Of the items that share a given number of bits with a mask, only the first ``count`` by
     tie-break can, and one more in case the item itself is among them.
     """
-    masked = items.where(F.bit_count("mask") >= MIN_SHARED)
-    others = masked.toDF("other", "other_owners", "other_mask")
-    leaders = top_rows(others, ["other_mask"], ranking.tie_break(), count + 1)
     by_mask = (
-        leaders.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << bits) - 1))))
-        .withColumn("bits_shared", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+        top_rows(others, ["other_mask"], ranking.tie_break(), count + 1)
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << bits) - 1))))
+        .withColumn("bits_shared", _bits_shared())
         .where(F.col("bits_shared") >= MIN_SHARED)
     )
-    best = top_rows(by_mask, ["mask", "bits_shared"], ranking.tie_break(), count + 1).select("mask", "other")
-    return lookup(masked, best, "mask", how="inner").select("item", "other")
+    best = top_rows(by_mask, ["mask", "bits_shared"], ranking.tie_break(), count + 1).select("mask", "other_number")
+    return lookup(items, best, "mask", how="inner").select("number", "other_number", F.lit(0).alias("shared"))

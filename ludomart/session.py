@@ -26,6 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_each(spark: SparkSession, action: Callable, items: Iterable, workers: int = 4) -> list:
     """Apply ``action`` to every item, with the Spark jobs of up to ``workers`` running at once.
 

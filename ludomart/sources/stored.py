@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ludomart.functions.times import utc_month
 from ludomart.schemas import MONTH
+from ludomart.session import shuffle_partitions
 from ludomart.sources.files import Folder
 
 Change = Callable[[DataFrame], DataFrame]
@@ -168,11 +169,16 @@ class StoredTable:
         return read_parquet(self.spark, self.schema, folders)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped into four stretches of days per month. Spark splits large groups and merges small ones."""
+        """Rows grouped by month. Spark splits large groups over many tasks, and merges small ones.
+
+        The more partitions a session shuffles into, the shorter the stretches that a month is cut
+        into, down to single days.
+        """
         if not self._event_time:
             return rows
-        stretches = rows.withColumns({MONTH: self.month, "_stretch": F.ceil(F.dayofmonth(self._event_time) / 8)})
-        return stretches.hint("rebalance", MONTH, "_stretch")
+        stretches = max(1, shuffle_partitions(self.spark) // 12)
+        stretch = F.ceil(F.dayofmonth(self._event_time) * stretches / 31)
+        return rows.withColumns({MONTH: self.month, "_stretch": stretch}).hint("rebalance", MONTH, "_stretch")
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
