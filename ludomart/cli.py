@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ludomart.catalog import QUERIES, Query
 from ludomart.functions.times import parse_day, parse_instant
 from ludomart.plans import maintenance
-from ludomart.plans.admission import admit
+from ludomart.plans.admission import FIELDS, admit
 from ludomart.plans.job import STEPS, run_job
 from ludomart.plans.publish import publish
-from ludomart.schemas import REQUESTS, TABLES, USERS_AND_FACTS
+from ludomart.schemas import TABLES, USERS_AND_FACTS
 from ludomart.scratch import scratch_scope
 from ludomart.session import build_session
 from ludomart.shop import Shop
@@ -64,7 +64,7 @@ def _remove_deleted(shop: Shop, arguments: argparse.Namespace) -> None:
 
 def _admit(shop: Shop, arguments: argparse.Namespace) -> None:
     """Check the rows offered for a table, and store the accepted and the refused ones."""
-    admit(shop, arguments.table, shop.live(REQUESTS)).groupBy("status").count().show()
+    admit(shop, arguments.table).groupBy("status").count().show()
 
 
 def _stream(shop: Shop, arguments: argparse.Namespace) -> None:
@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--loaded-since", type=parse_instant, help="by default, when each mart was last written")
     _add_table_argument(command("compact", _compact), TABLES)
     _add_table_argument(command("remove-deleted", _remove_deleted), USERS_AND_FACTS)
-    _add_table_argument(command("admit", _admit), USERS_AND_FACTS)
+    _add_table_argument(command("admit", _admit), [table for table in TABLES if table.name in FIELDS])
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder into which files arrive")

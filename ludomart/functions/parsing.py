@@ -14,12 +14,13 @@ _INTEGER = r"\A-?[0-9]+\z"
 # Rounding to cents looks no further than the third decimal, so later ones are not captured.
 _AMOUNT = r"\A(-?[0-9]+(?:\.[0-9]{1,3}+|\z))[0-9]*\z"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}:[0-5][0-9](?:[+-]{_CLOCK})?\z"
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = rf"\A{_DAY} {_CLOCK}:[0-5][0-9](?:[+-]{_CLOCK})?\z"
 
 
-def parse_smallint(text: Column) -> Column:
+def parse_integer(text: Column, kind: str = "smallint") -> Column:
     """ASCII digits with an optional minus."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("smallint"))
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
 def parse_amount(text: Column, kind: T.DecimalType) -> Column:
@@ -32,6 +33,11 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\At(rue)?\z"), True).when(text.rlike(r"(?i)\Af(alse)?\z"), False)
 
 
+def parse_date(text: Column) -> Column:
+    """'YYYY-MM-DD'."""
+    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+
+
 def parse_time(text: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', in UTC unless '+HH:MM' or '-HH:MM' follows."""
     clock = F.concat(text.substr(1, 19), F.lit("Z")).try_cast("timestamp")
@@ -41,6 +47,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), shifted(clock, -east))
 
 
+def parse_list(text: Column) -> Column:
+    """A JSON list of texts."""
+    return F.from_json(text, T.ArrayType(T.StringType()))
+
+
 def parse_code(text: Column, length: int) -> Column:
     """Text of at most ``length`` characters, unchanged."""
     return F.when(F.char_length(text) <= length, text)

@@ -4,7 +4,7 @@ A request gets the first status that applies:
 
 * ``missing``: a required field without a default was left out;
 * ``invalid``: a field cannot be read as its type, or a value breaks a check;
-* ``orphan``: the user or the game does not exist;
+* ``orphan``: the user, game, developer or genre that it names does not exist;
 * ``duplicate``: a stored row, or an accepted request with a smaller id, holds a unique key;
 * ``accepted``.
 """
@@ -16,12 +16,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import any_of
-from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_smallint, parse_time
+from ludomart.functions.parsing import (
+    parse_amount,
+    parse_boolean,
+    parse_code,
+    parse_date,
+    parse_integer,
+    parse_list,
+    parse_time,
+)
 from ludomart.functions.times import duration_minutes
 from ludomart.operators.joins import broadcast_if_small, lookup
 from ludomart.operators.matching import first_come
 from ludomart.rules import RULES
-from ludomart.schemas import BALANCE, PRICE, PURCHASES, REQUESTS, REVIEWS, SESSIONS, TEXT, USERS, Table, schema_of
+from ludomart.schemas import (
+    BALANCE,
+    CATALOG,
+    CATALOG_REQUESTS,
+    DEVELOPERS,
+    GAMES,
+    PRICE,
+    PURCHASES,
+    REQUESTS,
+    REVIEWS,
+    SESSIONS,
+    TEXT,
+    USERS,
+    Table,
+    schema_of,
+)
 from ludomart.scratch import materialize
 from ludomart.session import run_each
 from ludomart.shop import Shop
@@ -45,6 +68,7 @@ class Field:
 
 
 _USER_AND_GAME = {"user_id": Field("user_id", F.lower), "game_id": Field("game_id", F.lower)}
+_COUNTRY = Field("country", lambda text: parse_code(text, 2))
 _EVENT_TIME = Field("event_at", parse_time, lambda: F.col("received_at"))
 
 # The source schema's types and defaults, by table and column.
@@ -52,13 +76,13 @@ FIELDS = {
     PURCHASES.name: {
         **_USER_AND_GAME,
         "price_paid": Field("price_paid", lambda text: parse_amount(text, PRICE)),
-        "discount_pct": Field("discount_pct", parse_smallint, lambda: F.lit(0)),
+        "discount_pct": Field("discount_pct", parse_integer, lambda: F.lit(0)),
         "currency": Field("currency", lambda text: parse_code(text, 3), lambda: F.lit("USD")),
         "purchased_at": _EVENT_TIME,
     },
     REVIEWS.name: {
         **_USER_AND_GAME,
-        "rating": Field("rating", parse_smallint),
+        "rating": Field("rating", parse_integer),
         "body": Field("body"),
         "is_positive": Field("is_positive", parse_boolean, lambda: F.lit(True)),
         "created_at": _EVENT_TIME,
@@ -67,16 +91,33 @@ FIELDS = {
     USERS.name: {
         "username": Field("username"),
         "email": Field("email"),
-        "country": Field("country", lambda text: parse_code(text, 2)),
+        "country": _COUNTRY,
         "balance": Field("balance", lambda text: parse_amount(text, BALANCE), lambda: F.lit(0)),
         "registered_at": _EVENT_TIME,
     },
+    DEVELOPERS.name: {"name": Field("name"), "country": _COUNTRY, "founded_at": Field("founded_at", parse_date)},
+    GAMES.name: {
+        "title": Field("title"),
+        "developer_id": Field("developer_id", F.lower),
+        "genre_id": Field("genre_id", lambda text: parse_integer(text, "bigint")),
+        "price": Field("price", lambda text: parse_amount(text, PRICE)),
+        "release_date": Field("release_date", parse_date),
+        "platform": Field("platform", parse_list, F.array),
+        "is_active": Field("is_active", parse_boolean, lambda: F.lit(True)),
+        "created_at": _EVENT_TIME,
+        "updated_at": _EVENT_TIME,
+    },
 }
 
 # Columns that the source computes from the others.
 GENERATED = {SESSIONS.name: {"duration_min": lambda: duration_minutes("started_at", "ended_at")}}
 
 
+def _requests_for(table: Table) -> Table:
+    """Where the rows offered for a table wait."""
+    return CATALOG_REQUESTS if table in CATALOG else REQUESTS
+
+
 def is_incomplete(target: str) -> Column:
     """Whether a request for the table ``target`` leaves out a field that it must send."""
     fields = [FIELDS[target][column] for column in RULES[target].required]
@@ -88,7 +129,7 @@ def _typed(requests: DataFrame, table: Table) -> DataFrame:
     fields = FIELDS[table.name]
     typed = requests.select(
         "request_id",
-        F.struct(*REQUESTS.schema.names).alias("sent"),
+        F.struct(*requests.columns).alias("sent"),
         is_incomplete(table.name).alias("incomplete"),
         *(field.value().cast(table.schema[name].dataType).alias(name) for name, field in fields.items()),
     ).withColumns({name: value() for name, value in GENERATED.get(table.name, {}).items()})
@@ -124,17 +165,17 @@ def accepted_table(warehouse: Warehouse, table: Table) -> StoredTable:
 
 def quarantine_table(warehouse: Warehouse, table: Table) -> StoredTable:
     """Refused requests exactly as they were sent, with their status."""
-    columns = {field.name: field.dataType for field in REQUESTS.schema}
+    columns = {field.name: field.dataType for field in _requests_for(table).schema}
     return warehouse.table("quarantine", table.name, schema_of(**columns, status=TEXT))
 
 
-def admit(shop: Shop, table: Table, requests: DataFrame) -> DataFrame:
-    """Decide the requests for one table against the source, store the outcome and return it.
+def admit(shop: Shop, table: Table) -> DataFrame:
+    """Decide the requests that wait for one table, store the outcome and return it.
 
     The accepted and the quarantined rows replace those of the admission before, so repeating it
     never admits a request twice.
     """
-    decided = materialize(decide(requests, table, shop.live))
+    decided = materialize(decide(shop.live(_requests_for(table)), table, shop.live))
     is_accepted = F.col("status") == ACCEPTED
     outcomes = {
         accepted_table(shop.warehouse, table): decided.where(is_accepted).withColumn("id", F.expr("uuid()")),

@@ -123,29 +123,21 @@ SESSIONS = Table(
     event_time="started_at",
 )
 
-# Rows offered to the source, as text and before any default or constraint is applied.
-REQUESTS = Table(
+
+def _requests(name: str, fields: str) -> Table:
+    """Rows offered for a ``target`` table, as text and before any default or constraint is applied."""
+    sent = dict.fromkeys(fields.split(), TEXT)
+    return Table(name, schema_of(request_id=T.LongType(), received_at=INSTANT, target=TEXT, **sent), "received_at")
+
+
+REQUESTS = _requests(
     "insert_requests",
-    schema_of(
-        request_id=T.LongType(),
-        received_at=INSTANT,
-        target=TEXT,
-        user_id=TEXT,
-        game_id=TEXT,
-        price_paid=TEXT,
-        discount_pct=TEXT,
-        currency=TEXT,
-        rating=TEXT,
-        is_positive=TEXT,
-        body=TEXT,
-        event_at=TEXT,
-        ended_at=TEXT,
-        username=TEXT,
-        email=TEXT,
-        country=TEXT,
-        balance=TEXT,
-    ),
-    event_time="received_at",
+    "user_id game_id price_paid discount_pct currency rating is_positive body event_at ended_at "
+    "username email country balance",
+)
+CATALOG_REQUESTS = _requests(
+    "catalog_requests",
+    "name country founded_at title developer_id genre_id price release_date platform is_active event_at",
 )
 
 CATALOG = (GENRES, DEVELOPERS, GAMES)

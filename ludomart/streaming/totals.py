@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludomart.functions.measures import TOTAL
+from ludomart.functions.measures import TOTAL, any_of
 from ludomart.functions.times import utc_date
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.months import append_and_merge, months_spanned
 from ludomart.operators.ranks import top_rows
-from ludomart.plans.admission import FIELDS, is_incomplete
+from ludomart.plans.admission import is_incomplete
 from ludomart.plans.marts import with_game
 from ludomart.schemas import (
     COUNT,
@@ -25,6 +25,7 @@ from ludomart.schemas import (
     REQUESTS,
     REVIEWS,
     TEXT,
+    USERS_AND_FACTS,
     schema_of,
 )
 from ludomart.shop import Shop
@@ -45,9 +46,9 @@ COUNTED_VOTES = schema_of(
 
 def _enter(ledger: StoredTable, winners: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
     """Record a batch's winners. Returns them with ``sign`` 1, and the entries they replace with ``sign`` -1."""
-    earlier = ledger.read(months_spanned(winners, ledger) if ledger.exists() else None)
-    earlier = lookup(earlier.where(F.col("batch") < batch.label), winners.select(*keys), *keys, how="left_semi")
-    replaced = top_rows(earlier, keys, [F.desc("batch")], 1)
+    # A batch that is repeated may find its own entries, which it must not take back.
+    earlier = ledger.read(months_spanned(winners, ledger)).where(F.col("batch") < batch.label)
+    replaced = top_rows(lookup(earlier, winners.select(*keys), *keys, how="left_semi"), keys, [F.desc("batch")], 1)
     append_and_merge(ledger, winners.withColumn("batch", F.lit(batch.label)), batch)
     return union_all([winners.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
 
@@ -113,7 +114,7 @@ def game_ratings(shop: Shop, landing: Landing) -> Stream:
 def request_monitor(shop: Shop, landing: Landing) -> Stream:
     """Count insert requests, and those that lack a required field, in hours that start every 15 minutes."""
     totals = shop.warehouse.table("live", "request_counts", REQUEST_COUNTS)
-    incomplete = F.coalesce(*(F.when(F.col("target") == name, is_incomplete(name)) for name in FIELDS), F.lit(False))
+    incomplete = any_of(F.col("target").eqNullSafe(table.name) & is_incomplete(table.name) for table in USERS_AND_FACTS)
     requests = landing.read(Feed(REQUESTS)).select(
         "request_id", "received_at", "target", incomplete.cast("int").alias("incomplete_count")
     )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.plans.admission import ACCEPTED, admit
-from ludomart.schemas import PURCHASES, REQUESTS, REVIEWS, SESSIONS, USERS, Table
+from ludomart.schemas import PURCHASES, REVIEWS, SESSIONS, USERS, Table
 from ludomart.shop import Data, open_shop
 
 
 def _decisions(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     shop = open_shop(spark, data).sandbox()
     is_accepted = F.col("status") == ACCEPTED
-    return admit(shop, table, shop.live(REQUESTS)).select(
+    return admit(shop, table).select(
         "request_id",
         "status",
         *(F.when(is_accepted, F.col(name)).alias(name) for name in table.schema.names if name != "id"),

@@ -99,7 +99,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return {
             "request_id": number,
             "received_at": moment(),
-            "target": pick(["purchases", "reviews", "game_sessions", "users"] * 3 + ["Users", "", None]),
+            "target": pick(["purchases", "reviews", "game_sessions", "users"] * 3 + ["Users", "games", "", None]),
             "user_id": pick([key("u", 24), key("u", 24), key("U", 24), None]),
             "game_id": pick([key("g", 18)] * 5 + [None]),
             "price_paid": pick(["5", "0.005", "-1.995", "999999.994", "999999.995", "1e2", None]),

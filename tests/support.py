@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludomart.schemas import REQUESTS, TABLES, USERS_AND_FACTS
+from ludomart.schemas import CATALOG_REQUESTS, REQUESTS, TABLES, USERS_AND_FACTS
 
-SCHEMAS = {table.name: table.schema for table in (*TABLES, REQUESTS)}
+SCHEMAS = {table.name: table.schema for table in (*TABLES, REQUESTS, CATALOG_REQUESTS)}
 SCHEMAS |= {f"raw_{table.name}": table.raw_schema for table in USERS_AND_FACTS}
 
 
@@ -55,8 +55,8 @@ def write_export(folder: Path, **tables) -> str:
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return pa.table(database.sql(statement))
 
 

@@ -2,17 +2,18 @@
 
 import random
 import uuid
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludomart import open_shop
-from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_smallint, parse_time
+from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_integer, parse_time
 from ludomart.functions.times import duration_minutes
 from ludomart.operators.matching import first_come
 from ludomart.plans.admission import accepted_table, admit, quarantine_table
-from ludomart.schemas import PRICE, PURCHASES, REQUESTS, USERS
+from ludomart.schemas import DEVELOPERS, GAMES, PRICE, PURCHASES, REQUESTS, USERS
 from ludomart.trials.inserts import admit_users
 from tests.support import at, data_folder, records, settings, tuples
 
@@ -28,7 +29,7 @@ READINGS = {
         },
         ["", " 5", "5\n", "+5", ".5", "5.", "1e2", "1,5", "NaN", "٥", "999999.995", "9" * 60],
     ),
-    "smallint": (parse_smallint, {"0" * 40 + "7": 7, "-0": 0, "-12": -12}, ["", "7.0", "+7", "7 ", "７", "40000"]),
+    "integer": (parse_integer, {"0" * 40 + "7": 7, "-0": 0, "-12": -12}, ["", "7.0", "+7", "7 ", "７", "40000"]),
     "boolean": (parse_boolean, {"TRUE": True, "t": True, "False": False, "F": False}, ["", "yes", "1", "t\n", "falſe"]),
     "code": (lambda text: parse_code(text, 2), {"": "", "d": "d", "日本": "日本", "😀😀": "😀😀"}, ["DEU", "DE "]),
     "time": (
@@ -94,6 +95,32 @@ def test_accounts_get_defaults_and_a_refused_one_blocks_nobody(spark, shop_with)
     assert decided[6][2:] == ("Ash", "d", Decimal("-0.01"), at("2024-03-01"))
 
 
+def test_games_get_their_defaults_and_need_their_parents(shop_with, warehouse):
+    game, now = {"title": "Dune Hop", "developer_id": "D1", "genre_id": "02", "price": "3"}, at("2024-03-13")
+    requests = offered(
+        "games",
+        game,
+        game | {"title": "Eel Run", "platform": '["mac", null]', "is_active": "f", "release_date": "2024-02-29"},
+        game | {"platform": "mac"},
+        game | {"release_date": "2023-02-29"},
+        game | {"genre_id": "9"},
+        game | {"title": None},
+    )
+    statuses = dict(tuples(admit(shop_with(catalog_requests=requests), GAMES).select("request_id", "status")))
+
+    assert list(statuses.values()) == ["accepted", "accepted", "invalid", "invalid", "orphan", "missing"]
+    assert tuples(accepted_table(warehouse, GAMES).read().drop("id")) == [
+        ("Dune Hop", "d1", 2, Decimal("3.00"), None, [], True, now, now),
+        ("Eel Run", "d1", 2, Decimal("3.00"), date(2024, 2, 29), ["mac", None], False, now, now),
+    ]
+
+
+def test_a_developer_needs_only_a_name(shop_with, warehouse):
+    requests = offered("developers", {"name": "Tin Owl"}, {"name": "Reed", "founded_at": "1999"}, {"country": "FI"})
+    admit(shop_with(catalog_requests=requests), DEVELOPERS)
+    assert tuples(accepted_table(warehouse, DEVELOPERS).read().drop("id")) == [("Tin Owl", None, None)]
+
+
 def one_at_a_time(claims, names=(), mails=()) -> list[int]:
     names, mails, granted = set(names), set(mails), []
     for number, name, mail in sorted(claims):
@@ -137,7 +164,7 @@ def test_accepted_rows_get_new_ids_and_refused_ones_are_kept_as_sent(shop_with,
         {"user_id": "u2 ", "game_id": "g1", "price_paid": "4"},
     )
     shop = shop_with(insert_requests=requests)
-    admit(shop, PURCHASES, shop.live(REQUESTS))
+    admit(shop, PURCHASES)
 
     accepted = accepted_table(warehouse, PURCHASES).read()
     assert accepted.schema == PURCHASES.schema
