@@ -36,7 +36,8 @@ def month_label(day: date) -> str:
 
 
 def month_after(month: str) -> str:
-    return month_label(date.fromisoformat(f"{month}-01") + timedelta(days=31))
+    year, number = map(int, month.rsplit("-", 1))
+    return f"{year + number // 12:04d}-{number % 12 + 1:02d}"
 
 
 def instant(value: str | datetime) -> Column:

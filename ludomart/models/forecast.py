@@ -13,8 +13,9 @@ from ludomart.schemas import PURCHASES
 from ludomart.scratch import materialize
 from ludomart.shop import Data, open_shop
 
-# The age in days at which a day weighs half.
+# The age in days at which a day weighs half, and that beyond which it would weigh next to nothing.
 HALF_LIFE = 28
+FITTED_DAYS = 365
 # Besides its recent purchases, the shop is taken to have this many with the genres' all-time shares.
 PRIOR_PURCHASES = 3000
 # A day is a sale day if its mean discount is this many points above the usual day's.
@@ -46,13 +47,13 @@ def _shop_volume(sold: DataFrame) -> Column:
     if (history or 0) < MIN_HISTORY_DAYS:
         return F.lit(level or 0.0)
     days = (
-        sold.sparkSession.range(1, history + 1, numPartitions=1)
+        sold.sparkSession.range(1, min(history, FITTED_DAYS) + 1, numPartitions=1)
         .toDF("age")
         .join(daily, "age", "left")
         .withColumn("on_sale", or_zero((discount > usual + SALE_MARGIN).cast("int")))
     )
     weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(6)]
-    features = [F.least(age / 365, F.lit(1.0)), F.col("on_sale"), *weekdays]
+    features = [age / FITTED_DAYS, F.col("on_sale"), *weekdays]
     expected = linear.fit(days, features, or_zero("purchases"), "poisson", level, _weight())
     # A shop that has only just taken off shows a trend that cannot last.
     return F.least(expected, F.lit(2.0 * record))
