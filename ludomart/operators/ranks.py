@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.times import floor_div
-from ludomart.operators.joins import lookup
+from ludomart.operators.joins import broadcast_if_small, lookup
 from ludomart.scratch import materialize
 
 
@@ -31,49 +31,43 @@ def with_quantile_scores(
     group is ever sorted: a histogram finds the bucket that holds each, and only the distinct values
     of these buckets are put in order.
     """
-    values = rows.select(
-        group,
-        F.inline(
-            F.array(
-                *(
-                    F.struct(
-                        F.lit(name).alias("score"),
-                        floor_div(value.cast("long"), width).alias("bucket"),
-                        value.cast("long").alias("value"),
-                    )
-                    for name, (value, width) in measures.items()
-                )
-            )
-        ),
+    described = [
+        F.struct(
+            F.lit(name).alias("score"),
+            floor_div(value.cast("long"), width).alias("bucket"),
+            value.cast("long").alias("value"),
+        )
+        for name, (value, width) in measures.items()
+    ]
+    cuts = (
+        _order_statistics(rows.select(group, F.inline(F.array(*described))), [group, "score"], levels)
+        .groupBy(group)
+        .agg(*(F.collect_list(F.when(F.col("score") == name, F.col("value"))).alias(name) for name in measures))
     )
-    count, rank = F.col("count"), F.col("rank")
-    of_measure = Window.partitionBy(group, "score")
+
+    def score(name: str, value: Column) -> Column:
+        return 1 + sum((value > F.get(name, level)).cast("int") for level in range(levels - 1))
+
+    with_cuts = lookup(rows, broadcast_if_small(materialize(cuts)), group)
+    return with_cuts.withColumns({name: score(name, value) for name, (value, _) in measures.items()})
+
+
+def _order_statistics(values: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """Per key and ``level`` from 1 below ``levels``, the ``value`` at rank ``ceil(size * level / levels)``."""
+    count, rank, of_key = F.col("count"), F.col("rank"), Window.partitionBy(*keys)
     buckets = materialize(
-        values.groupBy(group, "score", "bucket")
+        values.groupBy(*keys, "bucket")
         .count()
-        .withColumns(
-            {
-                "below": F.sum(count).over(of_measure.orderBy("bucket")) - count,
-                "size": F.sum(count).over(of_measure),
-            }
-        )
+        .withColumns({"below": F.sum(count).over(of_key.orderBy("bucket")) - count, "size": F.sum(count).over(of_key)})
         .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels - 1))))
         .withColumn("rank", floor_div(F.col("level") * F.col("size") + levels - 1, levels) - F.col("below"))
         .where(rank.between(1, count))
-        .select(group, "score", "bucket", "level", "rank")
+        .select(*keys, "bucket", "level", "rank")
     )
-    cuts = (
-        lookup(values, buckets, group, "score", "bucket", how="inner")
-        .groupBy(group, "score", "level", "rank", "value")
+    return (
+        lookup(values, broadcast_if_small(buckets), *keys, "bucket", how="inner")
+        .groupBy(*keys, "level", "rank", "value")
         .count()
-        .withColumn("reached", F.sum(count).over(Window.partitionBy(group, "score", "level").orderBy("value")))
+        .withColumn("reached", F.sum(count).over(Window.partitionBy(*keys, "level").orderBy("value")))
         .where(rank.between(F.col("reached") - count + 1, F.col("reached")))
-        .groupBy(group)
-        .agg(*(F.collect_list(F.when(F.col("score") == name, F.col("value"))).alias(name) for name in measures))
-    )
-    return lookup(rows, cuts, group).withColumns(
-        {
-            name: sum(((value > F.get(name, level)).cast("int") for level in range(levels - 1)), F.lit(1))
-            for name, (value, _) in measures.items()
-        }
     )
