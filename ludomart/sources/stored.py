@@ -4,7 +4,7 @@ Spark's overwrite mode deletes before it writes, so a stop midway loses rows and
 rewritten from itself. Here Spark writes every change to a new folder, and a small commit file then
 names the folders that make up the table::
 
-    <table>/write=<id>/year_month=2025-03/part-....parquet
+    <table>/write=00000007-<id>/year_month=2025-03/part-....parquet
     <table>/_commits/00000007.json
 
 Nothing is ever deleted, so a DataFrame keeps reading the state it was made from. A table has one
@@ -29,6 +29,9 @@ from ludomart.sources.files import Folder
 
 Change = Callable[[DataFrame], DataFrame]
 
+# Up to this many shuffle partitions, rows are written by the tasks that they are in.
+FEW_TASKS = 32
+
 
 class Batch(NamedTuple):
     """Names a write, so that repeating a writer's last one after a restart changes nothing."""
@@ -62,6 +65,10 @@ def _commit_file(number: int) -> str:
     return f"_commits/{number:08d}.json"
 
 
+def _write_prefix(number: int) -> str:
+    return f"write={number:08d}-"
+
+
 def _month_of(folder: str) -> str | None:
     name, _, month = folder.rpartition("/")[2].partition("=")
     return month if name == MONTH else None
@@ -139,7 +146,7 @@ class StoredTable:
         """Replace the rows of ``months``, or all rows, by what ``change`` makes of them, and return their number.
 
         Other months keep their files, and a month left without rows disappears. A change that only
-        filters need not ``regroup`` the rows by month, which saves a shuffle.
+        filters need not ``regroup`` the rows by day, which saves a shuffle.
         """
         if months is not None and not months:
             return 0
@@ -149,16 +156,21 @@ class StoredTable:
         return self._store(self._regrouped(rows) if regroup else rows, head, kept, batch)
 
     def superseded_folders(self) -> list[str]:
-        """The table's own folders that it no longer uses, for a retention job to expire."""
-        writes = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=")]
-        written = {path for write in writes for path in self._month_folders(write) or [write]}
-        return sorted(written - set(self.folders()))
+        """The table's own folders that it no longer uses, for a retention job to expire.
+
+        A write in progress is not among them, since it is named after a commit that is still to come.
+        """
+        head, written = self._head(), set()
+        for name in self._folder.names():
+            if name.startswith("write=") and name < _write_prefix(head.number + 1):
+                written.update(self._month_folders(f"{self.path}/{name}") or [f"{self.path}/{name}"])
+        return sorted(written - set(head.folders))
 
     def _store(self, rows: DataFrame, head: Commit, kept: list[str], batch: Batch | None) -> int:
         """Write ``rows`` and commit them with the ``kept`` folders, unless the batch is there already."""
         if (count := head.rows_of(batch)) is not None:
             return count
-        written, count = self._write(rows)
+        written, count = self._write(rows, f"{self.path}/{_write_prefix(head.number + 1)}{uuid.uuid4().hex}")
         noted = {batch.writer: {"label": batch.label, "rows": count}} if batch else {}
         self._commit(head, kept + written, head.batches | noted)
         return count
@@ -169,19 +181,17 @@ class StoredTable:
         return read_parquet(self.spark, self.schema, folders)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by month. Spark splits large groups over many tasks, and merges small ones.
+        """Rows grouped by day, so that not every task writes a small file into every month.
 
-        The more partitions a session shuffles into, the shorter the stretches that a month is cut
-        into, down to single days.
+        Spark splits large days over many tasks and merges small ones. A few tasks write few files
+        anyway, and are spared the shuffle.
         """
-        if not self._event_time:
+        if not self._event_time or shuffle_partitions(self.spark) <= FEW_TASKS:
             return rows
-        stretches = max(1, shuffle_partitions(self.spark) // 12)
-        stretch = F.ceil(F.dayofmonth(self._event_time) * stretches / 31)
-        return rows.withColumns({MONTH: self.month, "_stretch": stretch}).hint("rebalance", MONTH, "_stretch")
+        return rows.withColumn("_day", F.to_date(self._event_time)).hint("rebalance", "_day")
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        folder, observed = f"{self.path}/write={uuid.uuid4().hex}", Observation()
+    def _write(self, rows: DataFrame, folder: str) -> tuple[list[str], int]:
+        observed = Observation()
         rows = rows.to(self.schema).observe(observed, F.count("*").alias("rows"))
         if self._event_time:
             in_order = rows.withColumn(MONTH, self.month).sortWithinPartitions(MONTH, self._event_time)

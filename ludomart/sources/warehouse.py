@@ -42,7 +42,7 @@ class Warehouse:
         return [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no table uses any more. List them only while no job is writing."""
+        """The folders that no table uses any more."""
         return [
             folder
             for layer in self.layers()

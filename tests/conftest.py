@@ -1,10 +1,11 @@
 import pytest
 
 from ludomart import Export, Shop, Warehouse, build_session
-from ludomart.operators import skew
+from ludomart.operators import joins, skew
 from ludomart.scratch import scratch_scope
+from ludomart.sources import stored
 from tests.shops import SMALL_SHOP, awkward_tables
-from tests.support import write_export
+from tests.support import settings, write_export
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -40,6 +41,15 @@ def few_rows_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 50)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch, few_rows_are_hot):
+    """Sends small tables down all the paths for large ones: nothing is broadcast, and writes are regrouped."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(stored, "FEW_TASKS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

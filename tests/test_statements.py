@@ -16,9 +16,8 @@ def test_on_sample_tables(spark, query):
     check(spark, query, data_folder("sf0.01"))
 
 
-def test_on_awkward_rows_in_another_time_zone(spark, query, awkward_export, few_rows_are_hot):
-    unhelpful = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unhelpful):
+def test_on_awkward_rows_in_another_time_zone(spark, query, awkward_export, as_if_large):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         check(spark, query, awkward_export)
 
 

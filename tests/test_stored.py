@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ludomart.schemas import INSTANT, TEXT, schema_of
 from ludomart.scratch import materialize, scratch_scope, shared_folder
 from ludomart.session import run_each
 from ludomart.sources.stored import Batch, StoredTable
-from tests.support import at, tuples, write_rows
+from tests.support import at, settings, tuples, write_rows
 
 EVENTS = schema_of(id=TEXT, at=INSTANT)
 
@@ -33,14 +34,25 @@ def ids(rows) -> str:
     return "".join(row[0] for row in tuples(rows.select("id")))
 
 
+def local_files(rows) -> list[Path]:
+    return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
+
+
 def test_columns_are_matched_by_name(table, events):
     assert table.append(events(a="2024-01-31").select(F.lit(1).alias("extra"), "at", "id")) == 1
     assert tuples(table.read()) == [("a", at("2024-01-31"))]
 
 
-def test_files_are_sorted_by_time(table, events):
-    table.append(events(a="2024-01-03", b="2024-02-01", c="2024-01-01", d="2024-01-02"))
-    assert [row.id for row in table.read(["2024-01"]).collect()] == ["c", "d", "a"]
+@pytest.mark.parametrize(("tasks", "files"), [(4, 8), (64, 2)])
+def test_files_are_few_and_sorted_by_time(spark, table, tasks, files):
+    hours = spark.range(59 * 24).select(F.col("id").cast("string"), F.timestamp_seconds(F.col("id") * 3600).alias("at"))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        assert table.append(hours.repartition(tasks)) == 59 * 24
+
+    assert table.months() == ["1970-01", "1970-02"] and len(table.read().inputFiles()) == files
+    for file in local_files(table.read()):
+        times = pq.read_table(file)["at"].to_pylist()
+        assert times == sorted(times)
 
 
 def test_a_repeated_batch_adds_nothing(table, events):
@@ -66,6 +78,10 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table, events):
     with pytest.raises(PySparkException):
         table.rewrite(lambda stored: stored.where(F.assert_true(F.col("id") == "a").isNull()))
     assert ids(table.read()) == "ab"
+    # Until the next commit, what it left cannot be told from a write in progress.
+    assert table.superseded_folders() == []
+    table.append(events(c="2024-03-05"))
+    assert len(table.superseded_folders()) == 1
 
 
 def test_a_second_writer_is_refused(table, events):
@@ -118,12 +134,9 @@ def test_a_span_covers_its_ends_and_the_stored_months_between(spark, table, even
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
-    def files(rows) -> list[Path]:
-        return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
-
-    outside = files(materialize(spark.range(3)))
+    outside = local_files(materialize(spark.range(3)))
     with scratch_scope(spark):
-        (inside,) = run_each(spark, lambda rows: files(materialize(rows)), [spark.range(3)])
+        (inside,) = run_each(spark, lambda rows: local_files(materialize(rows)), [spark.range(3)])
         assert inside and all(file.exists() for file in inside)
     assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)
 
