@@ -31,8 +31,8 @@ def _weight() -> Column:
 def _genre_shares(sold: DataFrame) -> DataFrame:
     """Each genre's ``share`` of purchases. The more the shop sells, the more closely it follows recent days."""
     totals = F.sum(F.col("purchases") * _weight()).alias("recent"), F.sum("purchases").alias("ever")
-    shop = sold.agg(*totals).first()
-    share = (F.col("recent") + PRIOR_PURCHASES * F.col("ever") / shop.ever) / (F.lit(shop.recent) + PRIOR_PURCHASES)
+    all_recent, all_ever = map(F.lit, sold.agg(*totals).first())
+    share = (F.col("recent") + PRIOR_PURCHASES * F.col("ever") / all_ever) / (all_recent + PRIOR_PURCHASES)
     return sold.groupBy("genre_name").agg(*totals).withColumn("share", share)
 
 

@@ -1,8 +1,9 @@
 """Upkeep between full runs: cheap mart updates, compaction, and deletes that loads never see.
 
-Each job publishes its result in one commit, so a stop midway leaves the table as it was.
+Each rewrite becomes visible in one commit, so a stop midway leaves the table as it was before it.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,6 +21,8 @@ from ludomart.scratch import materialize, scratch_scope
 from ludomart.session import run_each
 from ludomart.shop import Shop
 
+log = logging.getLogger(__name__)
+
 
 def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datetime) -> list[str]:
     """Merge the facts loaded from ``loaded_since`` on into a mart, and return the months rewritten.
@@ -52,17 +55,18 @@ def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequenc
 def update_marts(shop: Shop, built_at: datetime, loaded_since: datetime | None = None) -> None:
     """Bring the marts up to date with raw without picking the latest versions of its whole history again.
 
-    ``loaded_since`` defaults to when a mart was last written. Ids that were removed from raw leave
-    the marts only in a rebuild.
+    ``loaded_since`` defaults to when a mart was last written, so give an earlier one after a load
+    with an earlier run time. Ids that were removed from raw leave the marts only in a rebuild.
     """
 
     def update(mart: Mart) -> None:
         written_at = last_instant(shop.warehouse.mart(mart).read(), UPDATED_AT)
         if written_at is None:
-            build_mart(shop, mart, built_at)
-        else:
-            refresh_mart(shop, mart, loaded_since or written_at, built_at)
-            restate_mart(shop, mart, built_at)
+            log.info("mart.%s: built with %d rows", mart.name, build_mart(shop, mart, built_at))
+            return
+        months = refresh_mart(shop, mart, loaded_since or written_at, built_at)
+        restated = restate_mart(shop, mart, built_at).count()
+        log.info("mart.%s: %d months refreshed, %d rows restated", mart.name, len(months), restated)
 
     with scratch_scope(shop.spark):
         run_each(shop.spark, update, MARTS)

@@ -28,12 +28,15 @@ class Folder:
         """The absolute location, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 

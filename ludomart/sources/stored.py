@@ -125,8 +125,11 @@ class StoredTable:
 
     def create(self, existing: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or from Parquet files that stay where they are."""
+        adopted = [Folder(self.spark, path) for path in existing]
+        if absent := [folder.uri for folder in adopted if not folder.exists()]:
+            raise FileNotFoundError(f"there is nothing at {', '.join(absent)}")
         if not self.exists():
-            self._commit(Commit(), [Folder(self.spark, path).uri for path in existing], {})
+            self._commit(Commit(), [folder.uri for folder in adopted], {})
 
     def truncate(self) -> None:
         self._commit(self._head(), [], {})

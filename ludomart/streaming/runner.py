@@ -1,5 +1,6 @@
 """Reading arriving files as streams, and running a stream into stored tables."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from ludomart.scratch import materialize, scratch_scope
 from ludomart.sources.stored import Batch
 from ludomart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # State never expires, so it is kept on disk, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,6 +92,7 @@ class Stream:
         spark = self.warehouse.spark
         with scratch_scope(spark):
             self.apply(materialize(rows, spark) if self.staged else rows, Batch(self.name, number))
+        log.info("%s: batch %d is stored", self.name, number)
 
 
 @contextmanager
