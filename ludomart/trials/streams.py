@@ -1,14 +1,17 @@
 """Trial runs of the streams: the shop's rows are replayed as arriving files, with a stop in between."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.defaults import NEXT_SINCE
 from ludomart.schemas import CATALOG, DIMENSIONS, PURCHASES, REQUESTS, REVIEWS, SESSIONS, Table
+from ludomart.scratch import scratch_folder, scratch_scope
 from ludomart.session import run_each
-from ludomart.shop import Data, open_shop
+from ludomart.shop import Data, Shop, open_shop
 from ludomart.streaming import loads, play, totals
 from ludomart.streaming.runner import Feed, Landing, Stream
 
@@ -16,61 +19,67 @@ DELIVERIES = 2
 
 
 def _replay(
-    spark: SparkSession, data: Data, define, *feeds: Feed, static: tuple[Table, ...] = (), **parameters
-) -> Stream:
-    """Deliver all rows of ``feeds`` to the stream that ``define`` makes on a sandbox with ``static`` tables.
-
-    Rows are dealt to the deliveries by hash, so they arrive out of order. The stream is stopped
-    after each delivery, and defined anew for the next from nothing but what it has stored.
+    spark: SparkSession,
+    data: Data,
+    define: Callable[[Shop, Landing], Stream],
+    *feeds: Feed,
+    static: tuple[Table, ...] = (),
+    idle_starts: int = 0,
+) -> DataFrame:
+    """Deliver all rows of ``feeds`` to a stream on a sandbox with ``static`` tables, and return its result.
+
+    Every row is dealt to one of the deliveries by hash, so they arrive out of order. The stream is
+    stopped after each delivery, and defined anew for the next from nothing but what it has stored.
+    In the end it is started ``idle_starts`` more times with nothing new.
     """
     shop = open_shop(spark, data)
     sandbox = shop.sandbox(*static)
-    landing = Landing(spark, f"{sandbox.warehouse.root}/_landing")
+    with scratch_scope(spark):
+        landing = Landing(spark, scratch_folder(spark, "landing"))
+        for number in range(DELIVERIES + idle_starts):
+            if number < DELIVERIES:
+                run_each(spark, partial(_deliver, shop, landing, number), feeds)
+            stream = define(sandbox, landing)
+            stream.catch_up()
+    return stream.result()
 
-    def deliver(feed: Feed, number: int) -> None:
-        rows = shop.history(feed.table) if feed.raw else shop.live(feed.table)
-        due = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES)) == number
-        rows.where(due).write.mode("append").parquet(landing.path(feed))
 
-    for number in range(DELIVERIES):
-        run_each(spark, lambda feed: deliver(feed, number), feeds)
-        stream = define(sandbox, landing, **parameters)
-        stream.catch_up()
-    return stream
+def _deliver(shop: Shop, landing: Landing, number: int, feed: Feed) -> None:
+    rows = shop.history(feed.table) if feed.raw else shop.live(feed.table)
+    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
+    rows.where(delivery == number).write.mode("append").parquet(landing.path(feed))
 
 
 def stream_load_purchases(spark: SparkSession, data: Data, since: str | datetime = NEXT_SINCE) -> DataFrame:
     """An empty raw table after purchases have been streamed into it, and a last start has found nothing new."""
-    stream = _replay(spark, data, loads.raw_load, Feed(PURCHASES), table=PURCHASES, since=since)
-    stream.catch_up()
-    return stream.result()
+    return _replay(spark, data, partial(loads.raw_load, table=PURCHASES, since=since), Feed(PURCHASES), idle_starts=1)
 
 
 def stream_sessions_mart(spark: SparkSession, data: Data) -> DataFrame:
     """The live session mart after all session versions have arrived."""
-    return _replay(spark, data, loads.sessions_mart, Feed(SESSIONS, raw=True), static=DIMENSIONS).result()
+    return _replay(spark, data, loads.sessions_mart, Feed(SESSIONS, raw=True), static=DIMENSIONS)
 
 
 def stream_daily_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue per day, genre and currency after all purchase versions have arrived."""
-    return _replay(spark, data, totals.daily_revenue, Feed(PURCHASES, raw=True), static=CATALOG).result()
+    return _replay(spark, data, totals.daily_revenue, Feed(PURCHASES, raw=True), static=CATALOG)
 
 
 def stream_game_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Each game's rating, at one vote per user, after all review versions have arrived."""
-    return _replay(spark, data, totals.game_ratings, Feed(REVIEWS, raw=True)).result()
+    return _replay(spark, data, totals.game_ratings, Feed(REVIEWS, raw=True))
 
 
 def stream_request_monitor(spark: SparkSession, data: Data) -> DataFrame:
     """Requests and incomplete requests per sliding hour and target after all have arrived."""
-    return _replay(spark, data, totals.request_monitor, Feed(REQUESTS)).result()
+    return _replay(spark, data, totals.request_monitor, Feed(REQUESTS))
 
 
 def stream_play_visits(spark: SparkSession, data: Data) -> DataFrame:
     """Each player's visits after all sessions have arrived."""
-    return _replay(spark, data, play.play_visits, Feed(SESSIONS)).result()
+    return _replay(spark, data, play.play_visits, Feed(SESSIONS))
 
 
 def stream_purchase_first_play(spark: SparkSession, data: Data) -> DataFrame:
     """Each purchase with its buyer's sessions of the game within a day, after all of both have arrived."""
-    return _replay(spark, data, play.first_plays, Feed(PURCHASES), Feed(SESSIONS)).result()
+    return _replay(spark, data, play.first_plays, Feed(PURCHASES), Feed(SESSIONS))
