@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +40,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch folders made inside the block when it ends, and nothing else.
 
-    Results that read from them must be stored or collected inside the block.
+    Results that read from them must be stored or collected inside the block, or be passed to the
+    function that the block is given, which materializes them outside of it.
     """
-    made = []
+    outside, made = copy_context(), []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
