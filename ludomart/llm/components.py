@@ -1,0 +1,35 @@
+"""Connected components."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ludomart.operators.joins import lookup
+from ludomart.scratch import materialize
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For each ``node`` that the two columns of ``links`` connect to a smaller one, the smallest such ``root``.
+
+    Every link points from its larger to its smaller end. In each pass a node keeps only its link to
+    its smallest neighbor, hands its other links over to that neighbor, and all links skip one node.
+    The passes needed grow with the logarithm of the longest path, and links never multiply. The
+    members of a component are never gathered in one task.
+    """
+    node, root, best, onward = map(F.col, ("node", "root", "best", "onward"))
+    links = materialize(_pointing_down(links, *map(F.col, links.columns)))
+    while True:
+        smallest = links.groupBy("node").agg(F.min("root").alias("best"))
+        followed = lookup(lookup(links, smallest, "node"), smallest.toDF("root", "onward"), "root")
+        moved = followed.withColumn("moved", (root != best) | onward.isNotNull())
+        stepped = materialize(
+            _pointing_down(moved, F.when(root == best, node).otherwise(best), F.coalesce(onward, root), "moved")
+        )
+        links = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
+            return links
+
+
+def _pointing_down(rows: DataFrame, one: Column, other: Column, *flags: str) -> DataFrame:
+    """Each link between two different nodes once, with those ``flags`` set that any of its rows has."""
+    ends = rows.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return ends.agg(F.count("*"), *(F.max(flag).alias(flag) for flag in flags)).select("node", "root", *flags)
