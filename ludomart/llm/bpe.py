@@ -107,8 +107,9 @@ class Codec:
             may_be_blank = (content <= ord(" ")) | (content == 0xC2) | ((content >= 0xE1) & (content <= 0xE3))
             is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
             is_cut[:-2] |= is_blank[:-1] & ~may_be_blank[1:]
+            # White space is not split at the end of a text or before a special string, which stays whole.
+            is_cut[bounds - 1] = False
             for special in self._specials:
-                # A special string stays whole, and the white space before it ends a text of its own.
                 for start in _occurrences(content.tobytes(), special):
                     is_cut[max(start - 1, 0) : start + len(special)] = False
         is_cut[bounds] = True
