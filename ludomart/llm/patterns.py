@@ -46,21 +46,33 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeat counts whose pieces match the histogram best, by least squares weighted by length.
 
     This is an active-set method, so few counts are positive, which is what makes rounding them cheap.
-    Each step frees several patterns at once, solves for all free ones, and drops those that turn negative.
+    Each step frees several patterns at once, and moves towards the best counts for all free patterns,
+    dropping those that reach zero on the way. It ends when a step gains less than a thousandth.
     """
     size = len(histogram)
-    weights = np.arange(size) / size
-    free, repeats, missing = np.empty(0, np.int64), np.empty(0), histogram
-    error = weights[:-1] @ missing[:-1] ** 2
+    # A piece of the full length is in no pattern, and so no part of the error.
+    weights = np.arange(size) % (size - 1) / size
+    free, repeats = np.empty(0, np.int64), np.empty(0)
+
+    def missing(counts: np.ndarray) -> np.ndarray:
+        return histogram - np.bincount(patterns[free].ravel(), np.repeat(counts, 3), size)
+
+    def error(counts: np.ndarray) -> float:
+        return weights @ missing(counts.clip(0)) ** 2
+
     for _ in range(MOST_STEPS):
-        tried = np.union1d(free, _most_promising(patterns, (weights * missing)[patterns].sum(axis=1)))
-        while ((fitted := _least_squares(patterns[tried], weights, histogram)) <= 0).any():
-            tried = tried[fitted > 0]
-        missing = histogram - np.bincount(patterns[tried].ravel(), np.repeat(fitted, 3), size)
-        previous, error = error, weights[:-1] @ missing[:-1] ** 2
-        if error < previous:
-            free, repeats = tried, fitted
-        if error >= 0.999 * previous - 1e-6:
+        before = error(repeats)
+        added = np.setdiff1d(_most_promising(patterns, (weights * missing(repeats))[patterns].sum(axis=1)), free)
+        free, repeats = np.append(free, added), np.pad(repeats, (0, len(added)))
+        while (is_negative := repeats + (step := _least_squares(patterns[free], weights, missing(repeats))) < 0).any():
+            safe, share = np.min(repeats[is_negative] / -step[is_negative]), 1.0
+            while share > max(safe, 1e-6) and error(repeats + share * step) > error(repeats):
+                share /= 2
+            moved = repeats + max(share, safe) * step
+            stays = ~is_negative | (moved > 1e-9 * repeats)
+            free, repeats = free[stays], moved[stays]
+        repeats = repeats + step
+        if error(repeats) >= 0.999 * before - 1e-6:
             break
     return np.bincount(free, repeats, len(patterns)).round(4)
 
