@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A feature gets a weight only if it goes with the errors by so many standard deviations.
-SIGNIFICANCE = 3.0
-RIDGE = 0.02
-_ADDED_AT_ONCE = 32
+# A feature gets a weight only if that raises the log-likelihood by so much. Among thousands, some help by chance.
+LEAST_GAIN = 5.0
+RIDGE = 0.01
+_FIRST_WEIGHTS = (2.0, 5.0, 9.0)
 _MOST_PASSES = 24
 
 
@@ -67,37 +67,69 @@ def predict_chain(links: list[Link], features: Features) -> list[np.ndarray]:
 
 
 def fit_link(features: Features, target: np.ndarray, is_used: np.ndarray, trusted: np.ndarray) -> Link:
-    """Logistic regression with non-negative weights on the rows used, by coordinate descent.
+    """Stepwise logistic regression with non-negative weights on the rows used.
 
-    Each pass admits the features that best explain the errors left, and then improves every weight.
+    Each pass improves the weights by coordinate descent, and then admits features that explain errors left.
     """
-    used = np.flatnonzero(is_used[features.rows])
-    used = used[np.argsort(features.columns[used], kind="stable")]
-    rows, columns, values = (np.cumsum(is_used) - 1)[features.rows[used]], features.columns[used], features.values[used]
-    target, width = target[is_used], features.shape[1]
-    if not target.any():
-        return Link(-np.inf, np.zeros(width))
-    bounds = np.searchsorted(columns, np.arange(width + 1))
-    bias = np.log(target.sum() / (len(target) - target.sum() + 0.5))
-    weights, margins, is_active = np.zeros(width), np.full(len(target), bias), trusted.copy()
+    if not target[is_used].any():
+        return Link(-np.inf, np.zeros(features.shape[1]))
+    fit = _Fit(features, target, is_used, trusted)
     for _ in range(_MOST_PASSES):
-        before = margins.copy()
-        for column in np.flatnonzero(is_active):
-            own = slice(bounds[column], bounds[column + 1])
-            change = _newton_step(values[own], margins[rows[own]], target[rows[own]], weights[column])
-            change = max(change, -weights[column])
-            weights[column] += change
-            margins[rows[own]] += change * values[own]
-        change = _newton_step(np.ones(len(target)), margins, target, bias)
-        bias, margins = bias + change, margins + change
-        pull = values * (target - _logistic(margins))[rows]
-        scores = np.bincount(columns, pull, width) / np.sqrt(np.bincount(columns, pull**2, width) + 1e-12)
-        best = np.argsort(np.where(is_active, 0, -scores), kind="stable")[:_ADDED_AT_ONCE]
-        added = best[(scores[best] >= SIGNIFICANCE) & ~is_active[best]]
-        is_active[added] = True
-        if not len(added) and np.abs(_logistic(margins) - _logistic(before)).max() < 0.005:
+        before = _logistic(fit.margins)
+        fit.descend()
+        fit.admit()
+        if np.abs(_logistic(fit.margins) - before).max() < 0.005:
             break
-    return Link(bias, weights)
+    return Link(fit.bias, fit.weights)
+
+
+class _Fit:
+    """A link being fitted, with the used rows' entries by column and each row's current margin."""
+
+    def __init__(self, features: Features, target: np.ndarray, is_used: np.ndarray, trusted: np.ndarray):
+        used = np.flatnonzero(is_used[features.rows])
+        used = used[np.argsort(features.columns[used], kind="stable")]
+        self.rows = (np.cumsum(is_used) - 1)[features.rows[used]]
+        self.columns, self.values, self.target = features.columns[used], features.values[used], target[is_used]
+        self.bounds = np.searchsorted(self.columns, np.arange(len(trusted) + 1))
+        self.bias = np.log(self.target.sum() / (len(self.target) - self.target.sum() + 0.5))
+        self.weights, self.is_active = np.zeros(len(trusted)), trusted.copy()
+        self.margins = np.full(len(self.target), self.bias)
+
+    def descend(self) -> None:
+        for column in np.flatnonzero(self.is_active):
+            rows, values = self._column(column)
+            change = _newton_step(values, self.margins[rows], self.target[rows], self.weights[column])
+            self._move(column, max(change, -self.weights[column]))
+        change = _newton_step(np.ones(len(self.target)), self.margins, self.target, self.bias)
+        self.bias, self.margins = self.bias + change, self.margins + change
+
+    def admit(self) -> None:
+        """Best first, skipping a feature if those just admitted have taken most of what it would gain."""
+        at_entries = self.margins[self.rows], self.target[self.rows]
+        per_entry = (_gains(weight * self.values, *at_entries) for weight in _FIRST_WEIGHTS)
+        tried = np.array([np.bincount(self.columns, gains, len(self.weights)) for gains in per_entry])
+        promised = np.where(self.is_active, 0, tried.max(axis=0))
+        for column in np.argsort(-promised, kind="stable")[: np.count_nonzero(promised >= LEAST_GAIN)]:
+            (rows, values), weight = self._column(column), _FIRST_WEIGHTS[tried[:, column].argmax()]
+            gain = _gains(weight * values, self.margins[rows], self.target[rows]).sum()
+            if gain >= max(LEAST_GAIN, promised[column] / 2):
+                self.is_active[column] = True
+                self._move(column, weight)
+
+    def _column(self, column: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.bounds[column], self.bounds[column + 1])
+        return self.rows[own], self.values[own]
+
+    def _move(self, column: int, change: float) -> None:
+        rows, values = self._column(column)
+        self.weights[column] += change
+        self.margins[rows] += change * values
+
+
+def _gains(changes: np.ndarray, margins: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """What each row's log-likelihood gains by a change of its margin."""
+    return target * changes + np.logaddexp(0, margins) - np.logaddexp(0, margins + changes)
 
 
 def _newton_step(values: np.ndarray, margins: np.ndarray, target: np.ndarray, weight: float) -> float:

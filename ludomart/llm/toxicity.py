@@ -26,7 +26,7 @@ LEXICON = {
 FOLDS = 3
 # Words count whole and by their first bytes, so that a rare form profits from others of its stem.
 STEM_BYTES = (4, 5, 6, 7, 8)
-# A cue counts fully if it occurs at least once in so many words.
+# A cue counts fully if it occurs twice, and once more for every so many words.
 CUE_SPACING = 200
 
 
@@ -105,7 +105,7 @@ def _cue_features(words: Words, cues: np.ndarray) -> Features:
     found = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
     pairs, counts = np.unique(owners[found >= 0] << 32 | found[found >= 0], return_counts=True)
     rows, sizes = pairs >> 32, np.diff(words.bounds)
-    density = np.sqrt(np.minimum(counts * CUE_SPACING / sizes[rows], 1))
+    density = np.minimum(counts / (2 + sizes[rows] / CUE_SPACING), 1)
     return Features(rows, pairs & 0xFFFFFFFF, density, (len(sizes), len(cues)))
 
 
