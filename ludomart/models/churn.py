@@ -15,11 +15,9 @@ from ludomart.shop import Data, Shop, open_shop
 # A player is recent after a session within this many days, and churns after this many without one.
 RECENT_DAYS = 56
 CHURN_DAYS = 28
-# How many earlier periods, whose outcome is known, the model learns from.
-TRAINING_PERIODS = 3
 
 
-def _histories(shop: Shop, cutoff: Column) -> DataFrame:
+def _histories(shop: Shop, cutoff: Column, periods: int) -> DataFrame:
     """Each recent player as seen at the cutoff (``period`` 0) and at each earlier period's start."""
     events = union_all(
         [
@@ -31,7 +29,7 @@ def _histories(shop: Shop, cutoff: Column) -> DataFrame:
     played, bought = is_play & (age > 0), ~is_play & (age > 0)
     return (
         events.where(F.col("at") < cutoff)
-        .withColumn("period", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("period", F.explode(F.lit(list(range(periods + 1)))))
         .withColumn("age", micros_between("at", cutoff) - F.col("period") * (CHURN_DAYS * DAY))
         .groupBy("user_id", "period")
         .agg(
@@ -50,14 +48,15 @@ def _histories(shop: Shop, cutoff: Column) -> DataFrame:
 
 
 def predict_player_churn(
-    spark: SparkSession, data: Data, cutoff: str | datetime = datetime(2025, 12, 1, tzinfo=UTC)
+    spark: SparkSession, data: Data, cutoff: str | datetime = datetime(2025, 12, 1, tzinfo=UTC), training_periods: int = 3
 ) -> DataFrame:
     """For each player of the 56 days before the cutoff, the chance of no session in the 28 days after.
 
     A logistic regression on how much and how lately they played and bought, learned from what
-    became of the recent players of earlier periods.
+    became of the recent players of earlier periods. ``training_periods`` bounds the labelled rows: each
+    of so many periods of 28 days gives at most one per player. The measures cover the whole history.
     """
-    histories = materialize(_histories(open_shop(spark, data), instant(cutoff)))
+    histories = materialize(_histories(open_shop(spark, data), instant(cutoff), training_periods))
     measures = histories.drop("user_id", "period", "last_started_at", "stayed").columns
     earlier = histories.where(F.col("period") > 0)
     chance = linear.fit(earlier, [F.log1p(name) for name in measures], ~F.col("stayed"), "binomial", prior=0.5)

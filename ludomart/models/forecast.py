@@ -13,15 +13,15 @@ from ludomart.schemas import PURCHASES
 from ludomart.scratch import materialize
 from ludomart.shop import Data, open_shop
 
-# The age in days at which a day weighs half, and that beyond which it would weigh next to nothing.
+# The age in days at which a day weighs half.
 HALF_LIFE = 28
-FITTED_DAYS = 365
+# The trend levels off within about so many days into the past and into the future.
+TREND_DAYS = 365
+DAMPING_DAYS = 28
 # Besides its recent purchases, the shop is taken to have this many with the genres' all-time shares.
 PRIOR_PURCHASES = 3000
 # A day is a sale day if its mean discount is this many points above the usual day's.
 SALE_MARGIN = 12
-# A shorter history shows neither weekday habits nor a trend, so only its level is used.
-MIN_HISTORY_DAYS = 28
 
 
 def _weight() -> Column:
@@ -41,22 +41,17 @@ def _shop_volume(sold: DataFrame) -> Column:
     age = F.col("age")
     daily = sold.groupBy("age").agg(F.sum("purchases").alias("purchases"), F.sum("discounts").alias("discounts"))
     discount = F.col("discounts") / F.col("purchases")
-    history, usual, level, record = daily.agg(
-        F.max(age), F.median(discount), F.sum("purchases") / F.max(age), F.max("purchases")
-    ).first()
-    if (history or 0) < MIN_HISTORY_DAYS:
-        return F.lit(level or 0.0)
+    history, usual, level = daily.agg(F.max(age), F.median(discount), F.sum("purchases") / F.max(age)).first()
     days = (
-        sold.sparkSession.range(1, min(history, FITTED_DAYS) + 1, numPartitions=1)
+        sold.sparkSession.range(1, (history or 0) + 1, numPartitions=1)
         .toDF("age")
         .join(daily, "age", "left")
-        .withColumn("on_sale", or_zero((discount > usual + SALE_MARGIN).cast("int")))
+        .withColumn("on_sale", or_zero((discount > F.lit(usual) + SALE_MARGIN).cast("int")))
     )
-    weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(6)]
-    features = [age / FITTED_DAYS, F.col("on_sale"), *weekdays]
-    expected = linear.fit(days, features, or_zero("purchases"), "poisson", level, _weight())
-    # A shop that has only just taken off shows a trend that cannot last.
-    return F.least(expected, F.lit(2.0 * record))
+    reach = F.when(age > 0, TREND_DAYS).otherwise(DAMPING_DAYS)
+    weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(7)]
+    features = [F.tanh(age / reach) * reach / TREND_DAYS, F.col("on_sale"), *weekdays]
+    return linear.fit(days, features, or_zero("purchases"), "poisson", level or 0.0, _weight())
 
 
 def forecast_genre_purchases(
@@ -64,8 +59,9 @@ def forecast_genre_purchases(
 ) -> DataFrame:
     """Each genre's expected purchases on ``days`` days from ``first_day``, if no sale is held.
 
-    A Poisson regression on weekday, trend and past sales gives the whole shop's volume, which is
-    far less noisy than a genre's. It is divided among the genres by their recent shares.
+    A penalized Poisson regression over all earlier days, on weekday, a damped trend and past sales,
+    gives the whole shop's volume, which is far less noisy than a genre's. It is divided among the
+    genres by their recent shares.
     """
     shop, start = open_shop(spark, data), parse_day(first_day)
     earlier = shop.live(PURCHASES).where(F.col("purchased_at") < instant(start.isoformat()))

@@ -24,14 +24,10 @@ from pyspark.sql import types as T
 
 from ludomart.functions.times import utc_month
 from ludomart.schemas import MONTH
-from ludomart.session import shuffle_partitions
 from ludomart.sources.files import Folder
 
 Change = Callable[[DataFrame], DataFrame]
 
-# Up to this many shuffle partitions, rows are written by the tasks that they are in.
-FEW_TASKS = 32
-
 
 class Batch(NamedTuple):
     """Names a write, so that repeating a writer's last one after a restart changes nothing."""
@@ -186,10 +182,9 @@ class StoredTable:
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Rows grouped by day, so that not every task writes a small file into every month.
 
-        Spark splits large days over many tasks and merges small ones. A few tasks write few files
-        anyway, and are spared the shuffle.
+        Spark splits large days over many tasks and merges small ones.
         """
-        if not self._event_time or shuffle_partitions(self.spark) <= FEW_TASKS:
+        if not self._event_time:
             return rows
         return rows.withColumn("_day", F.to_date(self._event_time)).hint("rebalance", "_day")
 

@@ -3,7 +3,6 @@ import pytest
 from ludomart import Export, Shop, Warehouse, build_session
 from ludomart.operators import joins, skew
 from ludomart.scratch import scratch_scope
-from ludomart.sources import stored
 from tests.shops import SMALL_SHOP, awkward_tables
 from tests.support import settings, write_export
 
@@ -43,9 +42,8 @@ def few_rows_are_hot(monkeypatch):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch, few_rows_are_hot):
-    """Sends small tables down all the paths for large ones: nothing is broadcast, and writes are regrouped."""
+    """Sends small tables down all the paths for large ones, on which nothing is broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(stored, "FEW_TASKS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

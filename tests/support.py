@@ -22,6 +22,8 @@ SCHEMAS |= {f"raw_{table.name}": table.raw_schema for table in USERS_AND_FACTS}
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample exports sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -154,6 +154,26 @@ def test_the_forecast_learns_weekends_and_discounts_a_past_sale(spark, shop_with
         assert expected == pytest.approx(usual(day), rel=0.05)
 
 
+def forecast_after(spark, shop_with, counts: dict[int, int]) -> dict[date, float]:
+    """The forecast by day, given the number of purchases by the age of their day."""
+    days = [FORECAST_START - timedelta(days=age) for age, count in counts.items() for _ in range(count)]
+    purchases = [(str(number), "u1", "g1", "1.00", 0, "USD", day) for number, day in enumerate(days)]
+    return {day: count for _, day, count in tuples(forecast_genre_purchases(spark, shop_with(purchases=purchases)))}
+
+
+@pytest.mark.parametrize("history", [7, 27])
+def test_a_short_history_shows_its_weekends_too(spark, shop_with, history):
+    counts = {age: 30 if age % 7 in (1, 2) else 10 for age in range(1, history + 1)}
+    for day, expected in forecast_after(spark, shop_with, counts).items():
+        assert expected == pytest.approx(30 if day.weekday() >= 5 else 10, rel=0.05)
+
+
+def test_days_older_than_a_year_reach_the_fit(spark, shop_with, monkeypatch):
+    monkeypatch.setattr("ludomart.models.forecast.HALF_LIFE", 10_000)
+    counts = {age: 2 if age <= 365 else 6 for age in range(1, 500)}
+    assert max(forecast_after(spark, shop_with, counts).values()) < 1.5
+
+
 def test_a_stray_old_purchase_and_a_sudden_start_keep_the_forecast_sane(spark, shop_with):
     days = ["1900-01-01", "2025-11-15", *["2025-11-16"] * 100]
     purchases = [(str(number), "u1", "g1", "1.00", 0, "USD", day) for number, day in enumerate(days)]
