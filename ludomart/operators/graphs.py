@@ -1,88 +1,84 @@
-"""Iterative graph operators. Their state is written to the shared folder after every pass."""
+"""Iterative graph operators. Their state is written to the shared folder every pass or every few."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.measures import or_zero
 from ludomart.operators.joins import lookup
-from ludomart.scratch import materialize
+from ludomart.scratch import materialize, scratch_scope
 
-# About the most nodes, and the most edges between them, that one task holds.
-BLOCK_ROWS = 2_000_000
-MOST_PASSES = 500
+PASSES_PER_WRITE = 8
+MOST_PASSES = 1000
+_HUB = -1
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``, given edges ``source``, ``target``, ``weight``.
 
-    The scores sum to 1, and their errors sum to about ``tolerance`` at most. Both inputs are read
-    several times.
+    The scores sum to 1, and their errors sum to about ``tolerance`` at most. ``edges`` is read several times.
 
-    This is block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass a join
-    carries the scores along the edges between blocks, and each block then settles the flow along its
-    own edges in memory, which saves the shuffles that these steps of the walk would take.
+    Random jumps lead through one extra node, so each pass of the power iteration is a single join and
+    a single aggregate, with no total to be fetched in between.
     """
-    size = nodes.count()
-    if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    blocks = math.ceil(max(size / block_rows, math.sqrt(edges.count() / block_rows)))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    moves = materialize(lookup(edges, outgoing, "source").select("source", "target", chance))
-    is_inner = block_of("source") == block_of("target")
-    inner, crossing = moves.where(is_inner).withColumn("block", block_of("source")), moves.where(~is_inner)
-    ranks = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").select(
-        "node",
-        block_of("node").alias("block"),
-        F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping).alias("jump_chance"),
-        F.lit(1 / size).alias("score"),
-    )
-    mass, jumping = F.col("mass"), 1 - damping
-    for _ in range(MOST_PASSES):
-        settled = materialize(_settle(_with_inflow(ranks, crossing, jumping / size), inner, tolerance / 1000))
-        total, jumped, change = settled.agg(
-            F.sum(mass), F.sum(mass * F.col("jump_chance")), F.sum(F.abs(mass - F.col("score")))
-        ).first()
-        ranks, jumping = settled.withColumn("score", mass / total).drop("mass"), jumped / total
-        if blocks == 1 or change * damping / (1 - damping) < tolerance:
-            return ranks.select("node", "score")
+    shrinking = damping**PASSES_PER_WRITE
+    with scratch_scope(nodes.sparkSession) as keep:
+        numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("source")))
+        size = numbered.count()
+        moves = materialize(_moves(numbered, max(size, 1), edges, damping))
+        masses = numbered.select("source", F.lit(1 / max(size, 1)).alias("mass"))
+        for _ in range(0, MOST_PASSES, PASSES_PER_WRITE):
+            before = masses.toDF("source", "before")
+            for _ in range(PASSES_PER_WRITE):
+                carried = lookup(moves, masses, "source", how="inner").groupBy("target")
+                masses = carried.agg(F.sum(F.col("mass") * F.col("chance"))).toDF("source", "mass")
+            masses = materialize(masses)
+            compared = masses.join(before, "source").where(F.col("source") != _HUB)
+            total, change = compared.agg(F.sum("mass"), F.sum(F.abs(F.col("mass") - F.col("before")))).first()
+            if not size or 2 * change / total * shrinking / (1 - shrinking) < tolerance:
+                return keep(numbered.join(masses, "source").select("node", (F.col("mass") / total).alias("score")))
     raise RuntimeError(f"PageRank did not converge in {MOST_PASSES} passes")
 
 
-def _with_inflow(ranks: DataFrame, crossing: DataFrame, from_jumps: float) -> DataFrame:
-    """Add the ``mass`` that reaches each node by random jumps and from other blocks."""
-    carried = (
-        lookup(crossing, ranks.select(F.col("node").alias("source"), "score"), "source", how="inner")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("score") * F.col("chance")).alias("mass"))
+def _moves(numbered: DataFrame, size: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The walk's ``chance`` to go from ``source`` to ``target``. It may linger at the hub, so it cannot oscillate."""
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    origins, hub = numbered.join(outgoing, "node", "left"), F.lit(_HUB).cast("long")
+    leaving = lookup(edges.select("source", "target", "weight").toDF("node", "next", "weight"), origins, "node")
+    along = lookup(leaving, numbered.toDF("next", "target"), "next")
+    return (
+        along.select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance"))
+        .union(origins.select("source", hub, F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)))
+        .union(numbered.select(hub, "source", F.lit(0.75 / size)))
+        .union(numbered.sparkSession.range(1).select(hub, hub, F.lit(0.25)))
     )
-    return ranks.join(carried, "node", "left").withColumn("mass", or_zero("mass") + from_jumps)
 
 
-def _settle(ranks: DataFrame, inner: DataFrame, negligible: float) -> DataFrame:
-    """Add to each node's ``mass`` what reaches it within its block, until a ``negligible`` share is still moving."""
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For each ``node`` that the two columns of ``links`` connect to a smaller one, the smallest such ``root``.
 
-    def spread(members: pa.Table, moves: pa.Table) -> pa.Table:
-        source, target = (pc.index_in(moves[end], members["node"]).to_numpy() for end in ("source", "target"))
-        chance = moves["chance"].to_numpy()
-        mass = moving = members["mass"].to_numpy()
-        while moving.sum() > negligible * mass.sum():
-            moving = np.bincount(target, moving[source] * chance, len(mass))
-            mass = mass + moving
-        return members.drop_columns("mass").append_column("mass", pa.array(mass))
-
-    return ranks.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(spread, ranks.schema)
+    Every link points from its larger to its smaller end. In each pass a node keeps only its link to
+    its smallest neighbor, hands its other links over to that neighbor, and all links skip one node.
+    The passes needed grow with the logarithm of the longest path, and links never multiply. The
+    members of a component are never gathered in one task.
+    """
+    node, root, best, onward = map(F.col, ("node", "root", "best", "onward"))
+    with scratch_scope(links.sparkSession) as keep:
+        links = materialize(_pointing_down(links, *map(F.col, links.columns)))
+        while True:
+            smallest = links.groupBy("node").agg(F.min("root").alias("best"))
+            followed = lookup(lookup(links, smallest, "node"), smallest.toDF("root", "onward"), "root")
+            moved = followed.withColumn("moved", (root != best) | onward.isNotNull())
+            stepped = materialize(
+                _pointing_down(moved, F.when(root == best, node).otherwise(best), F.coalesce(onward, root), "moved")
+            )
+            links = stepped.drop("moved")
+            if stepped.where("moved").isEmpty():
+                return keep(links)
+
+
+def _pointing_down(rows: DataFrame, one: Column, other: Column, *flags: str) -> DataFrame:
+    """Each link between two different nodes once, with those ``flags`` set that any of its rows has."""
+    ends = rows.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return ends.agg(F.count("*"), *(F.max(flag).alias(flag) for flag in flags)).select("node", "root", *flags)
 
 
 def nearest_neighbor_trees(links: DataFrame) -> DataFrame:
@@ -98,9 +94,10 @@ def nearest_neighbor_trees(links: DataFrame) -> DataFrame:
     trees = lookup(links, second, "nearest").select(
         "node", "nearest", F.when(is_root, node).otherwise(nearest).alias("root")
     )
-    while True:
-        onward = trees.select(node.alias("root"), F.col("root").alias("onward"))
-        jumped = materialize(lookup(trees, onward, "root"))
-        trees = jumped.select("node", "nearest", F.col("onward").alias("root"))
-        if jumped.where(F.col("onward") != F.col("root")).isEmpty():
-            return trees
+    with scratch_scope(links.sparkSession) as keep:
+        while True:
+            onward = trees.select(node.alias("root"), F.col("root").alias("onward"))
+            jumped = materialize(lookup(trees, onward, "root"))
+            trees = jumped.select("node", "nearest", F.col("onward").alias("root"))
+            if jumped.where(F.col("onward") != F.col("root")).isEmpty():
+                return keep(trees)

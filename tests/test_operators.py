@@ -125,11 +125,11 @@ def solved_page_rank(nodes: list, weights: dict[tuple, int]) -> dict:
     return dict(zip(nodes, scores))
 
 
-def test_page_rank_over_several_blocks(spark):
+def test_page_rank_with_a_hot_node_and_dead_ends(spark):
     chance, nodes = random.Random(5), list(range(30))
     weights = Counter((chance.randrange(24), chance.choice([0, chance.randrange(28)])) for _ in range(400))
     edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], ["source", "target", "weight"])
-    scores = page_rank(spark.range(len(nodes)).toDF("node"), edges, tolerance=1e-6, block_rows=40)
+    scores = page_rank(spark.range(len(nodes)).toDF("node"), edges, tolerance=1e-6)
     assert dict(tuples(scores)) == pytest.approx(solved_page_rank(nodes, weights), abs=1e-6)
 
 
