@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ludomart.llm.arrays import flat_bytes, flat_list, lists
 from ludomart.llm.codes import LEAST_BITS, Codes, quantize, rotate
 from ludomart.llm.columns import computed, is_finite_vector
-from ludomart.llm.components import smallest_reachable
 from ludomart.llm.runtime import workspace
+from ludomart.operators.graphs import smallest_reachable
 from ludomart.operators.joins import lookup
 from ludomart.scratch import materialize
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ludomart.llm.arrays import bounds_of, flat_bytes, flat_list, ranges
 from ludomart.llm.census import BLOCK_BYTES
 from ludomart.llm.columns import valid_text
-from ludomart.llm.components import smallest_reachable
 from ludomart.llm.runtime import workspace
 from ludomart.llm.shingles import Resemblance, signed_vectors
+from ludomart.operators.graphs import smallest_reachable
 from ludomart.operators.joins import lookup
 from ludomart.scratch import materialize
 
