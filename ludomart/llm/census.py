@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import binaries, flat_bytes, run_starts
-from ludomart.llm.runtime import ship_code
+from ludomart.llm.runtime import release_memory, ship_code
 
 BLOCK_BYTES = 2**22
 # A hash is known by its bucket and its lowest bytes. As buckets grow in number and not in size, about
@@ -53,12 +53,14 @@ class Census:
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition("block")
 
         def ask(block: pa.Table) -> pa.Table:
+            release_memory()
             return self._packets(block, buckets)
 
         def answer(packets: pa.Table) -> pa.Table:
             return self._answers(packets)
 
         def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
+            release_memory()
             return finish(block, flat_bytes(replies.sort_by("bucket")["answers"])[0].view(self.answer))
 
         packed = ", ".join(f"{name} binary" for name in ("tags", *self.notes))

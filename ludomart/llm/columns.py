@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludomart.llm.arrays import steps
-from ludomart.llm.runtime import ship_code
+from ludomart.llm.runtime import release_memory, ship_code
 
 
 def utf8_bytes(column: str = "text") -> Column:
@@ -55,6 +55,7 @@ def computed(
             for start, end in steps(_sizes(batch.columns[-1]), step_bytes):
                 *others, values = batch[start:end].columns
                 yield pa.record_batch([*others, *compute(values)], names=schema.names)
+            release_memory()
 
     return given.toDF(*(f"_{place}" for place in range(len(given.columns)))).mapInArrow(run, schema)
 

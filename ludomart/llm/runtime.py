@@ -1,4 +1,4 @@
-"""What the corpus operators need from the cluster: their code on its executors, and its disks back."""
+"""What the corpus operators need from the cluster: their code on its executors, and its memory and disks back."""
 
 import io
 import uuid
@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.scratch import scratch_scope, shared_folder
@@ -30,6 +31,12 @@ def ship_code(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
+def release_memory() -> None:
+    """Hand back what a Python worker's allocators have hoarded, which would otherwise add up over its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A scratch scope in which Spark also drops each step's shuffle files as soon as the step is stored.

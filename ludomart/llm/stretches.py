@@ -129,12 +129,12 @@ def _stretches(block: pa.Table, answers: np.ndarray, window: int) -> pa.Table:
     breaks = np.flatnonzero((roles != _FOLLOWS) | (np.roll(roles, 1) == _CROWDED))
     is_shared = roles[breaks] != _UNIQUE
     leaders, finals = breaks[is_shared], np.append(breaks, len(roles))[1:][is_shared] - 1
-    starts, sizes = firsts[leaders], lasts[finals] + window - firsts[leaders]
+    starts, ends = firsts[leaders], lasts[finals] + window
     stretch = {
         "leader": hashes[leaders].view(np.int64),
         "lead": positions[leaders] - starts,
         "crowded": roles[leaders] == _CROWDED,
-        "content": pa.array((content.data[start : start + size] for start, size in zip(starts, sizes)), pa.binary()),
+        "content": pa.array([content[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
     }
     places = {"doc_id": block["doc_id"].take(owners[leaders]), "start": starts - bounds[owners[leaders]]}
     distinct = pa.table(stretch | places).group_by(list(stretch), use_threads=False)
