@@ -34,6 +34,11 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names]
 
 
+def greatest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, the same in every run: the greatest by the other columns in their order."""
+    return rows.groupBy(key).agg(F.max(F.struct(*other_columns(rows, key))).alias("row")).select(key, "row.*")
+
+
 def computed(
     rows: DataFrame,
     kept: Sequence[str | Column],

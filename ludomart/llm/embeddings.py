@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import flat_bytes, flat_list, lists
 from ludomart.llm.codes import LEAST_BITS, Codes, quantize, rotate
-from ludomart.llm.columns import computed, is_finite_vector
+from ludomart.llm.columns import computed, greatest_rows, is_finite_vector
 from ludomart.llm.runtime import workspace
 from ludomart.operators.graphs import smallest_reachable
 from ludomart.operators.joins import lookup
@@ -51,7 +51,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, index:
     given = embeddings.select(vec_id, "label", "embedding").where("vec_id IS NOT NULL")
     usable = given.where(F.col("label").isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0))
     with workspace(embeddings.sparkSession) as keep:
-        rows = usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
+        rows = greatest_rows(usable, "vec_id")
         distinct = materialize(
             rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
@@ -141,7 +141,7 @@ def _compare_tiles(filed: DataFrame, threshold: float, index: Index) -> DataFram
 
 
 def _linked(probes: pa.Table, stored: pa.Table, threshold: float, index: Index) -> np.ndarray:
-    """Which probing vectors link with which stored ones. A pair that meets both ways counts where the smaller probes."""
+    """Which probes link with which stored vectors. A pair that meets both ways counts where the smaller probes."""
     linked = np.zeros((len(probes), len(stored)), bool)
     if not linked.size:
         return linked

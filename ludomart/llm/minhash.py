@@ -98,7 +98,8 @@ def _jobs_across_classes(members: DataFrame) -> DataFrame:
         .groupBy("band", "tile")
         .agg(F.max(F.col("class_id") != F.col("of_pivot")).alias("strays"))
     )
-    meetings = lookup(present, present.where("strays").select("band", F.col("tile").alias("other")), "band", how="inner")
+    strays = present.where("strays").select("band", F.col("tile").alias("other"))
+    meetings = lookup(present, strays, "band", how="inner")
     pairs = meetings.select(F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two")).distinct()
     tile = F.col("tile")
     return (

@@ -115,8 +115,9 @@ def _occurrences(docs: DataFrame, min_bytes: int, crowd: int, block_bytes: int,
         .mapInArrow(partial(_scan, min_bytes=min_bytes, later_only=later_only), _FOUND)
     )
     shifted = F.transform("repeats", lambda repeat: repeat.withField("offset", repeat.offset + F.col("shift")))
+    origins = parts.select("stretch", "shift", _digest("leader", "lead").alias("digest"))
     in_stretches = (
-        lookup(parts.select("stretch", "shift", _digest("leader", "lead").alias("digest")), found, "digest", how="inner")
+        lookup(origins, found, "digest", how="inner")
         .groupBy("stretch")
         .agg(F.flatten(F.collect_list(shifted)).alias("repeats"))
     )
@@ -170,8 +171,8 @@ def _repeats_among(entries: list[_Entry], min_bytes: int, later_only: bool) -> d
     # An entry of several documents takes part twice, which makes it a repeat as all its copies would.
     members = [(entry, doc_id) for entry in entries for doc_id in {entry.first_doc_id, entry.last_doc_id}]
     last_starts = [min(entry.lead, len(entry.content) - min_bytes) for entry, _ in members]
-    found, served = {}, set()
-    for length, places in maximal_repeats(suffix_array([entry.content for entry, _ in members], last_starts), min_bytes):
+    array, found, served = suffix_array([entry.content for entry, _ in members], last_starts), {}, set()
+    for length, places in maximal_repeats(array, min_bytes):
         holders = [members[number][1] for number, _ in places]
         if (first := min(holders)) == max(holders):
             continue

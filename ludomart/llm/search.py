@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import bounds_of, flat_list, ranges, run_starts
-from ludomart.llm.columns import is_finite_vector
+from ludomart.llm.columns import greatest_rows, is_finite_vector
 from ludomart.llm.runtime import ship_code
 from ludomart.operators.ranks import top_rows
 
@@ -47,8 +47,7 @@ def top_matches(corpus: DataFrame, queries: DataFrame, k: int, shard_postings: i
     parts = {"shard": _parts_needed(corpus, shard_postings), "block": _parts_needed(queries, BLOCK_POSTINGS)}
 
     def dealt(rows: DataFrame, own: str, every: str) -> GroupedData:
-        unique = rows.groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("row")).select("id", "row.*")
-        placed = unique.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int"))
+        placed = greatest_rows(rows, "id").withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int"))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1)))).groupBy(*parts)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -67,9 +66,9 @@ def top_matches(corpus: DataFrame, queries: DataFrame, k: int, shard_postings: i
 
 
 def _complete(rows: DataFrame) -> DataFrame:
-    is_whole = F.forall("terms", F.isnotnull) & F.forall("weights", F.isnotnull) & (F.size("terms") == F.size("weights"))
+    is_whole = F.forall("terms", F.isnotnull) & F.forall("weights", F.isnotnull)
     typed = rows.select(F.col("id").cast("long"), "terms", F.col("weights").cast("array<long>"))
-    return typed.where(F.col("id").isNotNull() & is_whole)
+    return typed.where(F.col("id").isNotNull() & is_whole & (F.size("terms") == F.size("weights")))
 
 
 def _parts_needed(rows: DataFrame, postings: int) -> int:

@@ -58,7 +58,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, marks_apart: bool = False) -> Words:
-    """Split valid UTF-8 at white space. With ``marks_apart``, runs of punctuation and symbols are words of their own."""
+    """Split valid UTF-8 at white space. With ``marks_apart``, runs of punctuation and symbols are separate words."""
     content, bounds = flat_bytes(texts)
     kinds = _byte_kinds(content)
     if not marks_apart:
