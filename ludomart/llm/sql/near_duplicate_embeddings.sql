@@ -2,8 +2,8 @@
 WITH RECURSIVE vectors AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT one.vec_id, other.vec_id AS partner
     FROM vectors one JOIN vectors other USING (label)
