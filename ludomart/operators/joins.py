@@ -1,33 +1,56 @@
 """Joins and unions."""
 
 from collections.abc import Iterable
-from functools import reduce
-from itertools import accumulate
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.sources.files import file_size
+from ludomart.sources.files import file_state
 
-# The most bytes of Parquet that are ever hinted for a broadcast.
-BROADCAST_BYTES = 16 * 2**20
+# The most bytes, once decoded, that are ever hinted for a broadcast.
+BROADCAST_BYTES = 64 * 2**20
 # The number of tasks over which a salted key is spread.
 SALTS = 32
 
 
+@dataclass(frozen=True)
+class _Measured:
+    """Rows that are known by their plan and the state of their files, so that a catalog is measured only once."""
+
+    plan: int
+    files: tuple
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _decoded_bytes(measured: _Measured) -> int:
+    """No less than the rows take in memory: their whole text, and a word for each field and element."""
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    size = F.octet_length(text) + 16 * (F.regexp_count(text, F.lit(",")).cast("long") + 2)
+    return measured.rows.agg(F.sum(size)).first()[0] or 0
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together are small enough to broadcast. No data is read to tell."""
-    files = rows.inputFiles()
-    sizes = accumulate(file_size(rows.sparkSession, unquote(file)) for file in files)
-    return bool(files) and all(size <= BROADCAST_BYTES for size in sizes)
+    """Whether ``rows`` are small enough to broadcast.
+
+    Large files settle it without being read. Small files may decode to any size, so their rows are measured.
+    """
+    files, stored = [], 0
+    for file in sorted(rows.inputFiles()):
+        size, modified = file_state(rows.sparkSession, unquote(file))
+        files.append((file, size, modified))
+        if (stored := stored + size) > BROADCAST_BYTES:
+            return False
+    return bool(files) and _decoded_bytes(_Measured(rows.semanticHash(), tuple(files), rows)) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if the files behind ``rows`` are small; otherwise leave the join to Spark.
+    """Hint a broadcast if ``rows`` are small; otherwise leave the join to Spark.
 
-    ``rows`` must be no larger than what they are read from. That holds for a many-to-one join of
-    small tables, which Spark takes to be as large as their product, and would therefore shuffle.
+    This helps where Spark overestimates, as with a join of small tables, which it takes to be their product.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 

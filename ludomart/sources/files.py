@@ -12,9 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def file_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's size, and when it was last changed."""
     files, located = _locate(spark, path)
-    return files.getFileStatus(located).getLen()
+    status = files.getFileStatus(located)
+    return status.getLen(), status.getModificationTime()
 
 
 class Folder:

@@ -2,6 +2,8 @@
 
 import re
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -16,6 +18,7 @@ from ludomart.plans.job import run_job
 from ludomart.plans.load import extract
 from ludomart.plans.marts import GAME_ATTRIBUTES, build_mart, read_days, read_mart, with_game
 from ludomart.schemas import PURCHASES, REVIEWS, SALES_MART, SESSION_MART, SESSIONS, TABLES
+from ludomart.scratch import materialize
 from ludomart.sources.exports import Export
 from tests.shops import RUN, SMALL_SHOP
 from tests.support import data_folder, final_plan, settings
@@ -57,6 +60,13 @@ def test_the_catalog_is_broadcast_only_within_the_limit(spark, shop, monkeypatch
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_a_small_file_that_decodes_to_much_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20)
+    rows = materialize(spark.range(0, 2000, numPartitions=1).withColumn("title", F.lit("x" * 5000)))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles()) < 2**16
+    assert not joins.is_small(rows) and joins.is_small(rows.select("id"))
+
+
 def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark):
     rows = spark.range(0, 300_000, numPartitions=8).select(F.greatest("id", F.lit(250_000)).alias("key"), "id")
     small_is_skewed = {
