@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import any_of
-from ludomart.operators.joins import broadcast_if_small, lookup, union_all
+from ludomart.operators.joins import lookup, union_all
 from ludomart.rules import RULES, Rules
 from ludomart.schemas import (
     CATALOG,
     FACTS,
     GAMES,
+    LOADED_AT,
     PURCHASES,
     REVIEWS,
     TABLES,
@@ -22,15 +23,19 @@ from ludomart.schemas import (
     schema_of,
 )
 from ludomart.scratch import materialize
+from ludomart.session import run_each
 from ludomart.shop import Data, Shop, open_shop
 from ludomart.sources.stored import StoredTable
 from ludomart.sources.warehouse import Warehouse
 
 Reader = Callable[[Table], DataFrame]
 
+# Columns of tables with a unique key that no rule for raw looks at.
+_NOT_JUDGED = (LOADED_AT, "country", "registered_at", "price_paid", "currency", "purchased_at", "created_at")
+
 
 def _ids(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(rows.select("id").distinct())
+    return rows.select("id").distinct()
 
 
 def _known_ids(shop: Shop, table: Table) -> DataFrame:
@@ -105,8 +110,16 @@ def audit_raw_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """
     shop = open_shop(spark, data)
     offenders = offenders_table(shop.warehouse or shop.sandbox().warehouse, "raw")
-    tables = [(table, _raw_rules(table)) for table in (*USERS_AND_FACTS, GAMES)]
-    return audit(tables, shop.current, lambda parent: _known_ids(shop, parent), offenders)
+    audited = (*USERS_AND_FACTS, GAMES)
+
+    def judged_columns(table: Table) -> DataFrame:
+        """A unique rule reads its rows twice, so their latest versions are picked once and stored."""
+        rows = shop.current(table)
+        return materialize(rows.drop(*_NOT_JUDGED)) if _raw_rules(table).unique else rows
+
+    current = {table.name: rows for table, rows in zip(audited, run_each(spark, judged_columns, audited))}
+    tables = [(table, _raw_rules(table)) for table in audited]
+    return audit(tables, lambda table: current[table.name], lambda parent: _known_ids(shop, parent), offenders)
 
 
 def _source_rules(table: Table) -> Rules:

@@ -4,19 +4,18 @@ A look-back load misses rows that reach the source late, changes to rows that ha
 and all deletes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.defaults import LOOKBACK, NEXT_RUN
 from ludomart.functions.cleaning import to_staging
 from ludomart.functions.measures import or_zero, row_of, total
-from ludomart.functions.times import instant, utc_month
+from ludomart.functions.times import instant, utc_date, utc_month, year_month
 from ludomart.operators.joins import union_all
-from ludomart.operators.versions import version_summary
-from ludomart.schemas import FACTS, MONTH, PURCHASES, USERS_AND_FACTS, Table
+from ludomart.schemas import FACTS, LOADED_AT, MONTH, PURCHASES, USERS_AND_FACTS, Table
 from ludomart.shop import Data, Shop, open_shop
 
 
@@ -58,17 +57,23 @@ def reconcile_fact_rows(spark: SparkSession, data: Data, run_time: datetime = NE
     )
 
 
-def _month_counts(shop: Shop, table: Table) -> DataFrame:
-    """Partial counts; a count that a row has nothing to say about is null."""
-    month = utc_month(table.event_time).alias(MONTH)
-    source = shop.live(table).groupBy(month).agg(F.count("*").alias("source_rows"))
-    versions = shop.history(table).groupBy(month).agg(F.count("*").alias("raw_rows"))
-    ids = (
-        version_summary(shop.history(table), table.event_time)
-        .groupBy(utc_month("event_at").alias(MONTH))
-        .agg(F.count("*").alias("raw_ids"))
+def _by_day(read: Callable[[Table], DataFrame], *columns: str | Column) -> DataFrame:
+    return union_all(
+        read(table).select(F.lit(table.name).alias("table_name"), utc_date(table.event_time).alias("day"), *columns)
+        for table in USERS_AND_FACTS
+    )
+
+
+def _raw_counts(shop: Shop) -> DataFrame:
+    """Partial counts of rows and of ids, from one scan and one shuffle that group by day and by id at once."""
+    versions = _by_day(shop.history, "id", LOADED_AT).withColumn("own_day", F.col("day"))
+    groups = versions.groupingSets([["table_name", "day"], ["table_name", "id"]], "table_name", "day", "id")
+    return groups.agg(F.count("*").alias("rows"), F.max_by("own_day", LOADED_AT).alias("latest")).select(
+        "table_name",
+        F.col("latest").alias("day"),
+        F.when(F.isnull("id"), F.col("rows")).alias("raw_rows"),
+        F.when(F.isnotnull("id"), 1).alias("raw_ids"),
     )
-    return union_all([source, versions, ids]).withColumn("table_name", F.lit(table.name))
 
 
 def reconcile_row_counts(spark: SparkSession, data: Data) -> DataFrame:
@@ -79,8 +84,8 @@ def reconcile_row_counts(spark: SparkSession, data: Data) -> DataFrame:
     """
     shop = open_shop(spark, data)
     return (
-        union_all(_month_counts(shop, table) for table in USERS_AND_FACTS)
-        .groupBy("table_name", MONTH)
+        union_all([_by_day(shop.live, F.lit(1).alias("source_rows")), _raw_counts(shop)])
+        .groupBy("table_name", year_month("day").alias(MONTH))
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("source_rows", "raw_rows", "raw_ids")))
         .withColumn("difference", F.col("source_rows") - F.col("raw_ids"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_zero
-from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.operators.joins import lookup
 from ludomart.operators.ranks import top_rows
 from ludomart.scratch import materialize
 from ludomart.session import shuffle_partitions
@@ -62,14 +62,20 @@ def best_partners(ownership: DataFrame, ranking: Ranking, count: int, tile: int
         .withColumn("number", F.monotonically_increasing_id())
     )
     others = items.toDF("other", "other_owners", "other_mask", "other_number")
-    pairs = _tiled_pairs(lookup(owned.where(bit == 0), broadcast_if_small(items), "item", how="inner"), large, tile)
+    pairs = _tiled_pairs(lookup(owned.where(bit == 0), items, "item", how="inner"), large, tile)
     if len(giants) >= MIN_SHARED:
         pairs = pairs.unionByName(_mask_candidates(items, others, ranking, count, len(giants)))
-    counted = pairs.groupBy("number", "other_number").agg(F.sum("shared").alias("shared"))
+    ends = "number", "other_number"
+    counted = (
+        pairs.where(F.col("number") != F.col("other_number"))
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .agg(F.sum("shared").alias("shared"))
+        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias(*ends), "shared")
+    )
     scored = (
         lookup(lookup(counted, items, "number"), others, "other_number")
         .withColumn("shared", F.col("shared") + _bits_shared())
-        .where((F.col("shared") >= MIN_SHARED) & (F.col("number") != F.col("other_number")))
+        .where(F.col("shared") >= MIN_SHARED)
     )
     return top_rows(scored, ["item"], ranking.order(), count).select(
         "item", "position", "other", "shared", "owners", "other_owners"
@@ -83,23 +89,23 @@ def _bits_shared() -> Column:
 def _tiled_pairs(owned: DataFrame, large: DataFrame, tile: int) -> DataFrame:
     """Two items' numbers with ``shared`` 1, once per owner of both. Only ``large`` collections need several tiles."""
     chunks = (
-        lookup(owned, broadcast_if_small(large), "owner")
+        lookup(owned, large, "owner")
         .withColumn("parts", F.greatest(F.ceil(or_zero("count") / tile), F.lit(1)))
         .groupBy("owner", "parts", F.pmod(F.xxhash64("number"), F.col("parts")).alias("part"))
         .agg(F.collect_list("number").alias("numbers"))
     )
-    single = chunks.where(F.col("parts") == 1).select("numbers", F.col("numbers").alias("others"))
-    split = chunks.where(F.col("parts") > 1)
-    tiles = split.select("owner", "numbers", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
-        split.select("owner", "part", F.col("numbers").alias("others")), ["owner", "part"]
+    later = F.slice("numbers", F.col("place") + 2, F.size("numbers")).alias("others")
+    within = chunks.select(F.posexplode("numbers").alias("place", "number"), "numbers").select("number", later)
+    split, earlier = chunks.where(F.col("parts") > 1), F.sequence(F.lit(0), F.col("part") - 1)
+    tiles = (
+        split.where(F.col("part") > 0)
+        .select("owner", "numbers", F.explode(earlier).alias("part"))
+        .join(split.select("owner", "part", F.col("numbers").alias("others")), ["owner", "part"])
     )
     # Tiles are small but stand for much work, so Spark must not merge their partitions by size.
     spread = tiles.select("numbers", "others").repartition(shuffle_partitions(owned.sparkSession), "numbers", "others")
-    return (
-        single.union(spread)
-        .select(F.explode("numbers").alias("number"), "others")
-        .select("number", F.explode("others").alias("other_number"), F.lit(1).alias("shared"))
-    )
+    pairs = within.union(spread.select(F.explode("numbers").alias("number"), "others"))
+    return pairs.select("number", F.explode("others").alias("other_number"), F.lit(1).alias("shared"))
 
 
 def _mask_candidates(items: DataFrame, others: DataFrame, ranking: Ranking, count: int, bits: int) -> DataFrame:

@@ -157,7 +157,7 @@ def revenue_by_discount(spark: SparkSession, data: Data) -> DataFrame:
     All games in a user's first cart are first purchases.
     """
     shop = open_shop(spark, data)
-    purchases = shop.current(PURCHASES)
+    purchases = materialize(shop.current(PURCHASES).select(PURCHASES.values))
     first_carts = purchases.groupBy("user_id").agg(F.min("purchased_at").alias("purchased_at"), F.lit(1).alias("first"))
     return (
         with_game(lookup(purchases, first_carts, "user_id", "purchased_at"), shop, "genre_name")

@@ -13,7 +13,7 @@ from ludomart import open_shop
 from ludomart.functions.times import HOUR, MINUTE
 from ludomart.operators import joins, skew
 from ludomart.operators.asof import Summary, with_earlier, with_following, with_later
-from ludomart.operators.graphs import nearest_neighbor_trees, page_rank
+from ludomart.operators.graphs import nearest_neighbor_trees, page_rank, smallest_reachable
 from ludomart.operators.overlap import MOST_SHARED, MOST_SIMILAR, best_partners
 from ludomart.operators.ranks import with_quantile_scores
 from ludomart.operators.timelines import consecutive_pairs
@@ -151,3 +151,10 @@ def test_a_long_path_of_nearest_neighbors_has_one_root(spark):
     links = spark.createDataFrame([*path, (30, None), (41, 40), (40, 41)], "node int, nearest int")
     roots = dict(tuples(nearest_neighbor_trees(links).select("node", "root")))
     assert roots == dict.fromkeys(range(21), 19) | {30: 30, 40: 40, 41: 40}
+
+
+def test_components_of_a_shuffled_path_and_a_star(spark):
+    path = random.Random(8).sample(range(100), 100)
+    links = [*pairwise(path), *((500, leaf) for leaf in range(200, 260)), (7, 7), (900, 900), (201, 500)]
+    roots = tuples(smallest_reachable(spark.createDataFrame(links, "a long, b long")))
+    assert sorted(roots) == [(node, 0) for node in range(1, 100)] + [(node, 200) for node in (*range(201, 260), 500)]
