@@ -14,7 +14,7 @@ writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -70,6 +70,12 @@ def _month_of(folder: str) -> str | None:
     return month if name == MONTH else None
 
 
+def months_held(folders: Iterable[str]) -> set[str] | None:
+    """The months whose rows the folders hold, or None if they may hold any."""
+    months = set(map(_month_of, folders))
+    return None if None in months else months
+
+
 def _may_hold(folder: str, months: Collection[str] | None) -> bool:
     """Files that a table was created from are not partitioned, and may hold any month."""
     return months is None or _month_of(folder) in (*months, None)
@@ -106,6 +112,22 @@ class StoredTable:
     def holds(self, batch: Batch) -> bool:
         return self._head().rows_of(batch) is not None
 
+    def parts(self) -> list[str]:
+        """The names of its folders, by which others note what they have seen. No name is ever used twice."""
+        return [self._part_name(folder) for folder in self.folders()]
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        return self._read([self._part_folder(name) for name in parts])
+
+    def noted(self, writer: str) -> object:
+        """The label that a writer left last, or None."""
+        return self._head().batches.get(writer, {}).get("label")
+
+    def note(self, writer: str, label: object) -> None:
+        """Leave a label without changing any row."""
+        head = self._head()
+        self._commit(head, head.folders, head.batches | {writer: {"label": label, "rows": 0}})
+
     def months(self, min_folders: int = 1) -> list[str]:
         """The months that have a partition, or at least that many, in order. No data is read to tell."""
         counts = Counter(filter(None, map(_month_of, self.folders())))
@@ -213,14 +235,19 @@ class StoredTable:
         if last == 0:
             return Commit()
         saved = json.loads(self._folder.read_text(_commit_file(last)))
-        folders = [f"{self.path}/{name}" if name.startswith("write=") else name for name in saved["folders"]]
-        return Commit(last, folders, saved["batches"])
+        return Commit(last, [self._part_folder(name) for name in saved["folders"]], saved["batches"])
 
-    def _commit(self, head: Commit, folders: list[str], batches: dict) -> None:
+    def _part_name(self, folder: str) -> str:
         """The table's own folders are named relative to it, so that a copy of a warehouse works too."""
+        return folder.removeprefix(f"{self.path}/")
+
+    def _part_folder(self, name: str) -> str:
+        return f"{self.path}/{name}" if name.startswith("write=") else name
+
+    def _commit(self, head: Commit, folders: list[str], batches: dict) -> None:
         saved = {
             "columns": {column.name: column.dataType.simpleString() for column in self.schema},
-            "folders": [path.removeprefix(f"{self.path}/") for path in folders],
+            "folders": [self._part_name(folder) for folder in folders],
             "batches": batches,
         }
         self._folder.add_text(_commit_file(head.number + 1), json.dumps(saved, indent=1))
