@@ -18,9 +18,9 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = rf"\A{_DAY} {_CLOCK}:[0-5][0-9](?:[+-]{_CLOCK})?\z"
 
 
-def parse_integer(text: Column, kind: str = "smallint") -> Column:
+def parse_integer(text: Column) -> Column:
     """ASCII digits with an optional minus."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    return F.when(text.rlike(_INTEGER), text.try_cast("smallint"))
 
 
 def parse_amount(text: Column, kind: T.DecimalType) -> Column:
@@ -47,11 +47,6 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), shifted(clock, -east))
 
 
-def parse_list(text: Column) -> Column:
-    """A JSON list of texts."""
-    return F.from_json(text, T.ArrayType(T.StringType()))
-
-
 def parse_code(text: Column, length: int) -> Column:
     """Text of at most ``length`` characters, unchanged."""
     return F.when(F.char_length(text) <= length, text)

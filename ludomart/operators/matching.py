@@ -1,49 +1,50 @@
 """Deciding competing claims on unique keys as if they were made one at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import lookup, union_all
-from ludomart.scratch import materialize
+from ludomart.operators.graphs import smallest_reachable
+from ludomart.operators.joins import SALTS, lookup, union_all
+from ludomart.operators.ranks import top_rows
+from ludomart.scratch import materialize, scratch_scope
 
 Key = Sequence[str]
 
-# About the most claims that one task decides in sequence.
-BLOCK = 200_000
+# The most claims of one conflict that are decided in sequence at a time.
+BLOCK = 100_000
 
 
 def first_come(claims: DataFrame, holders: DataFrame, order: str, keys: Sequence[Key], block: int = BLOCK) -> DataFrame:
-    """The ``order`` values of the claims that are granted.
+    """The ``order`` values of the claims that are granted. ``claims`` is read several times.
 
     A claim is granted unless one of ``holders``, or an earlier granted claim, shares one of its keys.
     With several keys that is a chain of decisions, since a refused claim blocks nobody. Two exact
     passes then alternate until no claim is open:
 
-    * in parallel, every claim that is the earliest open one on all of its keys is granted, which
-      settles any number of claims on one key at once;
-    * in sequence, about the earliest ``block`` open claims are decided. They depend on no later
-      claim, and this settles long chains, of which the parallel pass takes only one link each.
+    * every claim that is the earliest open one on all of its keys is granted, which settles any
+      number of claims on one key at once;
+    * the rest fall into conflicts, sets of claims that shared keys connect. All conflicts are worked
+      on in parallel, and in each the earliest ``block`` claims are decided in order. This settles
+      long chains, of which the first pass takes only one link each.
     """
-    if len(keys) == 1:
-        return _earliest(union_all([claims.select(order, *keys[0]), holders.select(*keys[0])]), order, keys[0])
-    claims = claims.select(order, *dict.fromkeys(column for key in keys for column in key))
+    claims = waiting = claims.select(order, *dict.fromkeys(column for key in keys for column in key))
     for key in keys:
-        claims = _without(claims, holders.select(*key).distinct(), [key])
-    waiting, granted = materialize(claims), []
-
-    def grant(winners: DataFrame) -> DataFrame:
-        granted.append(materialize(winners))
-        return materialize(_without(waiting, granted[-1], keys))
-
-    while True:
-        waiting = grant(_unopposed(waiting, order, keys))
-        if (count := waiting.count()) <= block:
-            return union_all([*granted, _in_sequence(waiting, order, keys)]).select(order)
-        last = waiting.agg(F.percentile_approx(order, block / count, accuracy=100 * count // block)).scalar()
-        waiting = grant(_in_sequence(waiting.where(F.col(order) <= last), order, keys))
+        # Claims are few beside the stored rows, which are cut down to the keys claimed before any shuffle.
+        waiting = _without(waiting, holders.join(claims.select(*key).distinct(), list(key), "left_semi"), [key])
+    if len(keys) == 1:
+        return _earliest(waiting, order, keys[0]).select(order)
+    with scratch_scope(claims.sparkSession) as keep:
+        waiting, granted = materialize(waiting), []
+        for choose in cycle((_unopposed, partial(_in_sequence, block=block))):
+            granted.append(materialize(choose(waiting, order, keys)))
+            waiting = materialize(_without(waiting, granted[-1], keys))
+            if waiting.isEmpty():
+                return keep(union_all(granted).select(order))
 
 
 def _without(claims: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:
@@ -53,31 +54,38 @@ def _without(claims: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> Data
     return claims
 
 
-def _earliest(rivals: DataFrame, order: str, key: Key) -> DataFrame:
-    """The first claim on each key. A rival without an ``order`` holds its key already."""
-    first = rivals.groupBy(*key).agg(F.min(order).alias(order), F.bool_or(F.isnull(order)).alias("is_held"))
-    return first.where(~F.col("is_held")).select(order)
+def _earliest(claims: DataFrame, order: str, key: Key) -> DataFrame:
+    """Each key with the ``order`` of its first claim."""
+    return claims.groupBy(*key).agg(F.min(order).alias(order))
 
 
 def _unopposed(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
     winners = claims
     for key in keys:
-        winners = winners.join(_earliest(claims, order, key), order, "left_semi")
+        winners = winners.join(_earliest(claims, order, key).select(order), order, "left_semi")
     return winners
 
 
-def _in_sequence(block: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
-    """The granted ones among one block of claims."""
+def _with_conflicts(claims: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
+    """Add the ``_conflict`` of each claim, named after its earliest."""
+    firsts = (lookup(claims, _earliest(claims, order, key).toDF(*key, "_first"), *key) for key in keys)
+    roots = smallest_reachable(union_all(rivals.select(order, "_first") for rivals in firsts))
+    joined = claims.join(roots.toDF(order, "_conflict"), order, "left")
+    return joined.withColumn("_conflict", F.coalesce("_conflict", order))
+
+
+def _in_sequence(claims: DataFrame, order: str, keys: Sequence[Key], block: int) -> DataFrame:
+    """The granted ones among the earliest ``block`` claims of each conflict, which depend on no later claim."""
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
-        for batch in batches:
-            grants = []
-            for claim in batch.to_pylist():
-                wanted = {tuple((column, claim[column]) for column in key) for key in keys}
-                grants.append(taken.isdisjoint(wanted))
-                if grants[-1]:
-                    taken |= wanted
-            yield batch.filter(grants)
+    def decide(conflict: pa.Table) -> pa.Table:
+        conflict, taken, grants = conflict.sort_by(order), set(), []
+        for claim in conflict.to_pylist():
+            wanted = {tuple((column, claim[column]) for column in key) for key in keys}
+            grants.append(taken.isdisjoint(wanted))
+            if grants[-1]:
+                taken |= wanted
+        return conflict.filter(grants)
 
-    return block.repartition(1).sortWithinPartitions(order).mapInArrow(decide, block.schema)
+    salted = _with_conflicts(claims, order, keys).withColumn("_salt", F.pmod(F.xxhash64(order), F.lit(SALTS)))
+    earliest = top_rows(top_rows(salted, ["_conflict", "_salt"], [order], block), ["_conflict"], [order], block)
+    return earliest.groupBy("_conflict").applyInArrow(decide, earliest.schema).select(claims.columns)

@@ -10,46 +10,22 @@ A request gets the first status that applies:
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import any_of
-from ludomart.functions.parsing import (
-    parse_amount,
-    parse_boolean,
-    parse_code,
-    parse_date,
-    parse_integer,
-    parse_list,
-    parse_time,
-)
-from ludomart.functions.times import duration_minutes
-from ludomart.operators.joins import broadcast_if_small, lookup
+from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_date, parse_integer, parse_time
+from ludomart.functions.times import duration_minutes, instant
+from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.matching import first_come
 from ludomart.rules import RULES
-from ludomart.schemas import (
-    BALANCE,
-    CATALOG,
-    CATALOG_REQUESTS,
-    DEVELOPERS,
-    GAMES,
-    PRICE,
-    PURCHASES,
-    REQUESTS,
-    REVIEWS,
-    SESSIONS,
-    TEXT,
-    USERS,
-    Table,
-    schema_of,
-)
-from ludomart.scratch import materialize
+from ludomart.schemas import BALANCE, DEVELOPERS, GAMES, PRICE, PURCHASES, REVIEWS, SESSIONS, USERS, Table, requests_for
+from ludomart.scratch import materialize, scratch_scope
 from ludomart.session import run_each
 from ludomart.shop import Shop
-from ludomart.sources.stored import StoredTable
-from ludomart.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
 
@@ -99,13 +75,13 @@ FIELDS = {
     GAMES.name: {
         "title": Field("title"),
         "developer_id": Field("developer_id", F.lower),
-        "genre_id": Field("genre_id", lambda text: parse_integer(text, "bigint")),
+        "genre_id": Field("genre_id"),
         "price": Field("price", lambda text: parse_amount(text, PRICE)),
         "release_date": Field("release_date", parse_date),
-        "platform": Field("platform", parse_list, F.array),
+        "platform": Field("platform", default=F.array),
         "is_active": Field("is_active", parse_boolean, lambda: F.lit(True)),
-        "created_at": _EVENT_TIME,
-        "updated_at": _EVENT_TIME,
+        "created_at": replace(_EVENT_TIME, sent="created_at"),
+        "updated_at": replace(_EVENT_TIME, sent="updated_at"),
     },
 }
 
@@ -113,11 +89,6 @@ FIELDS = {
 GENERATED = {SESSIONS.name: {"duration_min": lambda: duration_minutes("started_at", "ended_at")}}
 
 
-def _requests_for(table: Table) -> Table:
-    """Where the rows offered for a table wait."""
-    return CATALOG_REQUESTS if table in CATALOG else REQUESTS
-
-
 def is_incomplete(target: str) -> Column:
     """Whether a request for the table ``target`` leaves out a field that it must send."""
     fields = [FIELDS[target][column] for column in RULES[target].required]
@@ -150,36 +121,32 @@ def decide(requests: DataFrame, table: Table, existing: Callable[[Table], DataFr
     rules = RULES[table.name]
     rows = _typed(requests.where(F.col("target") == table.name).distinct(), table)
     for column, parent in rules.parents.values():
-        ids = broadcast_if_small(existing(parent).select(F.col("id").alias(column)))
-        rows = _refuse_unless_found(rows, ids, column, "orphan")
+        rows = _refuse_unless_found(rows, existing(parent).select(F.col("id").alias(column)), column, "orphan")
     if keys := list(rules.unique.values()):
+        rows = materialize(rows)
         granted = first_come(rows.where(F.isnull("status")), existing(table), "request_id", keys)
         rows = _refuse_unless_found(rows, granted, "request_id", "duplicate")
     return rows.withColumn("status", F.coalesce("status", F.lit(ACCEPTED)))
 
 
-def accepted_table(warehouse: Warehouse, table: Table) -> StoredTable:
-    """Accepted rows in the source table's schema, ready to be inserted there."""
-    return warehouse.table("accepted", table.name, table.schema)
-
-
-def quarantine_table(warehouse: Warehouse, table: Table) -> StoredTable:
-    """Refused requests exactly as they were sent, with their status."""
-    columns = {field.name: field.dataType for field in _requests_for(table).schema}
-    return warehouse.table("quarantine", table.name, schema_of(**columns, status=TEXT))
-
-
-def admit(shop: Shop, table: Table) -> DataFrame:
-    """Decide the requests that wait for one table, store the outcome and return it.
+def admit(shop: Shop, table: Table, received_before: str | datetime | None = None) -> DataFrame:
+    """Decide the requests for one table that no earlier admission has decided, store the outcome and return it.
 
-    The accepted and the quarantined rows replace those of the admission before, so repeating it
-    never admits a request twice.
+    Accepted rows get a new UUID and are rows of the source table from then on: they hold their keys,
+    serve as parents, and are read by the next load. Outcomes are only ever appended. A stop between
+    the two appends leaves requests undecided, and the next admission decides them in the same way.
     """
-    decided = materialize(decide(shop.live(_requests_for(table)), table, shop.live))
+    accepted, quarantine = shop.warehouse.accepted(table), shop.warehouse.quarantine(table)
+    earlier = union_all(outcomes.read().select("request_id") for outcomes in (accepted, quarantine))
+    waiting = lookup(shop.live(requests_for(table)), earlier, "request_id", how="left_anti")
+    if received_before:
+        waiting = waiting.where(F.col("received_at") < instant(received_before))
+    with scratch_scope(shop.spark) as keep:
+        decided = keep(decide(waiting, table, shop.live))
     is_accepted = F.col("status") == ACCEPTED
     outcomes = {
-        accepted_table(shop.warehouse, table): decided.where(is_accepted).withColumn("id", F.expr("uuid()")),
-        quarantine_table(shop.warehouse, table): decided.where(~is_accepted).select("sent.*", "status"),
+        accepted: decided.where(is_accepted).withColumn("id", F.expr("uuid()")),
+        quarantine: decided.where(~is_accepted).select("sent.*", "status"),
     }
-    run_each(shop.spark, lambda stored: stored.replace(outcomes[stored]), outcomes)
+    run_each(shop.spark, lambda stored: stored.append(outcomes[stored]), outcomes)
     return decided

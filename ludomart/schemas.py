@@ -124,9 +124,9 @@ SESSIONS = Table(
 )
 
 
-def _requests(name: str, fields: str) -> Table:
-    """Rows offered for a ``target`` table, as text and before any default or constraint is applied."""
-    sent = dict.fromkeys(fields.split(), TEXT)
+def _requests(name: str, fields: str, **typed: T.DataType) -> Table:
+    """Rows offered for a ``target`` table, before any default or constraint is applied. Most fields are text."""
+    sent = dict.fromkeys(fields.split(), TEXT) | typed
     return Table(name, schema_of(request_id=T.LongType(), received_at=INSTANT, target=TEXT, **sent), "received_at")
 
 
@@ -137,7 +137,9 @@ REQUESTS = _requests(
 )
 CATALOG_REQUESTS = _requests(
     "catalog_requests",
-    "name country founded_at title developer_id genre_id price release_date platform is_active event_at",
+    "name country founded_at title developer_id genre_id price release_date platform is_active created_at updated_at",
+    genre_id=T.LongType(),
+    platform=TEXT_LIST,
 )
 
 CATALOG = (GENRES, DEVELOPERS, GAMES)
@@ -147,6 +149,11 @@ USERS_AND_FACTS = (USERS, *FACTS)
 TABLES = (*DIMENSIONS, *FACTS)
 
 
+def requests_for(table: Table) -> Table:
+    """Where the rows offered for a table wait."""
+    return CATALOG_REQUESTS if table in CATALOG else REQUESTS
+
+
 @dataclass(frozen=True)
 class Mart:
     """A fact table joined to its dimensions, one row per fact id, partitioned by month."""

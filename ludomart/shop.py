@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.functions.cleaning import to_staging
 from ludomart.operators.versions import latest
-from ludomart.schemas import CATALOG, Table
+from ludomart.schemas import CATALOG, TABLES, Table
 from ludomart.scratch import scratch_folder
 from ludomart.sources.exports import Export
 from ludomart.sources.stored import read_parquet
@@ -28,10 +28,13 @@ class Shop:
     warehouse: Warehouse | None = None
 
     def live(self, table: Table) -> DataFrame:
-        """The table as it is in the source."""
+        """The table as it is in the source, together with the rows that admission has added to it."""
         if self.source is None:
             raise ValueError(f"reading {table.name} needs a source, and none was given")
-        return self.source.read(table)
+        rows = self.source.read(table)
+        if self.warehouse and (added := self.warehouse.accepted(table).folders()):
+            return rows.unionByName(read_parquet(self.spark, table.schema, added))
+        return rows
 
     def history(self, table: Table) -> DataFrame:
         """Every version that loads have appended to raw, copies included."""
@@ -46,12 +49,17 @@ class Shop:
     def sandbox(self, *tables: Table) -> "Shop":
         """A shop with a new, private warehouse whose raw layer starts with these tables' history.
 
-        No data is copied: the sandbox names the same files, and no job changes a file.
+        It knows all earlier admissions. No data is copied: the sandbox names the same files, and no
+        job changes a file.
         """
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "sandbox"))
         for table in tables:
             if paths := self._history_paths(table):
                 warehouse.raw(table).create(paths)
+        for table in TABLES if self.warehouse else ():
+            for outcome in (Warehouse.accepted, Warehouse.quarantine):
+                if paths := outcome(self.warehouse, table).folders():
+                    outcome(warehouse, table).create(paths)
         return Shop(self.spark, self.source, warehouse)
 
     def _history_paths(self, table: Table) -> list[str]:
@@ -66,5 +74,5 @@ class Shop:
 Data = str | Shop
 
 
-def open_shop(spark: SparkSession, data: Data) -> Shop:
-    return data if isinstance(data, Shop) else Shop(spark, Export(spark, str(data)))
+def open_shop(spark: SparkSession, data: Data, catalog_history: bool = False) -> Shop:
+    return data if isinstance(data, Shop) else Shop(spark, Export(spark, str(data), catalog_history))

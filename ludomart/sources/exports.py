@@ -13,10 +13,13 @@ class Export:
 
     spark: SparkSession
     folder: str
+    # Whether genres, developers and games come with their history too.
+    catalog_history: bool = False
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
     def history_paths(self, table: Table) -> list[str]:
-        """Where the versions loaded so far are. The catalog is exported without a history."""
-        return [] if table in CATALOG else [f"{self.folder}/raw_{table.name}.parquet"]
+        """Where the versions loaded so far are."""
+        is_exported = self.catalog_history or table not in CATALOG
+        return [f"{self.folder}/raw_{table.name}.parquet"] if is_exported else []

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludomart.operators.joins import union_all
-from ludomart.schemas import FACTS, MARTS, TABLES, Mart, Table
+from ludomart.schemas import FACTS, MARTS, TABLES, TEXT, Mart, Table, requests_for
 from ludomart.sources.files import Folder
 from ludomart.sources.stored import StoredTable
 
@@ -28,6 +28,14 @@ class Warehouse:
     def mart(self, mart: Mart) -> StoredTable:
         return self.table("mart", mart.name, mart.schema, event_time=mart.date)
 
+    def accepted(self, table: Table) -> StoredTable:
+        """The rows that admission has added to a source table, in its schema, each with its ``request_id``."""
+        return self.table("accepted", table.name, T.StructType([*table.schema]).add("request_id", T.LongType()))
+
+    def quarantine(self, table: Table) -> StoredTable:
+        """The requests that admission has refused, exactly as they were sent, with their ``status``."""
+        return self.table("quarantine", table.name, T.StructType([*requests_for(table).schema]).add("status", TEXT))
+
     def create(self) -> None:
         """Create those of the thirteen tables that do not exist yet, empty."""
         for table in self._declared().values():

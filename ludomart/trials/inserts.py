@@ -1,11 +1,33 @@
-"""Trial runs of admission. Each gives one row per request; a refused one shows only its status."""
+"""Trial runs of admission. Those for one table give a row per request; a refused one shows only its status."""
+
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.defaults import NEXT_RUN
+from ludomart.functions.measures import total
+from ludomart.functions.times import instant
+from ludomart.operators.joins import union_all
 from ludomart.plans.admission import ACCEPTED, admit
-from ludomart.schemas import PURCHASES, REVIEWS, SESSIONS, USERS, Table
-from ludomart.shop import Data, open_shop
+from ludomart.plans.job import run_job
+from ludomart.schemas import (
+    DEVELOPERS,
+    FACTS,
+    GAMES,
+    LOADED_AT,
+    MARTS,
+    PURCHASES,
+    REVIEWS,
+    SESSIONS,
+    TABLES,
+    USERS,
+    USERS_AND_FACTS,
+    Table,
+)
+from ludomart.session import run_each
+from ludomart.shop import Data, Shop, open_shop
 
 
 def _decisions(spark: SparkSession, data: Data, table: Table) -> DataFrame:
@@ -36,3 +58,59 @@ def admit_sessions(spark: SparkSession, data: Data) -> DataFrame:
 def admit_users(spark: SparkSession, data: Data) -> DataFrame:
     """Decide offered accounts under two unique keys, username and email. The email is not shown."""
     return _decisions(spark, data, USERS).drop("email")
+
+
+def admit_developers(spark: SparkSession, data: Data) -> DataFrame:
+    """Decide offered developers, who need a name, at most two characters of country, and a real founding date."""
+    return _decisions(spark, data, DEVELOPERS)
+
+
+def admit_games(spark: SparkSession, data: Data) -> DataFrame:
+    """Decide offered games, which need a title, a readable price, and a developer and a genre that exist."""
+    return _decisions(spark, data, GAMES)
+
+
+def admit_then_load(
+    spark: SparkSession,
+    data: Data,
+    first_before: str | datetime = NEXT_RUN + timedelta(hours=5, minutes=30),
+    run_time: datetime = NEXT_RUN + timedelta(days=1),
+) -> DataFrame:
+    """Follow a day's offered users and facts through two admissions and the next run into the marts.
+
+    The first admission takes the requests received before ``first_before``, and the second all others.
+    Per table: the requests accepted, quarantined and refused as duplicates, the rows that the run
+    loaded, and the rows and the measure of its mart. For users, ``row_count`` is the ids in raw.
+    """
+    shop = open_shop(spark, data).sandbox(*TABLES)
+    for before in (first_before, None):
+        admit(shop, USERS, before)
+        run_each(spark, partial(admit, shop, received_before=before), FACTS)
+    run_job(shop, run_time=run_time)
+    counts = "accepted", "quarantined", "duplicates", "rows_loaded", "row_count"
+    return union_all(
+        _traces(shop, table, run_time).agg(
+            F.lit(table.name).alias("table_name"),
+            *(F.count_if(name).alias(name) for name in counts),
+            total("measure").alias("measure"),
+        )
+        for table in USERS_AND_FACTS
+    )
+
+
+def _traces(shop: Shop, table: Table, run_time: datetime) -> DataFrame:
+    """A row for each stored row that admission, the load or the mart step has left of a table, with flags for which."""
+    warehouse, yes = shop.warehouse, F.lit(True)
+    if mart := next((mart for mart in MARTS if mart.fact == table), None):
+        final = warehouse.mart(mart).read().withColumn("measure", F.col(mart.measure))
+    else:
+        final = shop.history(table).select("id").distinct().withColumn("measure", F.lit(0))
+    is_duplicate = (F.col("status") == "duplicate").alias("duplicates")
+    return union_all(
+        [
+            warehouse.accepted(table).read().select(yes.alias("accepted")),
+            warehouse.quarantine(table).read().select(yes.alias("quarantined"), is_duplicate),
+            shop.history(table).select((F.col(LOADED_AT) == instant(run_time)).alias("rows_loaded")),
+            final.select(yes.alias("row_count"), "measure"),
+        ]
+    )

@@ -136,4 +136,30 @@ def awkward_tables(seed: int) -> dict[str, list]:
             source += pick([[row]] * 6 + [[]])
         raw += raw[:1] * (len(raw) // 2)
         tables |= {name: source, f"raw_{name}": chance.sample(raw, len(raw))}
-    return tables
+
+    def offer(number: int) -> dict:
+        days = [None, "1899-12-31", "2024-02-29", "2025-02-29", ""]
+        times = [None, None, "2026-01-05 09:15:00", "2026-01-05 14:47:30-05:30", "2026-01-05"]
+        sent = {"name": pick(["Twin", "", None]), "country": pick([None, "", "日本", "SWE"]), "founded_at": pick(days)}
+        sent |= {"title": pick(["Same", "", " x", None]), "developer_id": pick(["d0", "D1", "d2", "d9", None])}
+        sent |= {"genre_id": pick([1, 2, 3, 9, None]), "price": pick(["5", "-1.995", "0.004", "999999.995", None])}
+        sent |= {"platform": pick([None, [], ["mac", None, "mac"]]), "is_active": pick([None, None, "F", "tRue", "1"])}
+        sent |= {"release_date": pick(days[:3] + days), "created_at": pick(times), "updated_at": pick(times)}
+        targets = ["games"] * 4 + ["developers", ""]
+        return sent | {"request_id": number, "received_at": moment(), "target": pick(targets)}
+
+    def snapshots(ids: list, values) -> list[tuple]:
+        stamps = ((key, stamp) for key in ids for stamp in chance.sample(_STAMPS, chance.randrange(4)))
+        return [row for key, stamp in stamps for row in [(key, *values(), stamp)] * pick([1, 1, 2])]
+
+    def game_values() -> tuple:
+        _, *described, _, platforms, _, _, updated_at = game(0)
+        return *described, platforms, 1, updated_at
+
+    offers = [offer(number) for number in range(400)]
+    return tables | {
+        "catalog_requests": offers + offers[:50],
+        "raw_genres": snapshots([1, 2, 3, 4, 5], lambda: (pick(["Indie", "indie", ""]), "slug")),
+        "raw_developers": snapshots(["d0", "d1", "d2", "d3"], lambda: (pick(["Twin", "Twin "]), "", "1970-01-01")),
+        "raw_games": snapshots([f"g{number}" for number in range(18)], game_values),
+    }

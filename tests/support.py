@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludomart.schemas import CATALOG_REQUESTS, REQUESTS, TABLES, USERS_AND_FACTS
+from ludomart.schemas import CATALOG_REQUESTS, REQUESTS, TABLES
 
 SCHEMAS = {table.name: table.schema for table in (*TABLES, REQUESTS, CATALOG_REQUESTS)}
-SCHEMAS |= {f"raw_{table.name}": table.raw_schema for table in USERS_AND_FACTS}
+SCHEMAS |= {f"raw_{table.name}": table.raw_schema for table in TABLES}
 
 
 def data_folder(name: str) -> str:

@@ -12,9 +12,10 @@ from ludomart import open_shop
 from ludomart.functions.parsing import parse_amount, parse_boolean, parse_code, parse_integer, parse_time
 from ludomart.functions.times import duration_minutes
 from ludomart.operators.matching import first_come
-from ludomart.plans.admission import accepted_table, admit, quarantine_table
+from ludomart.plans.admission import admit
+from ludomart.plans.load import Run, load_table
 from ludomart.schemas import DEVELOPERS, GAMES, PRICE, PURCHASES, REQUESTS, USERS
-from ludomart.trials.inserts import admit_users
+from ludomart.trials.inserts import admit_then_load, admit_users
 from tests.support import at, data_folder, records, settings, tuples
 
 READINGS = {
@@ -96,20 +97,20 @@ def test_accounts_get_defaults_and_a_refused_one_blocks_nobody(spark, shop_with)
 
 
 def test_games_get_their_defaults_and_need_their_parents(shop_with, warehouse):
-    game, now = {"title": "Dune Hop", "developer_id": "D1", "genre_id": "02", "price": "3"}, at("2024-03-13")
+    game, now = {"title": "Dune Hop", "developer_id": "D1", "genre_id": 2, "price": "3"}, at("2024-03-13")
     requests = offered(
         "games",
         game,
-        game | {"title": "Eel Run", "platform": '["mac", null]', "is_active": "f", "release_date": "2024-02-29"},
-        game | {"platform": "mac"},
+        game | {"title": "Eel Run", "platform": ["mac", None], "is_active": "f", "release_date": "2024-02-29"},
+        game | {"updated_at": "2024-03-01"},
         game | {"release_date": "2023-02-29"},
-        game | {"genre_id": "9"},
+        game | {"genre_id": 9},
         game | {"title": None},
     )
     statuses = dict(tuples(admit(shop_with(catalog_requests=requests), GAMES).select("request_id", "status")))
 
     assert list(statuses.values()) == ["accepted", "accepted", "invalid", "invalid", "orphan", "missing"]
-    assert tuples(accepted_table(warehouse, GAMES).read().drop("id")) == [
+    assert tuples(warehouse.accepted(GAMES).read().drop("id", "request_id")) == [
         ("Dune Hop", "d1", 2, Decimal("3.00"), None, [], True, now, now),
         ("Eel Run", "d1", 2, Decimal("3.00"), date(2024, 2, 29), ["mac", None], False, now, now),
     ]
@@ -118,7 +119,7 @@ def test_games_get_their_defaults_and_need_their_parents(shop_with, warehouse):
 def test_a_developer_needs_only_a_name(shop_with, warehouse):
     requests = offered("developers", {"name": "Tin Owl"}, {"name": "Reed", "founded_at": "1999"}, {"country": "FI"})
     admit(shop_with(catalog_requests=requests), DEVELOPERS)
-    assert tuples(accepted_table(warehouse, DEVELOPERS).read().drop("id")) == [("Tin Owl", None, None)]
+    assert tuples(warehouse.accepted(DEVELOPERS).read().drop("id", "request_id")) == [("Tin Owl", None, None)]
 
 
 def one_at_a_time(claims, names=(), mails=()) -> list[int]:
@@ -166,12 +167,48 @@ def test_accepted_rows_get_new_ids_and_refused_ones_are_kept_as_sent(shop_with,
     shop = shop_with(insert_requests=requests)
     admit(shop, PURCHASES)
 
-    accepted = accepted_table(warehouse, PURCHASES).read()
+    accepted = warehouse.accepted(PURCHASES).read().drop("request_id")
     assert accepted.schema == PURCHASES.schema
     assert len({uuid.UUID(row["id"]) for row in records(accepted)}) == 2
     assert tuples(accepted.drop("id")) == [
         ("u2", "g1", Decimal("1.00"), 0, "USD", at("2024-03-13")),
         ("u2", "g3", Decimal("2.00"), 0, "eur", at("2024-03-13")),
     ]
-    refused = quarantine_table(warehouse, PURCHASES).read().select("request_id", "user_id", "price_paid", "status")
+    refused = warehouse.quarantine(PURCHASES).read().select("request_id", "user_id", "price_paid", "status")
     assert tuples(refused) == [(2, "U2", "03.0", "duplicate"), (3, "u2 ", "4", "orphan")]
+
+
+def test_a_later_admission_builds_on_the_earlier_ones(shop_with, warehouse):
+    first = {"user_id": "u2", "game_id": "g1", "price_paid": "1"}
+    requests = offered("purchases", first, first | {"price_paid": "x"}, first, first | {"game_id": "g3"})
+    admit(shop_with(insert_requests=requests[1:3]), PURCHASES)
+    (earlier,) = tuples(warehouse.accepted(PURCHASES).read())
+
+    shop = shop_with(insert_requests=requests)
+    assert tuples(admit(shop, PURCHASES).select("request_id", "status")) == [(0, "duplicate"), (3, "accepted")]
+    accepted = tuples(warehouse.accepted(PURCHASES).read())
+    assert len(accepted) == 2 and earlier in accepted
+
+    assert admit(shop, PURCHASES).isEmpty() and tuples(warehouse.accepted(PURCHASES).read()) == accepted
+    refused = warehouse.quarantine(PURCHASES).read().select("request_id", "status")
+    assert tuples(refused) == [(0, "duplicate"), (1, "invalid")]
+    load_table(shop, PURCHASES, Run.at("2024-03-14"))
+    assert {row[0] for row in tuples(shop.history(PURCHASES))} == {"p4", *(row[0] for row in accepted)}
+
+
+def test_admitted_rows_reach_raw_and_the_marts(spark, shop_with):
+    early, late, pair = "2026-01-05 08:29:59", "2026-01-05 08:30", {"user_id": "u2", "game_id": "g1"}
+    requests = offered(
+        "purchases",
+        pair | {"price_paid": "9", "received_at": late},
+        pair | {"price_paid": "2.50", "received_at": early},
+        pair | {"target": "reviews", "rating": "7", "received_at": late, "event_at": "2025-12-30 02:59:59"},
+        pair | {"target": "reviews", "rating": "11", "received_at": early},
+        {"target": "users", "username": "elm", "email": "elm@example.test", "received_at": early},
+    )
+    assert tuples(admit_then_load(spark, shop_with(insert_requests=requests * 2))) == [
+        ("game_sessions", 0, 0, 0, 0, 0, 0),
+        ("purchases", 1, 1, 1, 1, 1, Decimal("2.50")),
+        ("reviews", 1, 1, 0, 0, 0, 0),
+        ("users", 1, 0, 0, 3, 3, 0),
+    ]
