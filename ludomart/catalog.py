@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from ludomart.audits import constraints, history, profile, reconciliation
 from ludomart.models import churn, forecast, recommendations, reviews, segments
 from ludomart.reports import activity, customers, estimates, games, ratings, sales
-from ludomart.trials import inserts, loads, marts, streams, upkeep
+from ludomart.trials import inserts, loads, marts, streams, updates, upkeep
 
 Query = Callable[..., DataFrame]
 
@@ -23,7 +23,7 @@ _MODULES = (
     *(sales, ratings, activity, customers, games, estimates),
     *(constraints, reconciliation, history, profile),
     *(recommendations, reviews, churn, segments, forecast),
-    *(loads, marts, upkeep, inserts, streams),
+    *(loads, marts, updates, upkeep, inserts, streams),
 )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.catalog import QUERIES, Query
 from ludomart.functions.times import parse_day, parse_instant
-from ludomart.plans import maintenance
+from ludomart.plans import maintenance, updates
 from ludomart.plans.admission import FIELDS, admit
 from ludomart.plans.job import STEPS, run_job
 from ludomart.plans.publish import publish
@@ -33,7 +33,8 @@ _READERS = {datetime: parse_instant, date: parse_day, int: int, tuple: lambda te
 def _create(shop: Shop, arguments: argparse.Namespace) -> None:
     """Create the layers and their empty tables. With --adopt, raw starts as the export's history."""
     for table in TABLES if arguments.adopt else ():
-        shop.warehouse.raw(table).create(Export(shop.spark, arguments.adopt).history_paths(table))
+        export = Export(shop.spark, arguments.adopt, arguments.with_catalog)
+        shop.warehouse.raw(table).create(export.history_paths(table))
     shop.warehouse.create()
 
 
@@ -48,8 +49,13 @@ def _publish(shop: Shop, arguments: argparse.Namespace) -> None:
 
 
 def _update(shop: Shop, arguments: argparse.Namespace) -> None:
-    """Carry new facts and changed dimensions into the marts, rewriting only the months affected."""
-    maintenance.update_marts(shop, arguments.run_time, arguments.loaded_since)
+    """Carry new, changed and removed rows into the marts, rewriting only the months affected."""
+    updates.update_marts(shop, arguments.run_time)
+
+
+def _roll_back(shop: Shop, arguments: argparse.Namespace) -> None:
+    """Take a load run out of raw and out of the marts."""
+    maintenance.roll_back(shop, arguments.stamp, arguments.run_time)
 
 
 def _compact(shop: Shop, arguments: argparse.Namespace) -> None:
@@ -138,13 +144,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--run-time", type=parse_instant, default=datetime.now(UTC), help="ISO time; now by default")
         return sub
 
-    command("create", _create).add_argument("--adopt", metavar="EXPORT", help="an export with raw_<table>.parquet")
+    create = command("create", _create)
+    create.add_argument("--adopt", metavar="EXPORT", help="an export with raw_<table>.parquet")
+    create.add_argument("--with-catalog", action="store_true", help="adopt its genres, developers and games too")
     run = command("run", _run)
     run.add_argument("--step", choices=STEPS, default="all")
     run.add_argument("--since", help="ISO date or time; seven days before the run time by default")
     command("publish", _publish)
-    update = command("update", _update)
-    update.add_argument("--loaded-since", type=parse_instant, help="by default, when each mart was last written")
+    command("update", _update)
+    command("roll-back", _roll_back).add_argument("stamp", type=parse_instant, help="the run time of the run to undo")
     _add_table_argument(command("compact", _compact), TABLES)
     _add_table_argument(command("remove-deleted", _remove_deleted), USERS_AND_FACTS)
     _add_table_argument(command("admit", _admit), [table for table in TABLES if table.name in FIELDS])

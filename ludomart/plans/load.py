@@ -18,6 +18,9 @@ from ludomart.sources.stored import Batch
 
 log = logging.getLogger(__name__)
 
+# The writer under whose name a table notes the last run that it has taken.
+LOADER = "load"
+
 # Is told the layer, the table and the number of rows after every write.
 Progress = Callable[[str, str, int], None]
 
@@ -41,7 +44,7 @@ class Run:
 
     @property
     def batch(self) -> Batch:
-        return Batch("load", f"{self.time.isoformat()} since {self.since.isoformat()}")
+        return Batch(LOADER, f"{self.time.isoformat()} since {self.since.isoformat()}")
 
 
 def extract(shop: Shop, table: Table, since: datetime) -> DataFrame:

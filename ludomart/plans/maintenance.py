@@ -1,76 +1,24 @@
-"""Upkeep between full runs: cheap mart updates, compaction, and deletes that loads never see.
+"""Upkeep of raw between runs: compaction, deletes that loads never see, and undoing a bad run.
 
 Each rewrite becomes visible in one commit, so a stop midway leaves the table as it was before it.
 """
 
-import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.measures import row_of
-from ludomart.functions.times import instant, utc_month
+from ludomart.functions.times import instant
 from ludomart.operators.joins import without_keys
-from ludomart.operators.months import months_of, months_spanned, upsert
-from ludomart.operators.versions import last_instant, latest, version_summary
-from ludomart.plans.marts import ATTRIBUTES, build_mart, prepared_for, stamped_rows, with_attributes
-from ludomart.schemas import LOADED_AT, MARTS, MONTH, UPDATED_AT, Mart, Table
-from ludomart.scratch import materialize, scratch_scope
+from ludomart.operators.months import months_of, months_spanned
+from ludomart.operators.versions import latest, version_summary
+from ludomart.plans.load import LOADER
+from ludomart.plans.updates import Update, update_marts
+from ludomart.schemas import FACTS, LOADED_AT, TABLES, Table
+from ludomart.scratch import materialize
 from ludomart.session import run_each
 from ludomart.shop import Shop
 
-log = logging.getLogger(__name__)
-
-
-def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datetime) -> list[str]:
-    """Merge the facts loaded from ``loaded_since`` on into a mart, and return the months rewritten.
-
-    If the mart had all earlier loads, then this and ``restate_mart`` together equal a rebuild.
-    """
-    table = shop.warehouse.mart(mart)
-    facts = materialize(latest(shop.history(mart.fact).where(F.col(LOADED_AT) >= instant(loaded_since))))
-    ids = facts.select("id")
-    # A corrected event time can move a fact out of a month that gets no new row.
-    old_months = table.read().join(ids, "id", "left_semi").select(MONTH)
-    months = months_of(old_months.union(facts.select(utc_month(mart.fact.event_time))))
-    upsert(table, stamped_rows(shop, mart, facts, built_at, prepared_for(shop, facts)), ids, months)
-    return months
-
-
-def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Give a mart's rows the current attributes of their users and games, rewriting only the months affected.
-
-    Returns the rows that changed, with their earlier attributes in the struct ``old``.
-    """
-    table = shop.warehouse.mart(mart)
-    names = [name for name in attributes if name in mart.schema.names]
-    compared = with_attributes(table.read().withColumn("old", row_of(names)).drop(*names), shop, names)
-    changed = materialize(compared.where(row_of(names) != F.col("old")).withColumn(UPDATED_AT, instant(built_at)))
-    upsert(table, changed, changed.select("id"), months_of(changed))
-    return changed
-
-
-def update_marts(shop: Shop, built_at: datetime, loaded_since: datetime | None = None) -> None:
-    """Bring the marts up to date with raw without picking the latest versions of its whole history again.
-
-    ``loaded_since`` defaults to when a mart was last written, so give an earlier one after a load
-    with an earlier run time. Ids that were removed from raw leave the marts only in a rebuild.
-    """
-
-    def update(mart: Mart) -> None:
-        written_at = last_instant(shop.warehouse.mart(mart).read(), UPDATED_AT)
-        if written_at is None:
-            log.info("mart.%s: built with %d rows", mart.name, build_mart(shop, mart, built_at))
-            return
-        months = refresh_mart(shop, mart, loaded_since or written_at, built_at)
-        restated = restate_mart(shop, mart, built_at).count()
-        log.info("mart.%s: %d months refreshed, %d rows restated", mart.name, len(months), restated)
-
-    with scratch_scope(shop.spark):
-        run_each(shop.spark, update, MARTS)
-
 
 def compact(shop: Shop, table: Table) -> int:
     """Keep only the latest version of every id in raw, and return the number of rows left.
@@ -83,7 +31,7 @@ def compact(shop: Shop, table: Table) -> int:
 def remove_deleted(shop: Shop, table: Table) -> DataFrame:
     """Remove all raw rows of ids that the source no longer has, rewriting only the months that hold any.
 
-    Returns the version summary of each id removed.
+    Returns the version summary of each id removed. The next update or rebuild takes them out of the marts.
     """
     raw = shop.warehouse.raw(table)
     summaries = version_summary(raw.read(), table.event_time)
@@ -91,3 +39,27 @@ def remove_deleted(shop: Shop, table: Table) -> DataFrame:
     months = months_spanned(deleted, raw)
     raw.rewrite(lambda stored: without_keys(stored, deleted.select("id")), months, regroup=False)
     return deleted
+
+
+def roll_back(shop: Shop, loaded_at: str | datetime, built_at: datetime) -> dict[str, Update]:
+    """Take the rows with one load stamp out of all raw tables, and bring the marts back to what is left.
+
+    Each id falls back to its latest remaining version or disappears, so compaction since the run must
+    not have dropped the earlier ones. The run can then be made again under the same run time. If the
+    rollback is broken off, repeating it finishes it.
+    """
+    is_of_run = F.col(LOADED_AT) == instant(loaded_at)
+
+    def remove(table: Table) -> None:
+        raw = shop.warehouse.raw(table)
+        loaded = raw.read().where(is_of_run)
+        if loaded.isEmpty():
+            return
+        raw.note(LOADER, None)
+        if table in FACTS:
+            shop.warehouse.staging(table).truncate()
+        months = months_of(loaded, raw.month) if table in FACTS else None
+        raw.rewrite(lambda stored: stored.where(~is_of_run), months, regroup=False)
+
+    run_each(shop.spark, remove, TABLES)
+    return update_marts(shop, built_at)

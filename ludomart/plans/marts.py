@@ -23,6 +23,8 @@ from ludomart.shop import Shop
 
 GAME_ATTRIBUTES = ("game_title", "genre_name", "developer_name", "platform")
 ATTRIBUTES = ("user_country", *GAME_ATTRIBUTES)
+# Under this name a mart notes the parts of its raw table that it reflects.
+BUILT_FROM = "built from"
 
 # The attributes that are one step further from a fact than its game, and the way to them.
 _PARENTS = {"genre_name": (GENRES, "genre_id"), "developer_name": (DEVELOPERS, "developer_id")}
@@ -70,12 +72,18 @@ def with_attributes(rows: DataFrame, shop: Shop, columns: Sequence[str], prepare
     return rows
 
 
+def prepared_in_full(shop: Shop, workers: int = 2) -> Prepared:
+    """All users and games, picked once into scratch space for several marts."""
+    dimensions = shop.current(USERS).select("id", "country"), game_catalog(shop, *GAME_ATTRIBUTES)
+    return Prepared(*run_each(shop.spark, materialize, dimensions, workers))
+
+
 def prepared_for(shop: Shop, batch: DataFrame) -> Prepared:
     """If a batch of facts is small, only its users, so that the others' snapshots are not shuffled."""
-    if not is_small(batch):
+    wanted = batch.select(F.col("user_id").alias("id")).distinct()
+    if not is_small(wanted):
         return Prepared()
-    wanted = F.broadcast(batch.select(F.col("user_id").alias("id")))
-    return Prepared(users=latest(shop.history(USERS).join(wanted, "id", "left_semi")))
+    return Prepared(users=latest(shop.history(USERS).join(F.broadcast(wanted), "id", "left_semi")))
 
 
 def mart_rows(
@@ -93,14 +101,16 @@ def stamped_rows(shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, p
 
 def build_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared = Prepared()) -> int:
     """Replace a mart by one built from the whole raw history, and return its number of rows."""
-    return shop.warehouse.mart(mart).replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
+    table, parts = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact).parts()
+    count = table.replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
+    table.note(BUILT_FROM, parts)
+    return count
 
 
 def build_marts(shop: Shop, built_at: datetime, progress: Progress = log_progress, workers: int = 4) -> dict[str, int]:
     """Rebuild all three marts from one pass over the dimensions. Returns the number of rows per mart."""
     with scratch_scope(shop.spark):
-        dimensions = shop.current(USERS).select("id", "country"), game_catalog(shop, *GAME_ATTRIBUTES)
-        prepared = Prepared(*run_each(shop.spark, materialize, dimensions, workers))
+        prepared = prepared_in_full(shop, workers)
 
         def build(mart: Mart) -> tuple[str, int]:
             count = build_mart(shop, mart, built_at, prepared)

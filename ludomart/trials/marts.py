@@ -11,8 +11,8 @@ from ludomart.functions.times import month_key, parse_day
 from ludomart.operators.joins import union_all
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_table
-from ludomart.plans.maintenance import refresh_mart, restate_mart
 from ludomart.plans.marts import build_mart, read_days
+from ludomart.plans.updates import refresh_mart, restate_mart
 from ludomart.schemas import (
     DIMENSIONS,
     MARTS,

@@ -4,7 +4,6 @@ import pytest
 
 from ludomart.catalog import QUERIES, statement_of
 from ludomart.cli import main
-from ludomart.plans.admission import accepted_table
 from ludomart.schemas import PURCHASES, REVIEWS, SALES_MART
 from tests.shops import SMALL_SHOP
 from tests.support import assert_same, run_sql, tuples, write_rows
@@ -22,8 +21,10 @@ def test_loading_upkeep_and_sql(spark, command, shop_with, warehouse, tmp_path,
     assert warehouse.mart(SALES_MART).read().count() == 2
     command(source, "update")
     command(source, "compact", "purchases")
-    command(shop_with(purchases=SMALL_SHOP["purchases"][1:]).source.folder, "remove-deleted", "purchases")
+    command(shop_with(purchases=SMALL_SHOP["purchases"][:3]).source.folder, "remove-deleted", "purchases")
     assert warehouse.raw(PURCHASES).read().count() == 3
+    command(source, "roll-back", "2024-03-14")
+    assert warehouse.mart(SALES_MART).read().count() == 3
 
     statement = "SELECT id FROM mart_fact_purchases WHERE array_contains(platform, :on) AND purchase_date >= :day"
     command(source, "sql", statement, "--set", "on=mac", "--set", "day=2024-01-31", "--output", output)
@@ -45,7 +46,7 @@ def test_reports_on_an_adopted_history(spark, command, awkward_export, tmp_path)
 
 def test_admission_and_a_stream(command, awkward_export, warehouse, tmp_path):
     command(awkward_export, "admit", "reviews")
-    assert accepted_table(warehouse, REVIEWS).read().count() > 0
+    assert warehouse.accepted(REVIEWS).read().count() > 0
     write_rows(tmp_path / "landing" / "reviews" / "a.parquet", REVIEWS.schema, SMALL_SHOP["reviews"])
     command(awkward_export, "stream", "load_reviews", "--landing", str(tmp_path / "landing"))
     assert warehouse.raw(REVIEWS).read().count() == 2

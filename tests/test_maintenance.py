@@ -6,8 +6,9 @@ from ludomart import open_shop
 from ludomart.defaults import NEXT_RUN
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_table
-from ludomart.plans.maintenance import compact, refresh_mart, remove_deleted, restate_mart, update_marts
+from ludomart.plans.maintenance import compact, remove_deleted, roll_back
 from ludomart.plans.marts import build_mart
+from ludomart.plans.updates import refresh_mart, restate_mart, update_marts
 from ludomart.schemas import MARTS, PURCHASES, SALES_MART, SESSION_MART, SESSIONS, TABLES, UPDATED_AT
 from tests.shops import RUN, SMALL_SHOP
 from tests.support import at, tuples
@@ -16,6 +17,13 @@ ALL_TIME = "2024-01-01"
 LATER = RUN + timedelta(days=1)
 
 
+def assert_as_rebuilt(shop) -> None:
+    updated = [shop.warehouse.mart(mart).read() for mart in MARTS]
+    run_job(shop, "mart")
+    for mart, rows in zip(MARTS, updated):
+        assert tuples(rows.drop(UPDATED_AT)) == tuples(shop.warehouse.mart(mart).read().drop(UPDATED_AT))
+
+
 def test_refreshing_and_restating_equal_a_rebuild(shop_with, warehouse):
     run_job(shop_with(), since=ALL_TIME, run_time=RUN)
     mart = warehouse.mart(SALES_MART)
@@ -44,11 +52,42 @@ def test_updating_the_marts_after_a_load_equals_rebuilding_them(spark, awkward_e
         build_mart(shop, mart, at("2025-11-01"))
     run_job(shop, "raw", "2025-07-01", NEXT_RUN)
     update_marts(shop, NEXT_RUN)
-    updated = [shop.warehouse.mart(mart).read() for mart in MARTS]
+    assert_as_rebuilt(shop)
 
-    run_job(shop, "mart")
-    for mart, rows in zip(MARTS, updated):
-        assert tuples(rows.drop(UPDATED_AT)) == tuples(shop.warehouse.mart(mart).read().drop(UPDATED_AT))
+
+def test_an_update_follows_a_backfill_a_retitle_and_a_delete(shop_with, warehouse):
+    run_job(shop_with(purchases=SMALL_SHOP["purchases"][1:]), since=ALL_TIME, run_time=RUN)
+    february = warehouse.mart(SESSION_MART).folders()[0]
+    shop = shop_with(games=[("g2", "Knots II", *SMALL_SHOP["games"][1][2:])], purchases=SMALL_SHOP["purchases"][:3])
+    run_job(shop, "raw", run_time=LATER)
+    load_table(shop, PURCHASES, Run.at("2024-02-01", ALL_TIME))
+    remove_deleted(shop, PURCHASES)
+
+    made = update_marts(shop, LATER)
+    assert [made[mart.name].months for mart in MARTS] == [["2024-01", "2024-03", "2024-04"], ["2024-03"], ["2024-03"]]
+    changes = made[SALES_MART.name].changes.selectExpr("id", "old.game_title AS was", "new.game_title")
+    assert tuples(changes) == [("p1", None, "Gravel Cup"), ("p2", " Knots ", "Knots II"), ("p4", "", None)]
+    assert warehouse.mart(SALES_MART).months() == ["2024-01", "2024-03"]
+    assert february in warehouse.mart(SESSION_MART).folders()
+    assert not any(update.months for update in update_marts(shop, LATER).values())
+    assert_as_rebuilt(shop)
+
+
+def test_a_rollback_restores_raw_and_the_marts_and_lets_the_run_be_made_again(shop_with, warehouse):
+    def contents() -> list:
+        tables = (*map(warehouse.raw, TABLES), *map(warehouse.mart, MARTS))
+        return [tuples(table.read().drop(UPDATED_AT)) for table in tables]
+
+    run_job(shop_with(), since=ALL_TIME, run_time=RUN)
+    before = contents()
+    wrong = [("p4", "u1", "g1", "70.00", 0, "USD", "2024-05-01"), ("p5", "u2", "g1", "1.00", 0, "USD", "2024-06-01")]
+    shop = shop_with(purchases=wrong, genres=[(1, "???", "racing")])
+    run_job(shop, run_time=LATER)
+
+    assert roll_back(shop, LATER, LATER)[SALES_MART.name].months == ["2024-01", "2024-04", "2024-05", "2024-06"]
+    assert contents() == before and warehouse.mart(SALES_MART).months() == ["2024-01", "2024-03", "2024-04"]
+    assert not any(update.months for update in roll_back(shop, LATER, LATER).values())
+    assert load_table(shop_with(), PURCHASES, Run.at(LATER)) == 1 and shop.history(PURCHASES).count() == 5
 
 
 def test_compaction_keeps_the_last_version_as_a_whole(shop_with, warehouse):
