@@ -48,7 +48,10 @@ def _histories(shop: Shop, cutoff: Column, periods: int) -> DataFrame:
 
 
 def predict_player_churn(
-    spark: SparkSession, data: Data, cutoff: str | datetime = datetime(2025, 12, 1, tzinfo=UTC), training_periods: int = 3
+    spark: SparkSession,
+    data: Data,
+    cutoff: str | datetime = datetime(2025, 12, 1, tzinfo=UTC),
+    training_periods: int = 3,
 ) -> DataFrame:
     """For each player of the 56 days before the cutoff, the chance of no session in the 28 days after.
 

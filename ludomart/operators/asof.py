@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ludomart.functions.times import HOUR, floor_div
+from ludomart.functions.times import MINUTE, floor_div, shifted, time_slot
 from ludomart.operators.joins import union_all
 from ludomart.operators.skew import hot_keys
 
@@ -45,21 +45,17 @@ def with_following(
 ) -> DataFrame:
     """Add summaries of the events from each row through ``horizon`` microseconds later.
 
-    Time is cut into slots as long as the horizon, so these events are the rest of the row's slot
+    Time is cut into periods as long as the horizon, so these events are the rest of the row's period
     and the start of the next. The rows must be distinct.
     """
-    micros, position = F.unix_micros("at"), F.col("_position")
-    both_ends = rows.withColumn("_position", F.explode(F.array(micros, micros + horizon)))
-    in_slot = Window.partitionBy(*keys, "_slot")
-    rest, start = (_running(summaries, in_slot.orderBy(order)) for order in (position.desc(), position))
-    return (
-        _stacked(both_ends, events, keys, micros, summaries)
-        .withColumn("_slot", floor_div(position, horizon))
-        .withColumns({name: F.when(position == micros, rest[name]).otherwise(start[name]) for name in summaries})
-        .where("_is_row")
-        .groupBy(*rows.columns)
-        .agg(*_aggregates(summaries))
-    )
+
+    def in_periods(frame: DataFrame, shift: int = 0) -> DataFrame:
+        return frame.withColumn("at", shifted("at", shift)).withColumn("_period", time_slot("at", horizon))
+
+    events, keys = in_periods(events), [*keys, "_period"]
+    rest = with_later(in_periods(rows), events, keys, **summaries)
+    start = with_earlier(in_periods(rows, horizon), events, keys, **summaries)
+    return rest.union(in_periods(start, -horizon)).groupBy(*rows.columns).agg(*_aggregates(summaries))
 
 
 def _aggregates(summaries: Summaries) -> list[Column]:
@@ -80,10 +76,10 @@ def _stacked(rows: DataFrame, events: DataFrame, keys: Sequence[str], position:
 def _with_all_up_to(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], position: Column, summaries: Summaries
 ) -> DataFrame:
-    """A hot key is split by the hour, and each of its hours is given the summary of those before it."""
+    """A hot key is split by the minute, and each of its minutes is given the summary of those before it."""
     stacked = _stacked(rows.withColumn("_position", position), events, keys, position, summaries)
     is_hot = hot_keys(stacked, keys)
-    stacked = stacked.withColumn("_slot", F.when(is_hot, floor_div(F.col("_position"), HOUR)).otherwise(0))
+    stacked = stacked.withColumn("_slot", F.when(is_hot, floor_div(F.col("_position"), MINUTE)).otherwise(0))
     slots_before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(value.alias(name) for name, value in _running(summaries, slots_before).items()))
     slots = stacked.where(is_hot).groupBy(*keys, "_slot").agg(*_aggregates(summaries))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from ludomart.functions.times import utc_month
 from ludomart.operators.joins import lookup, union_all
 from ludomart.schemas import MONTH
-from ludomart.sources.stored import Batch, StoredTable
+from ludomart.sources.stored import Batch, Change, StoredTable
 
 # The number of appends after which a month's small files are merged.
 APPENDS_PER_MERGE = 100
@@ -26,10 +26,19 @@ def months_spanned(rows: DataFrame, table: StoredTable) -> list[str]:
     return sorted({*chain(*spans), *between})
 
 
-def append_and_merge(table: StoredTable, rows: DataFrame, batch: Batch, appends: int = APPENDS_PER_MERGE) -> None:
-    """Append one of very many batches, and merge the files of each month that has collected ``appends``."""
+def append_and_merge(
+    table: StoredTable,
+    rows: DataFrame,
+    batch: Batch,
+    appends: int = APPENDS_PER_MERGE,
+    merge: Change = lambda stored: stored,
+) -> None:
+    """Append one of very many batches, and merge the files of each month that has collected ``appends``.
+
+    ``merge`` may drop the rows that others in the same month supersede.
+    """
     table.append(rows, batch)
-    table.rewrite(lambda stored: stored, table.months(min_folders=appends))
+    table.rewrite(merge, table.months(min_folders=appends))
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: DataFrame, months: Collection[str]) -> None:

@@ -84,7 +84,7 @@ def consecutive_pairs(events: DataFrame, key: str, time: str, tie: str, value: s
     ordered by ``tie``. Only hot keys are cut into slots.
     """
     is_hot = hot_keys(events, [key])
-    slotted = events.withColumn("slot", F.when(is_hot, time_slot(time, HOUR)).otherwise(0))
+    slotted = events.withColumn("slot", F.when(is_hot, time_slot(time, MINUTE)).otherwise(0))
     slots = (
         slotted.where(is_hot)
         .groupBy(key, "slot")

@@ -9,13 +9,14 @@ from pyspark.sql import types as T
 
 from ludomart.functions.cleaning import to_staging
 from ludomart.functions.times import instant
-from ludomart.operators.months import append_and_merge, months_spanned, upsert
+from ludomart.operators.months import append_and_merge
+from ludomart.operators.ranks import top_rows
+from ludomart.operators.versions import latest
 from ludomart.plans.marts import mart_rows, prepared_for
-from ludomart.schemas import LOADED_AT, SESSION_MART, SESSIONS, UPDATED_AT, Table
+from ludomart.schemas import COUNT, INSTANT, LOADED_AT, SESSION_MART, SESSIONS, UPDATED_AT, Table, schema_of
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch
 from ludomart.streaming.runner import Feed, Landing, Stream
-from ludomart.streaming.state import Versions
 
 
 def raw_load(shop: Shop, landing: Landing, table: Table, since: str | datetime | None = None) -> Stream:
@@ -33,16 +34,23 @@ def raw_load(shop: Shop, landing: Landing, table: Table, since: str | datetime |
 def sessions_mart(shop: Shop, landing: Landing) -> Stream:
     """Keep a session mart at the latest version of each session, so that open ones get closed.
 
-    A batch rewrites only the months in which its sessions are or were.
+    A batch appends its own latest versions to their months and reads nothing of the mart. Readers pick
+    each id's last version, and a month drops its superseded ones whenever its files are merged.
     """
     columns = [field for field in SESSION_MART.schema if field.name not in ("id", UPDATED_AT)]
-    schema = T.StructType([SESSION_MART.schema["id"], *columns]).add("is_open", T.BooleanType())
+    added = schema_of(is_open=T.BooleanType(), _loaded_at=INSTANT, batch=COUNT)
+    schema = T.StructType([SESSION_MART.schema["id"], *columns, *added])
     mart = shop.warehouse.table("live", SESSION_MART.name, schema, event_time=SESSION_MART.date)
 
-    def merge(winners: DataFrame, batch: Batch) -> None:
-        sessions = winners.withColumn("is_open", F.isnull("ended_at"))
-        rows = mart_rows(shop, SESSION_MART, sessions, schema.names, prepared_for(shop, sessions))
-        upsert(mart, rows, winners.select("id"), months_spanned(winners, mart))
+    def last_versions(stored: DataFrame) -> DataFrame:
+        return top_rows(stored, ["id"], [F.desc(LOADED_AT), F.desc("batch")], 1).drop("position")
 
-    latest = Versions.by_load(SESSIONS).winners(landing.read(Feed(SESSIONS, raw=True)))
-    return Stream("sessions_mart", shop.warehouse, latest, merge, mart.read)
+    def upsert(arrived: DataFrame, batch: Batch) -> None:
+        sessions = latest(arrived).withColumns({"is_open": F.isnull("ended_at"), "batch": F.lit(batch.label)})
+        rows = mart_rows(shop, SESSION_MART, sessions, schema.names, prepared_for(shop, arrived))
+        append_and_merge(mart, rows, batch, merge=last_versions)
+
+    def current() -> DataFrame:
+        return last_versions(mart.read()).drop(LOADED_AT, "batch")
+
+    return Stream("sessions_mart", shop.warehouse, landing.read(Feed(SESSIONS, raw=True)), upsert, current)

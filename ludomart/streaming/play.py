@@ -2,19 +2,22 @@
 
 Spark's session windows and stream-to-stream joins give final rows only behind a watermark, and put
 all of a key's rows into one task. These streams keep their state in month-partitioned tables, and
-each batch revises the part of the result that its rows can affect.
+each batch reads the stretch of time that its rows can affect and appends only what changes there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_zero
-from ludomart.functions.times import DAY, MINUTE, month_after, shifted, utc_month
+from ludomart.functions.times import DAY, MINUTE, shifted, utc_month
 from ludomart.operators.asof import Summary, with_following
 from ludomart.operators.joins import lookup, union_all
-from ludomart.operators.months import append_and_merge, months_of, upsert
+from ludomart.operators.months import append_and_merge, months_spanned
 from ludomart.operators.timelines import with_islands
 from ludomart.schemas import COUNT, INSTANT, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
+from ludomart.scratch import materialize
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch, StoredTable
 from ludomart.streaming.runner import Feed, Landing, Stream
@@ -23,9 +26,10 @@ VISIT_GAP = 30 * MINUTE
 FIRST_PLAY_HORIZON = DAY
 
 # One row per visit and game, so that the distinct games of merged visits can still be counted.
+# A row with negative sessions takes back a visit that has since been merged into another.
 VISIT_GAMES = schema_of(user_id=TEXT, visit_start=INSTANT, visit_end=INSTANT, game_id=TEXT, sessions=COUNT)
 # Purchases, which have an id, and starts of sessions, which have none.
-PLAY_EVENTS = schema_of(id=TEXT, user_id=TEXT, game_id=TEXT, at=INSTANT)
+PLAY_EVENTS = schema_of(id=TEXT, user_id=TEXT, game_id=TEXT, at=INSTANT, batch=COUNT)
 FIRST_PLAYS = schema_of(
     id=TEXT, user_id=TEXT, game_id=TEXT, purchased_at=INSTANT, session_count=COUNT, first_played_at=INSTANT
 )
@@ -40,14 +44,31 @@ def _joined_up(spans: DataFrame) -> DataFrame:
     )
 
 
-def _months_in_reach(visits: StoredTable, new: DataFrame) -> list[str]:
-    """The months in which the new spans end, or a stored visit that they could join."""
-    earliest, latest = shifted(F.min("visit_start"), -VISIT_GAP), shifted(F.max("visit_end"), VISIT_GAP)
-    first_month = new.agg(utc_month(earliest)).first()[0]
+def _netted(visits: DataFrame) -> DataFrame:
+    """What is left of visits after those taken back."""
+    return visits.groupBy(VISIT_GAMES.names[:-1]).agg(F.sum("sessions").alias("sessions")).where("sessions != 0")
+
+
+def _reach(rows: DataFrame, keys: Sequence[str], start: str, end: str, margin: int) -> DataFrame:
+    """Per key, the ``first_at`` and ``last_at`` of the time that lies within a margin of its rows."""
+    first, last = shifted(F.min(start), -margin), shifted(F.max(end), margin)
+    return rows.groupBy(*keys).agg(first.alias("first_at"), last.alias("last_at"))
+
+
+def _within(stored: DataFrame, reach: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The stored rows that overlap their key's reach. The reach of all keys together lets the scan skip files."""
+    bounds = reach.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
+    nearby = lookup(stored.where((F.col(end) >= first) & (F.col(start) <= last)), reach, *keys, how="inner")
+    return nearby.where((F.col(end) >= F.col("first_at")) & (F.col(start) <= F.col("last_at"))).select(stored.columns)
+
+
+def _visits_in_reach(visits: StoredTable, new: DataFrame) -> DataFrame:
+    """The stored visits that the new spans could join."""
+    reach = _reach(new, ["user_id"], "visit_start", "visit_end", VISIT_GAP)
+    first_month = new.agg(utc_month(shifted(F.min("visit_start"), -VISIT_GAP))).first()[0]
     recent = visits.read([month for month in visits.months() if first_month and month >= first_month])
-    reach = new.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
-    in_reach = (F.col("visit_end") >= F.col("earliest")) & (F.col("visit_start") <= F.col("latest"))
-    return months_of(union_all([new, lookup(recent, reach, "user_id").where(in_reach)]), visits.month)
+    return _netted(_within(recent, reach, ["user_id"], "visit_start", "visit_end"))
 
 
 def play_visits(shop: Shop, landing: Landing) -> Stream:
@@ -66,11 +87,13 @@ def play_visits(shop: Shop, landing: Landing) -> Stream:
     )
 
     def merge(new: DataFrame, batch: Batch) -> None:
-        table.rewrite(lambda stored: _joined_up(stored.unionByName(new)), _months_in_reach(table, new), batch)
+        old = materialize(_visits_in_reach(table, new))
+        taken_back = old.withColumn("sessions", -F.col("sessions"))
+        append_and_merge(table, _netted(_joined_up(old.unionByName(new)).union(taken_back)), batch, merge=_netted)
 
     def visits() -> DataFrame:
         return (
-            table.read()
+            _netted(table.read())
             .groupBy("user_id", "visit_start", "visit_end")
             .agg(F.sum("sessions").alias("session_count"), F.count("*").alias("game_count"))
         )
@@ -81,8 +104,8 @@ def play_visits(shop: Shop, landing: Landing) -> Stream:
 def first_plays(shop: Shop, landing: Landing) -> Stream:
     """Tell for each purchase how often, and when first, the buyer started the game within a day.
 
-    Either side may arrive first. A batch matches again the users and games that it mentions, in the
-    months whose purchases it can affect.
+    Either side may arrive first. A batch appends the matches of its own purchases, and of those that
+    one of its sessions follows. A purchase only ever gains sessions, so its fullest match counts.
     """
     events = shop.warehouse.table("live", "play_events", PLAY_EVENTS, event_time="at")
     matches = shop.warehouse.table("live", "first_plays", FIRST_PLAYS, event_time="purchased_at")
@@ -93,21 +116,26 @@ def first_plays(shop: Shop, landing: Landing) -> Stream:
         ]
     )
 
+    def fullest(stored: DataFrame) -> DataFrame:
+        best = F.max("session_count"), F.min("first_played_at")
+        return stored.groupBy("id", *PAIR, "purchased_at").agg(*best).toDF(*FIRST_PLAYS.names)
+
     def match(new: DataFrame, batch: Batch) -> None:
-        append_and_merge(events, new, batch)
-        affected = F.array(utc_month(shifted("at", -FIRST_PLAY_HORIZON)), utc_month("at"))
-        months = months_of(new, F.explode(affected))
-        pairs = new.select(*PAIR).distinct()
-        known = lookup(events.read({*months, *map(month_after, months)}), pairs, *PAIR, how="left_semi")
+        append_and_merge(events, new.withColumn("batch", F.lit(batch.label)), batch)
+        # A session can follow a purchase of the day before, whose other sessions can be a day later.
+        reach = _reach(new, PAIR, "at", "at", FIRST_PLAY_HORIZON)
+        known = materialize(_within(events.read(months_spanned(reach, events)), reach, PAIR, "at", "at"))
         matched = with_following(
-            known.where(F.isnotnull("id") & utc_month("at").isin(months)),
+            known.where(F.isnotnull("id")),
             known.where(F.isnull("id")),
             PAIR,
             FIRST_PLAY_HORIZON,
             sessions=Summary(F.sum, F.lit(1)),
             first_played_at=Summary(F.min, F.col("at")),
+            last_batch=Summary(F.max, F.col("batch")),
         )
-        rows = matched.withColumns({"purchased_at": F.col("at"), "session_count": or_zero("sessions")})
-        upsert(matches, rows, pairs, months)
+        changed = matched.where(F.greatest("batch", "last_batch") == batch.label)
+        rows = changed.withColumns({"purchased_at": F.col("at"), "session_count": or_zero("sessions")})
+        append_and_merge(matches, rows, batch, merge=fullest)
 
-    return Stream("first_plays", shop.warehouse, arrivals, match, matches.read)
+    return Stream("first_plays", shop.warehouse, arrivals, match, lambda: fullest(matches.read()))

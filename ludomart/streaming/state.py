@@ -1,52 +1,58 @@
 """Stateful steps for streams whose rows are repeated, replaced and out of order.
 
-They are plain aggregates. Spark computes those in part before the shuffle, so a key with any number
-of rows in a batch reaches the state store once per task, and its state stays one row.
+Each first thins out every few thousand rows on their own, so a key with any number of rows in a batch
+sends few of them to its task. A key's state is one row.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ludomart.schemas import LOADED_AT, Table
-
-
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first delivers it."""
-    # In a stream this is the time of the batch, which is the same again when a batch is repeated.
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*rows.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
-
-
-@dataclass(frozen=True)
-class Versions:
-    """Rows with the same ``keys`` are versions of one another, and the one lowest in ``rank`` counts."""
-
-    keys: Sequence[str]
-    event_time: str
-    rank: Sequence[Column]
-
-    @classmethod
-    def by_load(cls, table: Table) -> "Versions":
-        """The versions of a raw table, where an id's last load counts."""
-        return cls(["id"], table.event_time, [-F.unix_micros(LOADED_AT)])
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """For each key in a batch of a stream, the version that counts among all that have arrived.
-
-        ``first_at`` and ``last_at`` span the event times that its versions have had, and so the only
-        months in which a stored table can hold the key.
-        """
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        return (
-            rows.groupBy(*self.keys)
-            .agg(
-                F.min_by(values, F.struct(*self.rank)).alias("winner"),
-                F.min(self.event_time).alias("first_at"),
-                F.max(self.event_time).alias("last_at"),
-            )
-            .select(*self.keys, "winner.*", "first_at", "last_at")
-        )
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once, in the batch that first delivers it. Rows with one key must be copies."""
+    return _least_per_key(rows, [key]).dropDuplicates([key])
+
+
+def latest_first(timestamp: str) -> Column:
+    """A text of fixed length that sorts later instants first."""
+    return F.lpad(F.hex(F.unix_micros(timestamp).bitwiseXOR(2**63 - 1)), 16, "0")
+
+
+def replacements(rows: DataFrame, keys: Sequence[str], rank: Sequence[Column], values: Column) -> DataFrame:
+    """The changes to the version that counts for each key, which is the one whose texts of ``rank`` sort first.
+
+    Gives the fields of a new winner's ``values`` with ``sign`` 1, and those that it replaces with ``sign`` -1.
+    They are kept as JSON, so instants must be given as numbers.
+    """
+
+    def replace(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best, (held,) = min(min(arrived["version"]) for arrived in arrivals), state.getOption or (None,)
+        if held is None or best < held:
+            state.update((best,))
+            yield pd.DataFrame({"gained": [best], "lost": [held]})
+
+    version = F.concat(F.hex(F.concat(*rank)), F.lit(" "), F.to_json(values)).alias("version")
+    versions = _least_per_key(rows.select(*keys, version), keys).groupBy(*keys)
+    changes = versions.applyInPandasWithState(
+        replace, "gained string, lost string", "version string", "update", GroupStateTimeout.NoTimeout
+    )
+    signed = changes.selectExpr("stack(2, gained, 1, lost, -1) AS (version, sign)").where("version IS NOT NULL")
+    decoded = F.from_json(F.split("version", " ", 2)[1], rows.select(values).schema[0].dataType)
+    return signed.withColumn("values", decoded).select("values.*", "sign")
+
+
+def _least_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per Arrow batch and key, the least value of each other column."""
+    others = [name for name in rows.columns if name not in keys]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "min") for name in others])
+            yield from least.rename_columns([*keys, *others]).to_batches()
+
+    return rows.mapInArrow(thin, rows.select(*keys, *others).schema.toNullable())

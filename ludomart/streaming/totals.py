@@ -1,26 +1,18 @@
 """Running totals. Each batch adds its own changes to the stored totals, and no history is summed again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ludomart.functions.measures import TOTAL, any_of
 from ludomart.functions.times import utc_date
-from ludomart.operators.joins import lookup, union_all
-from ludomart.operators.months import append_and_merge, months_spanned
-from ludomart.operators.ranks import top_rows
 from ludomart.plans.admission import is_incomplete
 from ludomart.plans.marts import with_game
 from ludomart.schemas import (
     COUNT,
     DATE,
-    FLAG,
     INSTANT,
     LOADED_AT,
     PAIR,
-    PRICE,
     PURCHASES,
     REQUESTS,
     REVIEWS,
@@ -31,27 +23,12 @@ from ludomart.schemas import (
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch, StoredTable
 from ludomart.streaming.runner import Feed, Landing, Stream
-from ludomart.streaming.state import Versions, first_arrivals
+from ludomart.streaming.state import first_arrivals, latest_first, replacements
 
 DAILY_REVENUE = schema_of(purchase_date=DATE, genre_name=TEXT, currency=TEXT, purchase_count=COUNT, revenue=TOTAL)
 GAME_RATINGS = schema_of(game_id=TEXT, voters=COUNT, points=COUNT, positive_votes=COUNT, last_review_at=INSTANT)
 REQUEST_COUNTS = schema_of(window_start=INSTANT, target=TEXT, request_count=COUNT, incomplete_count=COUNT)
 
-# Ledgers: what each batch added for a key, so that a later version can take exactly that back.
-COUNTED_SALES = schema_of(id=TEXT, batch=COUNT, purchased_at=INSTANT, genre_name=TEXT, currency=TEXT, price_paid=PRICE)
-COUNTED_VOTES = schema_of(
-    user_id=TEXT, game_id=TEXT, batch=COUNT, created_at=INSTANT, rating=T.ShortType(), is_positive=FLAG
-)
-
-
-def _enter(ledger: StoredTable, winners: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
-    """Record a batch's winners. Returns them with ``sign`` 1, and the entries they replace with ``sign`` -1."""
-    # A batch that is repeated may find its own entries, which it must not take back.
-    earlier = ledger.read(months_spanned(winners, ledger)).where(F.col("batch") < batch.label)
-    replaced = top_rows(lookup(earlier, winners.select(*keys), *keys, how="left_semi"), keys, [F.desc("batch")], 1)
-    append_and_merge(ledger, winners.withColumn("batch", F.lit(batch.label)), batch)
-    return union_all([winners.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
-
 
 def _add(totals: StoredTable, changes: DataFrame, batch: Batch, count: str, **others) -> None:
     """Sum ``count`` and merge the ``others`` by their aggregates. A group whose count falls to 0 goes."""
@@ -66,41 +43,38 @@ def _add(totals: StoredTable, changes: DataFrame, batch: Batch, count: str, **ot
 
 
 def daily_revenue(shop: Shop, landing: Landing) -> Stream:
-    """Keep revenue per day, genre and currency from overlapping loads, in which a purchase counts once."""
-    versions = Versions.by_load(PURCHASES)
-    sales = landing.read(Feed(PURCHASES, raw=True)).drop("user_id", "discount_pct")
+    """Keep revenue per day, genre and currency from overlapping loads, in which a purchase counts once.
+
+    Genres are those of the catalog when the stream starts. A correction takes back exactly what was added.
+    """
+    sales = with_game(landing.read(Feed(PURCHASES, raw=True)), shop, "genre_name")
+    counted = F.struct(utc_date("purchased_at").alias("purchase_date"), "genre_name", "currency", "price_paid")
     totals = shop.warehouse.table("live", "daily_revenue", DAILY_REVENUE)
-    ledger = shop.warehouse.table("live", "counted_sales", COUNTED_SALES, event_time="purchased_at")
-
-    def update(winners: DataFrame, batch: Batch) -> None:
-        changes = _enter(ledger, with_game(winners, shop, "genre_name"), versions.keys, batch).select(
-            utc_date("purchased_at").alias("purchase_date"),
-            "genre_name",
-            "currency",
-            F.col("sign").alias("purchase_count"),
-            (F.col("sign") * F.col("price_paid")).alias("revenue"),
-        )
-        _add(totals, changes, batch, "purchase_count", revenue=F.sum)
 
-    return Stream("daily_revenue", shop.warehouse, versions.winners(sales), update, totals.read)
+    def update(signed: DataFrame, batch: Batch) -> None:
+        changes = signed.withColumns({"purchase_count": F.col("sign"), "revenue": F.col("sign") * F.col("price_paid")})
+        _add(totals, changes.select(DAILY_REVENUE.names), batch, "purchase_count", revenue=F.sum)
+
+    signed_sales = replacements(sales, ["id"], [latest_first(LOADED_AT)], counted)
+    return Stream("daily_revenue", shop.warehouse, signed_sales, update, totals.read)
 
 
 def game_ratings(shop: Shop, landing: Landing) -> Stream:
     """Keep each game's rating at one vote per user: their newest review, as it was last loaded."""
-    votes = Versions(PAIR, "created_at", [-F.unix_micros("created_at"), -F.unix_micros(LOADED_AT), F.col("id")])
-    reviews = landing.read(Feed(REVIEWS, raw=True))
+    rank = [latest_first("created_at"), latest_first(LOADED_AT), F.col("id")]
+    vote = F.struct("game_id", "rating", "is_positive", F.unix_micros("created_at").alias("created_at"))
+    votes = replacements(landing.read(Feed(REVIEWS, raw=True)), PAIR, rank, vote)
     totals = shop.warehouse.table("live", "game_ratings", GAME_RATINGS)
-    ledger = shop.warehouse.table("live", "counted_votes", COUNTED_VOTES, event_time="created_at")
 
-    def update(winners: DataFrame, batch: Batch) -> None:
+    def update(signed: DataFrame, batch: Batch) -> None:
         sign = F.col("sign")
-        changes = _enter(ledger, winners, votes.keys, batch).select(
+        changes = signed.select(
             "game_id",
             sign.alias("voters"),
             (sign * F.col("rating")).alias("points"),
             F.when(F.col("is_positive") == 1, sign).otherwise(0).alias("positive_votes"),
             # A vote is never replaced by an older one, so this maximum need not be taken back.
-            F.col("created_at").alias("last_review_at"),
+            F.timestamp_micros("created_at").alias("last_review_at"),
         )
         _add(totals, changes, batch, "voters", points=F.sum, positive_votes=F.sum, last_review_at=F.max)
 
@@ -108,7 +82,7 @@ def game_ratings(shop: Shop, landing: Landing) -> Stream:
         mean = (F.col("points") / F.col("voters")).alias("avg_rating")
         return totals.read().select("game_id", "voters", mean, "positive_votes", "last_review_at")
 
-    return Stream("game_ratings", shop.warehouse, votes.winners(reviews), update, ratings)
+    return Stream("game_ratings", shop.warehouse, votes, update, ratings)
 
 
 def request_monitor(shop: Shop, landing: Landing) -> Stream:
@@ -128,4 +102,4 @@ def request_monitor(shop: Shop, landing: Landing) -> Stream:
         )
         _add(totals, changes, batch, "request_count", incomplete_count=F.sum)
 
-    return Stream("request_monitor", shop.warehouse, first_arrivals(requests), update, totals.read)
+    return Stream("request_monitor", shop.warehouse, first_arrivals(requests, "request_id"), update, totals.read)

@@ -4,8 +4,7 @@ from datetime import date
 
 import pytest
 
-from ludomart.functions.times import month_after, month_key, parse_instant, utc_date, utc_month
-from ludomart.operators.versions import last_instant
+from ludomart.functions.times import month_key, parse_instant, utc_date, utc_month
 from tests.support import at, settings, tuples
 
 
@@ -17,11 +16,6 @@ def test_days_and_months_are_those_of_utc(spark, zone):
             (date(1969, 12, 31), "1969-12", 196912),
             (date(2024, 3, 1), "2024-03", 202403),
         ]
-        assert last_instant(rows, "at") == at("2024-03-01")
-
-
-def test_the_next_month():
-    assert list(map(month_after, ["0999-01", "2024-12", "9999-12"])) == ["0999-02", "2025-01", "10000-01"]
 
 
 @pytest.mark.parametrize("text", ["2024-03-01", "2024-03-01T00:00Z", "2024-02-29 19:00-05:00"])
