@@ -19,7 +19,7 @@ from ludomart.llm.columns import computed, valid_text
 from ludomart.llm.labels import flags_by_document, labelled_sample
 from ludomart.llm.ordering import with_total_before
 from ludomart.llm.runtime import ship_code, workspace
-from ludomart.llm.words import ngrams, split_words
+from ludomart.llm.words import mix, split_words
 from ludomart.scratch import materialize
 
 BUCKETS = 2**16
@@ -86,12 +86,15 @@ def _text_and_fold() -> list[Column]:
 
 
 def _features(texts: pa.Array, folds: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and word pair, the number of its text, and its bucket counted on through the folds."""
+    """For every word and word pair, the number of its text, and its bucket counted on through the folds.
+
+    A pair is hashed by the difference of its words' hashes, so all doubled words share one bucket.
+    """
     words = split_words(texts, marks_apart=True)
-    hashes = words.hashes()
-    pairs, pair_bounds = ngrams(hashes, words.bounds, 2)
-    owners = np.concatenate((words.owners(), np.repeat(np.arange(len(texts)), np.diff(pair_bounds))))
-    buckets = np.concatenate((hashes, pairs)).view(np.int64) & BUCKETS - 1
+    hashes, owners = words.hashes(), words.owners()
+    is_pair = owners[1:] == owners[:-1]
+    buckets = np.concatenate((hashes, mix(np.diff(hashes)[is_pair]))).view(np.int64) & BUCKETS - 1
+    owners = np.concatenate((owners, owners[1:][is_pair]))
     return owners, (folds.to_numpy() * BUCKETS)[owners] + buckets
 
 
