@@ -1,6 +1,7 @@
 """What the corpus operators need from the cluster: their code on its executors, and its memory and disks back."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -15,20 +16,25 @@ from ludomart.sources.files import Folder
 
 _ARCHIVE = "ludomart.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipping = threading.Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
     """Let Python workers import this library even where it is not installed. It is sent once per application."""
     package = Path(__file__).parents[1]
-    if not package.is_dir() or any(file.endswith(f"/{_ARCHIVE}") for file in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(file.endswith(f"/{_ARCHIVE}") for file in spark.sparkContext.listFiles):
+            folder = Folder(spark, f"{shared_folder(spark)}/code-{uuid.uuid4().hex}")
+            folder.add_bytes(_ARCHIVE, _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = Folder(spark, f"{shared_folder(spark)}/code-{uuid.uuid4().hex}")
-    folder.add_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    return content.getvalue()
 
 
 def release_memory() -> None:
