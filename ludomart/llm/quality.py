@@ -22,13 +22,13 @@ from ludomart.llm.runtime import ship_code, workspace
 from ludomart.llm.words import mix, split_words
 from ludomart.scratch import materialize
 
-BUCKETS = 2**16
+BUCKETS = 2**14
 # Each text is scored by a target model fitted without its fold, so labelled texts get no head start.
 FOLDS = 4
 # A longer text gets the weight of an average passage with so many features, so that length alone decides nothing.
 PASSAGE_FEATURES = 512
 # The target model leans on the raw one as if it had seen so many more features per bucket.
-SMOOTHING = 0.25
+SMOOTHING = 1.0
 
 
 def resample(
