@@ -41,7 +41,7 @@ def _shop_volume(sold: DataFrame) -> Column:
     age = F.col("age")
     daily = sold.groupBy("age").agg(F.sum("purchases").alias("purchases"), F.sum("discounts").alias("discounts"))
     discount = F.col("discounts") / F.col("purchases")
-    history, usual, level = daily.agg(F.max(age), F.median(discount), F.sum("purchases") / F.max(age)).first()
+    history, usual, record = daily.agg(F.max(age), F.median(discount), or_zero(F.max("purchases"))).first()
     days = (
         sold.sparkSession.range(1, (history or 0) + 1, numPartitions=1)
         .toDF("age")
@@ -51,7 +51,8 @@ def _shop_volume(sold: DataFrame) -> Column:
     reach = F.when(age > 0, TREND_DAYS).otherwise(DAMPING_DAYS)
     weekdays = [(F.pmod(age, F.lit(7)) == weekday).cast("int") for weekday in range(7)]
     features = [F.tanh(age / reach) * reach / TREND_DAYS, F.col("on_sale"), *weekdays]
-    return linear.fit(days, features, or_zero("purchases"), "poisson", level or 0.0, _weight())
+    # The unit does not change the fit, but in units of the record day its first steps cannot overshoot.
+    return record * linear.fit(days, features, or_zero("purchases") / record, "poisson", 1.0, _weight())
 
 
 def forecast_genre_purchases(

@@ -174,6 +174,16 @@ def test_days_older_than_a_year_reach_the_fit(spark, shop_with, monkeypatch):
     assert max(forecast_after(spark, shop_with, counts).values()) < 1.5
 
 
+def test_in_a_large_shop_the_forecast_is_a_tenth_better_than_the_recent_mean(spark, shop_with):
+    ages = np.arange(-13, 85)
+    rates = 400 * np.exp(-ages / 500) * np.where(np.isin(ages % 7, (1, 2)), 1.3, 1)
+    counts = np.random.default_rng(6).poisson(rates)
+    forecast = forecast_after(spark, shop_with, dict(zip(ages.tolist(), counts)))
+    actual, recent = counts[13::-1], counts[14:42].mean()
+    assert actual.sum() > 5000
+    assert np.abs(actual - list(forecast.values())).mean() < 0.9 * np.abs(actual - recent).mean()
+
+
 def test_a_stray_old_purchase_and_a_sudden_start_keep_the_forecast_sane(spark, shop_with):
     days = ["1900-01-01", "2025-11-15", *["2025-11-16"] * 100]
     purchases = [(str(number), "u1", "g1", "1.00", 0, "USD", day) for number, day in enumerate(days)]
