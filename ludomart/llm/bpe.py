@@ -35,7 +35,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> Data
     def compute(texts: pa.Array) -> list[pa.Array]:
         codec = codec_of(definition.value)
         ids = codec.encode(texts)
-        return [ids, *codec.character_ranges(texts, ids)] if offsets else [ids]
+        if not offsets:
+            return [ids]
+        parts = steps(pc.binary_length(texts).to_numpy(), 2**20)
+        ranges = (codec.character_ranges(texts[start:end], ids[start:end]) for start, end in parts)
+        return [ids, *map(pa.concat_arrays, zip(*ranges))]
 
     columns = "ids array<int>" + ", starts array<int>, ends array<int>" * offsets
     return computed(docs, ["doc_id"], valid_text(), compute, columns, STEP_BYTES)
@@ -91,6 +95,7 @@ class Codec:
         return lists(ids.view(np.int32), word_bounds[np.searchsorted(cuts, bounds)] // 4)
 
     def character_ranges(self, texts: pa.Array, ids: pa.Array) -> list[pa.Array]:
+        """For each token, the character that holds its first byte, and the one after that with its last."""
         (content, bounds), (tokens, token_bounds) = flat_bytes(texts), flat_list(ids)
         edges = bounds_of(self._token_sizes[tokens])
         begun = bounds_of(content & 0xC0 != 0x80)

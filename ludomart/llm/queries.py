@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.functions.measures import or_zero
 from ludomart.llm.bpe import decode, encode
 from ludomart.llm.columns import utf8_bytes
 from ludomart.llm.embeddings import embedding_duplicates
@@ -99,13 +100,17 @@ def nearest_embeddings(spark: SparkSession, folder: str, k: int = 5, query_every
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of each document's ids in the multilingual vocabulary, and of the bytes that they decode to."""
+    """Digests of each document's ids in the multilingual vocabulary and of the bytes that they decode to.
+
+    ``n_chars`` is the character at which the last token ends.
+    """
     tokenizer = load_tokenizer(MULTILINGUAL_RANKS)
-    encoded = encode(read_table(spark, folder, "documents"), tokenizer).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    encoded = encode(read_table(spark, folder, "documents"), tokenizer, offsets=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        or_zero(F.array_max("ends")).cast("long").alias("n_chars"),
     )
     decoded = F.sha2("bytes", 256).alias("decoded_sha256")
-    return decode(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", decoded)
+    return decode(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", decoded, "n_chars")

@@ -126,7 +126,7 @@ def test_the_queries_on_sample_data(spark, tokenizer, ranks):
     for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
         content, ids, count = row["text"].encode(), encoder(row["text"]), len(tokenizer.encode(row["text"]).ids)
         counts.append((row["doc_id"], len(content), count, count > 512))
-        joined = ",".join(map(str, ids)).encode()
-        digests.append((row["doc_id"], len(ids), sha256(joined).hexdigest(), sha256(content).hexdigest()))
+        hashes = (sha256(hashed).hexdigest() for hashed in (",".join(map(str, ids)).encode(), content))
+        digests.append((row["doc_id"], len(ids), *hashes, len(row["text"])))
     assert sorted(tuples(document_token_counts(spark, folder))) == sorted(counts)
     assert sorted(tuples(token_round_trip(spark, folder))) == sorted(digests)
