@@ -34,7 +34,7 @@ def first_come(claims: DataFrame, holders: DataFrame, order: str, keys: Sequence
     """
     claims = waiting = claims.select(order, *dict.fromkeys(column for key in keys for column in key))
     for key in keys:
-        # Claims are few beside the stored rows, which are cut down to the keys claimed before any shuffle.
+        # While the keys claimed are few enough to broadcast, the stored rows are only scanned.
         waiting = _without(waiting, holders.join(claims.select(*key).distinct(), list(key), "left_semi"), [key])
     if len(keys) == 1:
         return _earliest(waiting, order, keys[0]).select(order)

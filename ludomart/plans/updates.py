@@ -7,6 +7,7 @@ and games that a mart shows with outdated attributes. Only the months that hold
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from ludomart.schemas import LOADED_AT, MARTS, MONTH, UPDATED_AT, Mart
 from ludomart.scratch import materialize
 from ludomart.session import run_each
 from ludomart.shop import Shop
-from ludomart.sources.stored import months_held
+from ludomart.sources.stored import StoredTable, months_held
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +54,29 @@ def update_marts(shop: Shop, built_at: datetime) -> dict[str, Update]:
 
     Each mart changes in one commit. Repeating the update rewrites nothing.
     """
-    prepared = prepared_in_full(shop)
+    update = partial(_update_mart, shop, built_at=built_at, prepared=prepared_in_full(shop))
+    return {mart.name: made for mart, made in zip(MARTS, run_each(shop.spark, update, MARTS))}
 
-    def update(mart: Mart) -> tuple[str, Update]:
-        table, parts = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact).parts()
-        facts = materialize(_changed_facts(shop, mart, parts, built_at, prepared))
-        outdated = _outdated(shop, mart, ATTRIBUTES, prepared)
-        moved = facts.select(F.explode(F.array_compact(F.array(f"old.{MONTH}", f"new.{MONTH}"))).alias(MONTH))
-        months = months_of(union_all([moved, *(keys.select(MONTH) for keys in outdated.values())]))
 
-        def others(stored: DataFrame) -> DataFrame:
-            return _restated(lookup(stored, facts.select("id"), "id", how="left_anti"), mart, outdated, built_at)
+def _update_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared) -> Update:
+    table, parts = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact).parts()
+    facts = materialize(_changed_facts(shop, mart, parts, built_at, prepared))
+    outdated = _outdated(shop, mart, ATTRIBUTES, prepared)
+    fact_months = months_of(facts, F.explode(F.array_compact(F.array(f"old.{MONTH}", f"new.{MONTH}"))))
+    months = sorted({*fact_months, *_months_showing(outdated)})
 
-        restated = others(table.read(months)).select("id", "old", row_of(_values(mart)).alias("new"))
-        fresh = facts.where(F.isnotnull("new")).select("id", "new.*", instant(built_at).alias(UPDATED_AT))
-        table.rewrite(lambda stored: others(stored).drop("old").unionByName(fresh), months)
-        if parts != table.noted(BUILT_FROM):
-            table.note(BUILT_FROM, parts)
-        log.info("mart.%s: %d months rewritten", mart.name, len(months))
-        return mart.name, Update(months, facts.unionByName(restated.where("old != new")))
+    def unchanged_facts(stored: DataFrame) -> DataFrame:
+        may_go = F.col(MONTH).isin(fact_months)
+        staying = lookup(stored.where(may_go), facts.select("id"), "id", how="left_anti")
+        return _restated(staying.unionByName(stored.where(~may_go)), mart, outdated, built_at)
 
-    return dict(run_each(shop.spark, update, MARTS))
+    restated = unchanged_facts(table.read(months)).select("id", "old", row_of(_values(mart)).alias("new"))
+    fresh = facts.where(F.isnotnull("new")).select("id", "new.*", instant(built_at).alias(UPDATED_AT))
+    table.rewrite(lambda stored: unchanged_facts(stored).drop("old").unionByName(fresh), months)
+    if parts != table.noted(BUILT_FROM):
+        table.note(BUILT_FROM, parts)
+    log.info("mart.%s: %d months rewritten", mart.name, len(months))
+    return Update(months, facts.unionByName(restated.where("old != new")))
 
 
 def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datetime) -> list[str]:
@@ -97,7 +100,7 @@ def restate_mart(shop: Shop, mart: Mart, built_at: datetime, attributes: Sequenc
     Returns the rows that changed, with their earlier values in the struct ``old``.
     """
     table, outdated = shop.warehouse.mart(mart), _outdated(shop, mart, attributes, Prepared())
-    months = months_of(union_all(keys.select(MONTH) for keys in outdated.values()))
+    months = _months_showing(outdated)
     changed = _restated(table.read(months), mart, outdated, built_at).where(row_of(_values(mart)) != F.col("old"))
     table.rewrite(lambda stored: _restated(stored, mart, outdated, built_at).drop("old"), months)
     return changed
@@ -113,14 +116,24 @@ def _changed_facts(shop: Shop, mart: Mart, parts: list[str], built_at: datetime,
     table, raw = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact)
     seen = table.noted(BUILT_FROM)
     lost = None if seen is None else months_held(set(seen) - set(parts))
-    touched = raw.read_parts(set(parts) - set(seen or ())).select("id").union(table.read(lost).select("id"))
-    ids = materialize(touched.distinct())
-    facts = latest(lookup(raw.read_parts(parts), ids, "id", how="left_semi"))
-    due = stamped_rows(shop, mart, facts, built_at, prepared)
-    old = table.read().join(ids, "id", "left_semi").select("id", row_of(_values(mart)).alias("old"))
+    arrived = raw.read_parts(set(parts) - set(seen or ()))
+    ids = materialize(arrived.select("id").union(table.read(lost).select("id")).distinct())
+    if lost == set():
+        # Only a later stamp can outrank a row that has arrived, and the files' statistics rule out all others.
+        (earliest,) = arrived.agg(F.unix_micros(F.min(LOADED_AT))).first()
+        versions = raw.read().where(F.col(LOADED_AT) >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    else:
+        versions = _months_holding(raw, ids)
+    due = stamped_rows(shop, mart, latest(lookup(versions, ids, "id", how="left_semi")), built_at, prepared)
+    old = _months_holding(table, ids).join(ids, "id", "left_semi").select("id", row_of(_values(mart)).alias("old"))
     return old.join(due.select("id", row_of(_values(mart)).alias("new")), "id", "full").where("NOT old <=> new")
 
 
+def _months_holding(table: StoredTable, ids: DataFrame) -> DataFrame:
+    """The rows of those months in which a table has any of the ids. A corrected time can put a fact into any."""
+    return table.read(months_of(lookup(table.read(), ids, "id", how="left_semi"), table.month))
+
+
 def _outdated(shop: Shop, mart: Mart, attributes: Sequence[str], prepared: Prepared) -> dict[str, DataFrame]:
     """By key column, the users or games that a month of the mart shows wrongly, with their ``current`` attributes."""
     outdated = {}
@@ -132,6 +145,10 @@ def _outdated(shop: Shop, mart: Mart, attributes: Sequence[str], prepared: Prepa
     return outdated
 
 
+def _months_showing(outdated: dict[str, DataFrame]) -> list[str]:
+    return months_of(union_all(keys.select(MONTH) for keys in outdated.values()))
+
+
 def _restated(stored: DataFrame, mart: Mart, outdated: dict[str, DataFrame], built_at: datetime) -> DataFrame:
     """Mart rows with current attributes, stamped anew if that changes them, and their earlier values as ``old``."""
     rows = stored.withColumn("old", row_of(_values(mart)))
