@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.session import split_skewed_joins
 from ludomart.sources.files import file_state
 
 # The most bytes, once decoded, that are ever hinted for a broadcast.
@@ -63,6 +64,7 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") ->
     shuffle, whereas ``other`` is often already partitioned by an aggregate or window on the key.
     Restating the key as an expression hides that partitioning and so keeps the split possible.
     """
+    split_skewed_joins(rows.sparkSession)
     return rows.join(other.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
 
 

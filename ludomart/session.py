@@ -7,13 +7,14 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_FORCE_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 # No result depends on these settings, only speed and the layout of files.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _FORCE_SPLIT: "true",
     # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
@@ -28,6 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split a hot key's join even if that costs another shuffle, unless the session says otherwise."""
+    if spark.conf.get(_FORCE_SPLIT, None) is None:
+        spark.conf.set(_FORCE_SPLIT, SETTINGS[_FORCE_SPLIT])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
