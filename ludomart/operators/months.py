@@ -35,10 +35,11 @@ def append_and_merge(
 ) -> None:
     """Append one of very many batches, and merge the files of each month that has collected ``appends``.
 
-    ``merge`` may drop the rows that others in the same month supersede.
+    ``merge`` may drop the rows that others in the same month supersede. A table without months is merged whole.
     """
     table.append(rows, batch)
-    table.rewrite(merge, table.months(min_folders=appends))
+    if len(table.folders()) >= appends:
+        table.rewrite(merge, table.months(min_folders=appends) if table.months() else None)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: DataFrame, months: Collection[str]) -> None:

@@ -1,10 +1,15 @@
-"""Running totals. Each batch adds its own changes to the stored totals, and no history is summed again."""
+"""Running totals. Each batch appends its own changes to the stored totals, and no history is summed again."""
+
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ludomart.functions.measures import TOTAL, any_of
+from ludomart.functions.measures import TOTAL, any_of, or_blank
 from ludomart.functions.times import utc_date
+from ludomart.operators.months import append_and_merge
 from ludomart.plans.admission import is_incomplete
 from ludomart.plans.marts import with_game
 from ludomart.schemas import (
@@ -21,7 +26,7 @@ from ludomart.schemas import (
     schema_of,
 )
 from ludomart.shop import Shop
-from ludomart.sources.stored import Batch, StoredTable
+from ludomart.sources.stored import Batch
 from ludomart.streaming.runner import Feed, Landing, Stream
 from ludomart.streaming.state import first_arrivals, latest_first, replacements
 
@@ -30,16 +35,25 @@ GAME_RATINGS = schema_of(game_id=TEXT, voters=COUNT, points=COUNT, positive_vote
 REQUEST_COUNTS = schema_of(window_start=INSTANT, target=TEXT, request_count=COUNT, incomplete_count=COUNT)
 
 
-def _add(totals: StoredTable, changes: DataFrame, batch: Batch, count: str, **others) -> None:
-    """Sum ``count`` and merge the ``others`` by their aggregates. A group whose count falls to 0 goes."""
-    merges = {count: F.sum, **others}
-    groups = [name for name in totals.schema.names if name not in merges]
+def _totals(shop: Shop, name: str, schema: T.StructType, changes: DataFrame, **merges: Callable) -> Stream:
+    """Keep the aggregates ``merges`` of a stream of ``changes``, by the other columns of the schema.
+
+    The first aggregate is a count, and a group goes when it falls to 0. Readers add up the changes that
+    have been appended since the table was last merged.
+    """
+    table = shop.warehouse.table("live", name, schema)
+    groups, (count, *_) = [column for column in schema.names if column not in merges], merges
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(groups).agg(*(merge(column).alias(column) for column, merge in merges.items())).to(schema)
+
+    def current(stored: DataFrame) -> DataFrame:
+        return summed(stored).where(F.col(count) > 0)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes).groupBy(*groups)
-        return both.agg(*(merge(name).alias(name) for name, merge in merges.items())).where(F.col(count) > 0)
+    def add(rows: DataFrame, batch: Batch) -> None:
+        append_and_merge(table, summed(rows), batch, merge=current)
 
-    totals.rewrite(merged, batch=batch)
+    return Stream(name, shop.warehouse, changes, add, lambda: current(table.read()))
 
 
 def daily_revenue(shop: Shop, landing: Landing) -> Stream:
@@ -47,59 +61,46 @@ def daily_revenue(shop: Shop, landing: Landing) -> Stream:
 
     Genres are those of the catalog when the stream starts. A correction takes back exactly what was added.
     """
-    sales = with_game(landing.read(Feed(PURCHASES, raw=True)), shop, "genre_name")
+    sales, sign = with_game(landing.read(Feed(PURCHASES, raw=True)), shop, "genre_name"), F.col("sign")
     counted = F.struct(utc_date("purchased_at").alias("purchase_date"), "genre_name", "currency", "price_paid")
-    totals = shop.warehouse.table("live", "daily_revenue", DAILY_REVENUE)
-
-    def update(signed: DataFrame, batch: Batch) -> None:
-        changes = signed.withColumns({"purchase_count": F.col("sign"), "revenue": F.col("sign") * F.col("price_paid")})
-        _add(totals, changes.select(DAILY_REVENUE.names), batch, "purchase_count", revenue=F.sum)
-
-    signed_sales = replacements(sales, ["id"], [latest_first(LOADED_AT)], counted)
-    return Stream("daily_revenue", shop.warehouse, signed_sales, update, totals.read)
+    changes = replacements(sales, ["id"], [latest_first(LOADED_AT)], counted).withColumns(
+        {"purchase_count": sign, "revenue": sign * F.col("price_paid")}
+    )
+    return _totals(shop, "daily_revenue", DAILY_REVENUE, changes, purchase_count=F.sum, revenue=F.sum)
 
 
 def game_ratings(shop: Shop, landing: Landing) -> Stream:
     """Keep each game's rating at one vote per user: their newest review, as it was last loaded."""
-    rank = [latest_first("created_at"), latest_first(LOADED_AT), F.col("id")]
+    rank, sign = [latest_first("created_at"), latest_first(LOADED_AT), F.col("id")], F.col("sign")
     vote = F.struct("game_id", "rating", "is_positive", F.unix_micros("created_at").alias("created_at"))
-    votes = replacements(landing.read(Feed(REVIEWS, raw=True)), PAIR, rank, vote)
-    totals = shop.warehouse.table("live", "game_ratings", GAME_RATINGS)
-
-    def update(signed: DataFrame, batch: Batch) -> None:
-        sign = F.col("sign")
-        changes = signed.select(
-            "game_id",
-            sign.alias("voters"),
-            (sign * F.col("rating")).alias("points"),
-            F.when(F.col("is_positive") == 1, sign).otherwise(0).alias("positive_votes"),
-            # A vote is never replaced by an older one, so this maximum need not be taken back.
-            F.timestamp_micros("created_at").alias("last_review_at"),
-        )
-        _add(totals, changes, batch, "voters", points=F.sum, positive_votes=F.sum, last_review_at=F.max)
+    changes = replacements(landing.read(Feed(REVIEWS, raw=True)), PAIR, rank, vote).select(
+        "game_id",
+        sign.alias("voters"),
+        (sign * F.col("rating")).alias("points"),
+        F.when(F.col("is_positive") == 1, sign).otherwise(0).alias("positive_votes"),
+        # A vote is never replaced by an older one, so this maximum need not be taken back.
+        F.timestamp_micros("created_at").alias("last_review_at"),
+    )
+    sums = dict.fromkeys(("voters", "points", "positive_votes"), F.sum)
+    votes = _totals(shop, "game_ratings", GAME_RATINGS, changes, **sums, last_review_at=F.max)
 
     def ratings() -> DataFrame:
         mean = (F.col("points") / F.col("voters")).alias("avg_rating")
-        return totals.read().select("game_id", "voters", mean, "positive_votes", "last_review_at")
+        return votes.result().select("game_id", "voters", mean, "positive_votes", "last_review_at")
 
-    return Stream("game_ratings", shop.warehouse, votes, update, ratings)
+    return replace(votes, result=ratings)
 
 
 def request_monitor(shop: Shop, landing: Landing) -> Stream:
     """Count insert requests, and those that lack a required field, in hours that start every 15 minutes."""
-    totals = shop.warehouse.table("live", "request_counts", REQUEST_COUNTS)
     incomplete = any_of(F.col("target").eqNullSafe(table.name) & is_incomplete(table.name) for table in USERS_AND_FACTS)
     requests = landing.read(Feed(REQUESTS)).select(
-        "request_id", "received_at", "target", incomplete.cast("int").alias("incomplete_count")
+        "request_id", "received_at", or_blank("target").alias("target"), incomplete.cast("int").alias("incomplete")
     )
-
-    def update(new: DataFrame, batch: Batch) -> None:
-        changes = new.fillna({"target": ""}).select(
-            F.window("received_at", "1 hour", "15 minutes").start.alias("window_start"),
-            "target",
-            F.lit(1).alias("request_count"),
-            "incomplete_count",
-        )
-        _add(totals, changes, batch, "request_count", incomplete_count=F.sum)
-
-    return Stream("request_monitor", shop.warehouse, first_arrivals(requests, "request_id"), update, totals.read)
+    changes = first_arrivals(requests, "request_id").select(
+        F.window("received_at", "1 hour", "15 minutes").start.alias("window_start"),
+        "target",
+        F.lit(1).alias("request_count"),
+        F.col("incomplete").alias("incomplete_count"),
+    )
+    return _totals(shop, "request_monitor", REQUEST_COUNTS, changes, request_count=F.sum, incomplete_count=F.sum)

@@ -43,13 +43,13 @@ def test_columns_are_matched_by_name(table, events):
     assert tuples(table.read()) == [("a", at("2024-01-31"))]
 
 
-@pytest.mark.parametrize(("tasks", "files"), [(4, 8), (64, 2)])
-def test_files_are_few_and_sorted_by_time(spark, table, tasks, files):
+@pytest.mark.parametrize("tasks", [4, 64])
+def test_files_are_few_and_sorted_by_time(spark, table, tasks):
     hours = spark.range(59 * 24).select(F.col("id").cast("string"), F.timestamp_seconds(F.col("id") * 3600).alias("at"))
     with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
         assert table.append(hours.repartition(tasks)) == 59 * 24
 
-    assert table.months() == ["1970-01", "1970-02"] and len(table.read().inputFiles()) == files
+    assert table.months() == ["1970-01", "1970-02"] and len(table.read().inputFiles()) == 2
     for file in local_files(table.read()):
         times = pq.read_table(file)["at"].to_pylist()
         assert times == sorted(times)
@@ -76,7 +76,7 @@ def test_an_upsert_leaves_other_months_files_alone_and_drops_emptied_months(tabl
 def test_a_failed_rewrite_leaves_the_table_as_it_was(table, events):
     table.append(events(a="2024-01-05", b="2024-02-05"))
     with pytest.raises(PySparkException):
-        table.rewrite(lambda stored: stored.where(F.assert_true(F.col("id") == "a").isNull()))
+        table.rewrite(lambda stored: stored.where(F.assert_true(F.col("id") == "a").isNull()), regroup=False)
     assert ids(table.read()) == "ab"
     # Until the next commit, what it left cannot be told from a write in progress.
     assert table.superseded_folders() == []
@@ -123,10 +123,14 @@ def test_a_copy_of_a_table_reads_its_own_files(spark, warehouse, table, events,
     assert ids(rows) == "a" and all("/twin/" in file for file in rows.inputFiles())
 
 
-def test_many_appends_are_merged(table, events):
+@pytest.mark.parametrize("event_time", ["at", None])
+def test_many_appends_are_merged(warehouse, events, event_time):
+    table = warehouse.table("raw", "events", EVENTS, event_time=event_time)
     for number in (0, 1, 2, 2):
         append_and_merge(table, events(a="2024-01-01"), Batch("stream", number), appends=3)
     assert ids(table.read()) == "aaa" and len(table.folders()) == 1
+    append_and_merge(table, events(b="2024-01-02"), Batch("stream", 3), appends=2, merge=lambda rows: rows.distinct())
+    assert ids(table.read()) == "ab"
 
 
 def test_a_span_covers_its_ends_and_the_stored_months_between(spark, table, events):
@@ -137,7 +141,8 @@ def test_a_span_covers_its_ends_and_the_stored_months_between(spark, table, even
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     outside = local_files(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
+        outside += local_files(keep(spark.range(3)))
         (inside,) = run_each(spark, lambda rows: local_files(materialize(rows)), [spark.range(3)])
         assert inside and all(file.exists() for file in inside)
     assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)

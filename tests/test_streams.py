@@ -90,20 +90,22 @@ def test_a_late_session_merges_visits_across_months(spark, shop_with, tmp_path):
     assert visits_after(between) == [("u1", at("2024-01-31 23:00"), at("2024-03-02"), 3, 2)]
 
 
-# The fields of a session, a purchase or a review.
-_EVENT = {"game_id": "g0", "_loaded_at": "2026-01-02", "duration_min": 0, "rating": 5, "is_positive": 1}
-_EVENT |= dict.fromkeys(("started_at", "purchased_at", "created_at"), "2026-01-20") | {"price_paid": "1.00"}
+def january_event(event_id: str, number: int) -> dict:
+    """The fields of a session, a purchase or a review."""
+    times = dict.fromkeys(("started_at", "purchased_at", "created_at"), f"2026-01-{number % 31 + 1:02d}")
+    values = {"duration_min": 0, "rating": 5, "is_positive": 1, "price_paid": "1.00", "_loaded_at": "2026-02-02"}
+    return {"id": event_id, "user_id": f"u{number}", "game_id": f"g{number}", **times, **values}
 
 
 @pytest.mark.parametrize("name", sorted(FED_BY.keys() - {"request_monitor"}))
 def test_one_arriving_row_writes_no_more_however_full_its_month_is(spark, shop_with, warehouse, tmp_path, name):
     def rows_written_for(delivery: str, numbers: range) -> int:
         for feed in FED_BY[name][1]:
-            rows = [_EVENT | {"id": f"{delivery}{number}", "user_id": f"u{number}"} for number in numbers]
+            rows = [january_event(f"{delivery}{number}", number) for number in numbers]
             write_rows(tmp_path / feed / f"{delivery}.parquet", SCHEMAS[feed], rows)
         before = set(Path(warehouse.root).rglob("*.parquet"))
         STREAMS[name](shop_with(), Landing(spark, str(tmp_path))).catch_up()
         return sum(pq.read_metadata(file).num_rows for file in set(Path(warehouse.root).rglob("*.parquet")) - before)
 
     assert rows_written_for("full", range(300)) > 0
-    assert 1 <= rows_written_for("late", range(1)) <= 4
+    assert 1 <= rows_written_for("extra", range(1)) <= 4
