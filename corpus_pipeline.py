@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.columns import other_columns
 from ludomart.llm.minhash import duplicate_classes
+from ludomart.llm.packing import cut_pieces, sequences
 from ludomart.llm.quality import resample
-from ludomart.llm.queries import packing_plan, read_table
+from ludomart.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER, packing_plan, read_table
 from ludomart.llm.repeats import remove_repeats
 from ludomart.llm.runtime import workspace
 from ludomart.llm.toxicity import fit_toxicity
-from ludomart.scratch import scratch_scope
+from ludomart.llm.vocabulary import load_tokenizer
+from ludomart.scratch import scratch_folder, scratch_scope
 from ludomart.session import build_session
+from ludomart.sources.files import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,23 +75,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder, and the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, with their results in the shared folder, and return the packing plan."""
     with scratch_scope(spark) as keep:
-        for _, stage in STAGES:
-            with workspace(spark) as hand_on:
-                docs = hand_on(stage(spark, docs, sf_dir))
-        return keep(docs)
+        return keep(run_stages(spark, sf_dir, scratch_folder(spark, "pipeline"))[-1])
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> list[DataFrame]:
+    """Write each stage's result to a folder of its name in ``output``, from which the next stage reads it.
+
+    A stage whose result is already complete there is not run again. An incomplete one is never overwritten.
+    """
+    results = [read_table(spark, sf_dir, "documents")]
+    for name, stage in STAGES:
+        if not Folder(spark, output).has(f"{name}/_SUCCESS"):
+            with workspace(spark):
+                stage(spark, results[-1], sf_dir).write.parquet(f"{output}/{name}")
+        results.append(spark.read.parquet(f"{output}/{name}"))
+    return results[1:]
+
+
+def training_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The token ids of every sequence, given the documents that were packed and their plan."""
+    pieces = cut_pieces(docs, load_tokenizer(TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    return sequences(pieces.join(plan.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"]))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("output", help="the folder for each stage's result and for the sequences")
     arguments = parser.parse_args()
-    spark = build_session()
-    with scratch_scope(spark):
-        run(spark, arguments.corpus).write.parquet(arguments.output)
+    *_, cleaned, plan = run_stages(build_session(), arguments.corpus, arguments.output)
+    training_sequences(cleaned, plan).write.parquet(f"{arguments.output}/sequences")
 
 
 if __name__ == "__main__":
