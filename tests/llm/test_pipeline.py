@@ -2,12 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from ludomart.llm.queries import read_table
-from ludomart.scratch import materialize
 from tests.llm.corpora import CLASHING, edited, prose
 from tests.support import records
 
@@ -27,7 +27,7 @@ def write_corpus(folder, rows: list[tuple], labels: list[tuple]) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tokenizer, tmp_path):
     chance = random.Random(17)
     texts = {doc_id: prose(chance, 150) for doc_id in range(JUNK.stop)}
     texts |= {doc_id: texts[doc_id] + " stupid idiot, stupid trash" for doc_id in TOXIC}
@@ -38,16 +38,19 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     labels = [(doc_id, int(doc_id not in JUNK), int(doc_id in TOXIC)) for doc_id in range(0, JUNK.stop, 2)]
     folder = write_corpus(tmp_path, [*texts.items(), (5, texts[5]), (None, own)], labels)
 
-    docs, left = read_table(spark, folder, "documents"), {*texts, None}
-    columns = docs.dtypes
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, (TOXIC, JUNK, (COPY, NEAR_COPY, None), [ONLY_QUOTING])):
-        docs, left = materialize(stage(spark, docs, folder)), left - set(removed)
+    left, columns = {*texts, None}, read_table(spark, folder, "documents").dtypes
+    *cleaned, plan = corpus_pipeline.run_stages(spark, folder, f"{folder}/output")
+    for docs, removed in zip(cleaned, (TOXIC, JUNK, (COPY, NEAR_COPY, None), [ONLY_QUOTING]), strict=True):
+        left -= set(removed)
         assert docs.dtypes == columns and {row["doc_id"] for row in records(docs)} == left
 
     texts[QUOTING] = f"{own}\n\nka"
     expected = [(doc_id, texts[doc_id], len(texts[doc_id] or ""), "clash") for doc_id in sorted(left)]
     assert sorted(docs.select("doc_id", "text", "n_chars", "kept").collect()) == expected
-    assert {row["doc_id"] for row in records(corpus_pipeline.STAGES[-1][1](spark, docs, folder))} == left
+    packed = b"".join(row["ids"] for row in records(corpus_pipeline.training_sequences(docs, plan)))
+    tokens = (token for doc_id in left for token in (*tokenizer.encode(texts[doc_id] or "").ids, 2))
+    assert sorted(np.frombuffer(packed, "<u4")) == sorted(tokens)
+    assert corpus_pipeline.run_stages(spark, folder, f"{folder}/output")[-1].inputFiles() == plan.inputFiles()
 
 
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
