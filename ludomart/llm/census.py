@@ -45,12 +45,16 @@ class Census:
         schema: str,
         block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
-        """What ``finish`` makes of each block of ``doc_id`` and ``text``, given the answers for its hashes."""
+        """What ``finish`` makes of each block, given the answers for its hashes.
+
+        ``texts`` has a ``text``, and other columns that identify it.
+        """
         ship_code(texts.sparkSession)
         (size,) = texts.agg(F.sum(F.octet_length("text") + 8)).first()
         count = (size or 0) // block_bytes + 1
         buckets = min(count, _MOST_BUCKETS)
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition("block")
+        block = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(count))
+        blocks = texts.withColumn("block", block).repartition("block")
 
         def ask(block: pa.Table) -> pa.Table:
             release_memory()

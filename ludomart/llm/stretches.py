@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import flat_bytes, run_starts
 from ludomart.llm.census import Census
@@ -50,7 +51,14 @@ def shared_stretches(texts: DataFrame, window: int, crowd: int, block_bytes: int
     if not MIN_WINDOW <= window <= _CHUNK:
         raise ValueError(f"the least length of a repeat must be from {MIN_WINDOW} to {_CHUNK} bytes")
     census = Census(_NOTES, np.uint8, partial(_describe, window=window), partial(_judge, crowd=crowd))
-    return census.take(texts, partial(_stretches, window=window), _SCHEMA, block_bytes)
+    parts = _in_parts(texts, block_bytes // 4 + 1, window)
+    return census.take(parts, partial(_stretches, window=window), _SCHEMA, block_bytes)
+
+
+def _in_parts(texts: DataFrame, size: int, window: int) -> DataFrame:
+    """Texts cut at every ``base`` so that no block need be large. Each window is in exactly one part."""
+    bases = F.explode(F.sequence(F.lit(0), F.greatest(F.length("text") - window, F.lit(0)), F.lit(size)))
+    return texts.withColumn("base", bases).withColumn("text", F.substring("text", F.col("base") + 1, size + window - 1))
 
 
 def find_anchors(eights: np.ndarray, bounds: np.ndarray, window: int) -> Anchors:
@@ -136,6 +144,7 @@ def _stretches(block: pa.Table, answers: np.ndarray, window: int) -> pa.Table:
         "crowded": roles[leaders] == _CROWDED,
         "content": pa.array([content[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
     }
-    places = {"doc_id": block["doc_id"].take(owners[leaders]), "start": starts - bounds[owners[leaders]]}
+    shifts = block["base"].to_numpy() - bounds[:-1]
+    places = {"doc_id": block["doc_id"].take(owners[leaders]), "start": starts + shifts[owners[leaders]]}
     distinct = pa.table(stretch | places).group_by(list(stretch), use_threads=False)
     return distinct.aggregate([(name, "list") for name in places]).rename_columns([*stretch, "doc_ids", "starts"])
