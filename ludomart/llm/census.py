@@ -29,14 +29,14 @@ class Census:
     """What to ask about the hashes of a corpus.
 
     ``describe`` gives a block's distinct hashes in ascending order, and for each of them a value of
-    every one of the ``notes``. ``judge`` gets the notes from all blocks in runs of equal hashes, after
+    every one of the ``notes``. ``combine`` gets the notes from all blocks in runs of equal hashes, after
     the starts of these runs, and gives each run an answer of the type ``answer``.
     """
 
     notes: Mapping[str, type]
     answer: type
     describe: Callable[[pa.Table], tuple[np.ndarray, ...]]
-    judge: Callable[..., np.ndarray]
+    combine: Callable[..., np.ndarray]
 
     def take(
         self,
@@ -89,5 +89,5 @@ class Census:
         starts = run_starts(tags[order])
         notes = (flat_bytes(packets[name])[0].view(kind)[order] for name, kind in self.notes.items())
         answers = np.empty(len(tags), self.answer)
-        answers[order] = np.repeat(self.judge(starts, *notes), np.diff(starts, append=len(tags)))
+        answers[order] = np.repeat(self.combine(starts, *notes), np.diff(starts, append=len(tags)))
         return packets.select(["sender", "bucket"]).append_column("answers", binaries(answers, bounds // _TAG_BYTES))

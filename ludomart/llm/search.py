@@ -16,7 +16,7 @@ from ludomart.operators.ranks import top_rows
 SHARD_POSTINGS = 2**20
 BLOCK_POSTINGS = 2**16
 # The entry score is raised after every so many essential lists.
-_LISTS_PER_REVIEW = 8
+_LISTS_PER_RAISE = 8
 
 
 def integer_terms(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -117,7 +117,7 @@ class Shard(NamedTuple):
             rows, held = self._postings(lists[essential])
             np.add.at(scores, rows, query[lists[essential], None] * held)
             essential += 1
-            if essential % _LISTS_PER_REVIEW == 1 and len(candidates) >= k:
+            if essential % _LISTS_PER_RAISE == 1 and len(candidates) >= k:
                 reached = self._scores(candidates[np.argpartition(scores[candidates], -k)[-k:]], query).min()
                 entry = reached if entry is None else max(entry, reached)
         scores = scores[candidates]

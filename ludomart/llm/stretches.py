@@ -50,7 +50,7 @@ def shared_stretches(texts: DataFrame, window: int, crowd: int, block_bytes: int
     """
     if not MIN_WINDOW <= window <= _CHUNK:
         raise ValueError(f"the least length of a repeat must be from {MIN_WINDOW} to {_CHUNK} bytes")
-    census = Census(_NOTES, np.uint8, partial(_describe, window=window), partial(_judge, crowd=crowd))
+    census = Census(_NOTES, np.uint8, partial(_describe, window=window), partial(_roles, crowd=crowd))
     parts = _in_parts(texts, block_bytes // 4 + 1, window)
     return census.take(parts, partial(_stretches, window=window), _SCHEMA, block_bytes)
 
@@ -121,7 +121,7 @@ def _agreed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return least * (least == np.maximum.reduceat(values, starts))
 
 
-def _judge(
+def _roles(
     starts: np.ndarray, occurrences: np.ndarray, links: np.ndarray, surroundings: np.ndarray, crowd: int
 ) -> np.ndarray:
     total, link = np.add.reduceat(occurrences, starts, dtype=np.uint64), _agreed(links, starts)

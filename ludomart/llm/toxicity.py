@@ -63,9 +63,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a chain on at most ``most_labelled`` of the documents that have ``labels``.
 
-    ``categories`` names the columns of flags in the chain's order, with the overall verdict last. The
+    ``categories`` names the columns of flags in the chain's order, with the overall flag last. The
     categories of the ``lexicon`` that have no column come first; a document belongs to one if its
-    verdict is set and it holds one of the category's words.
+    overall flag is set and it holds one of the category's words.
 
     Spark counts all words and stems of the sample and keeps the ``most_cues`` that go best with any
     flag, in whatever language. Only the matrix of these cues is collected. Of near copies, only one is

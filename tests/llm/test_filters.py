@@ -1,4 +1,4 @@
-"""Toxicity and quality, judged on labels that the models never saw. The rude and broken texts are made up."""
+"""Toxicity and quality, measured on labels that the models never saw. The rude and broken texts are made up."""
 
 import random
 
@@ -26,8 +26,8 @@ def sample(spark):
 
 def rates(decisions, decision: str, held_out, label: str) -> dict[int, float]:
     """For each value of the label, the share of its documents for which the decision is true."""
-    judged = decisions.select("doc_id", F.col(decision).cast("int").alias("yes")).join(held_out, "doc_id")
-    return dict(tuples(judged.groupBy(label).avg("yes")))
+    labelled = decisions.select("doc_id", F.col(decision).cast("int").alias("yes")).join(held_out, "doc_id")
+    return dict(tuples(labelled.groupBy(label).avg("yes")))
 
 
 def test_held_out_toxic_documents_are_caught_in_all_languages(sample):
