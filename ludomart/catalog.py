@@ -39,5 +39,7 @@ QUERIES = {query.__name__: query for module in _MODULES for query in _queries_of
 
 def statement_of(query: Query) -> str | None:
     """What the query returns with its default parameters, or None if SQL cannot state that."""
-    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
