@@ -42,7 +42,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> Data
         return [ids, *map(pa.concat_arrays, zip(*ranges))]
 
     columns = "ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    return computed(docs, ["doc_id"], valid_text(), compute, columns, STEP_BYTES)
+    # Offsets triple the output of a step.
+    return computed(docs, ["doc_id"], valid_text(), compute, columns, STEP_BYTES // 3 if offsets else STEP_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
