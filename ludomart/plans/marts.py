@@ -4,7 +4,8 @@ A fact whose user, game, genre or developer is missing keeps its row and gets bl
 Attributes are always the current ones, also on old facts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from ludomart.schemas import DEVELOPERS, GAMES, GENRES, MARTS, MONTH, TEXT_LIST,
 from ludomart.scratch import materialize, scratch_scope
 from ludomart.session import run_each
 from ludomart.shop import Shop
+from ludomart.sources.stored import StoredTable
 
 GAME_ATTRIBUTES = ("game_title", "genre_name", "developer_name", "platform")
 ATTRIBUTES = ("user_country", *GAME_ATTRIBUTES)
@@ -99,12 +101,25 @@ def stamped_rows(shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, p
     return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names, prepared)
 
 
+@contextmanager
+def reflecting(table: StoredTable, parts: list[str] | None) -> Iterator[None]:
+    """Note that a mart reflects these parts of raw once the block is done.
+
+    Meanwhile its origin is unknown, so after a stop the next update compares all of its facts.
+    """
+    before = table.noted(BUILT_FROM)
+    if before not in (None, parts):
+        table.note(BUILT_FROM, None)
+    yield
+    if parts not in (None, before):
+        table.note(BUILT_FROM, parts)
+
+
 def build_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared = Prepared()) -> int:
     """Replace a mart by one built from the whole raw history, and return its number of rows."""
-    table, parts = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact).parts()
-    count = table.replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
-    table.note(BUILT_FROM, parts)
-    return count
+    table = shop.warehouse.mart(mart)
+    with reflecting(table, shop.warehouse.raw(mart.fact).parts()):
+        return table.replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
 
 
 def build_marts(shop: Shop, built_at: datetime, progress: Progress = log_progress, workers: int = 4) -> dict[str, int]:

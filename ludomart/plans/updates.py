@@ -25,6 +25,7 @@ from ludomart.plans.marts import (
     Prepared,
     prepared_for,
     prepared_in_full,
+    reflecting,
     stamped_rows,
     with_attributes,
 )
@@ -72,9 +73,8 @@ def _update_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared)
 
     restated = unchanged_facts(table.read(months)).select("id", "old", row_of(_values(mart)).alias("new"))
     fresh = facts.where(F.isnotnull("new")).select("id", "new.*", instant(built_at).alias(UPDATED_AT))
-    table.rewrite(lambda stored: unchanged_facts(stored).drop("old").unionByName(fresh), months)
-    if parts != table.noted(BUILT_FROM):
-        table.note(BUILT_FROM, parts)
+    with reflecting(table, parts):
+        table.rewrite(lambda stored: unchanged_facts(stored).drop("old").unionByName(fresh), months)
     log.info("mart.%s: %d months rewritten", mart.name, len(months))
     return Update(months, facts.unionByName(restated.where("old != new")))
 
@@ -90,7 +90,8 @@ def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datet
     # A corrected event time can move a fact out of a month that gets no new row.
     old_months = table.read().join(ids, "id", "left_semi").select(MONTH)
     months = months_of(old_months.union(facts.select(utc_month(mart.fact.event_time))))
-    upsert(table, stamped_rows(shop, mart, facts, built_at, prepared_for(shop, facts)), ids, months)
+    with reflecting(table, None):
+        upsert(table, stamped_rows(shop, mart, facts, built_at, prepared_for(shop, facts)), ids, months)
     return months
 
 

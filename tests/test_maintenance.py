@@ -90,6 +90,15 @@ def test_a_rollback_restores_raw_and_the_marts_and_lets_the_run_be_made_again(sh
     assert load_table(shop_with(), PURCHASES, Run.at(LATER)) == 1 and shop.history(PURCHASES).count() == 5
 
 
+def test_a_rollback_also_undoes_a_load_that_was_only_merged_into_one_mart(shop_with, warehouse):
+    run_job(shop_with(), since=ALL_TIME, run_time=RUN)
+    shop = shop_with(purchases=[("p5", "u2", "g1", "1.00", 0, "USD", "2024-06-01")])
+    load_table(shop, PURCHASES, Run.at(LATER))
+    assert refresh_mart(shop, SALES_MART, LATER, LATER) == ["2024-06"]
+    roll_back(shop, LATER, LATER)
+    assert warehouse.mart(SALES_MART).months() == ["2024-01", "2024-03", "2024-04"]
+
+
 def test_compaction_keeps_the_last_version_as_a_whole(shop_with, warehouse):
     load_table(shop_with(), SESSIONS, Run.at(RUN, ALL_TIME))
     shop = shop_with(game_sessions=[("s1", "u1", "g1", "2024-01-01", None, None)])
