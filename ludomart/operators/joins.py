@@ -1,8 +1,10 @@
 """Joins and unions."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -26,33 +28,41 @@ class _Measured:
     rows: DataFrame = field(compare=False)
 
 
-@lru_cache(maxsize=64)
-def _decoded_bytes(measured: _Measured) -> int:
-    """No less than the rows take in memory: their whole text, and a word for each field and element."""
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    size = F.octet_length(text) + 16 * (F.regexp_count(text, F.lit(",")).cast("long") + 2)
-    return measured.rows.agg(F.sum(size)).first()[0] or 0
+class _Size(NamedTuple):
+    """The number of rows, and upper bounds on their decoded bytes: of all together, and of any one."""
 
+    rows: float = math.inf
+    total: float = math.inf
+    widest: float = math.inf
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to broadcast.
 
-    Large files settle it without being read. Small files may decode to any size, so their rows are measured.
-    """
+@lru_cache(maxsize=64)
+def _measure(measured: _Measured) -> _Size:
+    """A row takes no more than its whole text and two words for each field and element."""
+    texts = measured.rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("text"))
+    size = F.octet_length("text") + 16 * (F.size(F.split("text", ",")).cast("long") + 1)
+    return _Size(*(value or 0 for value in texts.agg(F.count("*"), F.sum(size), F.max(size)).first()))
+
+
+def _size(rows: DataFrame) -> _Size:
+    """Large files are not read. Small files may decode to any size, so their rows are measured."""
     files, stored = [], 0
     for file in sorted(rows.inputFiles()):
         size, modified = file_state(rows.sparkSession, unquote(file))
         files.append((file, size, modified))
         if (stored := stored + size) > BROADCAST_BYTES:
-            return False
-    return bool(files) and _decoded_bytes(_Measured(rows.semanticHash(), tuple(files), rows)) <= BROADCAST_BYTES
+            return _Size()
+    return _measure(_Measured(rows.semanticHash(), tuple(files), rows)) if files else _Size()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if ``rows`` are small; otherwise leave the join to Spark.
+def is_small(rows: DataFrame, *parents: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to broadcast, even if each is joined to the widest row of all ``parents``."""
+    size = _size(rows)
+    return size.total + sum(size.rows * _size(parent).widest for parent in parents) <= BROADCAST_BYTES
 
-    This helps where Spark overestimates, as with a join of small tables, which it takes to be their product.
-    """
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast if ``rows`` are small; otherwise leave the join to Spark."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 

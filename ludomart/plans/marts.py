@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import or_blank
 from ludomart.functions.times import instant, month_label, utc_date, year_month
-from ludomart.operators.joins import broadcast_if_small, is_small, lookup
+from ludomart.operators.joins import is_small, lookup
 from ludomart.operators.versions import latest
 from ludomart.plans.load import Progress, log_progress
 from ludomart.schemas import DEVELOPERS, GAMES, GENRES, MARTS, MONTH, TEXT_LIST, UPDATED_AT, USERS, Mart
@@ -39,21 +39,37 @@ class Prepared(NamedTuple):
     games: DataFrame | None = None
 
 
+def _catalog_tables(shop: Shop, attributes: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The games, and by attribute those of their parent tables that are needed."""
+    parents = {name: shop.current(parent) for name, (parent, _) in _PARENTS.items() if name in attributes}
+    return shop.current(GAMES), parents
+
+
+def _joined(games: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    games = games.withColumnsRenamed({"id": "game_id", "title": "game_title"})
+    for name, parent in parents.items():
+        _, key = _PARENTS[name]
+        games = lookup(games, parent.select("id", "name").toDF(key, name), key).withColumn(name, or_blank(name))
+    return games
+
+
 def game_catalog(shop: Shop, *attributes: str) -> DataFrame:
     """Every ``game_id`` with these attributes. Only the tables they need are joined."""
-    games = shop.current(GAMES).withColumnsRenamed({"id": "game_id", "title": "game_title"})
-    for name, (parent, key) in _PARENTS.items():
-        if name in attributes:
-            names = shop.current(parent).select("id", "name").toDF(key, name)
-            games = lookup(games, names, key).withColumn(name, or_blank(name))
-    return games.select("game_id", *attributes)
+    return _joined(*_catalog_tables(shop, attributes)).select("game_id", *attributes)
+
+
+def _catalog_to_look_up(shop: Shop, attributes: Sequence[str]) -> DataFrame:
+    """Spark takes a join of small tables to be as large as their product, and would shuffle it without a hint."""
+    games, parents = _catalog_tables(shop, attributes)
+    catalog = _joined(games, parents)
+    return F.broadcast(catalog) if is_small(games, *parents.values()) else catalog
 
 
 def with_game(rows: DataFrame, shop: Shop, *attributes: str, games: DataFrame | None = None) -> DataFrame:
     """Add these attributes of each row's ``game_id``, in one join however many tables they come from."""
-    catalog = game_catalog(shop, *attributes) if games is None else games.select("game_id", *attributes)
+    catalog = _catalog_to_look_up(shop, attributes) if games is None else games
     blanks = {name: F.array().cast(TEXT_LIST) if name == "platform" else F.lit("") for name in attributes}
-    return lookup(rows, broadcast_if_small(catalog), "game_id").select(
+    return lookup(rows, catalog.select("game_id", *attributes), "game_id").select(
         *rows.columns, *(F.coalesce(name, blank).alias(name) for name, blank in blanks.items())
     )
 
