@@ -33,11 +33,14 @@ def first_come(claims: DataFrame, holders: DataFrame, order: str, keys: Sequence
       long chains, of which the first pass takes only one link each.
     """
     claims = waiting = claims.select(order, *dict.fromkeys(column for key in keys for column in key))
-    for key in keys:
-        # While the keys claimed are few enough to broadcast, the stored rows are only scanned.
-        waiting = _without(waiting, holders.join(claims.select(*key).distinct(), list(key), "left_semi"), [key])
+    # While the keys claimed are few enough to broadcast, the stored rows are only scanned.
+    held = [holders.select(*key).join(claims.select(*key).distinct(), list(key), "left_semi") for key in keys]
     if len(keys) == 1:
-        return _earliest(waiting, order, keys[0]).select(order)
+        rivals = union_all([claims, *held]).groupBy(*keys[0])
+        first = rivals.agg(F.min(order).alias(order), F.every(F.isnotnull(order)).alias("is_free"))
+        return first.where("is_free").select(order)
+    for key, taken in zip(keys, held):
+        waiting = _without(waiting, taken, [key])
     with scratch_scope(claims.sparkSession) as keep:
         waiting, granted = materialize(waiting), []
         for choose in cycle((_unopposed, partial(_in_sequence, block=block))):

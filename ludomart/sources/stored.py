@@ -167,7 +167,7 @@ class StoredTable:
         """Replace the rows of ``months``, or all rows, by what ``change`` makes of them, and return their number.
 
         Other months keep their files, and a month left without rows disappears. A change that only
-        filters need not ``regroup`` the rows by day, which saves a shuffle.
+        filters need not ``regroup`` the rows by month, which saves a shuffle.
         """
         if months is not None and not months:
             return 0
@@ -202,13 +202,13 @@ class StoredTable:
         return read_parquet(self.spark, self.schema, folders)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by day, so that not every task writes a small file into every month.
+        """Rows grouped by month, so that not every task writes a small file into every month.
 
-        Spark splits large days over many tasks and merges small ones.
+        Spark splits large months over many tasks and merges small ones.
         """
         if not self._event_time:
             return rows
-        return rows.withColumn("_day", F.to_date(self._event_time)).hint("rebalance", "_day")
+        return rows.withColumn(MONTH, self.month).hint("rebalance", MONTH)
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[list[str], int]:
         observed = Observation()
