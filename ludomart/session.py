@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run is many similar steps. With these two, their generated code is compiled once and then shared.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

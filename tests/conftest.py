@@ -11,7 +11,6 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # Tests run very many tiny jobs, so compiling their code is much of the time they take.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
