@@ -62,8 +62,9 @@ def resample(
 
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id`` and ``log_weight``, which is high for documents that read more like ``target`` than like ``docs``."""
-    raw, wanted = _feature_counts(docs).sum(axis=0) + 1, _feature_counts(target)
-    raw = raw / raw.sum()
+    raw, wanted = _feature_counts(docs).sum(axis=0), _feature_counts(target)
+    # Add-one smoothing, less the occurrence being scored, which the target model has not seen either.
+    raw = raw.clip(1) / (raw.sum() + BUCKETS)
     held_out = wanted.sum(axis=0) - wanted + SMOOTHING * BUCKETS * raw
     ratios = docs.sparkSession.sparkContext.broadcast(np.log(held_out / held_out.sum(axis=1, keepdims=True) / raw))
 
