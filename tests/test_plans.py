@@ -52,8 +52,9 @@ def test_a_range_of_days_reads_only_its_months(shop):
     assert {re.search("year_month=(.*)/", file)[1] for file in files} == {"2025-06", "2025-07", "2025-08"}
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (2**10, False)])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2**22, True), (2**21, False), (2**10, False)])
 def test_the_catalog_is_broadcast_only_within_the_limit(spark, shop, monkeypatch, limit, is_broadcast):
+    # The games alone decode to about 1.2 MB, and with their genres and developers to about 2.3 MB.
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     with settings(spark, NO_BROADCAST):
         plan = final_plan(with_game(shop.live(PURCHASES), shop, *GAME_ATTRIBUTES))
