@@ -75,8 +75,9 @@ def remove_repeats(
     on the input, not on what is left. With ``whole_characters``, a character that loses a byte goes
     entirely, so that valid UTF-8 stays valid.
 
-    A null text is empty. Repeats within one document stay, and rows with the same ``doc_id`` count as
-    copies of one document. Rows without ``doc_id`` lose nothing and take nothing from others.
+    A null text is empty, and repeats within one document stay. Every row gives one row. Rows with the same
+    ``doc_id`` take nothing from each other, and each is judged by its own text. Rows without ``doc_id``
+    lose nothing and take nothing from others.
     """
     doc_id, start = F.col("doc_id"), F.col("start")
 
@@ -90,17 +91,22 @@ def remove_repeats(
     )
     with workspace(docs.sparkSession) as keep:
         found = _occurrences(docs, min_bytes, crowd, block_bytes, later_only=True)
-        spans = found.select("doc_id", F.explode(covered).alias("span"))
-        removed = keep(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
+        spans = found.select("doc_id", "version", F.explode(covered).alias("span"))
+        removed = keep(spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
     given = F.struct(*other_columns(docs, "text", "n_bytes", "spans", "kept")).alias("given")
-    marked = docs.select("doc_id", given, utf8_bytes().alias("text")).join(removed, "doc_id", "left")
+    marked = lookup(docs.select(given, *_versioned_text()), removed, "doc_id", "version")
     cut = partial(_cut_out, whole_characters=whole_characters)
     return computed(marked, ["given.*"], F.struct("text", "spans"), cut, _RESULT)
 
 
+def _versioned_text() -> list[Column]:
+    """``doc_id``, the bytes of the ``text``, and a ``version`` that tells different texts under one id apart."""
+    return [F.col("doc_id").cast("long"), utf8_bytes().alias("text"), F.xxhash64(utf8_bytes()).alias("version")]
+
+
 def _occurrences(docs: DataFrame, min_bytes: int, crowd: int, block_bytes: int, later_only: bool) -> DataFrame:
-    """Each ``doc_id`` and ``start`` of a stretch that holds ``repeats``, with its ``size`` and ``first_holder``."""
-    texts = docs.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text")).where("doc_id IS NOT NULL")
+    """Each ``doc_id``, ``version`` and ``start`` of a stretch with ``repeats``, its ``size`` and ``first_holder``."""
+    texts = docs.select(*_versioned_text()).where("doc_id IS NOT NULL")
     stretches = materialize(
         shared_stretches(texts, min_bytes, crowd, block_bytes).withColumns(
             {"stretch": _digest("leader", "lead", "crowded"), "first_holder": F.array_min("doc_ids")}
@@ -121,8 +127,9 @@ def _occurrences(docs: DataFrame, min_bytes: int, crowd: int, block_bytes: int,
         .groupBy("stretch")
         .agg(F.flatten(F.collect_list(shifted)).alias("repeats"))
     )
-    sized = stretches.select("stretch", "doc_ids", "starts", "first_holder", F.length("content").alias("size"))
-    places = F.inline(F.arrays_zip("doc_ids", "starts")).alias("doc_id", "start")
+    held = ("doc_ids", "versions", "starts")
+    sized = stretches.select("stretch", *held, "first_holder", F.length("content").alias("size"))
+    places = F.inline(F.arrays_zip(*held)).alias("doc_id", "version", "start")
     return lookup(sized, in_stretches, "stretch", how="inner").select(places, "size", "first_holder", "repeats")
 
 

@@ -26,7 +26,10 @@ MIN_WINDOW = 10
 # A stretch is ended, at an anchor that its hash picks, so that all its occurrences have about this many anchors.
 GROUP_ANCHORS = 2**16
 
-_SCHEMA = "leader long, lead long, crowded boolean, content binary, doc_ids array<long>, starts array<long>"
+_SCHEMA = (
+    "leader long, lead long, crowded boolean, content binary, "
+    "doc_ids array<long>, versions array<long>, starts array<long>"
+)
 _UNIQUE, _FOLLOWS, _LEADS, _CROWDED = range(4)
 _NOTES = {"occurrences": np.uint16, "links": np.uint64, "surroundings": np.uint8}
 _CHUNK = 2**15
@@ -43,7 +46,7 @@ class Anchors(NamedTuple):
 
 
 def shared_stretches(texts: DataFrame, window: int, crowd: int, block_bytes: int) -> DataFrame:
-    """A row for each distinct stretch of a block, with the ``doc_ids`` and ``starts`` of its occurrences there.
+    """A row for each distinct stretch of a block, with the ``doc_ids``, ``versions`` and ``starts`` that hold it there.
 
     ``lead`` is the offset of the ``leader`` in the ``content``. An anchor that occurs more than ``crowd``
     times, and not always in the same surroundings, is a stretch of its own that is marked ``crowded``.
@@ -145,6 +148,10 @@ def _stretches(block: pa.Table, answers: np.ndarray, window: int) -> pa.Table:
         "content": pa.array([content[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
     }
     shifts = block["base"].to_numpy() - bounds[:-1]
-    places = {"doc_id": block["doc_id"].take(owners[leaders]), "start": starts + shifts[owners[leaders]]}
+    places = {
+        "doc_ids": block["doc_id"].take(owners[leaders]),
+        "versions": block["version"].take(owners[leaders]),
+        "starts": starts + shifts[owners[leaders]],
+    }
     distinct = pa.table(stretch | places).group_by(list(stretch), use_threads=False)
-    return distinct.aggregate([(name, "list") for name in places]).rename_columns([*stretch, "doc_ids", "starts"])
+    return distinct.aggregate([(name, "list") for name in places]).rename_columns([*stretch, *places])

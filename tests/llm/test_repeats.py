@@ -141,3 +141,12 @@ def test_the_query_on_sample_data(spark):
         for doc_id, size, spans, kept in brute_force(rows, 50)
     ]
     assert sorted(tuples(repeated_passages(spark, folder))) == sorted(expected)
+
+
+def test_different_texts_under_one_id_each_lose_only_their_own_passages(spark):
+    chance = random.Random(21)
+    passage, own = prose(chance, 40), prose(chance, 60)
+    texts = [passage, f"{own}|{passage}", f"{passage}|tail", own, "short", None]
+    cut = records(remove_repeats(documents(spark, texts, [1, 2, 2, 2, 2, 2])))
+    expected = [passage, f"{own}|", "|tail", own, "short", ""]
+    assert sorted(row["kept"].decode() for row in cut) == sorted(expected)
