@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import binaries, flat_bytes, run_starts
 from ludomart.llm.runtime import release_memory, ship_code
+from ludomart.operators.joins import lookup
+from ludomart.scratch import materialize
 
 BLOCK_BYTES = 2**22
 # A hash is known by its bucket and its lowest bytes. As buckets grow in number and not in size, about
@@ -24,6 +26,13 @@ _TAG_BYTES = 5
 _MOST_BUCKETS = 2**24
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each row once, since all copies of a row would fill one block. Only rows whose ``doc_id`` repeats are merged."""
+    repeated = materialize(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single, others = (lookup(texts, repeated, "doc_id", how=how) for how in ("left_anti", "left_semi"))
+    return single.union(others.distinct())
+
+
 @dataclass(frozen=True)
 class Census:
     """What to ask about the hashes of a corpus.
@@ -47,13 +56,13 @@ class Census:
     ) -> DataFrame:
         """What ``finish`` makes of each block, given the answers for its hashes.
 
-        ``texts`` has a ``text``, and other columns that identify it.
+        ``texts`` has distinct rows, with a ``text`` and other columns that identify it.
         """
         ship_code(texts.sparkSession)
         (size,) = texts.agg(F.sum(F.octet_length("text") + 8)).first()
         count = (size or 0) // block_bytes + 1
         buckets = min(count, _MOST_BUCKETS)
-        block = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(count))
+        block = F.pmod(F.xxhash64(*texts.columns), F.lit(count))
         blocks = texts.withColumn("block", block).repartition("block")
 
         def ask(block: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import bounds_of, flat_bytes, flat_list, ranges
-from ludomart.llm.census import BLOCK_BYTES
+from ludomart.llm.census import BLOCK_BYTES, distinct_texts
 from ludomart.llm.columns import valid_text
 from ludomart.llm.runtime import workspace
 from ludomart.llm.shingles import Resemblance, signed_vectors
@@ -34,12 +34,12 @@ def duplicate_classes(
     """One row per ``doc_id``: its ``class_id``, the smallest id that links lead to, and ``kept`` if that is its own.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words links with
-    nothing. Rows without ``doc_id`` take no part. Repeated rows each count towards the frequencies of
-    shingles and give one row together. Other columns are ignored.
+    nothing. Rows without ``doc_id`` take no part. A repeated row counts once, and an id with several texts
+    has the links of them all. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as keep:
-        vectors = materialize(signed_vectors(texts, resemblance, block_bytes))
+        vectors = materialize(signed_vectors(distinct_texts(texts), resemblance, block_bytes))
         load = F.greatest(F.col("total") / tile_weight, F.lit(1 / 512)).cast("decimal(18, 6)").alias("load")
         members = materialize(_with_pivots(vectors.select("doc_id", "rarity", load, F.explode("bands").alias("band"))))
         first = smallest_reachable(_verified(_jobs_around_pivots(members), vectors, resemblance))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import binaries, bounds_of, flat_bytes, lists
-from ludomart.llm.census import BLOCK_BYTES
+from ludomart.llm.census import BLOCK_BYTES, distinct_texts
 from ludomart.llm.columns import computed, other_columns, utf8_bytes
 from ludomart.llm.runtime import workspace
 from ludomart.llm.stretches import shared_stretches
@@ -52,7 +52,7 @@ def repeat_groups(
     A row has the repeat's ``group_id``, ``length`` and ``first_doc_id``, and the occurrence's ``doc_id`` and
     byte ``start``. A long or frequent repeat comes as several overlapping groups: a new one begins where
     other texts join it, and wherever one task would otherwise hold too much. Together the occurrences
-    cover exactly the strings of ``min_bytes`` that are in more than one document.
+    cover exactly the strings of ``min_bytes`` that are in more than one document. A repeated row counts once.
     """
     with workspace(docs.sparkSession) as keep:
         found = _occurrences(docs, min_bytes, crowd, block_bytes, later_only=False)
@@ -106,7 +106,7 @@ def _versioned_text() -> list[Column]:
 
 def _occurrences(docs: DataFrame, min_bytes: int, crowd: int, block_bytes: int, later_only: bool) -> DataFrame:
     """Each ``doc_id``, ``version`` and ``start`` of a stretch with ``repeats``, its ``size`` and ``first_holder``."""
-    texts = docs.select(*_versioned_text()).where("doc_id IS NOT NULL")
+    texts = distinct_texts(docs.select(*_versioned_text()).where("doc_id IS NOT NULL"))
     stretches = materialize(
         shared_stretches(texts, min_bytes, crowd, block_bytes).withColumns(
             {"stretch": _digest("leader", "lead", "crowded"), "first_holder": F.array_min("doc_ids")}

@@ -19,7 +19,7 @@ from tests.support import data_folder, tuples
 
 
 def brute_force(rows: list[tuple[int, str | None]]) -> list[tuple]:
-    counts = []
+    rows, counts = list(dict.fromkeys(rows)), []
     for _, text in rows:
         words = (text or "").lower().split()
         counts.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))))
@@ -68,6 +68,15 @@ def test_classes_equal_brute_force_with_hot_families_chains_and_odd_rows(spark):
     assert 41 < max(Counter(root for _, root, _ in classes).values()) < 131
 
 
+def test_an_id_with_several_texts_has_the_links_of_them_all(spark):
+    chance = random.Random(22)
+    one, other, third = (prose(chance, 150) for _ in range(3))
+    rows = [(1, one), (2, other), (3, edited(chance, one, 1)), (3, other), (3, None), (4, third)]
+    ids, texts = zip(*rows)
+    classes = sorted(tuples(duplicate_classes(documents(spark, texts, ids))))
+    assert classes == brute_force(rows) == [(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_nothing_to_compare(spark, texts):
     assert tuples(duplicate_classes(documents(spark, texts))) == [(n, n, True) for n in range(len(texts))]
