@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,23 @@ def computed(
     return given.toDF(*(f"_{place}" for place in range(len(given.columns)))).mapInArrow(run, schema)
 
 
+def computed_number(
+    spark: SparkSession, source: Column, compute: Callable[[pa.Array], np.ndarray], step_bytes: int = 2**20
+) -> Column:
+    """A double that ``compute`` makes from each value of ``source``. A filter on it leaves other columns in the JVM."""
+    ship_code(spark)
+
+    @F.arrow_udf(T.DoubleType())
+    def run(values: pa.Array) -> pa.Array:
+        numbers = np.empty(len(values))
+        for start, end in steps(_sizes(values), step_bytes):
+            numbers[start:end] = compute(values[start:end])
+        release_memory()
+        return pa.array(numbers)
+
+    return run(source)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     """About the bytes that each value takes."""
     if pa.types.is_struct(values.type):

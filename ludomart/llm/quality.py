@@ -8,6 +8,7 @@ samples k documents without replacement in proportion to their weights.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import flat_bytes, steps
-from ludomart.llm.columns import computed, valid_text
+from ludomart.llm.columns import computed_number, valid_text
 from ludomart.llm.labels import flags_by_document, labelled_sample
 from ludomart.llm.ordering import with_total_before
 from ludomart.llm.runtime import ship_code, workspace
@@ -31,6 +32,26 @@ PASSAGE_FEATURES = 512
 SMOOTHING = 1.0
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A draw from ``docs``, in which each row has the given ``priority``.
+
+    ``ranking`` has every row's ``doc_id``, its ``log_weight``, its ``priority``, and whether it is ``kept``.
+    """
+
+    docs: DataFrame
+    priority: Column
+    ranking: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The whole rows that reach the lowest priority kept, so all copies of a repeated row stay or go together.
+
+        They are weighed again as they are read, which spares joining the corpus to its ranking.
+        """
+        (lowest,) = self.ranking.where("kept").agg(F.min("priority")).first()
+        return self.docs.limit(0) if lowest is None else self.docs.where(self.priority >= lowest)
+
+
 def resample(
     docs: DataFrame,
     labels: DataFrame,
@@ -38,42 +59,44 @@ def resample(
     loss_ratio: float = 5.0,
     most_labelled: int = 200_000,
     seed: int = 0,
-) -> DataFrame:
-    """``doc_id``, its ``log_weight``, its ``priority`` with the noise, and ``kept`` for the ``k`` highest priorities.
+) -> Sample:
+    """Draw the ``k`` documents with the highest priorities, which are their log weights plus the noise.
 
     The target model is fitted on at most ``most_labelled`` documents whose ``quality`` in ``labels`` is
     set; the raw model counts every document. Without ``k``, it is chosen to fit all labels best, where
     losing a good document costs ``loss_ratio`` times as much as keeping a bad one. If labels of either
     kind are lacking, that keeps every document.
 
-    Every row gives one row, also a repeated one or one without ``doc_id``. Ties go to the smaller id. A
+    Every row is ranked, also a repeated one or one without ``doc_id``. Ties go to the smaller id. A
     null text is empty, and a text without words has the log weight 0. Null labels are ignored, and so
     are other columns. The noise depends only on ``doc_id`` and ``seed``.
     """
     known = flags_by_document(labels, "quality")
     with workspace(docs.sparkSession) as keep:
-        weights = importance_weights(docs, labelled_sample(docs, known.where("quality"), most_labelled))
+        weight = log_weight(docs, labelled_sample(docs, known.where("quality"), most_labelled))
+        weights = docs.select("doc_id", weight.alias("log_weight"))
         scored = materialize(weights.withColumn("priority", F.col("log_weight") + gumbel_noise(seed)))
         if k is None:
             k = scored.where(F.col("priority") >= _best_cut(scored.join(known, "doc_id"), loss_ratio)).count()
         ranked, _ = with_total_before(scored, [F.desc("priority"), "doc_id"], F.lit(1))
-        return keep(ranked.select(*scored.columns, (F.col("before") < k).alias("kept")))
+        ranking = keep(ranked.select(*scored.columns, (F.col("before") < k).alias("kept")))
+    return Sample(docs, weight + gumbel_noise(seed), ranking)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id`` and ``log_weight``, which is high for documents that read more like ``target`` than like ``docs``."""
+def log_weight(docs: DataFrame, target: DataFrame) -> Column:
+    """The log importance weight of a ``text``, which is high if it reads more like ``target`` than like ``docs``."""
     raw, wanted = _feature_counts(docs).sum(axis=0), _feature_counts(target)
     # Add-one smoothing, less the occurrence being scored, which the target model has not seen either.
     raw = raw.clip(1) / (raw.sum() + BUCKETS)
     held_out = wanted.sum(axis=0) - wanted + SMOOTHING * BUCKETS * raw
     ratios = docs.sparkSession.sparkContext.broadcast(np.log(held_out / held_out.sum(axis=1, keepdims=True) / raw))
 
-    def weigh(rows: pa.StructArray) -> list[np.ndarray]:
+    def weigh(rows: pa.StructArray) -> np.ndarray:
         owners, features = _features(*rows.flatten())
         summed = np.bincount(owners, ratios.value.ravel()[features], len(rows))
-        return [summed * PASSAGE_FEATURES / np.bincount(owners, minlength=len(rows)).clip(PASSAGE_FEATURES)]
+        return summed * PASSAGE_FEATURES / np.bincount(owners, minlength=len(rows)).clip(PASSAGE_FEATURES)
 
-    return computed(docs, ["doc_id"], F.struct(*_text_and_fold()), weigh, "log_weight double")
+    return computed_number(docs.sparkSession, F.struct(*_text_and_fold()), weigh)
 
 
 def gumbel_noise(seed: int) -> Column:

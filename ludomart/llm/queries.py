@@ -67,7 +67,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight, and whether resampling towards the good documents keeps it."""
-    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).ranking
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.arrays import flat_bytes, flat_list, lists, run_starts, steps
 from ludomart.llm.chains import Features, Link, fit_chain, predict_chain
-from ludomart.llm.columns import computed, valid_text
+from ludomart.llm.columns import computed, computed_number, valid_text
 from ludomart.llm.labels import flags_by_document, labelled_sample
 from ludomart.llm.runtime import workspace
 from ludomart.llm.words import Words, ngrams, split_words
@@ -44,14 +44,18 @@ class ToxicityModel:
         Whole texts are scored, and nothing is shuffled. Every row gives one row, also a repeated one or
         one without ``doc_id``. A null text is empty and so has no cue. Other columns are ignored.
         """
-
-        def predict(texts: pa.Array) -> list[np.ndarray]:
-            return predict_chain(self.links, _cue_features(_words(texts), self.cues))
-
         columns = ", ".join(f"`p_{name}` double" for name in self.categories)
-        scored = computed(docs, ["doc_id"], valid_text(), predict, columns)
+        scored = computed(docs, ["doc_id"], valid_text(), self._predict, columns)
         return scored.withColumn("toxic", scored[len(self.categories)] >= threshold)
 
+    def without_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The whole rows that ``score`` does not call toxic, each judged by its own text. Nothing is shuffled."""
+        overall = computed_number(docs.sparkSession, valid_text(), lambda texts: self._predict(texts)[-1])
+        return docs.where(overall < threshold)
+
+    def _predict(self, texts: pa.Array) -> list[np.ndarray]:
+        return predict_chain(self.links, _cue_features(_words(texts), self.cues))
+
 
 def fit_toxicity(
     docs: DataFrame,

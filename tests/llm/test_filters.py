@@ -12,7 +12,7 @@ from ludomart.llm.quality import gumbel_noise, resample
 from ludomart.llm.queries import read_table
 from ludomart.llm.toxicity import fit_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import data_folder, records, tuples
+from tests.support import data_folder, final_plan, records, tuples
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -38,10 +38,21 @@ def test_held_out_toxic_documents_are_caught_in_all_languages(sample):
 
 def test_held_out_good_documents_are_kept_and_junk_is_not(sample):
     docs, known, held_out = sample
-    kept = rates(resample(docs, known), "kept", held_out, "quality")
+    kept = rates(resample(docs, known).ranking, "kept", held_out, "quality")
     assert kept[1] > 0.99 and kept[0] < 0.2
 
 
+def test_the_filters_keep_the_rows_that_the_scores_name_without_a_shuffle(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.01"), name) for name in ("documents", "labels"))
+    model, drawn = fit_toxicity(docs, labels), resample(docs, labels)
+    for rows, named in (
+        (model.without_toxic(docs), model.score(docs).where("NOT toxic")),
+        (drawn.rows(), drawn.ranking.where("kept")),
+    ):
+        assert sorted(tuples(rows)) == sorted(tuples(docs.join(named, "doc_id", "left_semi")))
+        assert 0 < rows.count() < docs.count() and "Exchange" not in final_plan(rows)
+
+
 def test_a_chain_of_labelled_categories_on_odd_rows(spark):
     chance, texts, labels = random.Random(15), [], []
     for doc_id in range(300):
@@ -57,6 +68,8 @@ def test_a_chain_of_labelled_categories_on_odd_rows(spark):
     rude, menacing, *odd = records(model.score(documents(spark, tried, [None] * len(tried))))
     assert rude["p_rude"] > 0.9 > 0.1 > rude["p_menacing"] and rude["toxic"]
     assert menacing["p_rude"] < 0.1 and len(odd) == len(ODD_TEXTS) and not any(row["toxic"] for row in odd)
+    under_one_id = documents(spark, [tried[0], *ODD_TEXTS], [7] * (1 + len(ODD_TEXTS)))
+    assert [row["text"] for row in records(model.without_toxic(under_one_id))] == ODD_TEXTS
 
 
 def test_a_link_learns_from_predictions_made_without_the_rows_own_fold(monkeypatch):
@@ -83,14 +96,21 @@ def test_exactly_k_rows_with_the_highest_priorities_are_kept(spark):
     texts = [*(prose(chance, 200) for _ in range(60)), *["$$$ buy %%% now " * 50] * 10, *ODD_TEXTS, "again", "no id"]
     docs = documents(spark, texts, [*range(len(texts) - 2), 70, None])
     labels = spark.createDataFrame([*((n, 1, None) for n in range(40)), (None, 1, 1), (61, None, 0)], LABELS)
-    rows = sorted(records(resample(docs, labels, k=50)), key=lambda row: -row["priority"])
+    rows = sorted(records(resample(docs, labels, k=50).ranking), key=lambda row: -row["priority"])
     assert [row["kept"] for row in rows] == [True] * 50 + [False] * (len(texts) - 50)
     assert all(row["doc_id"] < 60 for row in rows[:50])
     assert [row["log_weight"] for row in rows if row["doc_id"] == 71] == [0]
 
 
+@pytest.mark.parametrize("k", [0, 5, 100])
+def test_a_sample_of_odd_rows_has_k_whole_rows(spark, k):
+    docs = documents(spark, ODD_TEXTS)
+    rows = resample(docs, spark.createDataFrame([(4, 1, 0)], LABELS), k=k).rows()
+    assert rows.columns == docs.columns and rows.count() == min(k, len(ODD_TEXTS))
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_without_labels_nothing_is_rejected(spark, texts):
     docs, labels = documents(spark, texts), spark.createDataFrame([], LABELS)
     assert tuples(fit_toxicity(docs, labels).score(docs).select("p_toxic", "toxic")) == [(0, False)] * len(texts)
-    assert tuples(resample(docs, labels).select("kept")) == [(True,)] * len(texts)
+    assert tuples(resample(docs, labels).ranking.select("kept")) == [(True,)] * len(texts)
