@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate and pack.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the corpus, which
-holds ``labels.parquet``. All but the last return the columns that they were given. Rows without
-``doc_id`` cannot be told apart, so the filters pass them on, and the first deduplication drops them.
+holds ``labels.parquet``. All but the last return the columns that they were given. The filters judge
+every row by its own text and shuffle none. The first deduplication drops the rows without ``doc_id``.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
@@ -28,13 +28,12 @@ from ludomart.sources.files import Folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the classifier chain finds toxic. With no toxic example, all stay."""
-    scored = fit_toxicity(docs, read_table(spark, sf_dir, "labels")).score(docs)
-    return _without(docs, scored.where("toxic"))
+    return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).without_toxic(docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that importance resampling selects. With no bad example, all stay."""
-    return _without(docs, resample(docs, read_table(spark, sf_dir, "labels")).where("NOT kept"))
+    return resample(docs, read_table(spark, sf_dir, "labels")).rows()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +60,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_plan(docs)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(other_columns(docs))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality", drop_low_quality),
