@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found through binary codes in an inverted file.
 
-The vectors of a label are filed in cells around sampled centers, and each vector probes the cells
-nearest to it. There it estimates its inner product with every stored code, and only the pairs whose
-confidence interval reaches the threshold are computed exactly. Cells are cut into tiles of bounded
+The vectors of a label are filed in cells around sampled centers, and each vector probes all cells
+that could hold a partner. There it estimates its inner product with every stored code, and only the pairs
+whose confidence interval reaches the threshold are computed exactly. Cells are cut into tiles of bounded
 size, and a tile reports a count and one link per vector, never its pairs.
 """
 
@@ -21,18 +21,20 @@ from ludomart.operators.graphs import smallest_reachable
 from ludomart.operators.joins import lookup
 from ludomart.scratch import materialize
 
+# More than single precision can be off in the products of unit vectors that decide which cells are probed.
+_ROUNDING = 1e-4
+
 
 @dataclass(frozen=True)
 class Index:
-    """The inverted file. A label gets a cell per ``cell_rows`` distinct vectors, and each vector probes ``probes``.
+    """The inverted file. A label gets a cell per ``cell_rows`` distinct vectors.
 
-    The centers are a sample of at most ``most_cells`` vectors, but every vector is filed. A pair can be
-    missed only if neither vector probes the other's cell, or if an estimate is off by more than
-    ``confidence`` standard deviations.
+    The centers are a sample of at most ``most_cells`` vectors, but every vector is filed, and the cells
+    affect only the cost. A pair can be missed only if its estimate is off by more than ``confidence``
+    standard deviations.
     """
 
     cell_rows: int = 2048
-    probes: int = 12
     most_cells: int = 16_384
     tile_rows: int = 2048
     confidence: float = 5.5
@@ -55,7 +57,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, index:
         distinct = materialize(
             rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
-        found = materialize(_compare_tiles(materialize(_filed(distinct, index)), threshold, index))
+        found = materialize(_compare_tiles(materialize(_filed(distinct, threshold, index)), threshold, index))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = smallest_reachable(found.select("node", "root"))
         outcomes = distinct.join(links, "node", "left").join(roots, "node", "left")
@@ -88,41 +90,56 @@ def _coded(vectors: pa.Array, seed: int) -> tuple[np.ndarray, list[bytes], np.nd
         codes = quantize(rotated)
         sketches[rows], factors[rows] = rotated[:, :LEAST_BITS], codes.factors
         bits[rows] = np.fromiter(map(bytes, codes.bits), object)
-    return sketches / np.linalg.norm(sketches, axis=1, keepdims=True), bits.tolist(), factors
+    return sketches, bits.tolist(), factors
 
 
-def _filed(distinct: DataFrame, index: Index) -> DataFrame:
-    """Add each vector's ``bits`` and ``factor``, and the ``cells`` that it probes, of which the first is its own."""
+def _filed(distinct: DataFrame, threshold: float, index: Index) -> DataFrame:
+    """Add each vector's ``bits`` and ``factor``, its ``home`` cell, and a bit mask of the cells in its ``reach``."""
 
     def sketch(vectors: pa.Array) -> list[pa.Array]:
-        return [lists(_coded(vectors, index.seed)[0].ravel(), np.arange(len(vectors) + 1) * LEAST_BITS)]
+        sketches = _coded(vectors, index.seed)[0]
+        units = sketches / np.linalg.norm(sketches, axis=1, keepdims=True)
+        return [lists(units.ravel(), np.arange(len(vectors) + 1) * LEAST_BITS)]
 
     def file(rows: pa.StructArray) -> list:
         vectors, counts = rows.flatten()
         sketches, bits, factors = _coded(vectors, index.seed)
-        nearest = (_nearest(centers.value[:count] @ row, index.probes) for row, count in zip(sketches, counts.tolist()))
-        return [pa.array(bits, pa.binary()), factors, pa.array(nearest, pa.list_(pa.int64()))]
+        placed = (_placed(row, centers.value[:count], threshold) for row, count in zip(sketches, counts.tolist()))
+        homes, masks = zip(*placed)
+        return [pa.array(bits, pa.binary()), factors, pa.array(homes, pa.int32()), pa.array(masks, pa.list_(pa.int8()))]
 
     chosen = distinct.select("node").orderBy(F.xxhash64("node")).limit(index.most_cells)
     sample = distinct.join(F.broadcast(chosen), "node").withColumn("draw", F.xxhash64("node"))
     sketched = computed(sample, ["draw"], F.col("embedding"), sketch, "sketch array<float>").toArrow().sort_by("draw")
     centers = distinct.sparkSession.sparkContext.broadcast(flat_list(sketched["sketch"])[0].reshape(-1, LEAST_BITS))
     sizes = distinct.groupBy("label").agg(F.ceil(F.count("*") / index.cell_rows).alias("cell_count"))
-    sized, added = lookup(distinct, sizes, "label"), "bits binary, factor float, cells array<long>"
+    sized, added = lookup(distinct, sizes, "label"), "bits binary, factor float, home int, reach array<byte>"
     return computed(sized, distinct.columns, F.struct("embedding", "cell_count"), file, added)
 
 
-def _nearest(products: np.ndarray, count: int) -> np.ndarray:
-    best = np.argpartition(-products, min(count, len(products)) - 1)[:count]
-    return best[np.argsort(-products[best])]
+def _placed(sketch: np.ndarray, centers: np.ndarray, threshold: float) -> tuple[int, np.ndarray]:
+    """The cell of a vector's nearest center, and a bit mask of all cells that could hold a partner.
+
+    Another cell lies wholly beyond the plane midway between its center and the nearest one. So it holds
+    no partner if the unit vector is further from that plane than the sine of the widest angle that links.
+    """
+    products = centers @ sketch
+    home = int(products.argmax())
+    apart = np.sqrt(2 - 2 * (centers @ centers[home]) + _ROUNDING)
+    sine = max(1 - max(threshold, 0) ** 2, 0) ** 0.5
+    is_in_reach = products[home] - products <= sine * apart + _ROUNDING
+    return home, np.packbits(is_in_reach, bitorder="little").view(np.int8)
 
 
 def _compare_tiles(filed: DataFrame, threshold: float, index: Index) -> DataFrame:
     """Per tile and linked ``node``, its number of ``links`` there and the smallest ``root`` that they lead to."""
     place = ["label", "size", "cell"]
-    probing = filed.select("*", F.size("embedding").alias("size"), F.posexplode("cells").alias("choice", "cell"))
+    # Each end of a link has the other's cell in reach, so it is enough that the one in the earlier cell probes.
+    onward = F.sequence("home", F.size("reach") * 8 - 1)
+    cells = F.filter(onward, lambda cell: F.getbit(F.get("reach", F.shiftright(cell, 3)), cell % 8) == 1)
+    probing = filed.select("*", F.size("embedding").alias("size"), F.explode(cells).alias("cell")).drop("reach")
     sizes = probing.groupBy(*place).agg(
-        F.ceil(F.count_if(F.col("choice") == 0) / index.tile_rows).alias("columns"),
+        F.ceil(F.count_if(F.col("cell") == F.col("home")) / index.tile_rows).alias("columns"),
         F.ceil(F.count("*") / index.tile_rows).alias("rows"),
     )
     sized = lookup(probing, sizes.where("columns > 0"), *place, how="inner")
@@ -136,12 +153,12 @@ def _compare_tiles(filed: DataFrame, threshold: float, index: Index) -> DataFram
     def compare(probes: pa.Table, stored: pa.Table) -> pa.Table:
         return _summarize(probes, stored, _linked(probes, stored, threshold, index))
 
-    pairs = tiles(sized, "rows", "columns").cogroup(tiles(sized.where("choice = 0"), "columns", "rows"))
+    pairs = tiles(sized, "rows", "columns").cogroup(tiles(sized.where("cell = home"), "columns", "rows"))
     return pairs.applyInArrow(compare, "node long, links long, root long")
 
 
 def _linked(probes: pa.Table, stored: pa.Table, threshold: float, index: Index) -> np.ndarray:
-    """Which probes link with which stored vectors. A pair that meets both ways counts where the smaller probes."""
+    """Which probes link with which stored vectors. A pair within one cell counts where the smaller probes."""
     linked = np.zeros((len(probes), len(stored)), bool)
     if not linked.size:
         return linked
@@ -150,15 +167,12 @@ def _linked(probes: pa.Table, stored: pa.Table, threshold: float, index: Index)
     codes = Codes(flat_bytes(stored["bits"])[0].reshape(len(stored), -1), stored["factor"].to_numpy())
     least = threshold - codes.margins(threshold, rotated.shape[1], index.confidence)
     norms, held_norms = np.linalg.norm(asking, axis=1), np.linalg.norm(held, axis=1)
-    (cells, bounds), (probed, _) = flat_list(probes["cells"]), flat_list(stored["cells"])
-    nodes, held_nodes, homes = probes["node"].to_numpy(), stored["node"].to_numpy(), cells[bounds[:-1]]
-    for home in np.unique(homes):
-        rows = np.flatnonzero(homes == home)
-        comes_back = (probed.reshape(len(stored), -1) == home).any(axis=1)
-        is_open = (codes.estimates(rotated[rows]) >= least) & (~comes_back | (nodes[rows, None] < held_nodes))
-        for place in np.flatnonzero(is_open.any(axis=1)):
-            row, columns = rows[place], np.flatnonzero(is_open[place])
-            linked[row, columns] = held[columns] @ asking[row] / (norms[row] * held_norms[columns]) >= threshold
+    is_visitor = probes["home"].to_numpy() != probes["cell"].to_numpy()
+    is_counted = is_visitor[:, None] | (probes["node"].to_numpy()[:, None] < stored["node"].to_numpy())
+    is_open = (codes.estimates(rotated) >= least) & is_counted
+    for row in np.flatnonzero(is_open.any(axis=1)):
+        columns = np.flatnonzero(is_open[row])
+        linked[row, columns] = held[columns] @ asking[row] / (norms[row] * held_norms[columns]) >= threshold
     return linked
 
 

@@ -58,12 +58,23 @@ def test_links_equal_brute_force_over_many_cells_and_tiles(spark):
     assert sorted(tuples(found)) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
 
 
-def test_recall_when_few_of_many_cells_are_probed(spark):
+def test_small_families_among_many_cells_keep_all_links(spark):
     vectors, labels = (part[400:] for part in clustered(4000, 1500))
     expected = brute_force_links(vectors, labels).sum(axis=1)
-    found = embedding_duplicates(embeddings_of(spark, vectors, labels), index=Index(cell_rows=25, probes=4))
+    found = embedding_duplicates(embeddings_of(spark, vectors, labels), index=Index(cell_rows=25))
     counts = np.array([row[1] for row in sorted(tuples(found))])
-    assert (counts <= expected).all() and counts.sum() >= 0.95 * expected.sum() > 1000
+    assert (counts == expected).all() and expected.sum() > 1100
+
+
+@pytest.mark.parametrize("size", [3, 64, 200])
+def test_near_copies_spread_over_very_many_cells_keep_all_links(spark, size):
+    chance = np.random.default_rng(12)
+    vectors, labels = chance.normal(size=(900, size)), np.zeros(900, int)
+    vectors[:600] = vectors[0] + chance.normal(size=(600, size)) * 0.2
+    links = brute_force_links(vectors, labels)
+    roots = smallest_connected(range(len(links)), zip(*np.nonzero(links)))
+    found = embedding_duplicates(embeddings_of(spark, vectors, labels), index=Index(cell_rows=10))
+    assert sorted(tuples(found)) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
 
 
 def test_odd_vectors_link_with_nothing(spark):
