@@ -55,7 +55,7 @@ def roll_back(shop: Shop, loaded_at: str | datetime, built_at: datetime) -> dict
         loaded = raw.read().where(is_of_run)
         if loaded.isEmpty():
             return
-        raw.note(LOADER, None)
+        raw.forget_batch(LOADER)
         if table in FACTS:
             shop.warehouse.staging(table).truncate()
         months = months_of(loaded, raw.month) if table in FACTS else None

@@ -25,8 +25,6 @@ from ludomart.sources.stored import StoredTable
 
 GAME_ATTRIBUTES = ("game_title", "genre_name", "developer_name", "platform")
 ATTRIBUTES = ("user_country", *GAME_ATTRIBUTES)
-# Under this name a mart notes the parts of its raw table that it reflects.
-BUILT_FROM = "built from"
 
 # The attributes that are one step further from a fact than its game, and the way to them.
 _PARENTS = {"genre_name": (GENRES, "genre_id"), "developer_name": (DEVELOPERS, "developer_id")}
@@ -117,24 +115,37 @@ def stamped_rows(shop: Shop, mart: Mart, facts: DataFrame, built_at: datetime, p
     return mart_rows(shop, mart, facts.withColumn(UPDATED_AT, instant(built_at)), mart.schema.names, prepared)
 
 
+def _part_rows(origin: StoredTable, parts: list[str]) -> DataFrame:
+    return origin.spark.range(1, numPartitions=1).select(F.explode(F.lit(parts).cast(TEXT_LIST)).alias("part"))
+
+
+def changed_parts(origin: StoredTable, parts: list[str]) -> tuple[list[str], list[str] | None]:
+    """The ``parts`` of raw that a mart's ``origin`` lacks, and those that raw has lost, or None if that is unknown."""
+    if not origin.folders():
+        return parts, None
+    seen, current = origin.read(), _part_rows(origin, parts)
+    new, lost = current.join(seen, "part", "left_anti"), seen.join(current, "part", "left_anti")
+    return [row.part for row in new.collect()], [row.part for row in lost.collect()]
+
+
 @contextmanager
-def reflecting(table: StoredTable, parts: list[str] | None) -> Iterator[None]:
-    """Note that a mart reflects these parts of raw once the block is done.
+def reflecting(origin: StoredTable, parts: list[str] | None) -> Iterator[None]:
+    """Store these parts of raw as a mart's ``origin`` once the block is done.
 
     Meanwhile its origin is unknown, so after a stop the next update compares all of its facts.
     """
-    before = table.noted(BUILT_FROM)
-    if before not in (None, parts):
-        table.note(BUILT_FROM, None)
+    is_unchanged = parts is not None and changed_parts(origin, parts) == ([], [])
+    if origin.folders() and not is_unchanged:
+        origin.truncate()
     yield
-    if parts not in (None, before):
-        table.note(BUILT_FROM, parts)
+    if parts and not is_unchanged:
+        origin.replace(_part_rows(origin, parts))
 
 
 def build_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared = Prepared()) -> int:
     """Replace a mart by one built from the whole raw history, and return its number of rows."""
     table = shop.warehouse.mart(mart)
-    with reflecting(table, shop.warehouse.raw(mart.fact).parts()):
+    with reflecting(shop.warehouse.built_from(mart), shop.warehouse.raw(mart.fact).parts()):
         return table.replace(stamped_rows(shop, mart, shop.current(mart.fact), built_at, prepared))
 
 

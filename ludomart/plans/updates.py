@@ -20,9 +20,9 @@ from ludomart.operators.months import months_of, upsert
 from ludomart.operators.versions import latest
 from ludomart.plans.marts import (
     ATTRIBUTES,
-    BUILT_FROM,
     GAME_ATTRIBUTES,
     Prepared,
+    changed_parts,
     prepared_for,
     prepared_in_full,
     reflecting,
@@ -73,7 +73,7 @@ def _update_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared)
 
     restated = unchanged_facts(table.read(months)).select("id", "old", row_of(_values(mart)).alias("new"))
     fresh = facts.where(F.isnotnull("new")).select("id", "new.*", instant(built_at).alias(UPDATED_AT))
-    with reflecting(table, parts):
+    with reflecting(shop.warehouse.built_from(mart), parts):
         table.rewrite(lambda stored: unchanged_facts(stored).drop("old").unionByName(fresh), months)
     log.info("mart.%s: %d months rewritten", mart.name, len(months))
     return Update(months, facts.unionByName(restated.where("old != new")))
@@ -90,7 +90,7 @@ def refresh_mart(shop: Shop, mart: Mart, loaded_since: datetime, built_at: datet
     # A corrected event time can move a fact out of a month that gets no new row.
     old_months = table.read().join(ids, "id", "left_semi").select(MONTH)
     months = months_of(old_months.union(facts.select(utc_month(mart.fact.event_time))))
-    with reflecting(table, None):
+    with reflecting(shop.warehouse.built_from(mart), None):
         upsert(table, stamped_rows(shop, mart, facts, built_at, prepared_for(shop, facts)), ids, months)
     return months
 
@@ -115,9 +115,9 @@ def _values(mart: Mart) -> list[str]:
 def _changed_facts(shop: Shop, mart: Mart, parts: list[str], built_at: datetime, prepared: Prepared) -> DataFrame:
     """The changes among the ids in raw's new parts, and among those in months from which raw has lost a part."""
     table, raw = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact)
-    seen = table.noted(BUILT_FROM)
-    lost = None if seen is None else months_held(set(seen) - set(parts))
-    arrived = raw.read_parts(set(parts) - set(seen or ()))
+    new_parts, lost_parts = changed_parts(shop.warehouse.built_from(mart), parts)
+    lost = None if lost_parts is None else months_held(lost_parts)
+    arrived = raw.read_parts(new_parts)
     ids = materialize(arrived.select("id").union(table.read(lost).select("id")).distinct())
     if lost == set():
         # Only a later stamp can outrank a row that has arrived, and the files' statistics rule out all others.

@@ -119,14 +119,10 @@ class StoredTable:
     def read_parts(self, parts: Iterable[str]) -> DataFrame:
         return self._read([self._part_folder(name) for name in parts])
 
-    def noted(self, writer: str) -> object:
-        """The label that a writer left last, or None."""
-        return self._head().batches.get(writer, {}).get("label")
-
-    def note(self, writer: str, label: object) -> None:
-        """Leave a label without changing any row."""
+    def forget_batch(self, writer: str) -> None:
+        """Let a writer's last batch be written again."""
         head = self._head()
-        self._commit(head, head.folders, head.batches | {writer: {"label": label, "rows": 0}})
+        self._commit(head, head.folders, {name: last for name, last in head.batches.items() if name != writer})
 
     def months(self, min_folders: int = 1) -> list[str]:
         """The months that have a partition, or at least that many, in order. No data is read to tell."""

@@ -28,6 +28,10 @@ class Warehouse:
     def mart(self, mart: Mart) -> StoredTable:
         return self.table("mart", mart.name, mart.schema, event_time=mart.date)
 
+    def built_from(self, mart: Mart) -> StoredTable:
+        """Each ``part`` of its raw table that a mart reflects. Without rows, the mart's origin is unknown."""
+        return self.table("mart", f"{mart.name}_built_from", T.StructType().add("part", TEXT))
+
     def accepted(self, table: Table) -> StoredTable:
         """The rows that admission has added to a source table, in its schema, each with its ``request_id``."""
         return self.table("accepted", table.name, T.StructType([*table.schema]).add("request_id", T.LongType()))

@@ -1,6 +1,7 @@
 """Upkeep of marts and raw tables."""
 
 from datetime import timedelta
+from pathlib import Path
 
 from ludomart import open_shop
 from ludomart.defaults import NEXT_RUN
@@ -73,6 +74,15 @@ def test_an_update_follows_a_backfill_a_retitle_and_a_delete(shop_with, warehous
     assert_as_rebuilt(shop)
 
 
+def test_a_marts_origin_is_a_table_and_stays_out_of_its_commit_files(shop_with, warehouse):
+    shop = shop_with()
+    run_job(shop, since=ALL_TIME, run_time=RUN)
+    parts = warehouse.raw(PURCHASES).parts()
+    commits = [file.read_text() for file in Path(warehouse.root).glob("mart/*/_commits/*.json")]
+    assert parts and commits and not any(part in commit for part in parts for commit in commits)
+    assert sorted(row.part for row in warehouse.built_from(SALES_MART).read().collect()) == sorted(parts)
+
+
 def test_a_rollback_restores_raw_and_the_marts_and_lets_the_run_be_made_again(shop_with, warehouse):
     def contents() -> list:
         tables = (*map(warehouse.raw, TABLES), *map(warehouse.mart, MARTS))
