@@ -17,6 +17,8 @@ from ludomart.sources.files import file_state
 BROADCAST_BYTES = 64 * 2**20
 # The number of tasks over which a salted key is spread.
 SALTS = 32
+# The most 64-bit words in a bitmap of hashed keys, which bounds its broadcast however many keys there are.
+BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,22 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(other.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)
 
 
+def sparse_lookup(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left, semi or anti ``lookup`` in which few of ``rows`` have a partner. ``key`` has one type on both sides.
+
+    If ``other`` cannot be broadcast, a bitmap of its hashed keys is. Only the rows whose bit is set are
+    shuffled for the join, since the rest cannot have a partner.
+    """
+    if is_small(other):
+        return rows.join(F.broadcast(other), key, how)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    joined = lookup(rows.join(bitmap, is_set, "left_semi"), other, key, how=how)
+    return joined if how == "left_semi" else union_all([joined, rows.join(bitmap, is_set, "left_anti")])
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored ``rows`` that have none of the far fewer ``keys``, even if one row has countless copies.
 

@@ -13,7 +13,7 @@ from ludomart.operators.joins import without_keys
 from ludomart.operators.months import months_of, months_spanned
 from ludomart.operators.versions import latest, version_summary
 from ludomart.plans.load import LOADER
-from ludomart.plans.updates import Update, update_marts
+from ludomart.plans.updates import Removal, Update, update_marts
 from ludomart.schemas import FACTS, LOADED_AT, TABLES, Table
 from ludomart.scratch import materialize
 from ludomart.session import run_each
@@ -50,16 +50,19 @@ def roll_back(shop: Shop, loaded_at: str | datetime, built_at: datetime) -> dict
     """
     is_of_run = F.col(LOADED_AT) == instant(loaded_at)
 
-    def remove(table: Table) -> None:
+    def remove(table: Table) -> Removal | None:
         raw = shop.warehouse.raw(table)
         loaded = raw.read().where(is_of_run)
         if loaded.isEmpty():
-            return
+            return None
         raw.forget_batch(LOADER)
         if table in FACTS:
             shop.warehouse.staging(table).truncate()
         months = months_of(loaded, raw.month) if table in FACTS else None
+        # A row without a stamp does not pass the rewrite's filter either.
+        removal = Removal(raw.parts(), raw.read().where(is_of_run | F.isnull(LOADED_AT)).select("id"))
         raw.rewrite(lambda stored: stored.where(~is_of_run), months, regroup=False)
+        return removal
 
-    run_each(shop.spark, remove, TABLES)
-    return update_marts(shop, built_at)
+    removals = zip(TABLES, run_each(shop.spark, remove, TABLES))
+    return update_marts(shop, built_at, {table.name: removal for table, removal in removals if removal})

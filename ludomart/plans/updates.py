@@ -5,9 +5,8 @@ and games that a mart shows with outdated attributes. Only the months that hold
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.measures import row_of
 from ludomart.functions.times import instant, utc_month
-from ludomart.operators.joins import lookup, union_all
+from ludomart.operators.joins import sparse_lookup, union_all
 from ludomart.operators.months import months_of, upsert
 from ludomart.operators.versions import latest
 from ludomart.plans.marts import (
@@ -50,25 +49,37 @@ class Update(NamedTuple):
     changes: DataFrame
 
 
-def update_marts(shop: Shop, built_at: datetime) -> dict[str, Update]:
+class Removal(NamedTuple):
+    """The ``parts`` that a raw table had just before rows were taken out of it, and the ``ids`` of those rows."""
+
+    parts: list[str]
+    ids: DataFrame
+
+
+def update_marts(shop: Shop, built_at: datetime, removals: Mapping[str, Removal] | None = None) -> dict[str, Update]:
     """Carry all that happened to raw into the three marts: loads under any run time, deletes and rollbacks.
 
-    Each mart changes in one commit. Repeating the update rewrites nothing.
+    Each mart changes in one commit. Repeating the update rewrites nothing. If ``removals`` has the last
+    change to a raw table under its name, the facts that this change only moved to new parts are not compared.
     """
-    update = partial(_update_mart, shop, built_at=built_at, prepared=prepared_in_full(shop))
+    prepared = prepared_in_full(shop)
+
+    def update(mart: Mart) -> Update:
+        return _update_mart(shop, mart, built_at, prepared, (removals or {}).get(mart.fact.name))
+
     return {mart.name: made for mart, made in zip(MARTS, run_each(shop.spark, update, MARTS))}
 
 
-def _update_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared) -> Update:
+def _update_mart(shop: Shop, mart: Mart, built_at: datetime, prepared: Prepared, removal: Removal | None) -> Update:
     table, parts = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact).parts()
-    facts = materialize(_changed_facts(shop, mart, parts, built_at, prepared))
+    facts = materialize(_changed_facts(shop, mart, parts, built_at, prepared, removal))
     outdated = _outdated(shop, mart, ATTRIBUTES, prepared)
     fact_months = months_of(facts, F.explode(F.array_compact(F.array(f"old.{MONTH}", f"new.{MONTH}"))))
     months = sorted({*fact_months, *_months_showing(outdated)})
 
     def unchanged_facts(stored: DataFrame) -> DataFrame:
         may_go = F.col(MONTH).isin(fact_months)
-        staying = lookup(stored.where(may_go), facts.select("id"), "id", how="left_anti")
+        staying = sparse_lookup(stored.where(may_go), facts.select("id"), "id", how="left_anti")
         return _restated(staying.unionByName(stored.where(~may_go)), mart, outdated, built_at)
 
     restated = unchanged_facts(table.read(months)).select("id", "old", row_of(_values(mart)).alias("new"))
@@ -112,27 +123,34 @@ def _values(mart: Mart) -> list[str]:
     return [name for name in mart.schema.names if name not in ("id", UPDATED_AT)]
 
 
-def _changed_facts(shop: Shop, mart: Mart, parts: list[str], built_at: datetime, prepared: Prepared) -> DataFrame:
-    """The changes among the ids in raw's new parts, and among those in months from which raw has lost a part."""
+def _changed_facts(
+    shop: Shop, mart: Mart, parts: list[str], built_at: datetime, prepared: Prepared, removal: Removal | None
+) -> DataFrame:
+    """The changes among the ids in raw's new parts, and among those in months from which raw has lost a part.
+
+    After a ``removal``, parts count as they were before it, and its own ids are compared as well.
+    """
     table, raw = shop.warehouse.mart(mart), shop.warehouse.raw(mart.fact)
-    new_parts, lost_parts = changed_parts(shop.warehouse.built_from(mart), parts)
+    new_parts, lost_parts = changed_parts(shop.warehouse.built_from(mart), removal.parts if removal else parts)
     lost = None if lost_parts is None else months_held(lost_parts)
     arrived = raw.read_parts(new_parts)
-    ids = materialize(arrived.select("id").union(table.read(lost).select("id")).distinct())
-    if lost == set():
+    touched = arrived.select("id").union(table.read(lost).select("id"))
+    ids = materialize((touched.union(removal.ids) if removal else touched).distinct())
+    if lost == set() and not removal:
         # Only a later stamp can outrank a row that has arrived, and the files' statistics rule out all others.
         (earliest,) = arrived.agg(F.unix_micros(F.min(LOADED_AT))).first()
         versions = raw.read().where(F.col(LOADED_AT) >= F.timestamp_micros(F.lit(earliest).cast("long")))
     else:
         versions = _months_holding(raw, ids)
-    due = stamped_rows(shop, mart, latest(lookup(versions, ids, "id", how="left_semi")), built_at, prepared)
-    old = _months_holding(table, ids).join(ids, "id", "left_semi").select("id", row_of(_values(mart)).alias("old"))
+    due = stamped_rows(shop, mart, latest(sparse_lookup(versions, ids, "id", how="left_semi")), built_at, prepared)
+    shown = sparse_lookup(_months_holding(table, ids), ids, "id", how="left_semi")
+    old = shown.select("id", row_of(_values(mart)).alias("old"))
     return old.join(due.select("id", row_of(_values(mart)).alias("new")), "id", "full").where("NOT old <=> new")
 
 
 def _months_holding(table: StoredTable, ids: DataFrame) -> DataFrame:
     """The rows of those months in which a table has any of the ids. A corrected time can put a fact into any."""
-    return table.read(months_of(lookup(table.read(), ids, "id", how="left_semi"), table.month))
+    return table.read(months_of(sparse_lookup(table.read(), ids, "id", how="left_semi"), table.month))
 
 
 def _outdated(shop: Shop, mart: Mart, attributes: Sequence[str], prepared: Prepared) -> dict[str, DataFrame]:
@@ -156,5 +174,5 @@ def _restated(stored: DataFrame, mart: Mart, outdated: dict[str, DataFrame], bui
     for key, keys in outdated.items():
         renewed = {name: F.coalesce(f"current.{name}", name) for name in keys.schema["current"].dataType.names}
         renewed[UPDATED_AT] = F.when(F.isnull("current"), F.col(UPDATED_AT)).otherwise(instant(built_at))
-        rows = lookup(rows, keys.drop(MONTH).distinct(), key).withColumns(renewed).drop("current")
+        rows = sparse_lookup(rows, keys.drop(MONTH).distinct(), key).withColumns(renewed).drop("current")
     return rows

@@ -5,12 +5,14 @@ from pathlib import Path
 
 from ludomart import open_shop
 from ludomart.defaults import NEXT_RUN
+from ludomart.plans import updates
 from ludomart.plans.job import run_job
 from ludomart.plans.load import Run, load_table
 from ludomart.plans.maintenance import compact, remove_deleted, roll_back
 from ludomart.plans.marts import build_mart
 from ludomart.plans.updates import refresh_mart, restate_mart, update_marts
 from ludomart.schemas import MARTS, PURCHASES, SALES_MART, SESSION_MART, SESSIONS, TABLES, UPDATED_AT
+from ludomart.scratch import materialize
 from tests.shops import RUN, SMALL_SHOP
 from tests.support import at, tuples
 
@@ -109,6 +111,34 @@ def test_a_rollback_also_undoes_a_load_that_was_only_merged_into_one_mart(shop_w
     assert warehouse.mart(SALES_MART).months() == ["2024-01", "2024-03", "2024-04"]
 
 
+def test_a_rollback_compares_only_the_facts_of_its_run(shop_with, monkeypatch):
+    sales = [(f"p{number}", "u1", "g1", "1.00", 0, "USD", "2024-03-11") for number in range(300)]
+    run_job(shop_with(purchases=sales), "raw", ALL_TIME, RUN)
+    shop = shop_with(purchases=[("p7", "u1", "g1", "9.00", 0, "USD", "2024-03-11")])
+    load_table(shop, PURCHASES, Run.at(LATER))
+    run_job(shop, "mart")
+    set_aside = []
+
+    def counted(rows):
+        set_aside.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(updates, "materialize", counted)
+    changes = roll_back(shop, LATER, LATER)[SALES_MART.name].changes
+    assert tuples(changes.selectExpr("id", "old.price_paid AS was", "new.price_paid")) == [("p7", 9, 1)]
+    assert max(set_aside) == 1
+
+
+def test_a_rollback_carries_in_the_loads_that_the_marts_have_missed(shop_with, as_if_large):
+    run_job(shop_with(), since=ALL_TIME, run_time=RUN)
+    load_table(shop_with(purchases=[("p5", "u2", "g1", "1.00", 0, "USD", "2024-04-02")]), PURCHASES, Run.at(LATER))
+    shop, last = shop_with(purchases=[("p4", "u1", "g1", "70.00", 0, "USD", "2024-04-03")]), LATER + timedelta(days=1)
+    load_table(shop, PURCHASES, Run.at(last))
+
+    assert tuples(roll_back(shop, last, last)[SALES_MART.name].changes.select("id", "old")) == [("p5", None)]
+    assert_as_rebuilt(shop)
+
+
 def test_compaction_keeps_the_last_version_as_a_whole(shop_with, warehouse):
     load_table(shop_with(), SESSIONS, Run.at(RUN, ALL_TIME))
     shop = shop_with(game_sessions=[("s1", "u1", "g1", "2024-01-01", None, None)])

@@ -20,7 +20,7 @@ from ludomart.operators.timelines import consecutive_pairs
 from ludomart.reports.games import game_flow_rank
 from ludomart.schemas import SESSIONS
 from ludomart.scratch import materialize
-from tests.support import data_folder, tuples
+from tests.support import data_folder, final_plan, tuples
 
 
 def timeline(seed: int, count: int) -> list[tuple]:
@@ -46,6 +46,19 @@ def test_keys_are_removed_with_and_without_a_broadcast(spark, monkeypatch, limit
     assert tuples(left.groupBy("id").count()) == [(0, 300), (2, 300)]
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_join_although_keys_share_bits(spark, monkeypatch, as_if_large, how):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
+    rows = spark.range(600).selectExpr("string(nullif(id % 300, 7)) AS key", "id")
+    other = spark.range(0, 400, 7).selectExpr("string(nullif(id % 350, 7)) AS key", "id AS value")
+    assert tuples(joins.sparse_lookup(rows, other, "key", how)) == tuples(rows.join(other, "key", how))
+
+
+def test_a_sparse_lookup_sifts_rows_before_it_shuffles_them(spark, as_if_large):
+    plan = final_plan(joins.sparse_lookup(spark.range(600), spark.range(5), "id", "left_semi"))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_only_frequent_keys_are_hot(spark, few_rows_are_hot):
     rows = frame_of(spark, timeline(1, 300))
     assert tuples(rows.where(skew.hot_keys(rows, ["key"])).select("key").distinct()) == [("hot",)]
