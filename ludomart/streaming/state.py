@@ -6,11 +6,10 @@ sends few of them to its task. A key's state is one row.
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -28,31 +27,35 @@ def replacements(rows: DataFrame, keys: Sequence[str], rank: Sequence[Column], v
 
     Gives the fields of a new winner's ``values`` with ``sign`` 1, and those that it replaces with ``sign`` -1.
     They are kept as JSON, so instants must be given as numbers.
-    """
-
-    def replace(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, (held,) = min(min(arrived["version"]) for arrived in arrivals), state.getOption or (None,)
-        if held is None or best < held:
-            state.update((best,))
-            yield pd.DataFrame({"gained": [best], "lost": [held]})
 
+    The state is a built-in aggregate, which costs no Python call per key. It does not tell what it held
+    before a batch, so it keeps each of a key's thinned arrivals with the number of its batch.
+    """
     version = F.concat(F.hex(F.concat(*rank)), F.lit(" "), F.to_json(values)).alias("version")
-    versions = _least_per_key(rows.select(*keys, version), keys).groupBy(*keys)
-    changes = versions.applyInPandasWithState(
-        replace, "gained string, lost string", "version string", "update", GroupStateTimeout.NoTimeout
-    )
+    versions = _least_per_key(rows.select(*keys, version), keys, numbered=True).groupBy(*keys)
+    held = versions.agg(F.collect_set(F.struct("version", "_batch")).alias("arrivals"), F.max("_batch").alias("last"))
+    # Only the keys that a batch delivers come out of the aggregate, so their last batch is the running one.
+    earlier = F.filter("arrivals", lambda arrival: arrival["_batch"] < F.col("last"))["version"]
+    winners = held.select(F.array_min("arrivals.version").alias("gained"), F.array_min(earlier).alias("lost"))
+    changes = winners.where("NOT gained <=> lost")
     signed = changes.selectExpr("stack(2, gained, 1, lost, -1) AS (version, sign)").where("version IS NOT NULL")
     decoded = F.from_json(F.split("version", " ", 2)[1], rows.select(values).schema[0].dataType)
     return signed.withColumn("values", decoded).select("values.*", "sign")
 
 
-def _least_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per Arrow batch and key, the least value of each other column."""
+def _least_per_key(rows: DataFrame, keys: Sequence[str], numbered: bool = False) -> DataFrame:
+    """Per Arrow batch and key, the least value of each other column. ``numbered`` adds the stream's ``_batch``."""
     others = [name for name in rows.columns if name not in keys]
+    schema = rows.select(*keys, *others).schema.toNullable()
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "min") for name in others])
-            yield from least.rename_columns([*keys, *others]).to_batches()
-
-    return rows.mapInArrow(thin, rows.select(*keys, *others).schema.toNullable())
+            least = least.rename_columns([*keys, *others])
+            if numbered:
+                # Unlike its clock time, a batch's number always rises. A batch that is run again keeps it.
+                number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+                least = least.append_column("_batch", pa.repeat(number, len(least)))
+            yield from least.to_batches()
+
+    return rows.mapInArrow(thin, schema.add("_batch", "long") if numbered else schema)

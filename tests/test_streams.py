@@ -57,6 +57,20 @@ def test_shuffled_deliveries_with_a_batch_broken_off(spark, awkward_export, tmp_
     assert_same(stream.result(), run_sql(awkward_export, statement_of(trial)))
 
 
+@pytest.mark.parametrize(("name", "measure"), [("daily_revenue", "revenue"), ("game_ratings", "avg_rating")])
+def test_versions_replace_each_other_without_a_python_call_per_key(spark, shop_with, tmp_path, name, measure):
+    (feed,), shop, seen = FED_BY[name][1], shop_with(), []
+    for delivery, days in enumerate([[2], [3, 5], [4], [5], [1, 6]]):
+        values = [{"_loaded_at": f"2026-02-0{day}", "price_paid": f"{day}.00", "rating": day} for day in days]
+        write_rows(tmp_path / feed / f"{delivery}.parquet", SCHEMAS[feed], [january_event("a", 0) | v for v in values])
+        stream = STREAMS[name](shop, Landing(spark, str(tmp_path)))
+        query = stream.start()
+        query.awaitTermination()
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+        seen += tuples(stream.result().select(measure))
+    assert seen == [(2,), (5,), (5,), (5,), (6,)]
+
+
 def test_each_batch_reaches_raw_once_with_one_stamp(spark, shop_with, tmp_path):
     shop, landing, purchases = shop_with(), Landing(spark, str(tmp_path), batch_bytes=1), SMALL_SHOP["purchases"]
     write_rows(tmp_path / "purchases" / "a.parquet", PURCHASES.schema, purchases[:2])
