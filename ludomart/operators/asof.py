stream_purchase_first_play: read each batch's events fewer times

Symptom: Every batch read its nearby events eight times, and grouped its own rows by user and game three times.
Evidence: At 10 x sf0.1, 788,667 input rows led to 14,388,153 rows read in 35 scans and 50 stages, with 617 MB shuffled. Two hot-key searches and two sorts each scanned the same events once for purchases and once for sessions.
Fix: Share that work. The as-of operators take rows and events from one table in one scan, one hot-key search serves both sorts, and the months to read come from the batch's times alone.
Effect: at 1 GB of input CPU 714 -> 598 s, shuffle 6.33 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 3.81 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2827 -> 1985 s, shuffle 37.93 -> 32.31 GB, spill 0.00 -> 0.00 GB, read 37.45 -> 23.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 637 -> 592 s, shuffle 5.62 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.64 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -2,6 +2,9 @@
 
 A range join would pair every row of a key with every event of it. Instead, rows are sorted in among
 the events and read off a running summary. Events without a time are left out.
+
+The events are a table of their own, or else a condition that tells which of the given rows are events, so
+that a table with both is not read once for each. It must never be null, nor depend on the time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,36 +31,50 @@ class Summary(NamedTuple):
 
 
 Summaries = Mapping[str, Summary]
+Events = DataFrame | Column
 
 
-def with_earlier(rows: DataFrame, events: DataFrame, keys: Sequence[str], **summaries: Summary) -> DataFrame:
-    """Add summaries of the events at or before each row."""
-    return _with_all_up_to(rows, events, keys, F.unix_micros("at"), summaries)
+def with_earlier(
+    rows: DataFrame, events: Events, keys: Sequence[str], is_hot: Column | None = None, **summaries: Summary
+) -> DataFrame:
+    """Add summaries of the events at or before each row. ``is_hot`` spares the search for ``hot_keys``."""
+    return _with_all_up_to(rows, events, keys, F.unix_micros("at"), is_hot, summaries)
 
 
-def with_later(rows: DataFrame, events: DataFrame, keys: Sequence[str], **summaries: Summary) -> DataFrame:
-    """Add summaries of the events at or after each row."""
-    return _with_all_up_to(rows, events, keys, -F.unix_micros("at"), summaries)
+def with_later(
+    rows: DataFrame, events: Events, keys: Sequence[str], is_hot: Column | None = None, **summaries: Summary
+) -> DataFrame:
+    """Add summaries of the events at or after each row. ``is_hot`` spares the search for ``hot_keys``."""
+    return _with_all_up_to(rows, events, keys, -F.unix_micros("at"), is_hot, summaries)
 
 
 def with_following(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], horizon: int, **summaries: Summary
+    rows: DataFrame, events: Events, keys: Sequence[str], horizon: int, **summaries: Summary
 ) -> DataFrame:
     """Add summaries of the events from each row through ``horizon`` microseconds later.
 
     Time is cut into periods as long as the horizon, so these events are the rest of the row's period
     and the start of the next. The rows must be distinct.
     """
+    is_row = ~events if isinstance(events, Column) else F.lit(True)
 
-    def in_periods(frame: DataFrame, shift: int = 0) -> DataFrame:
+    def in_periods(frame: DataFrame, shift: Column | int = 0) -> DataFrame:
         return frame.withColumn("at", shifted("at", shift)).withColumn("_period", time_slot("at", horizon))
 
-    events, keys = in_periods(events), [*keys, "_period"]
-    rest = with_later(in_periods(rows), events, keys, **summaries)
-    start = with_earlier(in_periods(rows, horizon), events, keys, **summaries)
+    is_hot = _hot_periods(rows, events, keys, time_slot("at", horizon))
+    events, keys = events if isinstance(events, Column) else in_periods(events), [*keys, "_period"]
+    rest = with_later(in_periods(rows), events, keys, is_hot, **summaries)
+    start = with_earlier(in_periods(rows, F.when(is_row, horizon).otherwise(0)), events, keys, is_hot, **summaries)
     return rest.union(in_periods(start, -horizon)).groupBy(*rows.columns).agg(*_aggregates(summaries))
 
 
+def _hot_periods(rows: DataFrame, events: Events, keys: Sequence[str], period: Column) -> Column:
+    """A row is sorted into its own period and into the next. Counting it in both lets one search serve both sorts."""
+    stacked = _stacked(rows.withColumn("_position", period), events, keys, period, {})
+    periods = F.sequence("_position", F.col("_position") + F.when(F.col("_is_row"), 1).otherwise(0))
+    return hot_keys(stacked.withColumn("_period", F.explode_outer(periods)), [*keys, "_period"])
+
+
 def _aggregates(summaries: Summaries) -> list[Column]:
     return [summary.aggregate(name).alias(name) for name, summary in summaries.items()]
 
@@ -66,7 +83,12 @@ def _running(summaries: Summaries, window: WindowSpec) -> dict[str, Column]:
     return {name: summary.aggregate(name).over(window) for name, summary in summaries.items()}
 
 
-def _stacked(rows: DataFrame, events: DataFrame, keys: Sequence[str], position: Column, summaries: Summaries):
+def _stacked(rows: DataFrame, events: Events, keys: Sequence[str], position: Column, summaries: Summaries):
+    if isinstance(events, Column):
+        of_rows = {name: F.when(~events, F.col(name)) for name in rows.columns if name not in keys}
+        of_events = {name: F.when(events, summary.value) for name, summary in summaries.items()}
+        marks = {"_position": position, "_is_row": ~events}
+        return rows.where(~events | F.isnotnull("at")).withColumns(of_rows | marks | of_events)
     values = events.where(F.isnotnull("at")).select(
         *keys, position.alias("_position"), *(summary.value.alias(name) for name, summary in summaries.items())
     )
@@ -74,11 +96,11 @@ def _stacked(rows: DataFrame, events: DataFrame, keys: Sequence[str], position:
 
 
 def _with_all_up_to(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], position: Column, summaries: Summaries
+    rows: DataFrame, events: Events, keys: Sequence[str], position: Column, is_hot: Column | None, summaries: Summaries
 ) -> DataFrame:
     """A hot key is split by the minute, and each of its minutes is given the summary of those before it."""
     stacked = _stacked(rows.withColumn("_position", position), events, keys, position, summaries)
-    is_hot = hot_keys(stacked, keys)
+    is_hot = hot_keys(stacked, keys) if is_hot is None else is_hot
     stacked = stacked.withColumn("_slot", F.when(is_hot, floor_div(F.col("_position"), MINUTE)).otherwise(0))
     slots_before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(value.alias(name) for name, value in _running(summaries, slots_before).items()))

@@ -16,7 +16,7 @@ from ludomart.operators.asof import Summary, with_following
 from ludomart.operators.joins import lookup, union_all
 from ludomart.operators.months import append_and_merge, months_spanned
 from ludomart.operators.timelines import with_islands
-from ludomart.schemas import COUNT, INSTANT, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
+from ludomart.schemas import COUNT, INSTANT, MONTH, PAIR, PURCHASES, SESSIONS, TEXT, schema_of
 from ludomart.scratch import materialize
 from ludomart.shop import Shop
 from ludomart.sources.stored import Batch, StoredTable
@@ -55,9 +55,15 @@ def _reach(rows: DataFrame, keys: Sequence[str], start: str, end: str, margin: i
     return rows.groupBy(*keys).agg(first.alias("first_at"), last.alias("last_at"))
 
 
-def _within(stored: DataFrame, reach: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """The stored rows that overlap their key's reach. The reach of all keys together lets the scan skip files."""
-    bounds = reach.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
+def _within(
+    stored: DataFrame, reach: DataFrame, keys: Sequence[str], start: str, end: str, overall: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows that overlap their key's reach.
+
+    The reach of all keys together lets the scan skip files. It is taken from ``overall`` if that is at hand.
+    """
+    overall = reach if overall is None else overall
+    bounds = overall.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
     first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
     nearby = lookup(stored.where((F.col(end) >= first) & (F.col(start) <= last)), reach, *keys, how="inner")
     return nearby.where((F.col(end) >= F.col("first_at")) & (F.col(start) <= F.col("last_at"))).select(stored.columns)
@@ -124,12 +130,15 @@ def first_plays(shop: Shop, landing: Landing) -> Stream:
         append_and_merge(events, new.withColumn("batch", F.lit(batch.label)), batch)
         # A session can follow a purchase of the day before, whose other sessions can be a day later.
         reach = _reach(new, PAIR, "at", "at", FIRST_PLAY_HORIZON)
-        known = materialize(_within(events.read(months_spanned(reach, events)), reach, PAIR, "at", "at"))
+        # Which files to read follows from the times alone, without grouping the batch by user and game.
+        times = new.select("at", utc_month("at").alias(MONTH)).dropna()
+        overall = materialize(_reach(times, [MONTH], "at", "at", FIRST_PLAY_HORIZON))
+        known = materialize(_within(events.read(months_spanned(overall, events)), reach, PAIR, "at", "at", overall))
         matched = with_following(
-            known.where(F.isnotnull("id")),
-            known.where(F.isnull("id")),
-            PAIR,
-            FIRST_PLAY_HORIZON,
+            known,
+            events=F.isnull("id"),
+            keys=PAIR,
+            horizon=FIRST_PLAY_HORIZON,
             sessions=Summary(F.sum, F.lit(1)),
             first_played_at=Summary(F.min, F.col("at")),
             last_batch=Summary(F.max, F.col("batch")),

@@ -84,6 +84,17 @@ def test_summaries_of_events_around_a_row(spark, few_rows_are_hot, operator, arg
     assert sorted(tuples(result.select("id", *summaries))) == expected
 
 
+@pytest.mark.parametrize(("operator", "arguments"), [(with_earlier, ()), (with_later, ()), (with_following, (HOUR,))])
+def test_events_among_the_rows_count_like_a_table_of_their_own(spark, few_rows_are_hot, operator, arguments):
+    odd = [(900, None, 0, 1), (901, "a", None, 2), (902, "hot", None, 3), (903, "a", 0, None), (903, "a", 0, None)]
+    rows, events = timeline(1, 100) + odd, [(None, *event[1:]) for event in timeline(2, 200) + odd]
+    summaries = {"total": Summary(F.sum, F.col("value")), "first": Summary(F.min, F.col("at"))}
+
+    apart = operator(frame_of(spark, rows), frame_of(spark, events), ["key"], *arguments, **summaries)
+    together = operator(frame_of(spark, rows + events), F.isnull("id"), ["key"], *arguments, **summaries)
+    assert Counter(tuples(together)) == Counter(tuples(apart))
+
+
 def test_consecutive_pairs_cross_the_slots_of_a_hot_key(spark, few_rows_are_hot):
     events, values = timeline(3, 300), defaultdict(lambda: [None])
     for _, key, _, value in sorted(events, key=lambda event: (event[2], event[0])):

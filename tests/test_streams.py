@@ -15,7 +15,7 @@ from ludomart.streaming.catalog import STREAMS
 from ludomart.streaming.runner import Landing
 from ludomart.trials import streams as trials
 from tests.shops import SMALL_SHOP
-from tests.support import SCHEMAS, assert_same, at, data_folder, run_sql, tuples, write_rows
+from tests.support import SCHEMAS, assert_same, at, data_folder, run_sql, tuples, work_done, write_rows
 
 # For each stream, the trial run that states its result, and the tables that feed it.
 FED_BY = {
@@ -123,3 +123,37 @@ def test_one_arriving_row_writes_no_more_however_full_its_month_is(spark, shop_w
 
     assert rows_written_for("full", range(300)) > 0
     assert 1 <= rows_written_for("extra", range(1)) <= 4
+
+
+def first_plays_after(shop, folder: Path, delivery: str, purchases: list, sessions: list):
+    for feed, rows in (("purchases", purchases), ("game_sessions", sessions)):
+        write_rows(folder / feed / f"{delivery}.parquet", SCHEMAS[feed], rows)
+    stream = STREAMS["first_plays"](shop, Landing(shop.spark, str(folder)))
+    stream.catch_up()
+    return stream.result().select("id", "session_count", "first_played_at")
+
+
+def test_matching_first_plays_reads_few_times_over_a_batch(spark, shop_with, tmp_path):
+    rows = [january_event(f"e{number}", number) for number in range(500)]
+    with work_done(spark) as work:
+        matches = first_plays_after(shop_with(), tmp_path, "all", rows, rows)
+    assert [count for _, count, _ in tuples(matches)] == [1] * 500
+    assert 1000 <= work["rows_read"] < 8100
+
+
+def test_first_plays_across_distant_months_with_nulls_and_repeated_ids(shop_with, tmp_path):
+    def event(key: str, time: str | None, user: str | None = "u1") -> dict:
+        return {"id": key, "user_id": user, "game_id": "g1", "purchased_at": time, "started_at": time}
+
+    # Made-up rows, some of them broken on purpose.
+    purchases = [event("january", "2024-01-31 12:00"), event("april", "2024-04-15"), event("july", "2024-07-31 12:00")]
+    broken = [event("timeless", None), event("ownerless", "2024-04-15", user=None)]
+    sessions = [event("s1", "2024-04-15 01:00"), event("s2", "2024-08-01 12:00")]
+    first_plays_after(shop_with(), tmp_path, "first", purchases + broken, sessions + broken)
+
+    late = [event("s3", "2024-02-01 12:00"), event("s3", "2024-02-01 12:00"), event("s4", "2024-07-31 12:00")]
+    assert tuples(first_plays_after(shop_with(), tmp_path, "late", purchases[:1], late)) == [
+        ("april", 1, at("2024-04-15 01:00")),
+        ("january", 2, at("2024-02-01 12:00")),
+        ("july", 2, at("2024-07-31 12:00")),
+    ]
