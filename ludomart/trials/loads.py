resume_stopped_run: take the fact totals from the rebuilt marts

Symptom: After the restart, the summary shuffled the whole history of all three fact tables by id a second time.
Evidence: At 10 x sf0.1 the query wrote and read 390 MB of shuffle, 3.70 times its input. Of that, 45 MB picked the latest facts again that the mart build had just picked.
Fix: Count ids and sum measures from the written marts. To count reloaded ids, rank only the raw rows stamped at or after the run time, since no older row can outrank them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 381 s, shuffle 3.92 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.92 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1634 -> 1222 s, shuffle 23.77 -> 21.20 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 516 -> 453 s, shuffle 3.75 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.91 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -153,14 +153,26 @@ def resume_stopped_run(spark: SparkSession, data: Data, run_time: datetime = NEX
     shop = open_shop(spark, data).sandbox(*TABLES)
     stop_after(shop, "tmp", REVIEWS, run_time)
     run_job(shop, run_time=run_time)
-    measures = {mart.fact.name: F.col(mart.measure) for mart in MARTS}
+    marts = {mart.fact.name: mart for mart in MARTS}
+
+    def outcome(table: Table) -> DataFrame:
+        month = utc_month(table.event_time).alias(MONTH)
+        is_held, is_reloaded = F.lit(True).alias("is_held"), _loaded_by(run_time).alias("is_reloaded")
+        if not (mart := marts.get(table.name)):
+            return shop.current(table).select(month, is_held, is_reloaded, F.lit(0).alias("measure"))
+        # The job has just picked every fact's latest row for its mart. Only the stamp is missing there,
+        # and no older version can outrank a row of this run.
+        held = shop.warehouse.mart(mart).read().select(MONTH, is_held, F.col(mart.measure).alias("measure"))
+        recent = latest(shop.history(table).where(F.col(LOADED_AT) >= instant(run_time)))
+        return union_all([held, recent.select(month, is_reloaded)])
+
     return union_all(
-        shop.current(table)
-        .groupBy(F.lit(table.name).alias("table_name"), utc_month(table.event_time).alias(MONTH))
+        outcome(table)
+        .groupBy(F.lit(table.name).alias("table_name"), MONTH)
         .agg(
-            F.count("*").alias("id_count"),
-            F.count_if(_loaded_by(run_time)).alias("reloaded"),
-            total(measures.get(table.name, F.lit(0))).alias("measure"),
+            F.count_if("is_held").alias("id_count"),
+            F.count_if("is_reloaded").alias("reloaded"),
+            total("measure").alias("measure"),
         )
         for table in USERS_AND_FACTS
     )

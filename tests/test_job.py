@@ -24,9 +24,9 @@ from ludomart.schemas import (
     USERS,
 )
 from ludomart.shop import Shop
-from ludomart.trials.loads import stop_after
+from ludomart.trials.loads import resume_stopped_run, stop_after
 from tests.shops import RUN, SMALL_SHOP
-from tests.support import at, tuples
+from tests.support import at, tuples, work_done, write_export
 
 ALL_TIME = "2024-01-01"
 
@@ -140,6 +140,28 @@ def test_a_stopped_run_resumes_without_losing_or_repeating_rows(shop_with, wareh
         assert [counts[name] for name in layers] == [expected] * 3
 
 
+def test_a_restart_drill_sums_up_odd_rows_without_shuffling_the_history_again(spark, tmp_path):
+    def sale(key: str | None, day: str | None, price: str | None = "1.00") -> tuple:
+        return key, None, "g1", price, 0, "USD", day
+
+    # Made-up rows, some of them broken on purpose.
+    earlier = [sale(f"p{number}", "2024-01-05") for number in range(1000)]
+    earlier += [sale(None, "2024-02-05", None)] * 2 + [sale("timeless", None)]
+    raw = [(*row, "2024-03-01") for row in earlier] + [(*sale("outranked", "2024-04-05"), "2024-04-06")]
+    source = [sale("p0", "2024-03-11", "5.00")] * 2 + [sale("outranked", "2024-03-11")]
+    summary = resume_stopped_run(spark, write_export(tmp_path, purchases=source, raw_purchases=raw), RUN)
+
+    with work_done(spark) as work:
+        assert {month: rest for _, month, *rest in tuples(summary)} == {
+            "2024-01": [999, 0, 999],
+            "2024-02": [1, 0, 0],
+            "2024-03": [1, 1, 5],
+            "2024-04": [1, 0, 1],
+            None: [1, 0, 1],
+        }
+    assert 0 < work["rows_shuffled"] < 50
+
+
 def test_a_new_warehouse_has_thirteen_empty_tables(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.row_counts()
